@@ -1,0 +1,189 @@
+"""Tables of flat rows that are kept up to date as further log days arrive."""
+
+from collections import defaultdict
+from datetime import date
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kerfline.functions.columns import named
+from kerfline.functions.values import as_time, utc_date
+from kerfline.logs.discovery import discover_keys
+from kerfline.logs.parsing import flat_rows, flatten, is_good, parse_lines, rejected
+from kerfline.logs.schema import ENVELOPE, ROW, Field, cut_fields, with_distinct_columns
+from kerfline.operators.picking import latest_per_key
+from kerfline.sinks.folder_table import FolderTable, MergeTable
+from kerfline.sources.tables import LOG_LINES
+from kerfline.workspace import cached
+
+CUT_COLUMNS = ", ".join(f"{field.column} string" for field in cut_fields())
+
+
+class EventDayTable:
+    """Flat rows divided by the day of their ``EventTime`` and loaded by day of arrival.
+
+    A load stands in for what earlier loads wrote for the same arrival days and for nothing else.
+    So late lines join their own event day, and a rerun leaves no row twice.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        schema = f"line_id bigint, dt date, file_name string, row_no int, {CUT_COLUMNS}"
+        self._rows = FolderTable(spark, f"{folder}/rows", f"{schema}, event_day date", ["event_day"])
+        self._bad = FolderTable(spark, f"{folder}/quarantine", f"{LOG_LINES}, reason string")
+
+    def load(self, lines: DataFrame, first_day: date = date.min, last_day: date = date.max) -> None:
+        """Load, or load again, the lines that arrived from ``first_day`` to ``last_day``."""
+        label = f"{first_day}.{last_day}"
+        parsed = parse_lines(lines.where(_arrived_in(label)), cut_fields())
+        # Only the quarantine needs the text, so only bad lines keep it in the cache.
+        with cached(parsed.withColumn("line_text", F.when(~is_good(), F.col("line_text")))) as slim:
+            rows = flatten(slim).withColumn("event_day", utc_date(as_time("EventTime")))
+            self._bad.write(rejected(slim), label)
+            self._rows.write(rows.hint("rebalance", "event_day"), label)
+
+    def read(self) -> DataFrame:
+        """All rows; a filter on ``event_day`` reads only that day's folders."""
+        return _latest_loads(self._rows)
+
+    def quarantined(self) -> DataFrame:
+        """The bad lines of the loaded days, with their reason."""
+        return _latest_loads(self._bad)
+
+
+def _arrived_in(label: str) -> str:
+    first_day, last_day = label.split(".")
+    return f"dt BETWEEN DATE '{first_day}' AND DATE '{last_day}'"
+
+
+def _overlap(label: str, other: str) -> bool:
+    firsts, lasts = zip(label.split("."), other.split("."))
+    return max(firsts) <= min(lasts)
+
+
+def _latest_loads(table: FolderTable) -> DataFrame:
+    """Of each arrival day, the rows of the last load whose range held that day."""
+    commits = table.commits()
+    loads_by_reloads = defaultdict(list)
+    for index, load in enumerate(commits):
+        reloads = {later.label for later in commits[index + 1 :] if _overlap(load.label, later.label)}
+        if load.label not in reloads:
+            loads_by_reloads[tuple(sorted(reloads))].append(load)
+    parts = [
+        table.read(loads).where(f"NOT ({' OR '.join(map(_arrived_in, reloads)) or 'false'})")
+        for reloads, loads in loads_by_reloads.items()
+    ]
+    return reduce(DataFrame.unionByName, parts) if parts else table.read()
+
+
+class CutItemsTable:
+    """The current version of each item of each cut.
+
+    The latest ``EventTime`` wins, then the highest ``line_id`` and ``row_no``. So merges may come
+    in any order and any number of times, provided that a line keeps its ``line_id``.
+    """
+
+    _KEY = ("CutID", "ItemNo")
+    _DETAILS = ("MachineID", "ItemName", "ItemValue", "CompleteRate")
+    _VERSION = ("event_time", "line_id", "row_no")
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        texts = ", ".join(f"{name} string" for name in (*self._KEY, *self._DETAILS))
+        schema = f"{texts}, event_time timestamp, line_id bigint, row_no int"
+        newest = partial(latest_per_key, keys=self._KEY, version=self._VERSION)
+        self._items = MergeTable(FolderTable(spark, f"{folder}/items", schema), newest)
+        self._keyless = MergeTable(
+            FolderTable(spark, f"{folder}/quarantine", schema), DataFrame.distinct
+        )
+
+    def merge(self, lines: DataFrame) -> None:
+        """Insert the new items of ``lines``, replace older versions, set keyless rows aside."""
+        rows = (
+            flat_rows(lines, cut_fields(*self._KEY, *self._DETAILS, "EventTime"))
+            .withColumn("event_time", as_time("EventTime"))
+            .select(*self._KEY, *self._DETAILS, *self._VERSION)
+        )
+        keyed = F.isnotnull("CutID") & F.isnotnull("ItemNo")
+        with cached(rows):
+            self._keyless.merge(rows.where(~keyed))
+            self._items.merge(rows.where(keyed))
+
+    def read(self) -> DataFrame:
+        """One row per cut and item."""
+        return self._items.read()
+
+    def quarantined(self) -> DataFrame:
+        """The rows that lacked a ``CutID`` or an ``ItemNo``."""
+        return self._keyless.read()
+
+
+class GrowingTable:
+    """Flat rows in a table that gains a column ``env_<key>`` or ``row_<key>`` for each new key.
+
+    Every load is written under the whole schema so far, whose column metadata records each
+    column's key and first load. Older files are never touched: they read null in later columns.
+    """
+
+    _PREFIXES = {ENVELOPE: "env_", ROW: "row_"}
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._rows = FolderTable(spark, folder)
+
+    def append(self, lines: DataFrame, load_no: int) -> None:
+        """Append the flat rows of ``lines``, unless load ``load_no`` is already there."""
+        label = f"load-{load_no}"
+        if self._rows.has(label):
+            return
+        known = self._added_in()
+        fields = [*known, *self._new_fields(lines, list(known))]
+        columns = [
+            named(f.column).alias(
+                f.column,
+                metadata={"scope": f.scope, "key": f.key, "added_in": known.get(f, load_no)},
+            )
+            for f in fields
+        ]
+        origin = [F.lit(load_no).alias("load_no"), "dt", "line_id", "row_no"]
+        self._rows.write(flat_rows(lines, fields).select(*origin, *columns), label)
+
+    def read(self) -> DataFrame:
+        """All rows, under the widest schema."""
+        return self._rows.read()
+
+    def fill_report(self) -> DataFrame:
+        """Per load and column: which load added the column, and how many rows fill it."""
+        entries = [
+            F.struct(
+                F.lit(self._PREFIXES[field.scope] + field.key),
+                F.lit(added_in),
+                F.count("*"),
+                F.count(named(field.column)),
+            )
+            for field, added_in in self._added_in().items()
+        ]
+        entry = "struct<column_name: string, added_in: int, row_count: bigint, filled: bigint>"
+        return (
+            self.read()
+            .groupBy("load_no")
+            .agg(F.array(*entries).cast(f"array<{entry}>").alias("entries"))
+            .select("load_no", F.inline("entries"))
+        )
+
+    def _added_in(self) -> dict[Field, int]:
+        columns = self.read().schema if self._rows.commits() else []
+        return {
+            Field(notes["scope"], notes["key"], column.name): notes["added_in"]
+            for column in columns
+            if "key" in (notes := column.metadata)
+        }
+
+    def _new_fields(self, lines: DataFrame, known: list[Field]) -> list[Field]:
+        found = discover_keys(lines)
+        stored = {(field.scope, field.key) for field in known}
+        new = [
+            Field(scope, key, self._PREFIXES[scope] + key)
+            for scope, keys in ((ENVELOPE, found.envelope), (ROW, found.row))
+            for key in keys
+            if (scope, key) not in stored
+        ]
+        return with_distinct_columns(new, taken=[field.column for field in known])

@@ -1,0 +1,43 @@
+"""The machine topic as a typed table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from kerfline.functions.values import utc_date
+from kerfline.messages.parsing import (
+    DEAD_LETTER_COLUMNS,
+    FIELDS,
+    STATUS_TOPIC,
+    TYPED_COLUMNS,
+    parse_statuses,
+)
+from kerfline.workspace import cached
+
+_COLUMNS = ("MsgID", "MachineID", "State", "CutID", *TYPED_COLUMNS)
+_CONVERTED = ("event_time", "load_pct", "temp_c")
+
+
+def write_typed_statuses(messages: DataFrame, folder: str, quarantine_folder: str) -> DataFrame:
+    """Write one typed row per status to a new ``folder``, divided by ``msg_day``, and return it.
+
+    ``unreadable`` names the fields that were there but could not be converted. The topic's
+    messages that are no documents go to the new ``quarantine_folder``.
+    """
+    failures = []
+    for column in _CONVERTED:
+        key, _ = TYPED_COLUMNS[column]
+        failures.append(F.when(F.isnotnull(f"{FIELDS}.{key}") & F.isnull(column), key))
+    rows = parse_statuses(messages.where(F.col("topic") == STATUS_TOPIC), _COLUMNS).select(
+        "msg_partition",
+        "msg_offset",
+        *_COLUMNS,
+        F.array_compact(F.array(*failures)).alias("unreadable"),
+        utc_date("msg_time").alias("msg_day"),
+        F.when(F.isnull(FIELDS), F.struct(*DEAD_LETTER_COLUMNS)).alias("dead_letter"),
+    )
+    with cached(rows.distinct()) as once:
+        typed = once.where(F.isnull("dead_letter")).drop("dead_letter")
+        typed.hint("rebalance", "msg_day").write.partitionBy("msg_day").parquet(folder)
+        rejects = once.where(F.isnotnull("dead_letter")).select("dead_letter.*")
+        rejects.write.parquet(quarantine_folder)
+    return messages.sparkSession.read.schema(typed.schema).parquet(folder)
