@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kerfline.logs.open_form import key_values, parse_open
 from kerfline.logs.parsing import RECORD, is_good, rejection_reason
-from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field, with_distinct_columns
+from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field, declare
 from kerfline.workspace import stage
 
 MAX_COLUMNS = 10_000
@@ -22,11 +22,8 @@ class LogKeys:
     row: list[str]
 
     def fields(self, taken: Iterable[str] = ()) -> list[Field]:
-        """One column per key, named like it; ``row_`` marks a row key that the envelope has too."""
-        shared = set(self.envelope)
-        fields = [Field(ENVELOPE, key, key) for key in self.envelope]
-        fields += [Field(ROW, key, f"row_{key}" if key in shared else key) for key in self.row]
-        return with_distinct_columns(fields, ["_rows", *taken])
+        """One column per key, none of them named like one of ``taken``."""
+        return declare(self.envelope, self.row, taken)
 
 
 def discover_keys(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> LogKeys:

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType
 
 from kerfline.functions.columns import let, named
 from kerfline.functions.json_text import is_object, parse_nested_object, text_fields
-from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field
+from kerfline.logs.schema import ELEMENTS, ENVELOPE, ROW, ROWS_KEY, Field
 from kerfline.operators.evaluation import with_column_once
 
 RECORD = "_record"
@@ -32,13 +32,13 @@ def read_line(text: Column, envelope_keys: Sequence[str], element: DataType) ->
 
 
 def parse_lines(lines: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
-    """Add ``RECORD``: the envelope columns and ``_rows`` of a good line, null for a bad one."""
+    """Add ``RECORD``: the envelope columns and ``ELEMENTS`` of a good line, null for a bad one."""
     envelope, row = _in_scope(fields, ENVELOPE), _in_scope(fields, ROW)
     record = read_line(
         F.col("line_text"), [f.key for f in envelope], text_fields(f.key for f in row)
     )
-    renamed: StructType = text_fields(f.column for f in envelope).add(
-        "_rows", ArrayType(text_fields(f.column for f in row))
+    renamed = text_fields(f.column for f in envelope).add(
+        ELEMENTS, ArrayType(text_fields(f.column for f in row))
     )
     return with_column_once(lines, RECORD, record).withColumn(RECORD, F.col(RECORD).cast(renamed))
 
@@ -50,7 +50,7 @@ def is_good() -> Column:
 
 def elements() -> Column:
     """The array of a line of ``parse_lines``; null if the line is bad or has none."""
-    return F.col(f"{RECORD}._rows")
+    return F.col(f"{RECORD}.{ELEMENTS}")
 
 
 def rejection_reason() -> Column:
@@ -71,7 +71,7 @@ def rejected(parsed: DataFrame) -> DataFrame:
 
 def good_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per good line, with its envelope columns and its array as ``elements``."""
-    return _unpacked(parse_lines(lines, fields)).withColumnRenamed("_rows", "elements")
+    return _unpacked(parse_lines(lines, fields)).withColumnRenamed(ELEMENTS, "elements")
 
 
 def flatten(parsed: DataFrame, outer: bool = False, position: str | None = "row_no") -> DataFrame:
@@ -86,7 +86,7 @@ def flatten(parsed: DataFrame, outer: bool = False, position: str | None = "row_
         parsed.where(is_good())
         .select("*", explode(elements()).alias("_position", "_element"))
         .select(*carried, *numbered, f"{RECORD}.*", "_element.*")
-        .drop("_rows")
+        .drop(ELEMENTS)
     )
 
 

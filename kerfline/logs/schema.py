@@ -1,9 +1,11 @@
 """Which keys of a log line become which columns."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+# The key of the array in a line, and its name in a parsed line.
 ROWS_KEY = "RowsData"
+ELEMENTS = "_elements"
 
 ENVELOPE = "envelope"
 ROW = "row"
@@ -22,9 +24,17 @@ class Field:
     column: str
 
 
-def declare(envelope: Iterable[str] = (), row: Iterable[str] = ()) -> list[Field]:
-    """Fields whose columns are named like their keys."""
-    return [Field(ENVELOPE, key, key) for key in envelope] + [Field(ROW, key, key) for key in row]
+def declare(
+    envelope: Sequence[str] = (), row: Sequence[str] = (), taken: Iterable[str] = ()
+) -> list[Field]:
+    """One column per key, named like it; ``row_`` marks a row key that the envelope has too.
+
+    ``taken`` names the columns that the result will have besides.
+    """
+    shared = set(envelope)
+    fields = [Field(ENVELOPE, key, key) for key in envelope]
+    fields += [Field(ROW, key, f"row_{key}" if key in shared else key) for key in row]
+    return with_distinct_columns(fields, [ELEMENTS, *taken])
 
 
 def cut_fields(*keys: str) -> list[Field]:

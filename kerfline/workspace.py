@@ -43,6 +43,9 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one evaluation of ``rows`` between the actions of a block, then free it."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
