@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerfline.analytics.readings import PROGRAM_ITEM, readings
 from kerfline.functions.values import as_number
-from kerfline.operators.histograms import histogram, quantiles
-from kerfline.operators.joins import broadcast_if_small
+from kerfline.operators.histograms import describe, histogram
+from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import number_rows
 from kerfline.workspace import stage
 
@@ -35,16 +35,14 @@ def rank_anomalies(lines: DataFrame) -> DataFrame:
     rows = readings(lines, "CutID", "Program", "CompleteRate").withColumn("phase", phase)
     rows = stage(rows.select("CutID", *course, "reading").dropna(), "phased-readings")
 
-    counts = histogram(rows, course, F.col("reading"))
-    sizes = counts.groupBy(*course).agg(F.sum("weight").alias("size"))
-    norms = quantiles(counts, course, low=0.25, median=0.5, high=0.75).join(
-        sizes.where(F.col("size") >= MIN_READINGS), course, "left_semi"
-    )
+    quartiles = {"low": 0.25, "median": 0.5, "high": 0.75}
+    norms = describe(histogram(rows, course, "reading"), course, quartiles)
+    norms = stage(norms.where(F.col("size") >= MIN_READINGS).select(*course, *quartiles), "norms")
     # Where a parameter has no spread, any other value is as unusual as can be.
     departure = f"""if(reading = median, 0, least(
         try_divide(abs(reading - median) * {_QUARTILE_SPAN}, high - low), {GREATEST_DEPARTURE}))"""
     scores = (
-        rows.join(broadcast_if_small(stage(norms, "normal-courses")), course)
+        lookup(rows, norms, course)
         .withColumn("departure", F.expr(departure))
         .groupBy("CutID", "ItemName")
         .agg(F.count("*").alias("readings"), F.expr("sum(departure * departure) AS squares"))

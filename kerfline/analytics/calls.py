@@ -62,7 +62,7 @@ def chain_roots(records: DataFrame) -> DataFrame:
     links = calls.dropna(subset=["callId"]).groupBy(F.col("callId").alias("node"))
     return trace_roots(links.agg(origin.alias("parent"))).selectExpr(
         "node AS callId",
-        "CASE broken WHEN true THEN 'broken' WHEN false THEN 'complete' ELSE 'cycle' END AS outcome",
+        "if(broken IS NULL, 'cycle', if(broken, 'broken', 'complete')) AS outcome",
         "root AS root_call",
         "int(depth) AS depth",
     )

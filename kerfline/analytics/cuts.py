@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerfline.functions.values import as_number, as_time
 from kerfline.logs.parsing import good_lines
 from kerfline.logs.schema import cut_fields
-from kerfline.operators.joins import broadcast_if_small
+from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import number_rows
 from kerfline.sinks.log_files import write_log_files
 from kerfline.workspace import stage
@@ -66,12 +66,12 @@ def output_rollup(lines: DataFrame, machines: DataFrame) -> DataFrame:
         _reports(lines, "MachineID")
         .groupBy("MachineID", "CutID")
         .agg(F.sum(F.size("elements")).alias("flat_rows"), F.max("max_rate").alias("max_rate"))
-        .join(broadcast_if_small(register), "MachineID", "left")
     )
     levels = [["plant", "MachineID", "CutID"], ["plant", "CutID"], ["CutID"]]
     grain = _grain(machine="MachineID", plant="plant")
     return (
-        machine_cuts.groupingSets(levels, *levels[0])
+        lookup(machine_cuts, register, ["MachineID"], "left")
+        .groupingSets(levels, *levels[0])
         .agg(grain, F.sum("flat_rows").alias("flat_rows"), F.max("max_rate").alias("max_rate"))
         .groupBy("grain", "plant", "MachineID")
         .agg(
@@ -142,7 +142,8 @@ def sample_cuts(lines: DataFrame, folder: str, one_in: int = 10, seed: int = 0)
         .where(F.col("draw") * one_in < F.col("machine_cuts"))
         .select(*cut, "machine_cuts", "line_count")
     )
-    chosen_lines = lines.join(owners.join(chosen, cut, "left_semi"), "line_id", "left_semi")
+    chosen = stage(chosen, "chosen-cuts")
+    chosen_lines = lines.join(lookup(owners, chosen, cut, "left_semi"), "line_id", "left_semi")
     write_log_files(chosen_lines.hint("rebalance", "dt"), folder)
     return chosen
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.analytics.readings import PARAMETERS, readings
-from kerfline.operators.joins import broadcast_if_small, join_groups
+from kerfline.operators.joins import lookup
 from kerfline.workspace import stage
 
 _UNDECIDED = 0.5
@@ -42,11 +42,14 @@ def score_defects(
         .when(F.col("inspected_at") < train_before, "train")
         .otherwise("test")
     )
-    examples = _features(lines, f"{model_folder}/norms").join(_verdicts(inspections), "CutID", "left")
-    examples = stage(examples.select("CutID", subset.alias("subset"), "label", "features"), "examples")
-    examples = examples.withColumn("features", array_to_vector("features"))
-    mixed = examples.groupBy("subset").agg(F.expr("min(label) < max(label) AS mixed")).where("mixed")
-    with_both_labels = {row["subset"] for row in mixed.collect()}
+    examples = (
+        _features(lines, f"{model_folder}/norms")
+        .join(_verdicts(inspections), "CutID", "left")
+        .select("CutID", subset.alias("subset"), "label", "features")
+    )
+    examples = stage(examples, "examples").withColumn("features", array_to_vector("features"))
+    subsets = examples.groupBy("subset").agg(F.expr("min(label) < max(label) AS mixed")).collect()
+    with_both_labels = {row["subset"] for row in subsets if row["mixed"]}
 
     if "train" in with_both_labels:
         learner = LogisticRegression(regParam=0.01, tol=1e-3)
@@ -81,21 +84,22 @@ def _features(lines: DataFrame, norms_folder: str) -> DataFrame:
     All means are geometric, which skips the zeros and negative codes of failed sensors and tames
     their spikes. The norms are saved, since scoring further cuts needs them.
     """
+    level = "avg(ln(reading)) FILTER (WHERE ItemName = '{0}') AS {0}"
     levels = (
         readings(lines, "CutID", "Program")
         .where(F.isnotnull("CutID"))
         .groupBy("CutID", "Program")
-        .agg(*[F.expr(f"avg(ln(reading)) FILTER (WHERE ItemName = '{p}') AS {p}") for p in PARAMETERS])
+        .agg(*[F.expr(level.format(name)) for name in PARAMETERS])
     )
     levels = stage(levels, "cut-levels")
     norms = levels.groupBy("Program").agg(
-        *[F.expr(f"percentile_approx({p}, 0.5) AS usual_{p}") for p in PARAMETERS]
+        *[F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in PARAMETERS]
     )
     norms.write.parquet(norms_folder)
     norms = lines.sparkSession.read.schema(norms.schema).parquet(norms_folder)
-    departures = [
-        f"greatest(least(coalesce(avg({p} - usual_{p}), 0), {_GREATEST_DEPARTURE}), -{_GREATEST_DEPARTURE})"
-        for p in PARAMETERS
-    ]
-    features = f"array({', '.join(departures)}, coalesce(avg(usual_Vibration), 0)) AS features"
-    return join_groups(levels, broadcast_if_small(norms), ["Program"]).groupBy("CutID").agg(F.expr(features))
+    departure = "greatest(least(coalesce(avg({0} - usual_{0}), 0), {1}), -{1})"
+    features = [F.expr(departure.format(name, _GREATEST_DEPARTURE)) for name in PARAMETERS]
+    features.append(F.zeroifnull(F.avg("usual_Vibration")))
+    return (
+        lookup(levels, norms, ["Program"]).groupBy("CutID").agg(F.array(features).alias("features"))
+    )

@@ -7,6 +7,7 @@ from kerfline.functions.values import SECONDS_PER_DAY, as_time
 from kerfline.logs.parsing import good_lines
 from kerfline.logs.schema import cut_fields
 from kerfline.messages.parsing import status_deliveries, statuses, timed
+from kerfline.operators.joins import lookup
 from kerfline.operators.picking import latest_per_key
 from kerfline.operators.runs import collapse_runs
 from kerfline.operators.timelines import asof_join, count_in_spans
@@ -100,8 +101,30 @@ def temperature_fits(messages: DataFrame, min_readings: int = 10) -> DataFrame:
     )
 
 
+def unregistered_machines(lines: DataFrame, messages: DataFrame, machines: DataFrame) -> DataFrame:
+    """The ``MachineID``s that the register lacks, with their log lines and their statuses.
+
+    ``likely_machine`` is the registered machine whose id differs only in case or padding.
+    """
+    in_log = good_lines(lines, cut_fields("MachineID")).selectExpr("MachineID", "true AS logged")
+    on_topic = statuses(messages, "MachineID").selectExpr("MachineID", "false AS logged")
+    strangers = (
+        in_log.unionByName(on_topic)
+        .dropna()
+        .groupBy("MachineID")
+        .agg(F.expr("count_if(logged) AS line_count"), F.expr("count_if(!logged) AS status_count"))
+        .join(machines, F.col("MachineID") == F.col("machine_id"), "left_anti")
+        .withColumn("spelling", F.upper(F.trim("MachineID")))
+    )
+    spellings = machines.groupBy(F.upper(F.trim("machine_id")).alias("spelling")).agg(
+        F.min("machine_id").alias("likely_machine")
+    )
+    return lookup(strangers, spellings, ["spelling"], "left").drop("spelling")
+
+
 def _last_of_each_second(messages: DataFrame, *columns: str) -> DataFrame:
     """Of a machine's statuses with equal times, the one at the highest partition and offset."""
     keys = ["MachineID", "event_time"]
     deliveries = timed(status_deliveries(messages, *keys, *columns))
-    return latest_per_key(deliveries.select(*keys, *_ARRIVAL, *columns), keys, _ARRIVAL).drop(*_ARRIVAL)
+    latest = latest_per_key(deliveries.select(*keys, *_ARRIVAL, *columns), keys, _ARRIVAL)
+    return latest.drop(*_ARRIVAL)

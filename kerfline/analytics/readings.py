@@ -10,7 +10,7 @@ from kerfline.logs.parsing import flat_rows
 from kerfline.logs.schema import cut_fields
 from kerfline.operators.clipping import sigma_clip
 from kerfline.operators.evaluation import with_column_once
-from kerfline.operators.histograms import histogram, moments, quantiles
+from kerfline.operators.histograms import describe, histogram
 from kerfline.operators.joins import fits_broadcast, join_groups
 from kerfline.operators.picking import latest_per_key
 from kerfline.operators.timelines import asof_join
@@ -39,13 +39,12 @@ def readings(lines: DataFrame, *keys: str) -> DataFrame:
 
 def value_statistics(lines: DataFrame) -> DataFrame:
     """Exact count, range, mean, deviation and median per program and item."""
-    counts = histogram(readings(lines, "Program"), PROGRAM_ITEM, F.col("reading"))
+    counts = histogram(readings(lines, "Program"), PROGRAM_ITEM, "reading")
     groups = counts.groupBy(*PROGRAM_ITEM).agg(
         F.sum(F.nvl2("value", F.lit(0), "weight")).alias("other_values")
     )
-    for figures in (moments(counts, PROGRAM_ITEM), quantiles(counts, PROGRAM_ITEM, median=0.5)):
-        groups = join_groups(groups, figures, PROGRAM_ITEM, "left")
-    return groups.selectExpr(
+    figures = describe(counts, PROGRAM_ITEM, {"median": 0.5})
+    return join_groups(groups, figures, PROGRAM_ITEM, "left").selectExpr(
         *PROGRAM_ITEM,
         "coalesce(size, 0) AS readings",
         "other_values",
@@ -89,7 +88,7 @@ def parameter_matrix(lines: DataFrame, parameters: Sequence[str] = PARAMETERS) -
 def control_limits(lines: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Limits at ``sigmas`` deviations per program and item, after clipping away all outliers."""
     numeric = readings(lines, "Program").dropna(subset=[*PROGRAM_ITEM, "reading"])
-    counts = histogram(numeric, PROGRAM_ITEM, F.col("reading"))
+    counts = histogram(numeric, PROGRAM_ITEM, "reading")
     reach = sigmas * F.col("deviation")
     # The margin keeps rounding from deciding about a value that lies exactly on the limit.
     return sigma_clip(counts, PROGRAM_ITEM, sigmas + 1e-6).select(
@@ -119,11 +118,13 @@ def out_of_limits(
     timed = (
         readings(lines, "CutID", "Program", "EventTime")
         .where(F.isnotnull("reading"))
-        .select("line_id", "row_no", "CutID", *PROGRAM_ITEM, "reading", as_time("EventTime").alias("time"))
+        .withColumn("time", as_time("EventTime"))
+        .select("line_id", "row_no", "CutID", *PROGRAM_ITEM, "reading", "time")
     )
     if fits_broadcast(limits, broadcast_bytes):
-        successor = F.lead("valid_from").over(Window.partitionBy(*PROGRAM_ITEM).orderBy("valid_from"))
-        judged = timed.join(F.broadcast(revisions.withColumn("valid_to", successor)), PROGRAM_ITEM)
+        in_order = Window.partitionBy(*PROGRAM_ITEM).orderBy("valid_from")
+        periods = revisions.withColumn("valid_to", F.lead("valid_from").over(in_order))
+        judged = timed.join(F.broadcast(periods), PROGRAM_ITEM)
         judged = judged.where("time >= valid_from AND (valid_to IS NULL OR time < valid_to)")
     else:
         history = revisions.withColumnRenamed("valid_from", "time")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from kerfline.analytics.readings import parameter_matrix
-from kerfline.operators.histograms import histogram, quantiles
+from kerfline.operators.histograms import describe, histogram
 from kerfline.operators.kmeans import distance_to_mean, refine_clusters
 from kerfline.operators.ordering import number_rows
 from kerfline.workspace import stage
@@ -36,7 +36,8 @@ def cluster_cuts(lines: DataFrame, model_folder: str, regimes: int = 4) -> DataF
 def _fit_scaling(cuts: DataFrame, folder: str) -> list[Row]:
     """Save and return, per feature, its clamping bounds and its clamped mean and deviation."""
     values = cuts.unpivot([], list(FEATURES), "feature", "value")
-    bounds = quantiles(histogram(values, ["feature"], F.col("value")), ["feature"], low=0.01, high=0.99)
+    counts = histogram(values, ["feature"], "value")
+    bounds = describe(counts, ["feature"], {"low": 0.01, "high": 0.99})
     clamped = F.expr("least(greatest(value, low), high)")
     # Both the broadcast and the fetched result have one row per feature.
     scaling = (

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from kerfline.cli import batch, streams
 from kerfline.session import build_session
+from kerfline.workspace import temporary_stages
 
 DEFAULT_COMMAND = "show-values"
 
@@ -14,7 +15,8 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands; each sets ``run`` to the function that carries it out."""
     parser = argparse.ArgumentParser(
         prog="kerfline",
-        description=f"Spark jobs for machine logs and messages. Default command: {DEFAULT_COMMAND}.",
+        description="Spark jobs for machine logs and messages.",
+        epilog=f"Options without a command run {DEFAULT_COMMAND}.",
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     streams.register(commands)
@@ -29,4 +31,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         arguments.insert(0, DEFAULT_COMMAND)
     options = build_parser().parse_args(arguments)
     spark = build_session(f"kerfline {options.command}", dict(options.conf), options.hive)
-    options.run(spark, options)
+    with temporary_stages(spark):
+        options.run(spark, options)

@@ -10,12 +10,13 @@ from kerfline.cli.commands import Commands, add_command
 from kerfline.documents.building import probe_documents
 from kerfline.logs import loading, raw_text
 from kerfline.logs.completion import THRESHOLD
-from kerfline.logs.incremental import EventDayTable
 from kerfline.plans.catalog import PLANS
 from kerfline.sinks.collections import open_collection
 from kerfline.sinks.console import preview
+from kerfline.sinks.folder_table import FolderTable
 from kerfline.sources.lists import cell_records
 from kerfline.sources.log_files import read_log_days, read_log_files
+from kerfline.tables.event_days import EventDayTable
 
 
 def load_logs(spark: SparkSession, options: Namespace) -> None:
@@ -75,6 +76,12 @@ def probe_store(spark: SparkSession, options: Namespace) -> None:
     collection.upsert(probe_documents(spark, options.count))
 
 
+def list_obsolete(spark: SparkSession, options: Namespace) -> None:
+    """List the subfolders of a stored table that it no longer needs."""
+    for folder in FolderTable(spark, options.table_folder).obsolete_folders():
+        print(folder)
+
+
 def plan(spark: SparkSession, options: Namespace) -> None:
     """Run a named plan on a folder of Parquet tables."""
     _deliver(PLANS[options.name](spark, options.data_dir), options.name, options)
@@ -107,6 +114,8 @@ def register(commands: Commands) -> None:
     parser.add_argument("--collection", required=True)
     parser.add_argument("--count", type=int, default=10)
 
+    add_command(commands, list_obsolete).add_argument("table_folder")
+
     parser = _with_output(add_command(commands, plan))
     parser.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("data_dir")

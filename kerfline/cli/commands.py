@@ -6,9 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 Commands = _SubParsersAction
+Command = Callable[[SparkSession, Namespace], None]
 
 
-def add_command(commands: Commands, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+def add_command(commands: Commands, run: Command) -> ArgumentParser:
     """Add a command that is named after ``run`` and described by its docstring."""
     parser = commands.add_parser(
         run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__

@@ -39,7 +39,8 @@ def show_new(spark: SparkSession, options: Namespace) -> None:
 def store_documents(spark: SparkSession, options: Namespace) -> None:
     """Stamp, store and count the JSON documents of a topic."""
     collection = open_collection(spark, options.store, options.collection)
-    storing.store_documents(_source(spark, options), collection, _job(spark, options), options.topic)
+    source, job = _source(spark, options), _job(spark, options)
+    storing.store_documents(source, collection, job, options.topic)
 
 
 def route_statuses(spark: SparkSession, options: Namespace) -> None:
@@ -50,7 +51,8 @@ def route_statuses(spark: SparkSession, options: Namespace) -> None:
 
 def maintain(spark: SparkSession, options: Namespace) -> None:
     """Keep one of the live tables current."""
-    preview(LIVE_TABLES[options.table](_source(spark, options), _job(spark, options)), options.table)
+    table = LIVE_TABLES[options.table](_source(spark, options), _job(spark, options))
+    preview(table, options.table)
 
 
 def ingest_logs(spark: SparkSession, options: Namespace) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfline.functions.json_text import with_member
+from kerfline.functions.json_editing import with_member
 from kerfline.functions.values import iso_milliseconds
 from kerfline.logs.parsing import good_lines
 from kerfline.logs.schema import CUT_ROW_KEYS, cut_fields
@@ -31,15 +31,15 @@ def with_message_origin(documents: DataFrame) -> DataFrame:
     )
 
 
-def stamped_text(text: Column, time: Column) -> Column:
-    """A JSON object with its member ``log_time`` set to ``time``; null if ``time`` is."""
-    return with_member(text, STAMP, F.concat(F.lit('"'), iso_milliseconds(time), F.lit('"')))
+def stamped_text(column: str, time: Column) -> Column:
+    """The JSON object in ``column`` with member ``log_time`` set to ``time``; null if that is."""
+    return with_member(column, STAMP, F.concat(F.lit('"'), iso_milliseconds(time), F.lit('"')))
 
 
 def stamp(documents: DataFrame) -> DataFrame:
     """Set ``log_time``, as a column and as a member of ``doc_text``, to the time of processing."""
     now = F.current_timestamp()
-    return documents.withColumns({"doc_text": stamped_text(F.col("doc_text"), now), STAMP: now})
+    return documents.withColumns({"doc_text": stamped_text("doc_text", now), STAMP: now})
 
 
 def message_documents(parsed: DataFrame) -> DataFrame:
@@ -56,7 +56,8 @@ def cut_documents(lines: DataFrame) -> DataFrame:
     cuts = (
         reports.groupBy("CutID")
         .agg(in_order.alias("reports"))
-        .selectExpr("CutID", "reports[0].MachineID AS MachineID", "flatten(reports.elements) AS RowsData")
+        .withColumn("MachineID", F.col("reports")[0]["MachineID"])
+        .withColumn("RowsData", F.flatten("reports.elements"))
     )
     body = F.struct("CutID", "MachineID", F.size("RowsData").alias("row_count"), "RowsData")
     return cuts.select(

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 
 from kerfline.documents.building import message_id, stamped_text, with_message_origin
 from kerfline.documents.reading import with_fields
-from kerfline.functions.json_text import is_object, on_one_line
+from kerfline.functions.json_editing import on_one_line
+from kerfline.functions.json_text import is_object
 from kerfline.functions.values import digest
 from kerfline.messages.parsing import status_deliveries
 from kerfline.operators.evaluation import with_column_once
+from kerfline.operators.joins import lookup
 from kerfline.sinks.collections import COLUMNS, FolderCollection
-from kerfline.workspace import cached, stage
+from kerfline.workspace import cached, side_by_side, stage
 
 _DOCUMENT_MEMBER = ',"document":'
 
@@ -29,26 +31,29 @@ def partition_coverage(documents: DataFrame) -> DataFrame:
     )
 
 
-def remove_copies(documents: DataFrame, cleaned: FolderCollection, removed_folder: str) -> DataFrame:
+def remove_copies(
+    documents: DataFrame, cleaned: FolderCollection, removed_folder: str
+) -> DataFrame:
     """Fill ``cleaned`` with the earliest copy of every text, and return which those are.
 
     Every other ``doc_id`` goes to the new ``removed_folder`` with the ``kept_doc_id`` for it.
     """
-    marks = stage(documents.select("doc_id", "log_time", digest("doc_text").alias("digest")), "digests")
-    age = F.struct(F.isnull("log_time").alias("unstamped"), "log_time", "doc_id")
-    groups = marks.groupBy("digest").agg(
-        F.min(age).alias("kept"),
+    marked = documents.withColumn("digest", digest("doc_text"))
+    by_age = F.struct(F.isnull("log_time").alias("unstamped"), "log_time", "doc_id", "doc_text")
+    groups = marked.groupBy("digest").agg(
+        F.min(by_age).alias("kept"),
         F.count("*").alias("copies"),
         F.max("log_time").alias("last_log_time"),
     )
-    keepers = stage(
-        groups.select("digest", "kept.doc_id", "kept.log_time", "copies", "last_log_time"), "keepers"
-    )
+    keepers = stage(groups.select("digest", "kept.*", "copies", "last_log_time"), "keepers")
     copied = keepers.where("copies > 1").selectExpr("digest", "doc_id AS kept_doc_id")
-    removed = marks.join(copied, "digest").where("doc_id != kept_doc_id")
-    removed.select("doc_id", "kept_doc_id").write.parquet(removed_folder)
-    cleaned.replace(documents.join(keepers, "doc_id", "left_semi"))
-    return keepers.drop("digest")
+    removed = lookup(marked.select("doc_id", "digest"), copied, ["digest"]).drop("digest")
+    side_by_side(
+        documents.sparkSession,
+        lambda: cleaned.replace(keepers),
+        lambda: removed.where("doc_id != kept_doc_id").write.parquet(removed_folder),
+    )
+    return keepers.select("doc_id", "log_time", "copies", "last_log_time")
 
 
 def merge_statuses(
@@ -61,9 +66,7 @@ def merge_statuses(
     the new ``quarantine_folder``. Returns every resulting document with its ``MsgID``,
     ``stored_doc_id`` and ``outcome``: 'inserted', 'replaced' or 'kept'.
     """
-    stored = with_fields(documents, ["MsgID"]).select(
-        "MsgID", F.struct(*COLUMNS).alias("stored")
-    )
+    stored = with_fields(documents, ["MsgID"]).select("MsgID", F.struct(*COLUMNS).alias("stored"))
     version = ("msg_time", "msg_partition", "msg_offset")
     sent = status_deliveries(messages, "MsgID").select(
         "MsgID", F.struct(*version, message_id().alias("doc_id"), "doc_text").alias("sent")
@@ -83,7 +86,7 @@ def merge_statuses(
         F.expr(outcome).alias("outcome"),
         F.col("stored.doc_id").alias("stored_doc_id"),
         F.coalesce("stored.doc_id", "sent.doc_id").alias("doc_id"),
-        F.coalesce(stamped_text(F.col("sent.doc_text"), now), "stored.doc_text").alias("doc_text"),
+        F.coalesce(stamped_text("sent.doc_text", now), "stored.doc_text").alias("doc_text"),
         F.nvl2("sent", now, "stored.log_time").alias("log_time"),
     )
     results = stage(results, "merge-results")
@@ -99,10 +102,9 @@ def export_json_lines(documents: DataFrame, folder: str, quarantine_folder: str)
     Documents are spliced in as text, so no number loses a digit. Rows that are no JSON object go
     to ``quarantine_folder``. Both folders must be new.
     """
-    text = F.col("doc_text")
-    document = on_one_line(F.coalesce(stamped_text(text, F.col("log_time")), text))
+    document = on_one_line(F.coalesce(stamped_text("doc_text", F.col("log_time")), "doc_text"))
     opening = F.regexp_replace(F.to_json(F.struct("doc_id")), r"\}\z", _DOCUMENT_MEMBER)
-    with cached(with_column_once(documents, "usable", is_object(text))) as checked:
+    with cached(with_column_once(documents, "usable", is_object("doc_text"))) as checked:
         checked.where("usable").select(F.concat(opening, document, F.lit("}"))).write.text(folder)
         checked.where("NOT usable").drop("usable").write.parquet(quarantine_folder)
 

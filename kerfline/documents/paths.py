@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.functions.columns import let
+from kerfline.functions.json_editing import WHITE_SPACE
 from kerfline.functions.json_text import TEXT_MAP, members, outline
 
 _NODES = "array<struct<path: string, text: string>>"
@@ -21,7 +22,7 @@ def path_profile(documents: DataFrame) -> DataFrame:
     first reduced to their outlines, of which there are few, and only those are taken apart.
     """
     outlines = (
-        documents.withColumn("doc_text", outline(F.col("doc_text")))
+        documents.withColumn("doc_text", outline(F.btrim("doc_text", F.lit(WHITE_SPACE))))
         .distinct()
         .groupBy("doc_text")
         .agg(F.count("*").alias("documents"))

@@ -11,7 +11,7 @@ from kerfline.operators.evaluation import with_column_once
 
 def with_fields(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the top-level ``keys`` as text; all are null if ``doc_text`` is no JSON object."""
-    fields = parse_object(F.col("doc_text"), text_fields(keys))
+    fields = parse_object("doc_text", text_fields(keys))
     return with_column_once(documents, "_fields", fields).select("*", "_fields.*").drop("_fields")
 
 

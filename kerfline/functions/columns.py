@@ -19,3 +19,8 @@ def to_column(column: Column | str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, evaluating a costly ``value`` once however often ``body`` uses it."""
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,30 +1,30 @@
-"""Strict reading and lossless editing of JSON objects, in built-in expressions only.
+"""Strict reading of JSON objects, in built-in expressions only.
 
 A *JSON object* is a text that holds exactly one object in standard JSON. Where an object repeats
 a key, only its last occurrence counts. A member read into a string field comes *as text*: a
 string decoded, null as null, anything else as compact JSON.
 """
 
-import json
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from kerfline.functions.columns import let
+from kerfline.functions.json_editing import STRING, STRING_CONTENT, without_members
 
 TEXT_MAP = MapType(StringType(), StringType())
 
-_WHITE_SPACE = " \t\r\n"
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-_STRING = f'"{_STRING_CONTENT}"'
-_UP_TO_PUNCTUATION = rf'(?:{_STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
 _SEAL = secrets.token_hex(8)
+_UNLIMITED = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
     "columnNameOfCorruptRecord": "damaged",
 }
 
@@ -34,7 +34,7 @@ def text_fields(names: Iterable[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def parse_object(text: Column, schema: StructType | MapType) -> Column:
+def parse_object(text: Column | str, schema: StructType) -> Column:
     """``text`` read under ``schema``; null unless it is a JSON object that fits the schema.
 
     ``from_json`` alone stops after the first value, so it would pass two records run together,
@@ -52,19 +52,19 @@ def parse_object(text: Column, schema: StructType | MapType) -> Column:
     return let(F.from_json(framed, frame, _STANDARD_JSON), content)
 
 
-def is_object(text: Column) -> Column:
+def is_object(text: Column | str) -> Column:
     """Whether ``text`` is a JSON object; never null."""
     return F.isnotnull(parse_object(text, StructType()))
 
 
-def parse_nested_object(text: Column, schema: StructType) -> Column:
+def parse_nested_object(column: str, schema: StructType) -> Column:
     """``parse_object`` for schemas that hold arrays or structs.
 
     A member of the wrong type must not spoil the object when a later member replaces it, so the
     few texts that fail are tried once more without their replaced members.
     """
-    cleaned = F.when(is_object(text), without_members(text))
-    return F.coalesce(parse_object(text, schema), parse_object(cleaned, schema))
+    cleaned = F.when(is_object(column), without_members(column))
+    return F.coalesce(parse_object(column, schema), parse_object(cleaned, schema))
 
 
 def last_occurrences(keys: Column) -> Column:
@@ -74,82 +74,26 @@ def last_occurrences(keys: Column) -> Column:
 
 def members(parsed: Column) -> Column:
     """The (key, value) entries of a parsed map in written order, without replaced ones."""
-    keys, entries = F.map_keys(parsed), F.map_entries(parsed)
-    current = F.filter(entries, lambda _, index: _is_last(keys, index))
-    return F.when(_has_repeats(keys), current).otherwise(entries)
+    keys, entries, count = F.map_keys(parsed), F.map_entries(parsed), F.size(parsed)
 
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, count), entry["key"])
 
-def without_members(text: Column, names: Sequence[str] = ()) -> Column:
-    """A JSON object without the members ``names`` and without replaced ones.
+    has_repeats = F.size(F.array_distinct(keys)) < count
+    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
-    The other members are cut from the text rather than written anew, so that they keep every
-    digit and escape.
-    """
-
-    def kept(keys: Column) -> Column:
-        return F.filter(
-            _member_texts(F.btrim(text, F.lit(_WHITE_SPACE))),
-            lambda _, index: _is_last(keys, index) & ~F.get(keys, index).isin(*names),
-        )
-
-    body = F.array_join(let(F.json_object_keys(text), kept), ",")
-    return F.concat(F.lit("{"), body, F.lit("}"))
-
-
-def with_member(text: Column, name: str, json_value: Column) -> Column:
-    """A JSON object with member ``name`` set to ``json_value``, which is JSON text itself."""
 
-    def opening(keys: Column) -> Column:
-        in_the_way = F.array_contains(keys, name) | _has_repeats(keys)
-        others = F.when(in_the_way, without_members(text, [name])).otherwise(
-            F.btrim(text, F.lit(_WHITE_SPACE))
-        )
-        comma = F.when(F.array_size(F.array_remove(keys, name)) > 0, ",").otherwise("")
-        return F.concat(let(others, lambda whole: F.left(whole, F.length(whole) - 1)), comma)
+def skeleton(text: Column | str) -> Column:
+    """Any text with the values of its plain ``"key":"value"`` pairs emptied, without parsing it.
 
-    key = F.lit(json.dumps(name) + ":")
-    return F.concat(let(F.json_object_keys(text), opening), key, json_value, F.lit("}"))
-
-
-def on_one_line(text: Column) -> Column:
-    """Valid JSON without line breaks, which can only be spacing there."""
-    return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
+    The result has the same keys, nulls and types, and is valid JSON exactly if ``text`` is: a
+    quote that follows a letter or digit can only close a string. A log has few skeletons, so
+    questions about its structure need to parse only those.
+    """
+    return F.regexp_replace(text, r'":"(?<=\w":")[^"\\\x00-\x1f]++"', '":""')
 
 
-def outline(text: Column) -> Column:
+def outline(text: Column | str) -> Column:
     """Valid JSON with every string value emptied and every number set to 0; keys stay."""
-    no_strings = F.regexp_replace(text, rf'({_STRING}\s*+:)|("){_STRING_CONTENT}(")', "$1$2$3")
-    return F.regexp_replace(no_strings, rf'\G((?:{_STRING}|[^"\d-]++)*+)[\d.eE+-]++', "$1 0")
-
-
-def _has_repeats(keys: Column) -> Column:
-    return F.array_size(F.array_distinct(keys)) < F.array_size(keys)
-
-
-def _is_last(keys: Column, index: Column) -> Column:
-    later = F.slice(keys, index + 2, F.array_size(keys))
-    return ~F.array_contains(later, F.get(keys, index))
-
-
-def _member_texts(text: Column) -> Column:
-    """Cut a trimmed JSON object at the commas that lie outside all strings and nested values."""
-
-    def cursor(depth: Column, start: Column, end: Column, found: Column) -> Column:
-        return F.struct(
-            depth.alias("depth"), start.alias("start"), end.alias("end"), found.alias("found")
-        )
-
-    def advance(at: Column, piece: Column) -> Column:
-        depth, start, found = at["depth"], at["start"], at["found"]
-        mark, end = F.right(piece, F.lit(1)), at["end"] + F.length(piece)
-        member = F.substring(text, start, end - start)
-        return (
-            F.when(mark.isin("{", "["), cursor(depth + 1, start, end, found))
-            .when(depth == 1, cursor(depth, end + 1, end, F.array_append(found, member)))
-            .when(mark == ",", cursor(depth, start, end, found))
-            .otherwise(cursor(depth - 1, start, end, found))
-        )
-
-    pieces = F.regexp_extract_all(text, F.lit(_UP_TO_PUNCTUATION), 0)
-    outside = cursor(F.lit(0), F.lit(2), F.lit(0), F.array().cast("array<string>"))
-    return F.aggregate(pieces, outside, advance, lambda at: at["found"])
+    no_strings = F.regexp_replace(text, rf'({STRING}\s*+:)|("){STRING_CONTENT}(")', "$1$2$3")
+    return F.regexp_replace(no_strings, rf'\G((?:{STRING}|[^"\d-]++)*+)[\d.eE+-]++', "$1 0")

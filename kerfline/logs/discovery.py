@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerfline.functions.json_text import skeleton
 from kerfline.logs.open_form import key_values, parse_open
 from kerfline.logs.parsing import RECORD, is_good, rejection_reason
 from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field, declare
+from kerfline.operators.evaluation import over_all_cores
 from kerfline.workspace import stage
 
 MAX_COLUMNS = 10_000
@@ -28,7 +30,8 @@ class LogKeys:
 
 def discover_keys(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> LogKeys:
     """The keys of all flat rows. Raises ``ValueError`` if there are too many for a table."""
-    return _fetch(parse_open(lines).select(F.inline(_flat_row_keys())).distinct(), max_columns)
+    skeletons = lines.select(skeleton("line_text").alias("line_text")).distinct()
+    return _fetch(parse_open(skeletons).select(*_key_lists()), max_columns)
 
 
 def inspect_lines(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> tuple[LogKeys, DataFrame]:
@@ -37,49 +40,48 @@ def inspect_lines(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> tuple[Log
     Every line must have its own ``line_id``.
     """
     bad_line = F.when(~is_good(), F.struct(*lines.columns, rejection_reason().alias("reason")))
-    per_line = parse_open(lines).select(bad_line.alias("bad"), _flat_row_keys().alias("keys"))
-    findings = stage(per_line.select("bad", F.inline_outer("keys")).distinct(), "log-findings")
-    keys = _fetch(findings.where(F.isnotnull("scope")).select("scope", "key"), max_columns)
-    return keys, findings.where(F.isnotnull("bad")).select("bad.*")
+    per_line = parse_open(lines).select(bad_line.alias("bad"), *_key_lists())
+    findings = stage(per_line.distinct(), "log-findings")
+    return _fetch(findings, max_columns), findings.where(F.isnotnull("bad")).select("bad.*")
 
 
 def key_profile(lines: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     """Per scope and key of the good lines: how often it occurs, how often null, on which days."""
+    skeletons = lines.groupBy(*by, skeleton("line_text").alias("line_text")).agg(
+        F.count("*").alias("lines"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
+    )
     scope = F.when(F.col("place") == ROW, ROW).otherwise(ENVELOPE)
     return (
-        key_values(lines)
+        key_values(over_all_cores(skeletons))
         .groupBy(*by, scope.alias("scope"), "key_name")
         .agg(
-            F.count("*").alias("occurrences"),
-            F.count_if(F.isnull("value_text")).alias("null_values"),
-            F.min("dt").alias("first_dt"),
-            F.max("dt").alias("last_dt"),
+            F.sum("lines").alias("occurrences"),
+            F.sum(F.nvl2("value_text", F.lit(0), "lines")).alias("null_values"),
+            F.min("first_dt").alias("first_dt"),
+            F.max("last_dt").alias("last_dt"),
         )
     )
 
 
-def _flat_row_keys() -> Column:
-    """The distinct (scope, key) pairs of a line of ``parse_open``; null without elements."""
-
-    def scoped(scope: str, keys: Column) -> Column:
-        return F.transform(
-            F.array_distinct(keys), lambda key: F.struct(F.lit(scope).alias("scope"), key.alias("key"))
-        )
-
-    maps = F.col(RECORD)[ROWS_KEY]
-    envelope = scoped(ENVELOPE, F.array_remove(F.json_object_keys("line_text"), ROWS_KEY))
-    row = scoped(ROW, F.flatten(F.transform(maps, F.map_keys)))
-    return F.when(F.array_size(maps) > 0, F.concat(envelope, row))
+def _key_lists() -> list[Column]:
+    """The ``top_keys`` and ``row_keys`` of a line of ``parse_open``, if it has elements."""
+    maps = f"{RECORD}.{ROWS_KEY}"
+    return [
+        F.expr(f"if(array_size({maps}) > 0, json_object_keys(line_text), NULL) AS top_keys"),
+        F.expr(f"array_distinct(flatten(transform({maps}, each -> map_keys(each)))) AS row_keys"),
+    ]
 
 
-def _fetch(keys: DataFrame, max_columns: int) -> LogKeys:
-    found = keys.orderBy("key").take(max_columns + 1)
+def _fetch(key_lists: DataFrame, max_columns: int) -> LogKeys:
+    scopes = f"stack(2, '{ENVELOPE}', array_remove(top_keys, '{ROWS_KEY}'), '{ROW}', row_keys)"
+    keys = key_lists.selectExpr(f"{scopes} AS (scope, keys)").select("scope", F.explode("keys"))
+    found = keys.distinct().take(max_columns + 1)
     if len(found) > max_columns:
         raise ValueError(
             f"the log has more than {max_columns} different keys, too many for one table; "
             "read it with key_values or flatten_keeping_extras instead"
         )
     return LogKeys(
-        envelope=[key for scope, key in found if scope == ENVELOPE],
-        row=[key for scope, key in found if scope == ROW],
+        envelope=sorted(key for scope, key in found if scope == ENVELOPE),
+        row=sorted(key for scope, key in found if scope == ROW),
     )

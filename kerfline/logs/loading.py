@@ -17,6 +17,7 @@ from kerfline.sinks.catalog import publish_table
 from kerfline.sinks.csv_files import write_csv
 from kerfline.sinks.log_files import write_log_files
 from kerfline.sinks.sorted_files import sort_across_files, write_sorted
+from kerfline.sinks.verdicts import VERDICT, quarantined, with_verdict
 from kerfline.sources.log_files import read_log_files
 from kerfline.workspace import stage
 
@@ -82,15 +83,10 @@ def sort_out_bad_lines(lines: DataFrame, folder: str) -> DataFrame:
 
     Returns the quarantined lines with their ``reason``, as read back from the new ``folder``.
     """
-    verdict = F.when(is_good(), "accepted").otherwise("quarantined")
-    judged = (
-        parse_lines(lines)
-        .withColumns({"reason": rejection_reason(), "verdict": verdict})
-        .drop(RECORD)
-    )
-    judged.write.partitionBy("verdict").parquet(folder)
-    written = lines.sparkSession.read.schema(judged.schema).parquet(folder)
-    return written.where(F.col("verdict") == "quarantined").drop("verdict")
+    checked = parse_lines(lines).withColumn("reason", rejection_reason())
+    judged = with_verdict(checked, is_good()).drop(RECORD)
+    judged.write.partitionBy(VERDICT).parquet(folder)
+    return quarantined(lines.sparkSession.read.schema(judged.schema).parquet(folder))
 
 
 def write_without_copies(lines: DataFrame, folder: str) -> DataFrame:

@@ -14,7 +14,7 @@ from kerfline.operators.evaluation import with_column_once
 
 def parse_open(lines: DataFrame) -> DataFrame:
     """Add ``RECORD`` with each element of ``RowsData`` as a map; null for a bad line."""
-    return with_column_once(lines, RECORD, read_line(F.col("line_text"), [], TEXT_MAP))
+    return with_column_once(lines, RECORD, read_line([], TEXT_MAP))
 
 
 def key_values(lines: DataFrame) -> DataFrame:
@@ -75,11 +75,12 @@ def flatten_keeping_extras(lines: DataFrame, fields: Sequence[Field]) -> DataFra
 
 
 def _open_lines(lines: DataFrame) -> DataFrame:
-    """Good lines with the entries ``_front`` and ``_back`` of the array and of its ``_elements``."""
+    """Good lines with their entries in three parts: ``_front``, ``_elements`` and ``_back``."""
     good = parse_open(lines).where(is_good())
     top = with_column_once(good, "_top", let(F.from_json("line_text", TEXT_MAP), members))
     count = F.array_size("_top")
-    array_at = F.coalesce(F.nullifzero(F.array_position("_top.key", ROWS_KEY)), count + 1).cast("int")
+    found_at = F.array_position("_top.key", ROWS_KEY).cast("int")
+    array_at = F.coalesce(F.nullifzero(found_at), count + 1)
     maps = F.col(RECORD)[ROWS_KEY]
     return top.withColumns(
         {

@@ -22,11 +22,11 @@ from kerfline.operators.evaluation import with_column_once
 RECORD = "_record"
 
 
-def read_line(text: Column, envelope_keys: Sequence[str], element: DataType) -> Column:
+def read_line(envelope_keys: Sequence[str], element: DataType) -> Column:
     """A struct of ``envelope_keys`` as text and ``RowsData`` as ``element``s; null if bad."""
     schema = text_fields(envelope_keys).add(ROWS_KEY, ArrayType(element))
     return let(
-        parse_nested_object(text, schema),
+        parse_nested_object("line_text", schema),
         lambda line: F.when(F.exists(line[ROWS_KEY], F.isnull), None).otherwise(line),
     )
 
@@ -34,13 +34,19 @@ def read_line(text: Column, envelope_keys: Sequence[str], element: DataType) ->
 def parse_lines(lines: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Add ``RECORD``: the envelope columns and ``ELEMENTS`` of a good line, null for a bad one."""
     envelope, row = _in_scope(fields, ENVELOPE), _in_scope(fields, ROW)
-    record = read_line(
-        F.col("line_text"), [f.key for f in envelope], text_fields(f.key for f in row)
+    record = read_line([field.key for field in envelope], text_fields(field.key for field in row))
+    parsed = with_column_once(lines, RECORD, record)
+    renamed = text_fields(field.column for field in envelope).add(
+        ELEMENTS, ArrayType(text_fields(field.column for field in row))
     )
-    renamed = text_fields(f.column for f in envelope).add(
-        ELEMENTS, ArrayType(text_fields(f.column for f in row))
+    return parsed.withColumn(RECORD, F.col(RECORD).cast(renamed))
+
+
+def judge_lines(lines: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
+    """``parse_lines`` plus the ``reason`` against each bad line; only those keep their text."""
+    return parse_lines(lines, fields).withColumns(
+        {"reason": rejection_reason(), "line_text": F.when(~is_good(), F.col("line_text"))}
     )
-    return with_column_once(lines, RECORD, record).withColumn(RECORD, F.col(RECORD).cast(renamed))
 
 
 def is_good() -> Column:
@@ -64,14 +70,15 @@ def rejection_reason() -> Column:
     )
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The bad lines of ``parse_lines``, unchanged and with their ``reason``."""
-    return parsed.where(~is_good()).withColumn("reason", rejection_reason()).drop(RECORD)
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The bad lines, unchanged."""
+    return parse_lines(lines).where(~is_good()).drop(RECORD)
 
 
 def good_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """One row per good line, with its envelope columns and its array as ``elements``."""
-    return _unpacked(parse_lines(lines, fields)).withColumnRenamed(ELEMENTS, "elements")
+    good = parse_lines(lines, fields).where(is_good())
+    return good.select("*", f"{RECORD}.*").drop(RECORD).withColumnRenamed(ELEMENTS, "elements")
 
 
 def flatten(parsed: DataFrame, outer: bool = False, position: str | None = "row_no") -> DataFrame:
@@ -79,15 +86,14 @@ def flatten(parsed: DataFrame, outer: bool = False, position: str | None = "row_
 
     With ``outer``, a good line without elements gives one row with null in all element columns.
     """
-    carried = [named(name) for name in parsed.columns if name not in ("line_text", RECORD)]
     explode = F.posexplode_outer if outer else F.posexplode
-    numbered = [F.col("_position").alias(position)] if position else []
-    return (
-        parsed.where(is_good())
-        .select("*", explode(elements()).alias("_position", "_element"))
-        .select(*carried, *numbered, f"{RECORD}.*", "_element.*")
-        .drop(ELEMENTS)
-    )
+    return _spread_out(parsed.where(is_good()).drop("line_text"), explode(elements()), position)
+
+
+def flatten_or_reject(judged: DataFrame) -> DataFrame:
+    """The flat rows of ``judge_lines``, and one row with text and ``reason`` per bad line."""
+    rows = _spread_out(judged, F.posexplode_outer(elements()), "row_no")
+    return rows.where("row_no IS NOT NULL OR reason IS NOT NULL")
 
 
 def flat_rows(lines: DataFrame, fields: Sequence[Field], outer: bool = False) -> DataFrame:
@@ -95,8 +101,14 @@ def flat_rows(lines: DataFrame, fields: Sequence[Field], outer: bool = False) ->
     return flatten(parse_lines(lines, fields), outer)
 
 
-def _unpacked(parsed: DataFrame) -> DataFrame:
-    return parsed.where(is_good()).select("*", f"{RECORD}.*").drop(RECORD)
+def _spread_out(parsed: DataFrame, numbered_elements: Column, position: str | None) -> DataFrame:
+    carried = [named(name) for name in parsed.columns if name != RECORD]
+    numbers = [F.col("_position").alias(position)] if position else []
+    return (
+        parsed.select("*", numbered_elements.alias("_position", "_element"))
+        .select(*carried, *numbers, f"{RECORD}.*", "_element.*")
+        .drop(ELEMENTS)
+    )
 
 
 def _in_scope(fields: Sequence[Field], scope: str) -> list[Field]:

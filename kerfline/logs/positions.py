@@ -50,7 +50,8 @@ def pair_envelopes_with_rows(lines: DataFrame) -> DataFrame:
         envelopes = pieces.where("has_envelope").select(*LOG_ORDER, "CutID")
         arrays = pieces.where(F.array_size("item_values") > 0).select(*LOG_ORDER, "item_values")
         pairs = join_by_position(envelopes, arrays, ["line_id"], within=FILE)
-    return pairs.select("*", F.posexplode("right.item_values").alias("row_no", "ItemValue")).selectExpr(
+    rows = pairs.select("*", F.posexplode("right.item_values").alias("row_no", "ItemValue"))
+    return rows.selectExpr(
         "right.line_id AS rows_line_id",
         "row_no",
         "pair_index",

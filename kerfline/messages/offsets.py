@@ -7,7 +7,8 @@ offsets. A block has a fixed greatest size whatever the traffic.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerfline.operators.joins import broadcast_if_small
+from kerfline.operators.joins import lookup
+from kerfline.workspace import stage
 
 PARTITION = ["topic", "msg_partition"]
 BLOCK_BITS = 14
@@ -38,7 +39,7 @@ def read_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
     A missing bound, or a partition missing from ``ranges``, leaves that side open.
     """
     return (
-        messages.join(broadcast_if_small(ranges), PARTITION, "left")
+        lookup(messages, ranges, PARTITION, "left")
         .where("start_offset IS NULL OR msg_offset >= start_offset")
         .where("end_offset IS NULL OR msg_offset < end_offset")
         .select(*messages.columns)
@@ -86,36 +87,40 @@ def audit_offsets(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFram
     )
 
 
-def consumer_lag(messages: DataFrame, commits: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+def consumer_lag(
+    messages: DataFrame, commits: DataFrame, block_bits: int = BLOCK_BITS
+) -> DataFrame:
     """Per group and partition of its topics: where it resumes, and what it has yet to read.
 
     A group meets whole blocks, and looks at single messages only in the block where it stands.
     """
-    keys = ["consumer_group", *PARTITION]
-    standing = positions(commits)
     blocks = _blocks(messages, block_bits).selectExpr(
         "*",
         "element_at(entries, 1).msg_offset AS lowest",
         "element_at(entries, -1).msg_offset AS highest",
         "named_struct('count', size(entries), 'oldest', array_min(entries.msg_time)) AS whole",
     )
+    standing = stage(positions(commits), "positions")
+    # An empty block stands for each partition that a commit names, which may have no messages.
+    blocks = blocks.unionByName(standing.select(*PARTITION).distinct(), allowMissingColumns=True)
+    subscribed = lookup(blocks, standing.select("topic", "consumer_group").distinct(), ["topic"])
+
+    keys = ["consumer_group", *PARTITION]
     rest = "filter(entries, entry -> entry.msg_offset >= resume_offset).msg_time"
     unread = f"""CASE
         WHEN resume_offset IS NULL OR resume_offset <= lowest THEN whole
         WHEN resume_offset <= highest
             THEN named_struct('count', size({rest}), 'oldest', array_min({rest})) END"""
-    backlog = (
-        blocks.join(broadcast_if_small(commits.select("consumer_group", "topic").distinct()), "topic")
-        .join(broadcast_if_small(standing), keys, "left")
+    return (
+        lookup(subscribed, standing, keys, "left")
         .withColumn("unread", F.expr(unread))
-        .groupBy(*keys)
+        .groupBy(*keys, "resume_offset")
         .agg(
             (F.max("highest") + 1).alias("end_offset"),
-            F.sum("unread.count").alias("unread"),
+            F.zeroifnull(F.sum("unread.count")).alias("unread"),
             F.min("unread.oldest").alias("oldest_unread"),
         )
     )
-    return standing.join(backlog, keys, "full").fillna(0, ["unread"])
 
 
 def _blocks(messages: DataFrame, block_bits: int) -> DataFrame:

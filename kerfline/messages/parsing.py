@@ -40,7 +40,7 @@ def parse_messages(messages: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     ``reason`` is null for a document and otherwise says why the message is none.
     """
     decoded = messages.withColumn("doc_text", valid_text("msg_value"))
-    parsed = with_column_once(decoded, FIELDS, parse_object(F.col("doc_text"), text_fields(keys)))
+    parsed = with_column_once(decoded, FIELDS, parse_object("doc_text", text_fields(keys)))
     fault = F.coalesce(payload_fault(), F.lit("not_object"))
     return parsed.withColumn("reason", F.when(F.isnull(FIELDS), fault))
 
@@ -62,7 +62,7 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
 def _alarm_code(alarm: Column) -> Column:
     # As text, an object looks like a string that spells one; only a typed parse tells them apart.
     schema = StructType().add("Alarm", text_fields(["Code"]))
-    typed = parse_nested_object(F.col("doc_text"), schema)
+    typed = parse_nested_object("doc_text", schema)
     return F.when(alarm.startswith("{"), typed["Alarm"]["Code"])
 
 

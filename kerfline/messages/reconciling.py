@@ -12,7 +12,7 @@ from kerfline.logs.parsing import good_lines
 from kerfline.logs.schema import cut_fields
 from kerfline.messages.offsets import PARTITION, positions
 from kerfline.messages.parsing import CUT_LOG_TOPIC, statuses
-from kerfline.operators.joins import broadcast_if_small
+from kerfline.operators.joins import lookup
 
 
 def reconcile_with_log(messages: DataFrame, lines: DataFrame) -> DataFrame:
@@ -40,9 +40,7 @@ def reconcile_with_store(
 ) -> DataFrame:
     """The ``MsgID``s that consumer ``group`` has read more or less often than they are stored."""
     standing = positions(commits.where(F.col("consumer_group") == group))
-    consumed = messages.join(broadcast_if_small(standing), PARTITION).where(
-        "msg_offset < resume_offset"
-    )
+    consumed = lookup(messages, standing, PARTITION).where("msg_offset < resume_offset")
     read = statuses(consumed, "MsgID").select("MsgID", F.lit(False).alias("stored"))
     stored = with_fields(documents, ["MsgID"]).select("MsgID", F.lit(True).alias("stored"))
     verdict = """CASE WHEN stored_count = 0 THEN 'lost'

@@ -12,7 +12,8 @@ def bind_cells(records: DataFrame, names: Sequence[str]) -> tuple[DataFrame, Dat
     Returns the bound records, and apart from them the misfits: a record with another number of
     cells is neither padded nor cut, since there is no telling which cell is missing.
     """
-    if len({name.lower() for name in (*names, *records.columns)}) < len(names) + len(records.columns):
+    all_names = [name.lower() for name in (*names, *records.columns)]
+    if len(set(all_names)) < len(all_names):
         raise ValueError(f"column names must differ from each other and from {records.columns}")
     fits = F.array_size("cells").eqNullSafe(len(names))
     columns = [F.get("cells", index).alias(name) for index, name in enumerate(names)]

@@ -1,32 +1,38 @@
 """Roots of parent chains by pointer doubling: a chain of n links takes about log2(n) joins."""
 
-from functools import reduce
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerfline.operators.joins import BROADCAST_BYTES, fits_broadcast, join_groups, salted_join
 from kerfline.workspace import stage
 
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
-def trace_roots(links: DataFrame) -> DataFrame:
+# Jumps that need no shuffle are nearly free, so several share one Spark job.
+_JUMPS_PER_BROADCAST = 3
+
+
+def trace_roots(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Follow ``parent`` from every distinct ``node`` of ``links`` as far as it leads.
 
     Returns ``node``, its ``root`` (the last node that exists), the ``depth`` below that root and
     whether the chain is ``broken``, meaning that the root names a parent which is no node. All
     three are null for a node that lies on a cycle or leads into one.
     """
-    walks = stage(_first_steps(stage(links.select("node", "parent"), "links")), "walks")
-    finished = []
-    while True:
-        progress = walks.agg(F.count("broken").alias("arrived"), F.count("*").alias("all")).first()
-        # Whenever a longer chain exists, some node on it arrives; if none does, only cycles remain.
-        if progress["arrived"] in (0, progress["all"]):
-            break
-        known = reduce(DataFrame.unionByName, finished, walks)
-        finished.append(walks.where(F.isnotnull("broken")))
-        walks = stage(_jump(walks.where(F.isnull("broken")), known), "walks")
     arrived = F.isnotnull("broken")
-    return reduce(DataFrame.unionByName, finished, walks).select(
+    walks = stage(_first_steps(stage(links.select("node", "parent"), "links")), "walks")
+    small = fits_broadcast(walks, broadcast_bytes)
+    joins = [_broadcast_join] * _JUMPS_PER_BROADCAST if small else [salted_join]
+    walking_before = 0
+    # A jump brings some node of every unfinished chain to its root. Only cycles make no progress.
+    while (walking := walks.where(~arrived).count()) not in (0, walking_before):
+        further, walking_before = walks.where(~arrived), walking
+        for join in joins:
+            further = _jump(further, walks, join)
+        walks = stage(further.unionByName(walks.where(arrived)), "walks")
+    return walks.select(
         "node",
         F.when(arrived, F.col("reached")).alias("root"),
         F.when(arrived, F.col("steps")).alias("depth"),
@@ -36,8 +42,10 @@ def trace_roots(links: DataFrame) -> DataFrame:
 
 def _first_steps(links: DataFrame) -> DataFrame:
     """One walk per node; ``broken`` stays null until the walk has arrived at a root."""
-    nodes = links.select(F.col("node").alias("parent"), F.lit(True).alias("continues"))
-    return links.join(nodes, "parent", "left").selectExpr(
+    roots = links.where("parent IS NULL")
+    nodes = links.selectExpr("node AS parent", "true AS continues")
+    children = salted_join(links.where("parent IS NOT NULL"), nodes, ["parent"], "left")
+    return children.unionByName(roots, allowMissingColumns=True).selectExpr(
         "node",
         "if(continues, parent, node) AS reached",
         "if(continues, 1L, 0L) AS steps",
@@ -45,10 +53,13 @@ def _first_steps(links: DataFrame) -> DataFrame:
     )
 
 
-def _jump(walking: DataFrame, known: DataFrame) -> DataFrame:
+def _jump(walks: DataFrame, known: DataFrame, join: Join) -> DataFrame:
     """Extend each walk by the whole walk of the node that it has reached."""
-    return (
-        walking.alias("own")
-        .join(known.alias("next"), F.col("own.reached") == F.col("next.node"))
-        .selectExpr("own.node", "next.reached", "own.steps + next.steps AS steps", "next.broken")
+    own = walks.selectExpr("node", "reached AS via", "steps AS first_steps")
+    return join(own, known.withColumnRenamed("node", "via"), ["via"], "inner").selectExpr(
+        "node", "reached", "first_steps + steps AS steps", "broken"
     )
+
+
+def _broadcast_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return join_groups(rows, F.broadcast(table), keys, how)

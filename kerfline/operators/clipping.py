@@ -1,21 +1,19 @@
 """Sigma clipping: remove the values far from their group's mean until none is left to remove."""
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from kerfline.operators.histograms import moments
-from kerfline.operators.joins import join_groups
+from kerfline.functions.columns import let
+from kerfline.operators.evaluation import with_column_once
+from kerfline.operators.histograms import VALUES_PER_TASK, by_group_size, moments
+from kerfline.operators.joins import join_groups, lookup
 from kerfline.workspace import stage
 
-VALUES_PER_TASK = 500_000
-
-_OUTCOME = "size bigint, kept bigint, passes int, mean double, deviation double"
+_STATE = """struct<entries: array<struct<value: double, weight: bigint>>,
+                   passes: int, kept: bigint, mean: double, deviation: double>"""
 
 
 def sigma_clip(
@@ -29,32 +27,42 @@ def sigma_clip(
     A group of up to ``values_per_task`` distinct values does all its passes inside one task.
     Larger groups stay spread over the cluster and take one Spark job per pass.
     """
-    large = counts.groupBy(*keys).count().where(F.col("count") > values_per_task).select(*keys)
-    if large.isEmpty():
-        return _clip_in_tasks(counts, keys, sigmas)
-    small_results = _clip_in_tasks(join_groups(counts, large, keys, "left_anti"), keys, sigmas)
-    large_results = _clip_across_tasks(join_groups(counts, large, keys, "left_semi"), keys, sigmas)
-    return small_results.unionByName(large_results)
-
-
-def _clip_in_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def clip(group: pd.DataFrame) -> pd.DataFrame:
-        ordered = group.sort_values("value")
-        values, weights = ordered["value"].to_numpy(), ordered["weight"].to_numpy()
-        size, passes = weights.sum(), 0
-        while True:
-            kept = weights.sum()
-            mean = np.clip(np.average(values, weights=weights), values[0], values[-1])
-            deviation = np.sqrt((weights * (values - mean) ** 2).sum() / max(kept - 1, 1))
-            outside = np.abs(values - mean) > sigmas * deviation
-            if not outside.any():
-                break
-            values, weights, passes = values[~outside], weights[~outside], passes + 1
-        outcome = {"size": size, "kept": kept, "passes": passes, "mean": mean}
-        return group[list(keys)].head(1).assign(**outcome, deviation=deviation)
-
-    schema = StructType([*counts.select(*keys).schema, *StructType.fromDDL(_OUTCOME)])
-    return counts.groupBy(*keys).applyInPandas(clip, schema)
+    in_one_task = partial(_clip_in_one_task, keys=keys, sigmas=sigmas)
+    across_tasks = partial(_clip_across_tasks, keys=keys, sigmas=sigmas)
+    return by_group_size(counts, keys, in_one_task, across_tasks, values_per_task)
+
+
+def _clip_in_one_task(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
+    def figures(entries: Column, passes: Column) -> Column:
+        def total(term: Callable[[Column], Column | int]) -> Column:
+            terms = F.transform(entries, lambda entry: entry["weight"] * term(entry["value"]))
+            return F.aggregate(terms, F.lit(0.0), lambda so_far, one: so_far + one)
+
+        def around(mean: Column) -> Column:
+            squares = total(lambda value: (value - mean) ** 2)
+            deviation = F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
+            return F.struct(entries, passes, kept, mean, deviation).cast(_STATE)
+
+        kept, values = total(lambda _: 1), entries["value"]
+        average = total(lambda value: value) / kept
+        return let(F.least(F.greatest(average, F.array_min(values)), F.array_max(values)), around)
+
+    def next_pass(state: Column, _: Column) -> Column:
+        def inside(entry: Column) -> Column:
+            return F.abs(entry["value"] - state["mean"]) <= sigmas * state["deviation"]
+
+        entries = state["entries"]
+        settled = inside(F.element_at(entries, 1)) & inside(F.element_at(entries, -1))
+        clipped = let(F.filter(entries, inside), lambda rest: figures(rest, state["passes"] + 1))
+        return F.when(settled, state).otherwise(clipped)
+
+    groups = counts.groupBy(*keys).agg(
+        F.sum("weight").alias("size"),
+        F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("entries"),
+    )
+    # Every pass but the last removes an entry, so one turn per entry is enough.
+    outcome = F.aggregate("entries", figures(F.col("entries"), F.lit(0)), next_pass)
+    return with_column_once(groups, "last", outcome).select(*keys, "size", "last.*").drop("entries")
 
 
 def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
@@ -68,7 +76,7 @@ def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) ->
         unsettled = state.where(has_outliers)
         if unsettled.isEmpty():
             break
-        inside = join_groups(counts, unsettled, keys).where(F.expr("abs(value - mean)") <= reach)
+        inside = lookup(counts, unsettled, keys).where(F.expr("abs(value - mean)") <= reach)
         counts = stage(inside.select(*keys, "value", "weight"), "clipping-values")
     outcomes = reduce(DataFrame.unionByName, settled).select(
         *keys, F.col("size").alias("kept"), "passes", "mean", "deviation"

@@ -1,67 +1,103 @@
-"""Exact statistics from *histograms*: one row per group and distinct ``value``, with its ``weight``.
+"""Exact statistics from *histograms*: a row per group and distinct ``value``, with its ``weight``.
 
-Sensor readings repeat heavily, so a histogram is far smaller than its input. Where they do not,
-nothing here gathers a group in one place, as the built-in exact ``percentile`` does.
+Sensor readings repeat heavily, so a histogram is far smaller than its input. A group is worked out
+in one task only if its histogram is measured to be small; any other stays spread over the cluster.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerfline.operators.joins import join_groups
+from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import accumulate
 from kerfline.workspace import stage
 
+VALUES_PER_TASK = 500_000
 
-def histogram(rows: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+
+def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count each group's distinct values, null included; staged, as it is read several times."""
-    counts = rows.groupBy(*keys, value.alias("value")).agg(F.count("*").alias("weight"))
+    counts = rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("weight"))
     return stage(counts, "histogram")
 
 
+def by_group_size(
+    counts: DataFrame,
+    keys: Sequence[str],
+    in_one_task: Callable[[DataFrame], DataFrame],
+    across_tasks: Callable[[DataFrame], DataFrame],
+    values_per_task: int,
+) -> DataFrame:
+    """The results of ``in_one_task`` on the small groups and of ``across_tasks`` on the rest."""
+    large = counts.groupBy(*keys).count().where(F.col("count") > values_per_task).select(*keys)
+    if large.isEmpty():
+        return in_one_task(counts)
+    large = stage(large, "large-groups")
+    small_results = in_one_task(lookup(counts, large, keys, "left_anti"))
+    return small_results.unionByName(across_tasks(lookup(counts, large, keys, "left_semi")))
+
+
+def describe(
+    counts: DataFrame,
+    keys: Sequence[str],
+    quantiles: Mapping[str, float],
+    values_per_task: int = VALUES_PER_TASK,
+) -> DataFrame:
+    """Per group, the ``moments`` of its non-null values and their exact, interpolated quantiles.
+
+    ``{"median": 0.5}`` as ``quantiles`` adds a column ``median``.
+    """
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        totals = {name: total.over(group) for name, total in _totals().items()}
+        found = [F.percentile("value", q, F.col("weight")).alias(n) for n, q in quantiles.items()]
+        return small.withColumns(totals).groupBy(*keys).agg(*_moments(), *found)
+
+    def across_tasks(large: DataFrame) -> DataFrame:
+        ranked = accumulate(_with_totals(large, keys), keys, ["value"], _covered=(F.sum, "weight"))
+        found = [_quantile_by_rank(q).alias(name) for name, q in quantiles.items()]
+        return ranked.groupBy(*keys).agg(*_moments(), *found)
+
+    numbers = counts.where(F.isnotnull("value"))
+    return by_group_size(numbers, keys, in_one_task, across_tasks, values_per_task)
+
+
 def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group its ``size``, ``least``, ``greatest``, ``mean`` and sample ``deviation``.
 
-    Squares are taken around the mean of a first pass, which keeps them accurate where values
-    are large and close together. The deviation of a single value is null.
+    The deviation of a single value is null. ``counts`` holds no null value.
     """
-    counts = counts.where(F.isnotnull("value"))
-    means = counts.groupBy(*keys).agg(
-        F.expr("least(greatest(sum(value * weight) / sum(weight), min(value)), max(value)) AS mean")
-    )
-    return (
-        join_groups(counts, means, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum("weight").alias("size"),
-            F.min("value").alias("least"),
-            F.max("value").alias("greatest"),
-            F.min("mean").alias("mean"),
-            F.expr("sqrt(try_divide(sum(weight * pow(value - mean, 2)), sum(weight) - 1))").alias(
-                "deviation"
-            ),
-        )
-    )
+    return _with_totals(counts, keys).groupBy(*keys).agg(*_moments())
+
+
+def _totals() -> dict[str, Column]:
+    return {"_size": F.sum("weight"), "_sum": F.sum(F.col("value") * F.col("weight"))}
+
+
+def _with_totals(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    totals = counts.groupBy(*keys).agg(*[total.alias(name) for name, total in _totals().items()])
+    return lookup(counts, stage(totals, "group-totals"), keys)
+
+
+def _moments() -> list[Column]:
+    """Squares are taken around the mean, which keeps them accurate for large, close values."""
+    squares = "if(min(value) < max(value), sum(weight * pow(value - _sum / _size, 2)), 0)"
+    return [
+        F.sum("weight").alias("size"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+        F.expr("least(greatest(min(_sum / _size), min(value)), max(value)) AS mean"),
+        F.expr(f"sqrt(try_divide({squares}, sum(weight) - 1)) AS deviation"),
+    ]
 
 
-def quantiles(counts: DataFrame, keys: Sequence[str], **fractions: float) -> DataFrame:
-    """Per group its exact, linearly interpolated quantiles: ``median=0.5`` adds ``median``."""
-    counts = counts.where(F.isnotnull("value"))
-    sizes = counts.groupBy(*keys).agg(F.sum("weight").alias("_size"))
-    ranked = accumulate(counts, keys, ["value"], _covered=(F.sum, "weight"))
-
-    def quantile(fraction: float) -> Column:
-        rank = (F.col("_size") - 1) * fraction
-        below, above = (
-            F.min(F.when(F.col("_covered") > whole(rank), F.col("value")))
-            for whole in (F.floor, F.ceil)
-        )
-        share = F.min(rank - F.floor(rank))
-        return F.when(below == above, below).otherwise(below * (1 - share) + above * share)
-
-    return (
-        join_groups(ranked, sizes, keys)
-        .groupBy(*keys)
-        .agg(*[quantile(fraction).alias(name) for name, fraction in fractions.items()])
+def _quantile_by_rank(fraction: float) -> Column:
+    rank = (F.col("_size") - 1) * fraction
+    below, above = (
+        F.min(F.when(F.col("_covered") > whole(rank), F.col("value")))
+        for whole in (F.floor, F.ceil)
     )
+    share = F.min(rank - F.floor(rank))
+    return F.when(below == above, below).otherwise(below * (1 - share) + above * share)

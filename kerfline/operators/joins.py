@@ -1,4 +1,8 @@
-"""Join helpers."""
+"""Joins of a large side, which may have hot keys, to a table with few rows per key.
+
+All of them compare keys the way ``groupBy`` does, with null equal to null, and return the key
+columns of the large side. So ``how`` is an inner join or one of the left joins.
+"""
 
 from collections.abc import Sequence
 
@@ -7,11 +11,29 @@ from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
+# A key counts as hot from this share of the rows on, so there are at most a thousand hot keys.
+HOT_SHARE = 0.001
+
+_SALT = "_salt"
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Send ``table`` to the rows if it is measured to be small, else do a ``salted_join``."""
+    if fits_broadcast(table, broadcast_bytes):
+        return join_groups(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure ``rows`` as JSON and tell whether every executor may be sent a copy."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}))
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    size = "sum(octet_length(to_json(struct(*), map('ignoreNullFields', 'false'))))"
+    return (rows.selectExpr(size).first()[0] or 0) <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -19,13 +41,39 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
 
 
-def join_groups(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` the way ``groupBy`` compares them, with null equal to null.
+    """A shuffle join that deals the rows of each hot key out over as many tasks as they fill.
 
-    The key columns of the result are those of ``left``, so ``how`` is an inner or a left join.
+    ``rows`` are evaluated once more to find those keys. Only their part of ``table`` is copied.
     """
+    shares = _hot_keys(rows, keys)
+    if not shares:
+        return join_groups(rows, table, keys, how)
+    listed = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in shares.items())})")
+    parts = F.coalesce(F.try_element_at(listed, F.xxhash64(*keys)), F.lit(1))
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash("*"), parts))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return join_groups(dealt, copied, [*keys, _SALT], how).drop(_SALT)
+
+
+def join_groups(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """The plain join, for keys whose rows are known to be evenly spread."""
     renamed = {key: f"_right_{key}" for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """By the hash of each hot key, how many parts of ``HOT_SHARE`` its rows make."""
+    most = round(1 / HOT_SHARE)
+    found = (
+        rows.select(F.xxhash64(*keys).alias("key"))
+        .selectExpr("count(*) AS total", f"approx_top_k(key, {most}, {10 * most}) AS leaders")
+        .first()
+    )
+    part = max(found["total"] // most, most)
+    return {key: count // part for key, count in found["leaders"] if count >= 2 * part}

@@ -8,15 +8,17 @@ from pyspark.sql import functions as F
 from kerfline.logs import layouts, loading
 from kerfline.logs.completion import REPORT_COLUMNS
 from kerfline.logs.discovery import discover_keys
-from kerfline.logs.incremental import CutItemsTable, EventDayTable, GrowingTable
 from kerfline.logs.parsing import flat_rows
-from kerfline.logs.schema import ENVELOPE, ROW, Field, cut_fields
+from kerfline.logs.schema import cut_fields, declare
 from kerfline.operators.profiling import PROFILE, profile_columns
 from kerfline.sinks.catalog import new_database
 from kerfline.sinks.csv_files import read_csv, write_csv
 from kerfline.sinks.log_files import write_log_files
 from kerfline.sinks.sorted_files import read_sorted
 from kerfline.sources.tables import read_both_logs, read_table, read_texts
+from kerfline.tables.cut_items import CutItemsTable
+from kerfline.tables.event_days import EventDayTable
+from kerfline.tables.growing import GrowingTable
 from kerfline.workspace import new_folder, stage
 
 # The first day of the second load, for the plans that load the log in two steps.
@@ -36,6 +38,12 @@ def adhoc_sql_on_flat_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return loading.query_log(read_texts(spark, data_dir, "cutparam_lines"), PROGRAM_PROGRESS)
 
 
+def flat_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row and every discovered column of the flattened log, read through its SQL view."""
+    lines = read_texts(spark, data_dir, "cutparam_lines")
+    return loading.query_log(lines, f"SELECT * FROM {loading.VIEW}")
+
+
 def catalog_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the log with all discovered columns as a managed table, and profile that table."""
     lines = read_texts(spark, data_dir, "cutparam_lines")
@@ -48,7 +56,7 @@ def catalog_table_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_export_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat rows with their free-text notes, written as CSV and read back."""
-    fields = [*cut_fields(*REPORT_COLUMNS), Field(ENVELOPE, "Note", "Note"), Field(ROW, "Note", "row_Note")]
+    fields = [*cut_fields(*REPORT_COLUMNS), *declare(envelope=["Note"], row=["Note"])]
     rows = flat_rows(read_texts(spark, data_dir, "cutparam_lines"), fields)
     rows = rows.select("line_id", "row_no", *[field.column for field in fields])
     folder = new_folder(spark, "csv")
@@ -99,7 +107,7 @@ def event_day_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_items_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of every item, after merging older days, newer days and the older again."""
+    """The current version of every item, after merging old days, new days and the old again."""
     lines = read_texts(spark, data_dir, "cutparam_lines")
     older = F.col("dt") < SECOND_LOAD_DAY
     table = CutItemsTable(spark, new_folder(spark, "cut-items"))

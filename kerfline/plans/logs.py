@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerfline.logs import completion, discovery, layouts, open_form, parsing, positions, raw_text
 from kerfline.logs.completion import REPORT_COLUMNS
+from kerfline.logs.item_audits import corrected_items, missing_items
 from kerfline.logs.lateness import arrival_delays
 from kerfline.logs.schema import cut_fields, declare
 from kerfline.sinks.console import PREVIEW_ROWS, preview
@@ -58,8 +59,13 @@ def log_line_fragments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salvage_damaged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and values that are still intact in the bad lines of the cut log."""
-    parsed = parsing.parse_lines(read_texts(spark, data_dir, "cutparam_lines"))
-    return raw_text.salvage_pairs(parsing.rejected(parsed))
+    return raw_text.salvage_pairs(parsing.bad_lines(read_texts(spark, data_dir, "cutparam_lines")))
+
+
+def completion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings above 20 percent completion, straight from the log and without saving it."""
+    lines = read_texts(spark, data_dir, "cutparam_lines").select("line_id", "line_text")
+    return completion.completion_report(parsing.flat_rows(lines, cut_fields(*REPORT_COLUMNS)))
 
 
 def threshold_integer_compare(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +87,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delays(read_texts(spark, data_dir, "cutparam_lines"))
 
 
+def missing_cut_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cuts with gaps in their item numbers, which show that lines were lost."""
+    return missing_items(read_texts(spark, data_dir, "cutparam_lines"))
+
+
+def corrected_cut_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that were sent again with another value."""
+    return corrected_items(read_texts(spark, data_dir, "cutparam_lines"))
+
+
 def line_positional_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dense running number for the usable lines, over the whole log and within each file."""
     return positions.index_lines(read_table(spark, data_dir, "cutparam_lines"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kerfline.analytics import machines
-from kerfline.sources.tables import read_texts
+from kerfline.sources.tables import read_table, read_texts
 
 
 def machine_state_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,3 +31,12 @@ def cut_alarm_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alarms that a machine raised while each of its cuts was under way."""
     lines = read_texts(spark, data_dir, "cutparam_lines")
     return machines.alarms_during_cuts(lines, read_texts(spark, data_dir, "machine_messages"))
+
+
+def unregistered_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machine ids that send data but are not in the register, and whom they may stand for."""
+    return machines.unregistered_machines(
+        read_texts(spark, data_dir, "cutparam_lines"),
+        read_texts(spark, data_dir, "machine_messages"),
+        read_table(spark, data_dir, "machines"),
+    )

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfline.messages import offsets, reconciling, traffic
+from kerfline.messages import offsets, reconciling, senders, traffic
 from kerfline.messages.parsing import STATUS_TOPIC, as_text
-from kerfline.messages.typed_table import write_typed_statuses
 from kerfline.sources.tables import read_table, read_texts
+from kerfline.tables.typed_statuses import write_typed_statuses
 from kerfline.workspace import new_folder
 
 # The consumer groups that fill the document collection and that feed the console.
@@ -15,9 +15,8 @@ STORE_GROUP, CONSOLE_GROUP = "store", "console"
 
 def status_documents_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine topic as a typed table that names the fields it could not convert."""
-    folder = new_folder(spark, "typed-statuses")
     messages = read_texts(spark, data_dir, "machine_messages")
-    return write_typed_statuses(messages, f"{folder}/table", f"{folder}/quarantine").drop("msg_day")
+    return write_typed_statuses(messages, new_folder(spark, "typed-statuses")).drop("msg_day")
 
 
 def offset_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +46,16 @@ def frequent_message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.frequent_keys(read_table(spark, data_dir, "machine_messages"))
 
 
+def machine_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine and day, the statuses dated over a minute before or after they were sent."""
+    return senders.clock_offsets(read_texts(spark, data_dir, "machine_messages"))
+
+
+def status_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per machine its redelivered statuses, its retries and its reused message ids."""
+    return senders.audit_retries(read_texts(spark, data_dir, "machine_messages"))
+
+
 def log_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per machine, whether the log files and the topic delivered the same cut reports."""
     messages = read_table(spark, data_dir, "machine_messages")

@@ -62,7 +62,8 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages diverted while the documents of the machine and cut topics are passed on."""
     job = _new_job(spark, "dead-letters")
     passed_on = FolderCollection(spark, job.path("collection"))
-    storing.store_documents(_recording(spark, data_dir), passed_on, job, [STATUS_TOPIC, CUT_LOG_TOPIC])
+    topics = [STATUS_TOPIC, CUT_LOG_TOPIC]
+    storing.store_documents(_recording(spark, data_dir), passed_on, job, topics)
     return storing.dead_letter_table(spark, job).read()
 
 
@@ -74,8 +75,8 @@ def stream_dedup_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_route_by_plant(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statuses and machines per plant and model, after routing each status to its plant."""
-    machines = read_table(spark, data_dir, "machines")
-    stored = storing.route_by_plant(_recording(spark, data_dir), machines, _new_job(spark, "plants"))
+    machines, job = read_table(spark, data_dir, "machines"), _new_job(spark, "plants")
+    stored = storing.route_by_plant(_recording(spark, data_dir), machines, job)
     return stored.groupBy("plant", "machine_model", "registered").agg(
         F.count("*").alias("document_count"), F.count_distinct("MachineID").alias("machine_count")
     )
@@ -113,8 +114,8 @@ def stream_late_data_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return cutoff.close_windows(_recording(spark, data_dir), _new_job(spark, "cutoff")).summary()
 
 
-def _recording(spark: SparkSession, data_dir: str, moment: datetime | None = None) -> RecordedSource:
-    return RecordedSource(spark, table_path(data_dir, "machine_messages"), start_moment=moment)
+def _recording(spark: SparkSession, data_dir: str, start: datetime | None = None) -> RecordedSource:
+    return RecordedSource(spark, table_path(data_dir, "machine_messages"), start_moment=start)
 
 
 def _new_job(spark: SparkSession, purpose: str) -> Job:

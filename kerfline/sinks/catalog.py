@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerfline.functions.columns import sql_string
+
 
 def publish_table(rows: DataFrame, table: str, view: str) -> DataFrame:
     """Save ``rows`` as a new managed ``table``, failing if there is one, and return its ``view``.
@@ -19,6 +21,5 @@ def publish_table(rows: DataFrame, table: str, view: str) -> DataFrame:
 def new_database(spark: SparkSession, location: str) -> str:
     """Create a database of a fresh name whose managed tables lie in ``location``."""
     name = f"kerfline_{uuid.uuid4().hex}"
-    literal = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE {name} LOCATION '{literal}'")
+    spark.sql(f"CREATE DATABASE {name} LOCATION {sql_string(location)}")
     return name

@@ -40,12 +40,16 @@ class MessageSource(Protocol):
 
 @dataclass(frozen=True)
 class KafkaSource:
-    """A Kafka cluster; needs Spark's Kafka connector on the class path."""
+    """A Kafka cluster; needs Spark's Kafka connector on the class path.
+
+    A partition with more than ``messages_per_task`` messages to read is split over several tasks.
+    """
 
     spark: SparkSession
     servers: str
     options: Mapping[str, str] = field(default_factory=dict)
     messages_per_batch: int = 50_000_000
+    messages_per_task: int = 500_000
 
     def stream(self, topics: Sequence[str] = (), from_latest: bool = False) -> DataFrame:
         """Follow ``topics``, or all topics, from the earliest or from the latest offsets."""
@@ -74,7 +78,13 @@ class KafkaSource:
 
     def _options(self, topics: Sequence[str], **offsets: str) -> dict[str, str]:
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **offsets, **self.options}
+        return {
+            "kafka.bootstrap.servers": self.servers,
+            "maxRecordsPerPartition": str(self.messages_per_task),
+            **subscription,
+            **offsets,
+            **self.options,
+        }
 
 
 @dataclass(frozen=True)

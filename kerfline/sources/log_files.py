@@ -52,7 +52,7 @@ def stream_log_files(
         .option("maxFileAge", "36500d")
         .text(folder)
     )
-    return files.select("dt", _own_file_name().alias("file_name"), F.col("value").alias("line_text"))
+    return files.select("dt", _own_file_name(), "value").toDF("dt", "file_name", "line_text")
 
 
 def _as_lines(files: DataFrame) -> DataFrame:

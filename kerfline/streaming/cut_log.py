@@ -10,10 +10,10 @@ from kerfline.functions.values import as_time, period_number, valid_text
 from kerfline.logs.completion import REPORT_COLUMNS, THRESHOLD, completion_report
 from kerfline.logs.parsing import (
     flatten,
+    flatten_or_reject,
     good_lines,
-    is_good,
+    judge_lines,
     parse_lines,
-    rejected,
     rejection_reason,
 )
 from kerfline.logs.schema import Field, cut_fields
@@ -26,12 +26,13 @@ from kerfline.messages.parsing import (
     timed,
 )
 from kerfline.sinks.folder_table import FolderTable
+from kerfline.sinks.verdicts import VERDICT, accepted, with_verdict
 from kerfline.sources.broker import MessageSource
 from kerfline.sources.log_files import stream_log_files
 from kerfline.streaming.deliveries import run_once_per_message
-from kerfline.streaming.runner import Job, run_batches, run_stateful
+from kerfline.streaming.runner import Job, run_into_table
 from kerfline.streaming.storing import dead_letter_table, keep_bytes_of_rejects
-from kerfline.workspace import cached
+from kerfline.workspace import side_by_side
 
 
 def report_completion(source: MessageSource, job: Job, threshold: float = THRESHOLD) -> DataFrame:
@@ -51,8 +52,11 @@ def report_completion(source: MessageSource, job: Job, threshold: float = THRESH
     rejects = dead_letter_table(spark, job)
 
     def handle(messages: DataFrame, label: str) -> None:
-        report.append(report_of(messages), label)
-        rejects.append(dead_letters(messages), label)
+        side_by_side(
+            spark,
+            lambda: report.append(report_of(messages), label),
+            lambda: rejects.append(dead_letters(messages), label),
+        )
 
     run_once_per_message(keep_bytes_of_rejects(judged).drop("line_text"), job, handle)
     return report.read()
@@ -63,20 +67,12 @@ def ingest_log_folder(
 ) -> DataFrame:
     """Flatten each new file of a log ``folder`` into a table, once, and return that table.
 
-    Bad lines go to the job's table ``quarantine``.
+    Bad lines are quarantined in the same table, with their text and the reason.
     """
-    parsed = parse_lines(stream_log_files(spark, folder, file_pattern), fields)
-    parsed = parsed.withColumn("line_text", F.when(~is_good(), F.col("line_text")))
-    rows = FolderTable(spark, job.path("rows"), flatten(parsed).schema)
-    quarantine = FolderTable(spark, job.path("quarantine"), rejected(parsed).schema)
-
-    def handle(batch: DataFrame, label: str) -> None:
-        with cached(batch):
-            rows.append(flatten(batch), label)
-            quarantine.append(rejected(batch), label)
-
-    run_batches(parsed, job, handle)
-    return rows.read()
+    judged = judge_lines(stream_log_files(spark, folder, file_pattern), fields)
+    rows = with_verdict(flatten_or_reject(judged), F.isnull("reason"))
+    table = run_into_table(rows, job, "rows", partition_by=[VERDICT])
+    return accepted(table).drop("line_text", "reason")
 
 
 def match_reports_with_alarms(source: MessageSource, job: Job, seconds: int = 300) -> DataFrame:
@@ -86,7 +82,8 @@ def match_reports_with_alarms(source: MessageSource, job: Job, seconds: int = 30
     them. They are joined by cut and time slot: a report meets only the alarms of its own slot and
     of the two beside it, however long its cut runs.
     """
-    report_ids, alarm_ids = ["report_partition", "report_offset"], ["alarm_partition", "alarm_offset"]
+    report_ids = ["report_partition", "report_offset"]
+    alarm_ids = ["alarm_partition", "alarm_offset"]
     reports = (
         good_lines(_topic_lines(source), cut_fields("CutID", "EventTime"))
         .select("msg_partition", "msg_offset", "CutID", as_time("EventTime"))
@@ -113,7 +110,7 @@ def match_reports_with_alarms(source: MessageSource, job: Job, seconds: int = 30
         .where(F.abs("seconds_after") <= seconds)
         .select(*report_ids, *alarm_ids, "CutID", "seconds_after", "alarm_code")
     )
-    return run_stateful(matches, job, "matches")
+    return run_into_table(matches, job, "matches")
 
 
 def _topic_lines(source: MessageSource) -> DataFrame:

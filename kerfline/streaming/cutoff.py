@@ -6,19 +6,21 @@ clock of its own instead: the latest ``EventTime`` it has sent, but never past t
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerfline.functions.values import period_start
 from kerfline.messages.parsing import COORDINATES
+from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import accumulate
 from kerfline.sinks.folder_table import FolderTable
 from kerfline.sources.broker import MessageSource
 from kerfline.streaming.deliveries import run_once_per_message
 from kerfline.streaming.monitoring import STATUS_COUNTS, timed_status_stream
 from kerfline.streaming.runner import Job
-from kerfline.workspace import cached
+from kerfline.workspace import cached, side_by_side
 
 _WINDOW = ["MachineID", "window_start"]
 _COUNTS = ["status_count", "alarm_count"]
@@ -63,7 +65,7 @@ class CutoffTables:
 def close_windows(
     source: MessageSource, job: Job, window_seconds: int = 600, wait_seconds: int = 1_800
 ) -> CutoffTables:
-    """Count statuses and alarms per machine and window, closing each ``wait_seconds`` after its end.
+    """Count statuses and alarms per machine and window; close it ``wait_seconds`` after its end.
 
     A status is late if its machine's clock had passed that moment, going by earlier batches and
     by the lower offsets of its own partition. Only the waiting windows are carried from batch to
@@ -78,39 +80,51 @@ def close_windows(
         F.least("event_time", "msg_time").alias("clock"),
     )
     tables = CutoffTables.of(statuses.sparkSession, job)
+    lifetime = window_seconds + wait_seconds
+    run_once_per_message(statuses, job, partial(_take_batch, tables, lifetime))
+    return tables
+
 
-    def is_over(clock: Column) -> Column:
-        waited = F.unix_seconds(clock) - F.unix_seconds("window_start") - window_seconds
-        return waited >= wait_seconds
-
-    def handle(arrivals: DataFrame, label: str) -> None:
-        if tables.waiting.has(label):
-            return
-        earlier = tables.waiting.commits()
-        waiting = tables.waiting.read(earlier)
-        clocked = accumulate(
-            arrivals, ["MachineID", "msg_partition"], ["msg_offset"], so_far=(F.max, "clock")
+def _take_batch(tables: CutoffTables, lifetime: int, arrivals: DataFrame, label: str) -> None:
+    """The waiting windows are written last, so that a replay starts from the same ones."""
+    if tables.waiting.has(label):
+        return
+    earlier = tables.waiting.commits()
+    waiting = tables.waiting.read(earlier)
+    with (
+        cached(_mark_late(arrivals, waiting, lifetime)) as statuses,
+        cached(_add_to_windows(statuses.where("NOT late"), waiting, lifetime)) as windows,
+    ):
+        late = statuses.where("late").select(*_WINDOW, "event_time", "State", *COORDINATES)
+        closed = windows.where("closed").select(*_WINDOW, *_COUNTS)
+        side_by_side(
+            arrivals.sparkSession,
+            lambda: tables.late.append(late, label),
+            lambda: tables.closed.append(closed, label),
         )
-        late = is_over(F.greatest("so_far", "machine_clock"))
-        with cached(_with_machine_clock(clocked, waiting).withColumn("late", late)) as judged:
-            late_ones = judged.where("late").select(*_WINDOW, "event_time", "State", *COORDINATES)
-            tables.late.append(late_ones, label)
-            timely = judged.where("NOT late").selectExpr(*_WINDOW, *STATUS_COUNTS, "clock")
-            windows = (
-                timely.unionByName(waiting)
-                .groupBy(*_WINDOW)
-                .agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("clock").alias("clock"))
-            )
-            over = is_over(F.col("machine_clock"))
-            with cached(_with_machine_clock(windows, windows)) as current:
-                tables.closed.append(current.where(over).select(*_WINDOW, *_COUNTS), label)
-                tables.waiting.write(current.where(~over).drop("machine_clock"), label, earlier)
-
-    run_once_per_message(statuses, job, handle)
-    return tables
+        tables.waiting.write(windows.where("NOT closed").drop("closed"), label, replacing=earlier)
 
 
-def _with_machine_clock(rows: DataFrame, windows: DataFrame) -> DataFrame:
+def _mark_late(arrivals: DataFrame, waiting: DataFrame, lifetime: int) -> DataFrame:
     """A machine's clock is that of its latest window, which is always among the waiting ones."""
-    clocks = windows.groupBy("MachineID").agg(F.max("clock").alias("machine_clock"))
-    return rows.join(clocks, "MachineID", "left")
+    clocks = waiting.groupBy("MachineID").agg(F.max("clock").alias("clock_before"))
+    clocked = accumulate(
+        arrivals, ["MachineID", "msg_partition"], ["msg_offset"], clock_so_far=(F.max, "clock")
+    )
+    late = _is_over(F.greatest("clock_before", "clock_so_far"), lifetime)
+    return lookup(clocked, clocks, ["MachineID"], "left").withColumn("late", late)
+
+
+def _add_to_windows(statuses: DataFrame, waiting: DataFrame, lifetime: int) -> DataFrame:
+    clock_now = F.max("clock").over(Window.partitionBy("MachineID"))
+    return (
+        statuses.selectExpr(*_WINDOW, *STATUS_COUNTS, "clock")
+        .unionByName(waiting)
+        .groupBy(*_WINDOW)
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("clock").alias("clock"))
+        .withColumn("closed", _is_over(clock_now, lifetime))
+    )
+
+
+def _is_over(clock: Column, lifetime: int) -> Column:
+    return F.unix_seconds(clock) - F.unix_seconds("window_start") >= lifetime

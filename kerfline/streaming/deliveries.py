@@ -9,16 +9,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerfline.messages.offsets import PARTITION
 from kerfline.sinks.folder_table import FolderTable, MergeTable
 from kerfline.streaming.runner import BatchHandler, Job, run_batches
 from kerfline.workspace import cached
 
-_WORD_KEY = ["topic", "msg_partition", "word"]
+_WORD_KEY = [*PARTITION, "word"]
 _WORD = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
 
-# A batch looks up only the stretches of 2 ** 20 offsets that it touches, if these are few.
-_STRETCH = "shiftright(msg_offset, 20)"
+# A batch reads only the stretches of 2 ** 18 offsets that it touches, if these are few.
+_STRETCH = "xxhash64(topic, msg_partition, shiftright(msg_offset, 18))"
 _FEW_STRETCHES = 10_000
 
 
@@ -36,7 +37,7 @@ class SeenOffsets:
     def record(self, messages: DataFrame, label: str) -> None:
         """Mark ``messages`` as seen."""
         marks = messages.selectExpr(
-            f"{_STRETCH} AS stretch", "topic", "msg_partition", f"{_WORD} AS word", f"{_BIT} AS bits"
+            f"{_STRETCH} AS stretch", *PARTITION, f"{_WORD} AS word", f"{_BIT} AS bits"
         )
         self._words.merge(marks, label)
 
@@ -46,8 +47,8 @@ class SeenOffsets:
             return messages
         words = self._words.read()
         stretches = messages.selectExpr(_STRETCH).distinct().take(_FEW_STRETCHES + 1)
-        if len(stretches) <= _FEW_STRETCHES:
-            words = words.where(F.col("stretch").isin([row[0] for row in stretches]))
+        if 0 < len(stretches) <= _FEW_STRETCHES:
+            words = words.where(f"stretch IN ({', '.join(f'{row[0]}L' for row in stretches)})")
         return (
             messages.withColumn("word", F.expr(_WORD))
             .join(words, _WORD_KEY, "left")
@@ -68,8 +69,8 @@ def run_once_per_message(
     def handle_new(batch: DataFrame, label: str) -> None:
         if seen.has(label):
             return
-        with cached(batch.distinct()) as messages:
-            handle(seen.unseen(messages), label)
+        with cached(batch.distinct()) as delivered, cached(seen.unseen(delivered)) as messages:
+            handle(messages, label)
             seen.record(messages, label)
 
     run_batches(stream, job, handle_new, report)

@@ -69,9 +69,8 @@ def track_windows(source: MessageSource, job: Job, window_seconds: int = 600) ->
 
 def track_sessions(source: MessageSource, job: Job, gap_seconds: int = 300) -> DataFrame:
     """Keep each machine's stretches of activity, which end at silences over ``gap_seconds``."""
-    parts = timed_status_stream(source).selectExpr(
-        *COORDINATES, "MachineID", "event_time AS first_time", "event_time AS last_time", *STATUS_COUNTS
-    )
+    span = ("event_time AS first_time", "event_time AS last_time")
+    parts = timed_status_stream(source).selectExpr(*COORDINATES, "MachineID", *span, *STATUS_COUNTS)
     return _merge_messages(parts, job, "sessions", partial(_combine_sessions, gap=gap_seconds))
 
 

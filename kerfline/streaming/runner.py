@@ -1,12 +1,14 @@
 """Starting a stream, and waiting for it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from kerfline.workspace import temporary_stages
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -41,26 +43,30 @@ def run_batches(
     is unique to this stream and batch, so that sinks can tell a replay from new rows.
     """
     started: Future[str] = Future()
-    query = (
-        _writer(stream, job)
-        .foreachBatch(lambda batch, number: handle(batch, f"{started.result()}.{number}"))
-        .start()
-    )
+
+    def handle_batch(batch: DataFrame, number: int) -> None:
+        with temporary_stages(batch.sparkSession):
+            handle(batch, f"{started.result()}.{number}")
+
+    query = _writer(stream, job).foreachBatch(handle_batch).start()
     started.set_result(query.id)
     _await(query, job, report or (lambda: None))
 
 
-def run_stateful(stream: DataFrame, job: Job, table: str) -> DataFrame:
-    """Append a stateful stream to the job's ``table``, exactly once, and return that table.
+def run_into_table(
+    stream: DataFrame, job: Job, table: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Append a stream to the job's ``table`` with Spark's exactly-once file sink, and return it.
 
-    State is kept in RocksDB, on disk and not on the heap, unless the session names a store.
+    Any state is kept in RocksDB, on disk and not on the heap, unless the session names a store.
     """
     spark = stream.sparkSession
+    writer = _writer(stream, job).format("parquet").partitionBy(*partition_by)
     choose_store = spark.conf.get(_STATE_STORE, None) is None
     if choose_store:
         spark.conf.set(_STATE_STORE, _ROCKSDB)
     try:
-        query = _writer(stream, job).format("parquet").start(job.path(table))
+        query = writer.start(job.path(table))
     finally:
         # The query has copied the session's settings by now.
         if choose_store:
@@ -70,12 +76,10 @@ def run_stateful(stream: DataFrame, job: Job, table: str) -> DataFrame:
 
 
 def _writer(stream: DataFrame, job: Job) -> DataStreamWriter:
-    pace = {"availableNow": True} if job.bounded else {"processingTime": job.interval or "0 seconds"}
-    return (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", job.path("checkpoint"))
-        .trigger(**pace)
-    )
+    writer = stream.writeStream.option("checkpointLocation", job.path("checkpoint"))
+    if job.bounded:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=job.interval or "0 seconds")
 
 
 def _await(query: StreamingQuery, job: Job, report: Callable[[], None]) -> None:

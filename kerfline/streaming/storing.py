@@ -15,14 +15,15 @@ from kerfline.messages.parsing import (
     parse_messages,
     status_deliveries,
 )
-from kerfline.operators.joins import broadcast_if_small
+from kerfline.operators.joins import lookup
 from kerfline.sinks.collections import COLUMNS, Collection
 from kerfline.sinks.console import report_count
 from kerfline.sinks.folder_table import FolderTable, MergeTable
 from kerfline.sources.broker import MessageSource
 from kerfline.sources.tables import DOCUMENTS
 from kerfline.streaming.deliveries import run_once_per_message
-from kerfline.streaming.runner import Job, run_stateful
+from kerfline.streaming.runner import Job, run_into_table
+from kerfline.workspace import side_by_side
 
 
 def dead_letter_table(spark: SparkSession, job: Job) -> FolderTable:
@@ -48,9 +49,12 @@ def store_documents(
 
     def handle(messages: DataFrame, label: str) -> None:
         documents = message_documents(messages)
-        collection.insert(documents, label)
-        rejects.append(dead_letters(messages), label)
-        stored.merge(documents.selectExpr("1L AS documents"), label)
+
+        def store_and_count() -> None:
+            collection.insert(documents, label)
+            stored.merge(documents.selectExpr("1L AS documents"), label)
+
+        side_by_side(spark, store_and_count, lambda: rejects.append(dead_letters(messages), label))
 
     def report() -> None:
         total = stored.read().first()
@@ -78,10 +82,10 @@ def route_by_plant(source: MessageSource, machines: DataFrame, job: Job) -> Data
         f"{DOCUMENTS}, {details}, collection string",
         partition_by=["collection"],
     )
-    register = broadcast_if_small(machines)
+    register = machines.withColumn("MachineID", F.col("machine_id"))
 
     def handle(statuses: DataFrame, label: str) -> None:
-        enriched = statuses.join(register, F.col("MachineID") == F.col("machine_id"), "left")
+        enriched = lookup(statuses, register, ["MachineID"], "left")
         routed = message_documents(enriched).selectExpr(
             *COLUMNS,
             "MachineID",
@@ -92,7 +96,8 @@ def route_by_plant(source: MessageSource, machines: DataFrame, job: Job) -> Data
         )
         plants.append(routed, label)
 
-    run_once_per_message(deliveries.select(*COORDINATES, "MachineID", "doc_text", "reason"), job, handle)
+    needed = deliveries.select(*COORDINATES, "MachineID", "doc_text", "reason")
+    run_once_per_message(needed, job, handle)
     return plants.read()
 
 
@@ -103,8 +108,9 @@ def pass_distinct_statuses(source: MessageSource, job: Job) -> DataFrame:
     """
     distinct = (
         status_deliveries(source.stream([STATUS_TOPIC]), "MsgID", "MachineID")
-        .select(digest("msg_value").alias("digest"), F.col("doc_text").alias("value"), "MsgID", "MachineID")
+        .selectExpr("doc_text AS value", "MsgID", "MachineID")
+        .withColumn("digest", digest("value"))
         .dropDuplicates(["digest"])
         .drop("digest")
     )
-    return run_stateful(distinct, job, "statuses")
+    return run_into_table(distinct, job, "statuses")

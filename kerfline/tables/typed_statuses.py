@@ -11,23 +11,23 @@ from kerfline.messages.parsing import (
     TYPED_COLUMNS,
     parse_statuses,
 )
-from kerfline.workspace import cached
+from kerfline.sinks.verdicts import VERDICT, accepted, with_verdict
 
 _COLUMNS = ("MsgID", "MachineID", "State", "CutID", *TYPED_COLUMNS)
 _CONVERTED = ("event_time", "load_pct", "temp_c")
 
 
-def write_typed_statuses(messages: DataFrame, folder: str, quarantine_folder: str) -> DataFrame:
+def write_typed_statuses(messages: DataFrame, folder: str) -> DataFrame:
     """Write one typed row per status to a new ``folder``, divided by ``msg_day``, and return it.
 
     ``unreadable`` names the fields that were there but could not be converted. The topic's
-    messages that are no documents go to the new ``quarantine_folder``.
+    messages that are no documents are quarantined in the same folder, each as a ``dead_letter``.
     """
     failures = []
     for column in _CONVERTED:
         key, _ = TYPED_COLUMNS[column]
         failures.append(F.when(F.isnotnull(f"{FIELDS}.{key}") & F.isnull(column), key))
-    rows = parse_statuses(messages.where(F.col("topic") == STATUS_TOPIC), _COLUMNS).select(
+    deliveries = parse_statuses(messages.where(F.col("topic") == STATUS_TOPIC), _COLUMNS).select(
         "msg_partition",
         "msg_offset",
         *_COLUMNS,
@@ -35,9 +35,7 @@ def write_typed_statuses(messages: DataFrame, folder: str, quarantine_folder: st
         utc_date("msg_time").alias("msg_day"),
         F.when(F.isnull(FIELDS), F.struct(*DEAD_LETTER_COLUMNS)).alias("dead_letter"),
     )
-    with cached(rows.distinct()) as once:
-        typed = once.where(F.isnull("dead_letter")).drop("dead_letter")
-        typed.hint("rebalance", "msg_day").write.partitionBy("msg_day").parquet(folder)
-        rejects = once.where(F.isnotnull("dead_letter")).select("dead_letter.*")
-        rejects.write.parquet(quarantine_folder)
-    return messages.sparkSession.read.schema(typed.schema).parquet(folder)
+    rows = with_verdict(deliveries.distinct(), F.isnull("dead_letter"))
+    rows.hint("rebalance", "msg_day").write.partitionBy(VERDICT, "msg_day").parquet(folder)
+    written = messages.sparkSession.read.schema(rows.schema).parquet(folder)
+    return accepted(written).drop("dead_letter")

@@ -1,15 +1,22 @@
-"""Intermediate results that survive the loss of an executor."""
+"""Intermediate results that survive the loss of an executor, and that several outputs share."""
 
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from kerfline import storage
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_folders: ContextVar[list[str]] = ContextVar("staged_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -36,10 +43,28 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now and continue from a Parquet copy, which cuts their lineage."""
     spark = rows.sparkSession
     folder = new_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.mode("errorifexists").parquet(folder)
+    _staged_folders.get([]).append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the copies that ``stage`` made in it, and nothing else.
+
+    A result that is built on such a copy has to be written or shown inside the block.
+    """
+    made_here: list[str] = []
+    outer = _staged_folders.set(made_here)
+    try:
+        yield
+    finally:
+        _staged_folders.reset(outer)
+        for folder in made_here:
+            file_system, path = storage.resolve(spark, folder)
+            file_system.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Share one evaluation of ``rows`` between the actions of a block, then free it."""
@@ -51,3 +76,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
+    """Run independent ``writes`` at once, so that small ones do not leave the cluster idle.
+
+    All of them have ended by the time this returns, or raises the first failure.
+    """
+    in_this_job = [inheritable_thread_target(spark)(write) for write in writes]
+    with ThreadPoolExecutor(len(writes)) as pool:
+        outcomes = [pool.submit(copy_context().run, write) for write in in_this_job]
+    for outcome in outcomes:
+        outcome.result()
