@@ -58,7 +58,6 @@ def _standardized(scale: Row) -> Column:
 
 def _band(bands: int) -> Column:
     """``ntile(bands) - 1`` from ``rank`` and ``cuts``: near-equal groups, the larger ones first."""
-    size, larger = f"(cuts div {bands})", f"(cuts % {bands})"
-    return F.expr(
-        f"int(if(rank < {larger} * ({size} + 1), rank div ({size} + 1), (rank - {larger}) div {size}))"
-    )
+    rank, size, larger = F.col("rank"), F.floor(F.col("cuts") / bands), F.col("cuts") % bands
+    band = F.when(rank < larger * (size + 1), rank / (size + 1)).otherwise((rank - larger) / size)
+    return F.floor(band).cast("int")

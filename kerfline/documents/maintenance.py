@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kerfline.documents.building import message_id, stamped_text, with_message_origin
 from kerfline.documents.reading import with_fields
-from kerfline.functions.json_editing import on_one_line
+from kerfline.functions.json_editing import on_one_line, without_members
 from kerfline.functions.json_text import is_object
 from kerfline.functions.values import digest
 from kerfline.messages.parsing import status_deliveries
@@ -102,7 +102,8 @@ def export_json_lines(documents: DataFrame, folder: str, quarantine_folder: str)
     Documents are spliced in as text, so no number loses a digit. Rows that are no JSON object go
     to ``quarantine_folder``. Both folders must be new.
     """
-    document = on_one_line(F.coalesce(stamped_text("doc_text", F.col("log_time")), "doc_text"))
+    stamped = stamped_text("doc_text", F.col("log_time"))
+    document = on_one_line(F.coalesce(stamped, without_members("doc_text")))
     opening = F.regexp_replace(F.to_json(F.struct("doc_id")), r"\}\z", _DOCUMENT_MEMBER)
     with cached(with_column_once(documents, "usable", is_object("doc_text"))) as checked:
         checked.where("usable").select(F.concat(opening, document, F.lit("}"))).write.text(folder)

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.columns import let
 from kerfline.functions.json_editing import WHITE_SPACE
-from kerfline.functions.json_text import TEXT_MAP, members, outline
+from kerfline.functions.json_text import members_as_text, outline
 
 _NODES = "array<struct<path: string, text: string>>"
 
@@ -62,7 +61,7 @@ def _all_values(text: Column) -> Column:
 def _children(node: Column) -> Column:
     path, text = node["path"], node["text"]
     of_object = F.transform(
-        let(F.from_json(text, TEXT_MAP), members),
+        members_as_text(text),
         lambda member: _node(F.concat(path, F.lit("."), member["key"]), member["value"]),
     )
     of_array = F.transform(

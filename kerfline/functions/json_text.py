@@ -3,6 +3,9 @@
 A *JSON object* is a text that holds exactly one object in standard JSON. Where an object repeats
 a key, only its last occurrence counts. A member read into a string field comes *as text*: a
 string decoded, null as null, anything else as compact JSON.
+
+Spark's JSON functions stop at 1,000 levels of nesting and at numbers of 1,000 digits. A text beyond
+these limits counts as no object, so that it is set aside whole and never half understood.
 """
 
 import secrets
@@ -18,13 +21,10 @@ from kerfline.functions.json_editing import STRING, STRING_CONTENT, without_memb
 TEXT_MAP = MapType(StringType(), StringType())
 
 _SEAL = secrets.token_hex(8)
-_UNLIMITED = str(2**31 - 1)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxNestingDepth": _UNLIMITED,
-    "maxNumLen": _UNLIMITED,
-    "maxStringLen": _UNLIMITED,
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "damaged",
 }
 
@@ -83,6 +83,11 @@ def members(parsed: Column) -> Column:
     return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
 
 
+def members_as_text(text: Column | str) -> Column:
+    """The ``members`` of a valid JSON object, with their values as text."""
+    return let(F.from_json(text, TEXT_MAP, _STANDARD_JSON), members)
+
+
 def skeleton(text: Column | str) -> Column:
     """Any text with the values of its plain ``"key":"value"`` pairs emptied, without parsing it.
 

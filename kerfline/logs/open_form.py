@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.columns import let
-from kerfline.functions.json_text import TEXT_MAP, members
+from kerfline.functions.json_text import TEXT_MAP, members, members_as_text
 from kerfline.logs.parsing import RECORD, is_good, read_line
 from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field
 from kerfline.operators.evaluation import with_column_once
@@ -77,7 +76,7 @@ def flatten_keeping_extras(lines: DataFrame, fields: Sequence[Field]) -> DataFra
 def _open_lines(lines: DataFrame) -> DataFrame:
     """Good lines with their entries in three parts: ``_front``, ``_elements`` and ``_back``."""
     good = parse_open(lines).where(is_good())
-    top = with_column_once(good, "_top", let(F.from_json("line_text", TEXT_MAP), members))
+    top = with_column_once(good, "_top", members_as_text("line_text"))
     count = F.array_size("_top")
     found_at = F.array_position("_top.key", ROWS_KEY).cast("int")
     array_at = F.coalesce(F.nullifzero(found_at), count + 1)

@@ -73,7 +73,7 @@ class DatabaseCollection:
     def read(self) -> DataFrame:
         """All documents."""
         reader = self.spark.read.format(self.connector).options(**self.options)
-        return reader.schema("_id string, document string, log_time timestamp").load().toDF(*COLUMNS)
+        return reader.load(schema="_id string, document string, log_time timestamp").toDF(*COLUMNS)
 
 
 def open_collection(spark: SparkSession, store: str, name: str) -> Collection:

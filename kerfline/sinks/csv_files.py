@@ -23,8 +23,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` wrote."""
-    # Spark reads a value equal to the null marker as null even if it is quoted. With a marker
-    # that no value can equal, only the unquoted empty field is null.
-    null_marker = secrets.token_hex(16)
-    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, nullValue=null_marker)
-    return reader.option("mode", "FAILFAST").csv(folder)
+    return spark.read.options(**_DIALECT).csv(
+        folder,
+        schema,
+        mode="FAILFAST",
+        multiLine=True,
+        # Spark reads a value equal to the null marker as null even if it is quoted. With a marker
+        # that no value can equal, only the unquoted empty field is null.
+        nullValue=secrets.token_hex(16),
+        # The default is U+0000, which would then vanish from quoted values.
+        charToEscapeQuoteEscaping='"',
+    )

@@ -50,6 +50,7 @@ class KafkaSource:
     options: Mapping[str, str] = field(default_factory=dict)
     messages_per_batch: int = 50_000_000
     messages_per_task: int = 500_000
+    connector: str = "kafka"
 
     def stream(self, topics: Sequence[str] = (), from_latest: bool = False) -> DataFrame:
         """Follow ``topics``, or all topics, from the earliest or from the latest offsets."""
@@ -58,7 +59,7 @@ class KafkaSource:
             startingOffsets="latest" if from_latest else "earliest",
             maxOffsetsPerTrigger=str(self.messages_per_batch),
         )
-        records = self.spark.readStream.format("kafka").options(**options).load()
+        records = self.spark.readStream.format(self.connector).options(**options).load()
         return records.withColumnsRenamed(_KAFKA_COLUMNS)
 
     def read(
@@ -73,7 +74,7 @@ class KafkaSource:
             startingOffsets=json.dumps({topic: start}) if start else "earliest",
             endingOffsets=json.dumps({topic: end}) if end else "latest",
         )
-        records = self.spark.read.format("kafka").options(**options).load()
+        records = self.spark.read.format(self.connector).options(**options).load()
         return records.withColumnsRenamed(_KAFKA_COLUMNS)
 
     def _options(self, topics: Sequence[str], **offsets: str) -> dict[str, str]:

@@ -3,10 +3,11 @@
 import re
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline import storage
+from kerfline.functions.json_text import text_fields
 from kerfline.sources.tables import LOG_LINES
 
 _DAY_FOLDER = re.compile(r"dt=(\d{4}-\d\d-\d\d)")
@@ -20,7 +21,7 @@ def read_log_files(spark: SparkSession, location: str, file_pattern: str = "*")
     """
     root, dated, _ = location.partition("/dt=")
     options = {"basePath": root} if dated else {}
-    return _as_lines(spark.read.options(**options, pathGlobFilter=file_pattern).text(location))
+    return _read_lines(spark.read.options(**options, pathGlobFilter=file_pattern), [location])
 
 
 def read_log_days(
@@ -35,7 +36,7 @@ def read_log_days(
     ]
     if not days:
         return spark.read.schema(LOG_LINES).parquet()
-    return _as_lines(spark.read.options(basePath=folder, pathGlobFilter=file_pattern).text(days))
+    return _read_lines(spark.read.options(basePath=folder, pathGlobFilter=file_pattern), days)
 
 
 def stream_log_files(
@@ -55,14 +56,17 @@ def stream_log_files(
     return files.select("dt", _own_file_name(), "value").toDF("dt", "file_name", "line_text")
 
 
-def _as_lines(files: DataFrame) -> DataFrame:
+def _read_lines(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    files = reader.text(paths)
+    # A file that was written in parts is a folder ``file_name=<name>``, and '007' is no number.
+    if dict(files.dtypes).get("file_name", "string") != "string":
+        files = reader.schema(text_fields(files.columns)).text(paths)
     day = F.col("dt") if "dt" in files.columns else F.lit(None)
-    # A file that was written in parts is a folder ``file_name=<name>``.
     name = F.col("file_name") if "file_name" in files.columns else _own_file_name()
     return files.select(
         F.monotonically_increasing_id().alias("line_id"),
         day.try_cast("date").alias("dt"),
-        name.cast("string").alias("file_name"),
+        name.alias("file_name"),
         F.col("value").alias("line_text"),
     )
 

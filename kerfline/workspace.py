@@ -83,8 +83,17 @@ def side_by_side(spark: SparkSession, *writes: Callable[[], None]) -> None:
 
     All of them have ended by the time this returns, or raises the first failure.
     """
-    in_this_job = [inheritable_thread_target(spark)(write) for write in writes]
+
+    def in_this_session(write: Callable[[], None]) -> None:
+        getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(
+            spark._jsparkSession
+        )
+        write()
+
     with ThreadPoolExecutor(len(writes)) as pool:
-        outcomes = [pool.submit(copy_context().run, write) for write in in_this_job]
+        outcomes = [
+            pool.submit(inheritable_thread_target(spark)(copy_context().run), in_this_session, each)
+            for each in writes
+        ]
     for outcome in outcomes:
         outcome.result()
