@@ -31,6 +31,7 @@ _NOTES = [
     {"deep": [1, {"Code": None}], "ok": True},
     [],
 ]
+_DURATIONS = ["0", "0", "00", "7", "60", "999999999", "1000000000", "-1", " 5", "5\n", None]
 _NOT_OBJECTS = ["", " ", " \t", "x", "null", "42", '"ok"', "[]", "[{}]", "{}{}", "{},{}", "{'a':1}"]
 _NOT_ROWS = ['"[{}]"', '""', "{}", "7", "[null]", "[{},1]", "[[]]"]
 
@@ -86,7 +87,8 @@ def _near_midnight(draw: random.Random, steps: int) -> datetime:
 def _time(draw: random.Random):
     if draw.random() < 0.15:
         return draw.choice(_ODD_TIMES)
-    return f"{_near_midnight(draw, 30) + timedelta(seconds=draw.choice([0, 0, 1])):%Y-%m-%d %H:%M:%S}"
+    moment = _near_midnight(draw, 30) + timedelta(seconds=draw.choice([0, 0, 1]))
+    return f"{moment:%Y-%m-%d %H:%M:%S}"
 
 
 def _number(draw: random.Random):
@@ -186,7 +188,7 @@ def _cells(draw: random.Random) -> list[str | None] | None:
         draw.choice(calls),
         draw.choice(calls + ["0"] * 5 + ["missing"] * 2),
         str(_time(draw)),
-        draw.choice(["0", "0", "00", "7", "60", "999999999", "1000000000", "-1", " 5", "5\n", None]),
+        draw.choice(_DURATIONS),
         draw.choice(["21", "21", "", None]),
         draw.choice(["101", "101", None]),
     ]

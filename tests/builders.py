@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from kerfline.sources.tables import LOG_LINES, MESSAGES, SCHEMAS
 
@@ -39,6 +39,12 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def evaluate(spark: SparkSession, expression: Column, inputs: Iterable, kind="string") -> list:
+    """The value of ``expression`` for each of ``inputs``, which it finds in column ``raw``."""
+    rows = frame(spark, f"raw {kind}", [(value,) for value in inputs])
+    return rows.select(expression).toArrow().column(0).to_pylist()
+
+
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """A data folder in which the tables not given are empty."""
     for name, schema in SCHEMAS.items():
@@ -97,6 +103,12 @@ def message(
     return key, value, topic, partition, offset, moment(sent), 0
 
 
+def status(offset: int, seconds: int, machine: str = "M1", partition: int = 0, **fields) -> tuple:
+    """The record of a status that was dated and sent so many ``seconds`` after ``NOON``."""
+    value = {"MachineID": machine, "EventTime": clock(seconds), **fields}
+    return message(offset, value, partition=partition, sent=seconds)
+
+
 def deliver(folder: Path, *batches: Iterable[Sequence]) -> str:
     """Add one file per batch of broker records to a recording, in this order of arrival."""
     folder.mkdir(exist_ok=True)

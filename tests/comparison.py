@@ -16,7 +16,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in SCHEMAS:
         path = table_path(data_dir, name)
-        connection.read_parquet(f"{path}/*.parquet" if Path(path).is_dir() else path).create_view(name)
+        files = f"{path}/*.parquet" if Path(path).is_dir() else path
+        connection.read_parquet(files).create_view(name)
     return connection
 
 
@@ -31,11 +32,16 @@ def sql_records(data_dir: str, statement: str) -> list[dict]:
 def records(frame: DataFrame) -> list[dict]:
     """The rows of ``frame``, with timestamps as naive UTC whatever the local time zone."""
     return [
-        {name: _plain(value) if isinstance(value, datetime) else value for name, value in row.items()}
+        {name: _plain(cell) if isinstance(cell, datetime) else cell for name, cell in row.items()}
         for row in frame.toArrow().to_pylist()
     ]
 
 
+def column(frame: DataFrame, name: str) -> list:
+    """One column of ``frame``, in the order of its rows."""
+    return [row[name] for row in records(frame)]
+
+
 def assert_rows(frame: DataFrame, expected: Iterable) -> None:
     """``frame`` holds exactly the ``expected`` rows; floats may differ by rounding."""
     actual = sorted(map(_plain, records(frame)), key=_sort_key)

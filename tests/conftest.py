@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.maxMetadataStringLength": "1000",
             # A zone far from UTC and off the full hour shows up any reliance on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },
@@ -61,3 +62,15 @@ def sample_dir() -> str:
 def awkward_dir(tmp_path_factory) -> str:
     """A few hundred rows per table in which ties, repeats, nulls and damage are the rule."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """Tables without rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def plant_dir(request) -> str:
+    """Each of the two plants in turn."""
+    return request.getfixturevalue(request.param)

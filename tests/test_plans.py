@@ -21,3 +21,8 @@ def test_plan_on_the_sample_plant(spark, sample_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_plan_on_the_awkward_plant(spark, awkward_dir, many_chunks, name):
     assert_matches_sql(PLANS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_plan_on_empty_tables(spark, empty_dir, name):
+    assert PLANS[name](spark, empty_dir).collect() == []
