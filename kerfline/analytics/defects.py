@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kerfline.analytics.readings import PARAMETERS, readings
 from kerfline.operators.joins import lookup
-from kerfline.workspace import stage
+from kerfline.workspace import save, stage
 
 _UNDECIDED = 0.5
 
@@ -95,8 +95,7 @@ def _features(lines: DataFrame, norms_folder: str) -> DataFrame:
     norms = levels.groupBy("Program").agg(
         *[F.percentile_approx(name, 0.5).alias(f"usual_{name}") for name in PARAMETERS]
     )
-    norms.write.parquet(norms_folder)
-    norms = lines.sparkSession.read.schema(norms.schema).parquet(norms_folder)
+    norms = save(norms, norms_folder)
     departure = "greatest(least(coalesce(avg({0} - usual_{0}), 0), {1}), -{1})"
     features = [F.expr(departure.format(name, _GREATEST_DEPARTURE)) for name in PARAMETERS]
     features.append(F.zeroifnull(F.avg("usual_Vibration")))

@@ -7,7 +7,7 @@ from kerfline.analytics.readings import parameter_matrix
 from kerfline.operators.histograms import describe, histogram
 from kerfline.operators.kmeans import distance_to_mean, refine_clusters
 from kerfline.operators.ordering import number_rows
-from kerfline.workspace import stage
+from kerfline.workspace import save, stage
 
 FEATURES = ("FeedRate", "SpindleSpeed", "SpindleLoad", "CoolantTemp")
 
@@ -45,8 +45,7 @@ def _fit_scaling(cuts: DataFrame, folder: str) -> list[Row]:
         .groupBy("feature", "low", "high")
         .agg(F.avg(clamped).alias("mean"), F.stddev_pop(clamped).alias("deviation"))
     )
-    scaling.write.parquet(folder)
-    return cuts.sparkSession.read.schema(scaling.schema).parquet(folder).collect()
+    return save(scaling, folder).collect()
 
 
 def _standardized(scale: Row) -> Column:

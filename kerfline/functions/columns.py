@@ -21,6 +21,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
+    """A costly ``value``, evaluated once and not copied, or null unless it meets ``condition``."""
+    return F.get(F.filter(F.array(value), condition), 0)
+
+
 def sql_string(text: str) -> str:
     """``text`` as a string literal of Spark SQL."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
-from kerfline.functions.columns import let
+from kerfline.functions.columns import keep_if, let
 from kerfline.functions.json_editing import STRING, STRING_CONTENT, without_members
 
 TEXT_MAP = MapType(StringType(), StringType())
@@ -44,12 +44,12 @@ def parse_object(text: Column | str, schema: StructType) -> Column:
     frame = StructType().add("slots", MapType(StringType(), schema)).add("damaged", StringType())
     framed = F.concat(F.lit(f'{{"slots":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}":null}}}}'))
 
-    def content(parsed: Column) -> Column:
-        slots = parsed["slots"]
-        sealed = F.map_keys(slots) == F.array_repeat(F.lit(_SEAL), 2)
-        return F.when(F.isnull(parsed["damaged"]) & sealed, F.get(F.map_values(slots), 0))
+    def is_intact(parsed: Column) -> Column:
+        seals = F.expr(f"array('{_SEAL}', '{_SEAL}')")
+        return parsed["damaged"].isNull() & (F.map_keys(parsed["slots"]) == seals)
 
-    return let(F.from_json(framed, frame, _STANDARD_JSON), content)
+    slots = keep_if(F.from_json(framed, frame, _STANDARD_JSON), is_intact)["slots"]
+    return F.map_values(slots)[0]
 
 
 def is_object(text: Column | str) -> Column:

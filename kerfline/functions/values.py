@@ -32,7 +32,8 @@ def as_whole_number(text: Column | str) -> Column:
 def as_time(text: Column | str) -> Column:
     """A real UTC moment in the years 1900 to 2999, spelled exactly ``yyyy-MM-dd HH:mm:ss``."""
     text = to_column(text)
-    return F.when(text.rlike(_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
+    seconds = F.unix_timestamp(text.try_cast("timestamp_ntz"))
+    return F.when(text.rlike(_TIME), F.timestamp_seconds(seconds))
 
 
 def register_sql_functions(spark: SparkSession) -> None:

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.functions.json_text import skeleton
-from kerfline.logs.open_form import key_values, parse_open
-from kerfline.logs.parsing import RECORD, is_good, rejection_reason
-from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field, declare
+from kerfline.logs.open_form import key_values
+from kerfline.logs.parsing import RECORD, is_good, parse_open, rejection_reason
+from kerfline.logs.schema import ELEMENTS, ENVELOPE, ROW, ROWS_KEY, Field, declare
 from kerfline.operators.evaluation import over_all_cores
 from kerfline.workspace import stage
 
@@ -65,7 +65,7 @@ def key_profile(lines: DataFrame, by: Iterable[str] = ()) -> DataFrame:
 
 def _key_lists() -> list[Column]:
     """The ``top_keys`` and ``row_keys`` of a line of ``parse_open``, if it has elements."""
-    maps = f"{RECORD}.{ROWS_KEY}"
+    maps = f"{RECORD}.{ELEMENTS}"
     return [
         F.expr(f"if(array_size({maps}) > 0, json_object_keys(line_text), NULL) AS top_keys"),
         F.expr(f"array_distinct(flatten(transform({maps}, each -> map_keys(each)))) AS row_keys"),

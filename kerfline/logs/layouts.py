@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.functions.json_text import last_occurrences, skeleton
-from kerfline.logs.open_form import parse_open
-from kerfline.logs.parsing import RECORD, elements, good_lines, is_good, parse_lines
+from kerfline.logs.parsing import elements, good_lines, is_good, parse_lines, parse_open
 from kerfline.logs.schema import CUT_ENVELOPE_KEYS, ROWS_KEY, Field, cut_fields
 from kerfline.operators.evaluation import over_all_cores, with_column_once
 from kerfline.workspace import stage
@@ -75,7 +74,7 @@ def header_audit(lines: DataFrame) -> DataFrame:
     envelope = F.array_remove("_keys", ROWS_KEY)
     key_lists = (
         _with_top_keys(parse_open(over_all_cores(skeletons)))
-        .select("*", F.posexplode(F.col(RECORD)[ROWS_KEY]).alias("row_no", "element"))
+        .select("*", F.posexplode(elements()).alias("row_no", "element"))
         .groupBy(*FILE, envelope.alias("envelope"), F.map_keys("element").alias("written"))
         .agg(F.sum("lines").alias("rows"), F.min(F.struct("line_id", "row_no")).alias("first"))
         .withColumn("keys", F.concat("envelope", last_occurrences(F.col("written"))))

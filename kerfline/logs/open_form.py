@@ -5,17 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.json_text import TEXT_MAP, members, members_as_text
-from kerfline.logs.parsing import RECORD, is_good, read_line
+from kerfline.functions.json_text import members, members_as_text
+from kerfline.logs.parsing import elements, is_good, parse_open
 from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field
 from kerfline.operators.evaluation import with_column_once
 
 
-def parse_open(lines: DataFrame) -> DataFrame:
-    """Add ``RECORD`` with each element of ``RowsData`` as a map; null for a bad line."""
-    return with_column_once(lines, RECORD, read_line([], TEXT_MAP))
-
-
 def key_values(lines: DataFrame) -> DataFrame:
     """One row per key of each good line: ``row_no``, ``key_name``, ``place``, ``value_text``.
 
@@ -80,11 +75,10 @@ def _open_lines(lines: DataFrame) -> DataFrame:
     count = F.array_size("_top")
     found_at = F.array_position("_top.key", ROWS_KEY).cast("int")
     array_at = F.coalesce(F.nullifzero(found_at), count + 1)
-    maps = F.col(RECORD)[ROWS_KEY]
     return top.withColumns(
         {
             "_front": F.slice("_top", 1, array_at - 1),
             "_back": F.slice("_top", array_at + 1, count),
-            "_elements": F.coalesce(F.transform(maps, members), F.array()),
+            "_elements": F.coalesce(F.transform(elements(), members), F.array()),
         }
     )

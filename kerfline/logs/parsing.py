@@ -12,34 +12,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
-from kerfline.functions.columns import let, named
-from kerfline.functions.json_text import is_object, parse_nested_object, text_fields
+from kerfline.functions.columns import keep_if, named
+from kerfline.functions.json_text import TEXT_MAP, is_object, parse_nested_object, text_fields
 from kerfline.logs.schema import ELEMENTS, ENVELOPE, ROW, ROWS_KEY, Field
 from kerfline.operators.evaluation import with_column_once
 
 RECORD = "_record"
 
 
-def read_line(envelope_keys: Sequence[str], element: DataType) -> Column:
-    """A struct of ``envelope_keys`` as text and ``RowsData`` as ``element``s; null if bad."""
-    schema = text_fields(envelope_keys).add(ROWS_KEY, ArrayType(element))
-    return let(
-        parse_nested_object("line_text", schema),
-        lambda line: F.when(F.exists(line[ROWS_KEY], F.isnull), None).otherwise(line),
-    )
-
-
 def parse_lines(lines: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
     """Add ``RECORD``: the envelope columns and ``ELEMENTS`` of a good line, null for a bad one."""
     envelope, row = _in_scope(fields, ENVELOPE), _in_scope(fields, ROW)
-    record = read_line([field.key for field in envelope], text_fields(field.key for field in row))
-    parsed = with_column_once(lines, RECORD, record)
-    renamed = text_fields(field.column for field in envelope).add(
+    by_key = text_fields(field.key for field in envelope).add(
+        ROWS_KEY, ArrayType(text_fields(field.key for field in row))
+    )
+    by_column = text_fields(field.column for field in envelope).add(
         ELEMENTS, ArrayType(text_fields(field.column for field in row))
     )
-    return parsed.withColumn(RECORD, F.col(RECORD).cast(renamed))
+    return _with_record(lines, by_key, by_column)
+
+
+def parse_open(lines: DataFrame) -> DataFrame:
+    """``parse_lines`` for unknown keys: no envelope columns, and each element as a map."""
+    by_key, by_column = (StructType().add(n, ArrayType(TEXT_MAP)) for n in (ROWS_KEY, ELEMENTS))
+    return _with_record(lines, by_key, by_column)
 
 
 def judge_lines(lines: DataFrame, fields: Sequence[Field] = ()) -> DataFrame:
@@ -101,6 +99,14 @@ def flat_rows(lines: DataFrame, fields: Sequence[Field], outer: bool = False) ->
     return flatten(parse_lines(lines, fields), outer)
 
 
+def _with_record(lines: DataFrame, by_key: StructType, by_column: StructType) -> DataFrame:
+    record = keep_if(
+        parse_nested_object("line_text", by_key).cast(by_column),
+        lambda line: F.isnull(line[ELEMENTS]) | F.forall(line[ELEMENTS], F.isnotnull),
+    )
+    return with_column_once(lines, RECORD, record)
+
+
 def _spread_out(parsed: DataFrame, numbered_elements: Column, position: str | None) -> DataFrame:
     carried = [named(name) for name in parsed.columns if name != RECORD]
     numbers = [F.col("_position").alias(position)] if position else []

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kerfline.operators.joins import join_groups
 from kerfline.operators.ordering import CHUNK, PLACE, sort_into_chunks
+from kerfline.workspace import stage
 
 
 def collapse_runs(
@@ -18,7 +19,7 @@ def collapse_runs(
     the next run, null for the last) and ``row_count``.
     """
     chunks = sort_into_chunks(rows.select(*keys, time, *ties, value), [*keys, time, *ties])
-    pieces = _pieces(chunks, keys, time, value)
+    pieces = stage(_pieces(chunks, keys, time, value), "run-pieces")
     numbered = join_groups(pieces, _first_run_numbers(pieces, keys, value), [CHUNK, *keys])
 
     # Each piece also reports to the run before its own, whose end it marks.

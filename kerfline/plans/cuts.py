@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kerfline.analytics import anomalies, cuts, defects, readings, regimes
 from kerfline.sources.tables import read_table, read_texts
-from kerfline.workspace import new_folder, stage
+from kerfline.workspace import new_folder, save
 
 # Cuts inspected from this moment on are held out to test the defect classifier.
 TRAIN_BEFORE = datetime(2025, 3, 12, tzinfo=timezone.utc)
@@ -29,7 +29,8 @@ def slowest_cuts_per_program(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct cuts per day, program and overall, from stored daily sketches."""
-    return cuts.estimate_cuts(stage(cuts.sketch_cuts(_cut_log(spark, data_dir)), "cut-sketches"))
+    sketches = cuts.sketch_cuts(_cut_log(spark, data_dir))
+    return cuts.estimate_cuts(save(sketches, new_folder(spark, "cut-sketches")))
 
 
 def sample_cuts_by_machine(spark: SparkSession, data_dir: str) -> DataFrame:

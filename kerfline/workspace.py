@@ -39,13 +39,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/kerfline/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` now and continue from a Parquet copy, which cuts their lineage."""
-    spark = rows.sparkSession
-    folder = new_folder(spark, purpose)
+def save(rows: DataFrame, folder: str) -> DataFrame:
+    """Write ``rows`` to a new ``folder`` as Parquet, and continue from what was written."""
     rows.write.mode("errorifexists").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` now and ``save`` them in the shared folder, which cuts their lineage."""
+    folder = new_folder(rows.sparkSession, purpose)
+    copy = save(rows, folder)
     _staged_folders.get([]).append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return copy
 
 
 @contextmanager

@@ -5,6 +5,8 @@ from datetime import date
 import pytest
 
 from kerfline.logs import loading
+from kerfline.logs.discovery import discover_keys
+from kerfline.operators.profiling import profile_columns
 from kerfline.sinks.catalog import new_database
 from kerfline.sinks.verdicts import accepted, quarantined
 from kerfline.sources.log_files import read_log_files
@@ -41,6 +43,16 @@ def test_the_main_load_fills_all_targets_and_replaces_none(spark, tmp_path):
     assert not list(tmp_path.glob("other-*"))
 
 
+def test_any_key_can_become_a_column_of_a_saved_table(spark, tmp_path):
+    keys = ["", "*", "0", "a,b;{}()=\t\n", "@timestamp", "İ", "i", "rowsdata", "line_text", "count"]
+    keys += ["_metadata", "_position", "_element", "_corrupt_record", "value", "column", "damaged"]
+    lines = log(spark, report(dict.fromkeys(keys, "1"), **dict.fromkeys(keys, "x")))
+    table = f"{new_database(spark, str(tmp_path))}.{loading.TABLE}"
+    view = loading.publish_log(lines, discover_keys(lines).fields(), table)
+    assert_rows(view, [["x"] * len(keys) + ["1"] * len(keys)])
+    assert column(profile_columns(view), "filled") == [1] * len(view.columns)
+
+
 def test_sql_sees_every_discovered_column(spark):
     lines = log(spark, report({"v": "2.5"}, {"v": "n/a"}, **{"Tool No": "T1"}), report({"w": "x"}))
     everything = loading.query_log(lines, "SELECT * EXCEPT (dt, file_name) FROM cutparam")
