@@ -13,8 +13,10 @@ from kerfline.workspace import stage
 PHASES = 4
 MIN_READINGS = 8
 
-# One failed sensor reading must not outweigh a cut that is off throughout.
+# One failed sensor reading must not outweigh a cut that is off throughout, even in a short cut.
+# So a departure counts only up to a limit, and every cut starts with some ordinary readings.
 GREATEST_DEPARTURE = 6.0
+PRIOR_READINGS = 8
 
 # A normal distribution's quartiles lie this many standard deviations apart.
 _QUARTILE_SPAN = 1.349
@@ -41,6 +43,7 @@ def rank_anomalies(lines: DataFrame) -> DataFrame:
     # Where a parameter has no spread, any other value is as unusual as can be.
     departure = f"""if(reading = median, 0, least(
         try_divide(abs(reading - median) * {_QUARTILE_SPAN}, high - low), {GREATEST_DEPARTURE}))"""
+    mean_square = (F.sum("squares") + PRIOR_READINGS) / (F.sum("readings") + PRIOR_READINGS)
     scores = (
         lookup(rows, norms, course)
         .withColumn("departure", F.expr(departure))
@@ -49,7 +52,7 @@ def rank_anomalies(lines: DataFrame) -> DataFrame:
         .groupBy("CutID")
         .agg(
             F.sum("readings").alias("readings"),
-            F.expr("round(sqrt(sum(squares) / sum(readings)), 6) AS score"),
+            F.round(F.sqrt(mean_square), 6).alias("score"),
             F.expr("min((-round(squares / readings, 6), ItemName)).ItemName AS worst_item"),
         )
     )

@@ -62,7 +62,7 @@ def score_defects(
 
     if "test" not in with_both_labels:
         return Scoring(scores, None)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0)
     return Scoring(scores, evaluator.evaluate(scores.where(F.col("subset") == "test")))
 
 

@@ -11,7 +11,7 @@ from kerfline.documents.building import probe_documents
 from kerfline.logs import loading, raw_text
 from kerfline.logs.completion import THRESHOLD
 from kerfline.plans.catalog import PLANS
-from kerfline.sinks.collections import open_collection
+from kerfline.sinks.collections import FolderCollection, open_collection
 from kerfline.sinks.console import preview
 from kerfline.sinks.folder_table import FolderTable
 from kerfline.sources.lists import cell_records
@@ -76,9 +76,14 @@ def probe_store(spark: SparkSession, options: Namespace) -> None:
     collection.upsert(probe_documents(spark, options.count))
 
 
+def compact_collection(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite the batch folders of a collection as one, while no job is writing to it."""
+    FolderCollection(spark, options.folder).compact()
+
+
 def list_obsolete(spark: SparkSession, options: Namespace) -> None:
     """List the subfolders of a stored table that it no longer needs."""
-    for folder in FolderTable(spark, options.table_folder).obsolete_folders():
+    for folder in FolderTable(spark, options.folder).obsolete_folders():
         print(folder)
 
 
@@ -114,7 +119,8 @@ def register(commands: Commands) -> None:
     parser.add_argument("--collection", required=True)
     parser.add_argument("--count", type=int, default=10)
 
-    add_command(commands, list_obsolete).add_argument("table_folder")
+    for run in (compact_collection, list_obsolete):
+        add_command(commands, run).add_argument("folder")
 
     parser = _with_output(add_command(commands, plan))
     parser.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s")

@@ -3,13 +3,13 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.functions.json_text import skeleton
 from kerfline.logs.open_form import key_values
-from kerfline.logs.parsing import RECORD, is_good, parse_open, rejection_reason
-from kerfline.logs.schema import ELEMENTS, ENVELOPE, ROW, ROWS_KEY, Field, declare
+from kerfline.logs.parsing import elements, is_good, parse_lines, parse_open, rejection_reason
+from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field, cut_fields, declare
 from kerfline.operators.evaluation import over_all_cores
 from kerfline.workspace import stage
 
@@ -24,14 +24,38 @@ class LogKeys:
     row: list[str]
 
     def fields(self, taken: Iterable[str] = ()) -> list[Field]:
-        """One column per key, none of them named like one of ``taken``."""
-        return declare(self.envelope, self.row, taken)
+        """One column per key, none of them named like one of ``taken``.
+
+        The usual keys of a cut report come first and in their usual order, so that a new key does
+        not shift them in files without a header.
+        """
+        usual = {(field.scope, field.key): place for place, field in enumerate(cut_fields())}
+        fields = declare(self.envelope, self.row, taken)
+        return sorted(fields, key=lambda field: usual.get((field.scope, field.key), len(usual)))
 
 
 def discover_keys(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> LogKeys:
     """The keys of all flat rows. Raises ``ValueError`` if there are too many for a table."""
     skeletons = lines.select(skeleton("line_text").alias("line_text")).distinct()
-    return _fetch(parse_open(skeletons).select(*_key_lists()), max_columns)
+    key_lists = (
+        parse_open(skeletons)
+        .where(F.array_size(elements()) > 0)
+        .select(
+            F.array_remove(F.json_object_keys("line_text"), ROWS_KEY).alias(ENVELOPE),
+            F.flatten(F.transform(elements(), F.map_keys)).alias(ROW),
+        )
+        .unpivot([], [ENVELOPE, ROW], "scope", "keys")
+    )
+    found = key_lists.select("scope", F.explode("keys")).distinct().take(max_columns + 1)
+    if len(found) > max_columns:
+        raise ValueError(
+            f"the log has more than {max_columns} different keys, too many for one table; "
+            "read it with key_values or flatten_keeping_extras instead"
+        )
+    return LogKeys(
+        envelope=sorted(key for scope, key in found if scope == ENVELOPE),
+        row=sorted(key for scope, key in found if scope == ROW),
+    )
 
 
 def inspect_lines(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> tuple[LogKeys, DataFrame]:
@@ -40,9 +64,9 @@ def inspect_lines(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> tuple[Log
     Every line must have its own ``line_id``.
     """
     bad_line = F.when(~is_good(), F.struct(*lines.columns, rejection_reason().alias("reason")))
-    per_line = parse_open(lines).select(bad_line.alias("bad"), *_key_lists())
-    findings = stage(per_line.distinct(), "log-findings")
-    return _fetch(findings, max_columns), findings.where(F.isnotnull("bad")).select("bad.*")
+    per_line = parse_lines(lines).select(bad_line, F.when(is_good(), skeleton("line_text")))
+    findings = stage(per_line.toDF("bad", "line_text").distinct(), "log-findings")
+    return discover_keys(findings, max_columns), findings.where(F.isnotnull("bad")).select("bad.*")
 
 
 def key_profile(lines: DataFrame, by: Iterable[str] = ()) -> DataFrame:
@@ -61,27 +85,3 @@ def key_profile(lines: DataFrame, by: Iterable[str] = ()) -> DataFrame:
             F.max("last_dt").alias("last_dt"),
         )
     )
-
-
-def _key_lists() -> list[Column]:
-    """The ``top_keys`` and ``row_keys`` of a line of ``parse_open``, if it has elements."""
-    maps = f"{RECORD}.{ELEMENTS}"
-    return [
-        F.expr(f"if(array_size({maps}) > 0, json_object_keys(line_text), NULL) AS top_keys"),
-        F.expr(f"array_distinct(flatten(transform({maps}, each -> map_keys(each)))) AS row_keys"),
-    ]
-
-
-def _fetch(key_lists: DataFrame, max_columns: int) -> LogKeys:
-    scopes = f"stack(2, '{ENVELOPE}', array_remove(top_keys, '{ROWS_KEY}'), '{ROW}', row_keys)"
-    keys = key_lists.selectExpr(f"{scopes} AS (scope, keys)").select("scope", F.explode("keys"))
-    found = keys.distinct().take(max_columns + 1)
-    if len(found) > max_columns:
-        raise ValueError(
-            f"the log has more than {max_columns} different keys, too many for one table; "
-            "read it with key_values or flatten_keeping_extras instead"
-        )
-    return LogKeys(
-        envelope=sorted(key for scope, key in found if scope == ENVELOPE),
-        row=sorted(key for scope, key in found if scope == ROW),
-    )

@@ -9,6 +9,7 @@ from kerfline.functions.json_text import last_occurrences, skeleton
 from kerfline.logs.parsing import elements, good_lines, is_good, parse_lines, parse_open
 from kerfline.logs.schema import CUT_ENVELOPE_KEYS, ROWS_KEY, Field, cut_fields
 from kerfline.operators.evaluation import over_all_cores, with_column_once
+from kerfline.operators.joins import lookup
 from kerfline.workspace import stage
 
 FILE = ("dt", "file_name")
@@ -87,7 +88,7 @@ def header_audit(lines: DataFrame) -> DataFrame:
     same_entries = F.sort_array("keys") == F.sort_array("header")
     kinds = {"same_keys": same, "reordered": same_entries & ~same, "other_keys": ~same_entries}
     return (
-        key_lists.join(headers, list(FILE))
+        lookup(key_lists, headers, FILE)
         .groupBy(*FILE, "first_line_id", F.array_join("header", " ").alias("header"))
         .agg(*[F.sum(F.col("rows") * kind.cast("int")).alias(name) for name, kind in kinds.items()])
     )

@@ -55,8 +55,11 @@ def payload_fault() -> Column:
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
-    """The messages that have a ``reason`` against them, byte for byte and with their origin."""
-    return parsed.where(F.isnotnull("reason")).select(*DEAD_LETTER_COLUMNS)
+    """The messages that have a ``reason`` against them, byte for byte and with their origin.
+
+    They are normally few, and are gathered so that not every task writes a file of its own.
+    """
+    return parsed.where(F.isnotnull("reason")).select(*DEAD_LETTER_COLUMNS).hint("rebalance")
 
 
 def _alarm_code(alarm: Column) -> Column:

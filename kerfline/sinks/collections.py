@@ -48,6 +48,12 @@ class FolderCollection:
         """Make ``documents`` the whole content of the collection, in one step."""
         self.table.write(documents.select(*COLUMNS), replacing=self.table.commits())
 
+    def compact(self) -> None:
+        """Rewrite the folders of many inserts as one, which keeps the label of the last."""
+        commits = self.table.commits()
+        if len(commits) > 1:
+            self.table.write(self.read().hint("rebalance"), commits[-1].label, replacing=commits)
+
     def read(self) -> DataFrame:
         """All documents."""
         return self.table.read()

@@ -1,0 +1,27 @@
+"""Drop the copies in a stream, even if one row makes up much of it."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+
+_KEY = "_copy_key"
+
+
+def drop_copies(stream: DataFrame, key: Column) -> DataFrame:
+    """Pass on the first row of each ``key``; Spark's state remembers the keys for good.
+
+    On a stream, ``dropDuplicates`` shuffles every row, so all copies of one would meet in one task.
+    """
+    return thin_out(stream.withColumn(_KEY, key), _KEY).dropDuplicates([_KEY]).drop(_KEY)
+
+
+def thin_out(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per ``key`` in each Arrow batch of some thousand rows, without a shuffle."""
+
+    def firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return rows.mapInArrow(firsts, rows.schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.analytics.machines import ALARM
-from kerfline.functions.values import as_time, period_number, valid_text
+from kerfline.functions.values import as_time, valid_text
 from kerfline.logs.completion import REPORT_COLUMNS, THRESHOLD, completion_report
 from kerfline.logs.parsing import (
     flatten,
@@ -29,6 +29,7 @@ from kerfline.sinks.folder_table import FolderTable
 from kerfline.sinks.verdicts import VERDICT, accepted, with_verdict
 from kerfline.sources.broker import MessageSource
 from kerfline.sources.log_files import stream_log_files
+from kerfline.streaming.copies import drop_copies
 from kerfline.streaming.deliveries import run_once_per_message
 from kerfline.streaming.runner import Job, run_into_table
 from kerfline.streaming.storing import dead_letter_table, keep_bytes_of_rejects
@@ -75,42 +76,59 @@ def ingest_log_folder(
     return accepted(table).drop("line_text", "reason")
 
 
-def match_reports_with_alarms(source: MessageSource, job: Job, seconds: int = 300) -> DataFrame:
+def match_reports_with_alarms(
+    source: MessageSource, job: Job, seconds: int = 300, salts: int = 4
+) -> DataFrame:
     """Append each report and alarm of one cut, at most ``seconds`` apart, to a returned table.
 
     Either side may come any time later, so Spark's state keeps the cut, time and origin of all of
-    them. They are joined by cut and time slot: a report meets only the alarms of its own slot and
-    of the two beside it, however long its cut runs.
+    them. A cut is split into slots of time, and a slot's reports into ``salts`` parts, so that a
+    report meets only nearby alarms and a busy cut is spread over many tasks. Neither number may
+    change once the job has started.
     """
-    report_ids = ["report_partition", "report_offset"]
-    alarm_ids = ["alarm_partition", "alarm_offset"]
+    slot = 2 * seconds
+    reports = _timed_reports(source).selectExpr(
+        "*",
+        f"floor(report_second / {slot}) AS slot",
+        f"pmod(hash(report_partition, report_offset), {salts}) AS salt",
+    )
+    first, last = (F.floor((F.col("alarm_second") + reach) / slot) for reach in (-seconds, seconds))
+    alarms = (
+        _cut_alarms(source)
+        .withColumn("slot", F.explode(F.sequence(first, last)))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    )
+    origins = ("report_partition", "report_offset", "alarm_partition", "alarm_offset")
+    matches = (
+        reports.join(alarms, ["CutID", "slot", "salt"])
+        .withColumn("seconds_after", F.col("alarm_second") - F.col("report_second"))
+        .where(F.abs("seconds_after") <= seconds)
+        .select(*origins, "CutID", "seconds_after", "alarm_code")
+    )
+    return run_into_table(matches, job, "matches")
+
+
+def _timed_reports(source: MessageSource) -> DataFrame:
     reports = (
         good_lines(_topic_lines(source), cut_fields("CutID", "EventTime"))
-        .select("msg_partition", "msg_offset", "CutID", as_time("EventTime"))
-        .toDF(*report_ids, "CutID", "report_time")
+        .select("msg_partition", "msg_offset", "CutID", F.unix_seconds(as_time("EventTime")))
+        .toDF("report_partition", "report_offset", "CutID", "report_second")
         .dropna()
-        .dropDuplicates(report_ids)
-        .withColumn("slot", period_number("report_time", seconds))
     )
-    slot = period_number("alarm_time", seconds)
+    return drop_copies(reports, F.concat_ws(":", "report_partition", "report_offset"))
+
+
+def _cut_alarms(source: MessageSource) -> DataFrame:
     statuses = status_deliveries(
         source.stream([STATUS_TOPIC]), "MachineID", "State", "CutID", "event_time", "alarm_code"
     )
     alarms = (
         timed(statuses)
         .where((F.col("State") == ALARM) & F.isnotnull("CutID"))
-        .select("msg_partition", "msg_offset", "CutID", "event_time", "alarm_code")
-        .toDF(*alarm_ids, "CutID", "alarm_time", "alarm_code")
-        .dropDuplicates(alarm_ids)
-        .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+        .select("msg_partition", "msg_offset", "CutID", F.unix_seconds("event_time"), "alarm_code")
+        .toDF("alarm_partition", "alarm_offset", "CutID", "alarm_second", "alarm_code")
     )
-    matches = (
-        reports.join(alarms, ["CutID", "slot"])
-        .withColumn("seconds_after", F.unix_seconds("alarm_time") - F.unix_seconds("report_time"))
-        .where(F.abs("seconds_after") <= seconds)
-        .select(*report_ids, *alarm_ids, "CutID", "seconds_after", "alarm_code")
-    )
-    return run_into_table(matches, job, "matches")
+    return drop_copies(alarms, F.concat_ws(":", "alarm_partition", "alarm_offset"))
 
 
 def _topic_lines(source: MessageSource) -> DataFrame:

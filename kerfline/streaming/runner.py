@@ -4,15 +4,24 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import Future
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kerfline.workspace import temporary_stages
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What a stream runs with unless the session says otherwise.
+_STREAM_DEFAULTS = {
+    # A cached batch gets as many partitions, and so files, as its size calls for.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # State lies on disk, one store per task, and a batch uploads only what it changed.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -48,7 +57,7 @@ def run_batches(
         with temporary_stages(batch.sparkSession):
             handle(batch, f"{started.result()}.{number}")
 
-    query = _writer(stream, job).foreachBatch(handle_batch).start()
+    query = _start(stream.sparkSession, stream.writeStream.foreachBatch(handle_batch), job)
     started.set_result(query.id)
     _await(query, job, report or (lambda: None))
 
@@ -56,30 +65,27 @@ def run_batches(
 def run_into_table(
     stream: DataFrame, job: Job, table: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Append a stream to the job's ``table`` with Spark's exactly-once file sink, and return it.
+    """Append a stream to the job's ``table`` with Spark's exactly-once file sink; returns it."""
+    spark, folder = stream.sparkSession, job.path(table)
+    writer = stream.writeStream.format("parquet").option("path", folder).partitionBy(*partition_by)
+    _await(_start(spark, writer, job), job, lambda: None)
+    return spark.read.schema(stream.schema).parquet(folder)
 
-    Any state is kept in RocksDB, on disk and not on the heap, unless the session names a store.
-    """
-    spark = stream.sparkSession
-    writer = _writer(stream, job).format("parquet").partitionBy(*partition_by)
-    choose_store = spark.conf.get(_STATE_STORE, None) is None
-    if choose_store:
-        spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        query = writer.start(job.path(table))
-    finally:
-        # The query has copied the session's settings by now.
-        if choose_store:
-            spark.conf.unset(_STATE_STORE)
-    _await(query, job, lambda: None)
-    return spark.read.schema(stream.schema).parquet(job.path(table))
 
-
-def _writer(stream: DataFrame, job: Job) -> DataStreamWriter:
-    writer = stream.writeStream.option("checkpointLocation", job.path("checkpoint"))
+def _start(spark: SparkSession, writer: DataStreamWriter, job: Job) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the defaults need last no longer."""
     if job.bounded:
-        return writer.trigger(availableNow=True)
-    return writer.trigger(processingTime=job.interval or "0 seconds")
+        writer = writer.trigger(availableNow=True)
+    elif job.interval:
+        writer = writer.trigger(processingTime=job.interval)
+    unset = [key for key in _STREAM_DEFAULTS if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, _STREAM_DEFAULTS[key])
+        return writer.start(checkpointLocation=job.path("checkpoint"))
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
 
 
 def _await(query: StreamingQuery, job: Job, report: Callable[[], None]) -> None:

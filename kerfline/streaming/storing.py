@@ -21,6 +21,7 @@ from kerfline.sinks.console import report_count
 from kerfline.sinks.folder_table import FolderTable, MergeTable
 from kerfline.sources.broker import MessageSource
 from kerfline.sources.tables import DOCUMENTS
+from kerfline.streaming.copies import drop_copies
 from kerfline.streaming.deliveries import run_once_per_message
 from kerfline.streaming.runner import Job, run_into_table
 from kerfline.workspace import side_by_side
@@ -106,11 +107,6 @@ def pass_distinct_statuses(source: MessageSource, job: Job) -> DataFrame:
 
     A copy may come any time later, so Spark's state keeps a 32-byte digest of every status.
     """
-    distinct = (
-        status_deliveries(source.stream([STATUS_TOPIC]), "MsgID", "MachineID")
-        .selectExpr("doc_text AS value", "MsgID", "MachineID")
-        .withColumn("digest", digest("value"))
-        .dropDuplicates(["digest"])
-        .drop("digest")
-    )
-    return run_into_table(distinct, job, "statuses")
+    deliveries = status_deliveries(source.stream([STATUS_TOPIC]), "MsgID", "MachineID")
+    statuses = deliveries.selectExpr("doc_text AS value", "MsgID", "MachineID")
+    return run_into_table(drop_copies(statuses, digest("value")), job, "statuses")

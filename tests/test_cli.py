@@ -3,6 +3,7 @@
 import pytest
 
 from kerfline.cli import main
+from kerfline.documents.building import probe_documents
 from kerfline.sinks.collections import FolderCollection
 from kerfline.tables.event_days import EventDayTable
 from tests.builders import clock, deliver, message, report, status, write_log_file
@@ -71,6 +72,15 @@ def test_probe_store_and_list_obsolete(spark, run, tmp_path):
     assert len(run("list-obsolete", tmp_path / "probes").splitlines()) == 1
 
 
+def test_compact_collection(spark, run, tmp_path):
+    collection, probes = FolderCollection(spark, str(tmp_path)), probe_documents(spark, 2)
+    for number in (1, 2):
+        collection.insert(probes.where(f"doc_id = 'probe:{number}'"), f"batch.{number}")
+    run("compact-collection", tmp_path)
+    assert [commit.label for commit in collection.table.commits()] == ["batch.2"]
+    assert sorted(column(collection.read(), "doc_id")) == ["probe:1", "probe:2"]
+
+
 def test_plan(run, awkward_dir):
     assert "line_index" in run("plan", "line_positional_index", awkward_dir)
 

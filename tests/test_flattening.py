@@ -84,6 +84,12 @@ def test_keys_come_from_all_flat_rows_and_from_nothing_else(spark):
         discover_keys(lines, max_columns=3)
 
 
+def test_a_new_key_does_not_shift_the_usual_columns():
+    keys = LogKeys(envelope=["Added", "CutID", "MachineID"], row=["CompleteRate", "ItemNo"])
+    columns = [field.column for field in keys.fields()]
+    assert columns == ["MachineID", "CutID", "ItemNo", "CompleteRate", "Added"]
+
+
 def test_clashing_and_awkward_keys_get_columns_of_their_own(spark):
     envelope = {"Note": "1", "note": "2", "dt": "3", "a.b `c`": "4", "${env:HOME}": "5"}
     lines = log(spark, report({"Note": "6", "row_Note": "7", "_record": "8"}, **envelope))

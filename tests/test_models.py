@@ -91,6 +91,7 @@ def test_cuts_that_leave_their_programs_course_rank_first(spark):
         ]
         return report(*readings, CutID=name, Program=program)
 
+    spike = {"ItemName": "SpindleLoad", "ItemValue": 1e9, "CompleteRate": 50}
     lines = [cut(f"rising {n}", "rising", lambda rate: rate) for n in range(40)]
     lines += [cut(f"level {n}", "level", lambda _: 500) for n in range(40)]
     lines += [
@@ -98,8 +99,10 @@ def test_cuts_that_leave_their_programs_course_rank_first(spark):
         cut("shifted", "level", lambda _: 505),
         cut("one spike", "level", lambda rate: 1e9 if rate == 50 else 500),
         cut("incomparable", "level", lambda _: 1, item="Unknown"),
+        report(spike, CutID="nothing but a spike", Program="level"),
     ]
     ranking = records(rank_anomalies(log(spark, *lines)).orderBy("place"))
-    assert [row["place"] for row in ranking] == list(range(1, 84))
+    assert [row["place"] for row in ranking] == list(range(1, 85))
     assert {row["CutID"] for row in ranking[:2]} == {"backwards", "shifted"}
-    assert ranking[1]["score"] > 2 * ranking[2]["score"]
+    assert ranking[2]["CutID"] == "nothing but a spike"
+    assert ranking[1]["score"] > 2 * ranking[3]["score"]

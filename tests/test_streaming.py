@@ -17,6 +17,7 @@ from kerfline.sinks.verdicts import quarantined
 from kerfline.sources.broker import RecordedSource
 from kerfline.sources.tables import read_table
 from kerfline.streaming import cut_log, cutoff, display, monitoring, storing
+from kerfline.streaming.copies import thin_out
 from kerfline.streaming.deliveries import SeenOffsets
 from kerfline.streaming.runner import Job, run_batches
 from tests.awkward_plant import awkward_tables
@@ -142,6 +143,18 @@ def test_seen_offsets_are_told_from_their_neighbours(spark, tmp_path):
     assert_rows(seen.unseen(messages(known).union(new)), records(new))
 
 
+def test_a_large_group_of_copies_shrinks_before_the_shuffle(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    keys = column(thin_out(rows, "key"), "key")
+    assert keys.count(0) == 3 and len(set(keys)) == 20_001
+
+
+def test_a_job_leaves_the_settings_of_the_session_alone(spark, job, arrive):
+    before = spark.conf.getAll
+    run_batches(arrive([status(0, 0)]).stream(), job, lambda *_: None)
+    assert spark.conf.getAll == before
+
+
 def test_a_closed_window_stays_closed(spark, job, arrive, stop_after_write):
     runs_ahead = message(9, {"MachineID": "M2", "EventTime": "2025-03-04 20:00:00"}, sent=5)
     source = arrive(
