@@ -1,5 +1,7 @@
 """Operating regimes: clusters of cuts with similar feed, speed, load and coolant temperature."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -49,7 +51,7 @@ def _fit_scaling(cuts: DataFrame, folder: str) -> list[Row]:
 
 
 def _standardized(scale: Row) -> Column:
-    if scale["low"] == scale["high"] or not scale["deviation"]:
+    if scale["low"] == scale["high"] or not 0 < scale["deviation"] < math.inf:
         return F.lit(0.0)
     clamped = F.least(F.greatest(scale["feature"], F.lit(scale["low"])), F.lit(scale["high"]))
     return (clamped - scale["mean"]) / scale["deviation"]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.json_editing import WHITE_SPACE
+from kerfline.functions.json_editing import STRING, WHITE_SPACE
 from kerfline.functions.json_text import members_as_text, outline
 
 _NODES = "array<struct<path: string, text: string>>"
@@ -48,14 +48,19 @@ def _all_values(text: Column) -> Column:
     """Every value of a document with its path, gathered level by level."""
 
     def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        below = F.flatten(F.transform(deepest, _children))
-        return F.when(F.size(deepest) == 0, levels).otherwise(F.array_append(levels, below))
+        return F.array_append(levels, F.flatten(F.transform(F.element_at(levels, -1), _children)))
 
-    # A document cannot be nested more deeply than it has opening brackets.
-    brackets = F.regexp_extract_all(text, F.lit(r"[{\[]"), 0)
     top = F.array(F.array(_node(F.lit("$"), text)).cast(_NODES))
-    return F.aggregate(brackets, top, descend, F.flatten)
+    return F.aggregate(F.sequence(F.lit(1), _depth(text)), top, descend, F.flatten)
+
+
+def _depth(text: Column) -> Column:
+    def follow(depths: Column, bracket: Column) -> Column:
+        now = depths[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.array(now, F.greatest(now, depths[1]))
+
+    brackets = F.regexp_extract_all(F.regexp_replace(text, STRING, ""), F.lit(r"[{}\[\]]"), 0)
+    return F.aggregate(brackets, F.lit([0, 0]), follow)[1]
 
 
 def _children(node: Column) -> Column:

@@ -23,18 +23,17 @@ _UP_TO_PUNCTUATION = rf'\G(?:{STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
 
 def without_members(column: str, *names: str) -> Column:
     """The object without the members ``names``, and without those that a later one replaces."""
-    return F.expr(_with_keys(column, f"'{{' || {_other_members(column, *names)} || '}}'"))
+    return F.expr(f"'{{' || {_other_members(column, *names)} || '}}'")
 
 
 def with_member(column: str, name: str, json_value: Column) -> Column:
     """The object with member ``name`` set to ``json_value``, which is JSON text itself."""
-    key, trimmed = sql_string(name), f"btrim({column}, {sql_string(WHITE_SPACE)})"
+    key = sql_string(name)
     others = f"""
         if(array_contains(names, {key}) OR size(array_distinct(names)) < size(names),
-           {_other_members(column, name)},
-           substring({trimmed}, 2, length({trimmed}) - 2))
+           {_other_members(column, name)}, {_between_braces(column)})
         || if(size(array_remove(names, {key})) > 0, ',', '')"""
-    opening = F.expr(f"'{{' || {_with_keys(column, others)}")
+    opening = F.expr("'{' || " + _let("names", f"json_object_keys({column})", others))
     return F.concat(opening, F.lit(json.dumps(name) + ":"), json_value, F.lit("}"))
 
 
@@ -43,30 +42,41 @@ def on_one_line(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\n")), F.lit("\r"))
 
 
-def _with_keys(column: str, body: str) -> str:
-    """``body``, in which ``names`` stands for the object's keys as written."""
-    return f"transform(array(json_object_keys({column})), names -> {body})[0]"
-
-
 def _other_members(column: str, *unwanted: str) -> str:
     """The texts of the members that stay, joined by commas."""
-    dropped = f"array({', '.join(map(sql_string, unwanted))}) || slice(names, i + 2, size(names))"
-    return f"""
-        transform(array({_separators(column)}), at -> array_join(
-            transform(names, (name, i) -> if(array_contains({dropped}, name), NULL,
-                substring({column}, at[i] + 1, at[i + 1] - at[i] - 1))),
-            ','))[0]"""
-
-
-def _separators(column: str) -> str:
-    """The places of the object's own braces and of the commas between its members."""
-    return f"""
-        aggregate(
-            regexp_extract_all({column}, r'{_UP_TO_PUNCTUATION}', 0),
-            named_struct('depth', 0, 'place', 0, 'found', cast(array() AS array<int>)),
-            (walk, piece) -> named_struct(
-                'depth', walk.depth + decode(right(piece, 1), '{{', 1, '[', 1, ',', 0, -1),
-                'place', walk.place + length(piece),
-                'found', if(walk.depth = 0 OR walk.depth = 1 AND right(piece, 1) IN (',', '}}'),
-                            array_append(walk.found, walk.place + length(piece)), walk.found))
-        ).found"""
+    by_key = f"sort_array(transform(json_object_keys({column}), (key, place) -> (key, place)))"
+    places = f"""sort_array(filter(by_key, (one, n) ->
+        NOT one.key <=> get(by_key, n + 1).key
+        AND NOT array_contains(array({', '.join(map(sql_string, unwanted))}), one.key)).place)"""
+    kept = f"transform({_let('by_key', by_key, places)}, place -> texts[place])"
+    return _let("texts", _member_texts(column), f"array_join({kept}, ',')")
+
+
+def _member_texts(column: str) -> str:
+    """The object cut at its own commas, with work that stays in proportion to its length.
+
+    The text is taken as pieces that each end in a comma or a bracket. A comma is the object's own
+    if half of the brackets before it close. It is marked with U+0000, which JSON cannot hold.
+    """
+    found = f"regexp_extract_all({_between_braces(column)} || ',', r'{_UP_TO_PUNCTUATION}', 0)"
+    not_closing = "filter(pieces, piece -> right(piece.text, 1) NOT IN ('}', ']'))"
+    commas = f"""filter(
+        transform({not_closing}, (piece, n) -> (piece AS piece, piece.place - n AS closed)),
+        one -> endswith(one.piece.text, ','))"""
+    own_commas = f"filter({commas}, (comma, n) -> comma.piece.place - n = 2 * comma.closed)"
+    marks = f"transform({own_commas}, comma -> (comma.piece.place + 1 AS place, chr(0) AS text))"
+    return _let(
+        "pieces",
+        f"transform({found}, (text, place) -> (place AS place, text AS text))",
+        f"split(array_join(sort_array(pieces || {marks}).text, ''), ',' || chr(0))",
+    )
+
+
+def _between_braces(column: str) -> str:
+    trimmed = f"btrim({column}, {sql_string(WHITE_SPACE)})"
+    return f"substring({trimmed}, 2, length({trimmed}) - 2)"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body``, in which ``name`` stands for ``value``, evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"

@@ -74,13 +74,19 @@ def last_occurrences(keys: Column) -> Column:
 
 def members(parsed: Column) -> Column:
     """The (key, value) entries of a parsed map in written order, without replaced ones."""
-    keys, entries, count = F.map_keys(parsed), F.map_entries(parsed), F.size(parsed)
-
-    def is_last(entry: Column, index: Column) -> Column:
-        return ~F.array_contains(F.slice(keys, index + 2, count), entry["key"])
-
-    has_repeats = F.size(F.array_distinct(keys)) < count
-    return F.when(has_repeats, F.filter(entries, is_last)).otherwise(entries)
+    keys, values = F.map_keys(parsed), F.map_values(parsed)
+
+    def last_places(by_key: Column) -> Column:
+        lasts = F.filter(by_key, lambda one, n: ~one["key"].eqNullSafe(F.get(by_key, n + 1)["key"]))
+        return F.sort_array(lasts["place"])
+
+    places = F.transform(keys, lambda key, place: F.struct(key.alias("key"), place.alias("place")))
+    current = F.transform(
+        let(F.sort_array(places), last_places),
+        lambda place: F.struct(keys[place].alias("key"), values[place].alias("value")),
+    )
+    has_repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(has_repeats, current).otherwise(F.map_entries(parsed))
 
 
 def members_as_text(text: Column | str) -> Column:

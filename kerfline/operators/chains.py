@@ -5,10 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.operators.joins import BROADCAST_BYTES, fits_broadcast, join_groups, salted_join
+from kerfline.operators.joins import BROADCAST_BYTES, join_groups, salted_join, total_bytes
 from kerfline.workspace import stage
 
-Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
 # Jumps that need no shuffle are nearly free, so several share one Spark job.
 _JUMPS_PER_BROADCAST = 3
@@ -23,14 +23,18 @@ def trace_roots(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Dat
     """
     arrived = F.isnotnull("broken")
     walks = stage(_first_steps(stage(links.select("node", "parent"), "links")), "walks")
-    small = fits_broadcast(walks, broadcast_bytes)
-    joins = [_broadcast_join] * _JUMPS_PER_BROADCAST if small else [salted_join]
     walking_before = 0
-    # A jump brings some node of every unfinished chain to its root. Only cycles make no progress.
-    while (walking := walks.where(~arrived).count()) not in (0, walking_before):
+    while True:
+        walking, size = walks.select(F.count_if(~arrived), total_bytes()).first()
+        # A jump brings some node of every unfinished chain to its root; only cycles stand still.
+        if walking in (0, walking_before):
+            break
         further, walking_before = walks.where(~arrived), walking
-        for join in joins:
-            further = _jump(further, walks, join)
+        if size <= broadcast_bytes:
+            for _ in range(_JUMPS_PER_BROADCAST):
+                further = _jump(further, F.broadcast(walks), join_groups)
+        else:
+            further = _jump(further, walks, salted_join)
         walks = stage(further.unionByName(walks.where(arrived)), "walks")
     return walks.select(
         "node",
@@ -56,10 +60,6 @@ def _first_steps(links: DataFrame) -> DataFrame:
 def _jump(walks: DataFrame, known: DataFrame, join: Join) -> DataFrame:
     """Extend each walk by the whole walk of the node that it has reached."""
     own = walks.selectExpr("node", "reached AS via", "steps AS first_steps")
-    return join(own, known.withColumnRenamed("node", "via"), ["via"], "inner").selectExpr(
+    return join(own, known.withColumnRenamed("node", "via"), ["via"]).selectExpr(
         "node", "reached", "first_steps + steps AS steps", "broken"
     )
-
-
-def _broadcast_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return join_groups(rows, F.broadcast(table), keys, how)

@@ -12,8 +12,10 @@ from kerfline.operators.histograms import VALUES_PER_TASK, by_group_size, moment
 from kerfline.operators.joins import join_groups, lookup
 from kerfline.workspace import stage
 
-_STATE = """struct<entries: array<struct<value: double, weight: bigint>>,
-                   passes: int, kept: bigint, mean: double, deviation: double>"""
+_FIGURES = (
+    "struct<passes: int, kept: bigint, least: double, greatest: double, "
+    "mean: double, deviation: double>"
+)
 
 
 def sigma_clip(
@@ -33,36 +35,43 @@ def sigma_clip(
 
 
 def _clip_in_one_task(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:
-    def figures(entries: Column, passes: Column) -> Column:
-        def total(term: Callable[[Column], Column | int]) -> Column:
-            terms = F.transform(entries, lambda entry: entry["weight"] * term(entry["value"]))
-            return F.aggregate(terms, F.lit(0.0), lambda so_far, one: so_far + one)
-
-        def around(mean: Column) -> Column:
-            squares = total(lambda value: (value - mean) ** 2)
-            deviation = F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
-            return F.struct(entries, passes, kept, mean, deviation).cast(_STATE)
-
-        kept, values = total(lambda _: 1), entries["value"]
-        average = total(lambda value: value) / kept
-        return let(F.least(F.greatest(average, F.array_min(values)), F.array_max(values)), around)
-
+    # Spark copies the state at every turn, so it holds the range of the kept values, not them.
     def next_pass(state: Column, _: Column) -> Column:
-        def inside(entry: Column) -> Column:
-            return F.abs(entry["value"] - state["mean"]) <= sigmas * state["deviation"]
+        least, greatest = state["least"], state["greatest"]
 
-        entries = state["entries"]
-        settled = inside(F.element_at(entries, 1)) & inside(F.element_at(entries, -1))
-        clipped = let(F.filter(entries, inside), lambda rest: figures(rest, state["passes"] + 1))
-        return F.when(settled, state).otherwise(clipped)
+        def stays(value: Column) -> Column:
+            near = F.abs(value - state["mean"]) <= sigmas * state["deviation"]
+            return near & value.between(least, greatest)
+
+        rest = F.filter("entries", lambda entry: stays(entry["value"]))
+        clipped = let(rest, lambda entries: _figures(entries, state["passes"] + 1))
+        return F.when(stays(least) & stays(greatest), state).otherwise(clipped)
 
     groups = counts.groupBy(*keys).agg(
         F.sum("weight").alias("size"),
         F.sort_array(F.collect_list(F.struct("value", "weight"))).alias("entries"),
     )
     # Every pass but the last removes an entry, so one turn per entry is enough.
-    outcome = F.aggregate("entries", figures(F.col("entries"), F.lit(0)), next_pass)
-    return with_column_once(groups, "last", outcome).select(*keys, "size", "last.*").drop("entries")
+    outcome = F.aggregate("entries", _figures(F.col("entries"), F.lit(0)), next_pass)
+    return with_column_once(groups, "last", outcome).select(
+        *keys, "size", "last.kept", "last.passes", "last.mean", "last.deviation"
+    )
+
+
+def _figures(entries: Column, passes: Column) -> Column:
+    def total(term: Callable[[Column], Column | int]) -> Column:
+        return F.aggregate(
+            entries, F.lit(0.0), lambda so_far, one: so_far + one["weight"] * term(one["value"])
+        )
+
+    def around(mean: Column) -> Column:
+        squares = total(lambda value: (value - mean) ** 2)
+        deviation = F.sqrt(squares / F.greatest(kept - 1, F.lit(1)))
+        return F.struct(passes, kept, least, greatest, mean, deviation).cast(_FIGURES)
+
+    kept = total(lambda _: 1)
+    least, greatest = (F.element_at(entries, end)["value"] for end in (1, -1))
+    return let(F.least(F.greatest(total(lambda value: value) / kept, least), greatest), around)
 
 
 def _clip_across_tasks(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:

@@ -6,7 +6,7 @@ columns of the large side. So ``how`` is an inner join or one of the left joins.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
@@ -30,10 +30,15 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
+def total_bytes() -> Column:
+    """An aggregate: the size of all rows as JSON, which stands in for their size in memory."""
+    row_bytes = "octet_length(to_json(struct(*), map('ignoreNullFields', 'false')))"
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure ``rows`` as JSON and tell whether every executor may be sent a copy."""
-    size = "sum(octet_length(to_json(struct(*), map('ignoreNullFields', 'false'))))"
-    return (rows.selectExpr(size).first()[0] or 0) <= max_bytes
+    """Measure ``rows`` and tell whether every executor may be sent a copy."""
+    return rows.select(total_bytes()).first()[0] <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerfline.operators.joins import broadcast_if_small, join_groups
+from kerfline.operators.joins import join_groups
 from kerfline.workspace import cached, stage
 
 CHUNK = "_chunk"
@@ -46,8 +46,8 @@ def with_position(
     earlier_rows = F.sum("_rows").over(group.orderBy(CHUNK)) - F.col("_rows")
     sizes = [F.sum("_rows").over(group).alias(size)] if size else []
     shifts = parts.select(CHUNK, *within, (earlier_rows - F.col("_first")).alias(name), *sizes)
-    # Without groups there is one row of numbers per chunk, which needs no measuring.
-    shifts = broadcast_if_small(shifts) if within else F.broadcast(shifts)
+    # Without groups there is one row per chunk. With them, Spark goes by the size of the files.
+    shifts = stage(shifts, "shifts") if within else F.broadcast(shifts)
     shifted = join_groups(chunks, shifts, [CHUNK, *within])
     return shifted.withColumn(name, F.col(name) + F.col(PLACE))
 

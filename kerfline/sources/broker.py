@@ -113,7 +113,7 @@ class RecordedSource:
         if from_latest:
             backlog = self.spark.read.schema(MESSAGES).parquet(self.location).where(subscribed)
             records = self._beyond(records, backlog)
-        return spread_small_input(records, self.location)
+        return spread_small_input(records, self.location, "msg_offset")
 
     def _watched_path(self) -> str:
         """Spark streams from folders and globs only, so a single file becomes a glob for itself."""

@@ -32,6 +32,13 @@ SCHEMAS = {
     ),
 }
 
+# The tables that hold texts to parse, and a column whose values are evenly spread in each.
+_SPREAD_KEYS = {
+    "cutparam_lines": "line_id",
+    "shipper_lines": "line_id",
+    "machine_messages": "msg_offset",
+    "stored_documents": "doc_id",
+}
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 _WORTH_A_TASK_BYTES = 128 * 1024
 
@@ -48,7 +55,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table`` for a job that is going to parse the table's texts."""
-    return spread_small_input(read_table(spark, data_dir, name), table_path(data_dir, name))
+    rows = read_table(spark, data_dir, name)
+    return spread_small_input(rows, table_path(data_dir, name), _SPREAD_KEYS[name])
 
 
 def read_both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,8 +68,8 @@ def read_both_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_log.unionByName(general_log)
 
 
-def spread_small_input(rows: DataFrame, location: str) -> DataFrame:
-    """Deal out an input that is too small for Spark to split over all cores.
+def spread_small_input(rows: DataFrame, location: str, key: str) -> DataFrame:
+    """Deal out, by ``key``, an input that is too small for Spark to split over all cores.
 
     Compressed JSON takes far longer to parse than its size suggests. An input with at least one
     split per core is returned as it is, without a shuffle.
@@ -69,4 +77,5 @@ def spread_small_input(rows: DataFrame, location: str) -> DataFrame:
     spark = rows.sparkSession
     size = storage.size_in_bytes(spark, location)
     tasks = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK_BYTES)
-    return rows.repartition(tasks) if tasks > math.ceil(size / _SMALLEST_SPLIT_BYTES) else rows
+    splits = math.ceil(size / _SMALLEST_SPLIT_BYTES)
+    return rows.repartition(tasks, key) if tasks > splits else rows

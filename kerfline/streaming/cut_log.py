@@ -16,7 +16,7 @@ from kerfline.logs.parsing import (
     parse_lines,
     rejection_reason,
 )
-from kerfline.logs.schema import Field, cut_fields
+from kerfline.logs.schema import Field, cut_fields, with_distinct_columns
 from kerfline.messages.parsing import (
     CUT_LOG_TOPIC,
     STATUS_TOPIC,
@@ -70,8 +70,9 @@ def ingest_log_folder(
 
     Bad lines are quarantined in the same table, with their text and the reason.
     """
-    judged = judge_lines(stream_log_files(spark, folder, file_pattern), fields)
-    rows = with_verdict(flatten_or_reject(judged), F.isnull("reason"))
+    lines = stream_log_files(spark, folder, file_pattern)
+    fields = with_distinct_columns(fields, taken=[*lines.columns, "row_no", "reason", VERDICT])
+    rows = with_verdict(flatten_or_reject(judge_lines(lines, fields)), F.isnull("reason"))
     table = run_into_table(rows, job, "rows", partition_by=[VERDICT])
     return accepted(table).drop("line_text", "reason")
 
