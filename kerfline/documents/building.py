@@ -5,15 +5,10 @@ from pyspark.sql import functions as F
 
 from kerfline.functions.json_editing import with_member
 from kerfline.functions.values import iso_milliseconds
-from kerfline.logs.parsing import good_lines
-from kerfline.logs.schema import CUT_ROW_KEYS, cut_fields
 from kerfline.messages.parsing import COORDINATES
 
 STAMP = "log_time"
 
-_ROW = ", ".join(f"{key}: string" for key in CUT_ROW_KEYS)
-CUT_DOCUMENT = f"CutID string, MachineID string, row_count int, RowsData array<struct<{_ROW}>>"
-
 
 def message_id() -> Column:
     """``topic:partition:offset``, the id under which a message is stored."""
@@ -47,26 +42,6 @@ def message_documents(parsed: DataFrame) -> DataFrame:
     return stamp(parsed.where(F.isnull("reason")).withColumn("doc_id", message_id()))
 
 
-def cut_documents(lines: DataFrame) -> DataFrame:
-    """One document per cut, shaped like ``CUT_DOCUMENT``, with all its rows in log order."""
-    reports = good_lines(lines, cut_fields("CutID", "MachineID", *CUT_ROW_KEYS)).where(
-        F.isnotnull("CutID") & (F.array_size("elements") > 0)
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("line_id", "MachineID", "elements")))
-    cuts = (
-        reports.groupBy("CutID")
-        .agg(in_order.alias("reports"))
-        .withColumn("MachineID", F.col("reports")[0]["MachineID"])
-        .withColumn("RowsData", F.flatten("reports.elements"))
-    )
-    body = F.struct("CutID", "MachineID", F.size("RowsData").alias("row_count"), "RowsData")
-    return cuts.select(
-        F.col("CutID").alias("doc_id"),
-        F.to_json(body).alias("doc_text"),
-        F.current_timestamp().alias(STAMP),
-    )
-
-
 def probe_documents(spark: SparkSession, count: int) -> DataFrame:
     """The documents ``{"test":1}`` to ``{"test":count}``, to try out a store or to load it."""
     return spark.range(1, count + 1).select(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from kerfline.functions.columns import let
 from kerfline.operators.evaluation import with_column_once
-from kerfline.operators.histograms import VALUES_PER_TASK, by_group_size, moments
+from kerfline.operators.group_sizes import by_group_size
+from kerfline.operators.histograms import VALUES_PER_TASK, moments
 from kerfline.operators.joins import join_groups, lookup
 from kerfline.workspace import stage
 
@@ -31,7 +32,7 @@ def sigma_clip(
     """
     in_one_task = partial(_clip_in_one_task, keys=keys, sigmas=sigmas)
     across_tasks = partial(_clip_across_tasks, keys=keys, sigmas=sigmas)
-    return by_group_size(counts, keys, in_one_task, across_tasks, values_per_task)
+    return by_group_size(counts, keys, F.count("*") > values_per_task, in_one_task, across_tasks)
 
 
 def _clip_in_one_task(counts: DataFrame, keys: Sequence[str], sigmas: float) -> DataFrame:

@@ -4,11 +4,12 @@ Sensor readings repeat heavily, so a histogram is far smaller than its input. A
 in one task only if its histogram is measured to be small; any other stays spread over the cluster.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerfline.operators.group_sizes import by_group_size
 from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import accumulate
 from kerfline.workspace import stage
@@ -22,22 +23,6 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return stage(counts, "histogram")
 
 
-def by_group_size(
-    counts: DataFrame,
-    keys: Sequence[str],
-    in_one_task: Callable[[DataFrame], DataFrame],
-    across_tasks: Callable[[DataFrame], DataFrame],
-    values_per_task: int,
-) -> DataFrame:
-    """The results of ``in_one_task`` on the small groups and of ``across_tasks`` on the rest."""
-    large = counts.groupBy(*keys).count().where(F.col("count") > values_per_task).select(*keys)
-    if large.isEmpty():
-        return in_one_task(counts)
-    large = stage(large, "large-groups")
-    small_results = in_one_task(lookup(counts, large, keys, "left_anti"))
-    return small_results.unionByName(across_tasks(lookup(counts, large, keys, "left_semi")))
-
-
 def describe(
     counts: DataFrame,
     keys: Sequence[str],
@@ -61,7 +46,7 @@ def describe(
         return ranked.groupBy(*keys).agg(*_moments(), *found)
 
     numbers = counts.where(F.isnotnull("value"))
-    return by_group_size(numbers, keys, in_one_task, across_tasks, values_per_task)
+    return by_group_size(numbers, keys, F.count("*") > values_per_task, in_one_task, across_tasks)
 
 
 def moments(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

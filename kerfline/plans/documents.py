@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfline.documents import building, maintenance, paths
+from kerfline.documents import building, cuts, maintenance, paths
 from kerfline.documents.reading import field_count, with_fields
 from kerfline.functions.values import as_number
 from kerfline.messages.parsing import status_deliveries
-from kerfline.operators.evaluation import with_column_once
 from kerfline.sinks.collections import FolderCollection
 from kerfline.sources.tables import read_table, read_texts
 from kerfline.workspace import new_folder
@@ -16,9 +15,8 @@ from kerfline.workspace import new_folder
 def cut_documents_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested document per cut, saved in bulk and read back from the collection."""
     collection = FolderCollection(spark, new_folder(spark, "cut-documents"))
-    collection.upsert(building.cut_documents(read_texts(spark, data_dir, "cutparam_lines")))
-    cut = F.from_json("doc_text", building.CUT_DOCUMENT)
-    return with_column_once(collection.read(), "cut", cut).select("cut.*")
+    collection.upsert(cuts.cut_documents(read_texts(spark, data_dir, "cutparam_lines")))
+    return cuts.read_cuts(collection.read())
 
 
 def documents_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 
-from kerfline.documents import building, maintenance
+from kerfline.documents import cuts, maintenance
 from kerfline.plans.documents import documents_json_export
 from kerfline.plans.sql import with_shared_relations
 from kerfline.plans.streams import stream_documents_to_store
@@ -60,11 +60,23 @@ def test_saving_cuts_again_leaves_one_document_each(spark, tmp_path):
     lines = log(spark, report({"ItemNo": ""}, {}, CutID="c"), report({}, CutID="c", MachineID="M1"))
     collection = FolderCollection(spark, str(tmp_path))
     for _ in range(2):
-        collection.upsert(building.cut_documents(lines))
+        collection.upsert(cuts.cut_documents(lines))
     (text,) = column(collection.read(), "doc_text")
     assert json.loads(text) == {"CutID": "c", "row_count": 3, "RowsData": [{"ItemNo": ""}, {}, {}]}
 
 
+def test_a_huge_cut_is_saved_in_parts_and_read_back_whole(spark, tmp_path, many_chunks):
+    texts = [report({"ItemNo": n}, {"ItemNo": -n}, CutID="huge", MachineID=n) for n in range(60)]
+    lines = log(spark, *texts, report({}, CutID="small"))
+    collection = FolderCollection(spark, str(tmp_path))
+    collection.upsert(cuts.cut_documents(lines, rows_per_document=10))
+    sizes = [len(json.loads(text)["RowsData"]) for text in column(collection.read(), "doc_text")]
+    assert sorted(sizes) == [1] + [10] * 12
+    items = [(str(number), None, None, None) for n in range(60) for number in (n, -n)]
+    expected = [("huge", "0", 120, items), ("small", None, 1, [(None,) * 4])]
+    assert_rows(cuts.read_cuts(collection.read()), expected)
+
+
 def test_removed_copies_point_to_the_document_kept(spark, tmp_path):
     rows = [("a", "{}", None), ("c", "{}", moment(1)), ("b", "{}", moment(1)), ("d", "{ }", None)]
     cleaned, removed = FolderCollection(spark, str(tmp_path / "clean")), str(tmp_path / "removed")
