@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.functions.json_editing import STRING, WHITE_SPACE
-from kerfline.functions.json_text import members_as_text, outline
+from kerfline.functions.json_text import is_object, members_as_text, outline, skeleton
+from kerfline.operators.evaluation import with_column_once
 
 _NODES = "array<struct<path: string, text: string>>"
 
@@ -17,15 +18,22 @@ _JSON_TYPE = """CASE left(text, 1)
 def path_profile(documents: DataFrame) -> DataFrame:
     """Per ``path`` and ``json_type``: its ``occurrences`` and the documents that hold one.
 
-    ``doc_text`` holds JSON objects; rows equal in all columns are one document. Documents are
-    first reduced to their outlines, of which there are few, and only those are taken apart.
+    Rows equal in all columns are one document; those whose ``doc_text`` is no JSON object are left
+    out. Texts are first reduced to their skeletons, of which there are few, and only those are
+    parsed and taken apart.
     """
-    outlines = (
-        documents.withColumn("doc_text", outline(F.btrim("doc_text", F.lit(WHITE_SPACE))))
+    skeletons = (
+        documents.withColumn("doc_text", skeleton("doc_text", numbers=True))
         .distinct()
         .groupBy("doc_text")
         .agg(F.count("*").alias("documents"))
     )
+    outlines = (
+        with_column_once(skeletons, "usable", is_object("doc_text"))
+        .where("usable")
+        .groupBy(outline(F.btrim("doc_text", F.lit(WHITE_SPACE))).alias("doc_text"))
+        .agg(F.sum("documents").alias("documents"))
+    )
     return (
         outlines.select(
             F.sha2("doc_text", 256).alias("outline_id"),

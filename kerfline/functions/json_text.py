@@ -20,6 +20,7 @@ from kerfline.functions.json_editing import STRING, STRING_CONTENT, without_memb
 
 TEXT_MAP = MapType(StringType(), StringType())
 
+_KEY_END = r'":(?<=\w":)'
 _SEAL = secrets.token_hex(8)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -94,14 +95,17 @@ def members_as_text(text: Column | str) -> Column:
     return let(F.from_json(text, TEXT_MAP, _STANDARD_JSON), members)
 
 
-def skeleton(text: Column | str) -> Column:
+def skeleton(text: Column | str, numbers: bool = False) -> Column:
     """Any text with the values of its plain ``"key":"value"`` pairs emptied, without parsing it.
 
-    The result has the same keys, nulls and types, and is valid JSON exactly if ``text`` is: a
-    quote that follows a letter or digit can only close a string. A log has few skeletons, so
-    questions about its structure need to parse only those.
+    With ``numbers``, the bare numbers of such pairs become 0. The result has the same keys, nulls
+    and types, and is valid JSON exactly if ``text`` is: a quote that follows a letter or digit can
+    only close a string. Skeletons are few, so questions about structure need to parse only those.
     """
-    return F.regexp_replace(text, r'":"(?<=\w":")[^"\\\x00-\x1f]++"', '":""')
+    emptied = F.regexp_replace(text, rf'{_KEY_END}"[^"\\\x00-\x1f]++"', '":""')
+    if not numbers:
+        return emptied
+    return F.regexp_replace(emptied, rf"{_KEY_END}-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}}])", '":0')
 
 
 def outline(text: Column | str) -> Column:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from kerfline.documents import building, cuts, maintenance, paths
 from kerfline.documents.reading import field_count, with_fields
-from kerfline.functions.values import as_number
-from kerfline.messages.parsing import status_deliveries
+from kerfline.functions.values import as_number, valid_text
+from kerfline.messages.parsing import STATUS_TOPIC
 from kerfline.sinks.collections import FolderCollection
 from kerfline.sources.tables import read_table, read_texts
 from kerfline.workspace import new_folder
@@ -60,5 +60,6 @@ def documents_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the machine statuses, with the JSON types found there and how often."""
-    deliveries = status_deliveries(read_texts(spark, data_dir, "machine_messages"))
-    return paths.path_profile(deliveries.select("msg_partition", "msg_offset", "doc_text"))
+    on_topic = read_texts(spark, data_dir, "machine_messages").where(F.col("topic") == STATUS_TOPIC)
+    text = valid_text("msg_value").alias("doc_text")
+    return paths.path_profile(on_topic.select("msg_partition", "msg_offset", text))

@@ -93,7 +93,7 @@ class RecordedSource:
     """Broker records in a Parquet file, or in a folder that may keep receiving files.
 
     ``start_moment`` replays the recording as if the job had started then: the latest offsets are
-    those of that moment. Without it they are the latest offsets on record.
+    those of that moment. Without it they are the latest on record at each start of the job.
     """
 
     spark: SparkSession

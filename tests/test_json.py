@@ -108,8 +108,9 @@ def test_strings_may_have_any_length(spark):
     assert evaluate(spark, length, [21_000_000], "int") == [21_000_000]
 
 
-def test_a_skeleton_keeps_validity_and_structure(spark, mutants):
-    for text, reduced in zip(mutants, evaluate(spark, skeleton("raw"), mutants)):
+@pytest.mark.parametrize("numbers", [False, True])
+def test_a_skeleton_keeps_validity_and_structure(spark, mutants, numbers):
+    for text, reduced in zip(mutants, evaluate(spark, skeleton("raw", numbers), mutants)):
         assert structure(strict(reduced)) == structure(strict(text)), text
 
 
