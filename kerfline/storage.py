@@ -1,4 +1,8 @@
-"""Questions about paths, asked through Hadoop so that any file system Spark reads will do."""
+"""Paths and small files, reached through Hadoop so that any file system Spark reads will do."""
+
+import json
+import uuid
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -38,3 +42,49 @@ def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()
+
+
+def read_json(spark: SparkSession, location: str) -> Any:
+    """The value in a small JSON file, or None if there is no such file."""
+    file_system, path = resolve(spark, location)
+    if not file_system.exists(path):
+        return None
+    stream = file_system.open(path)
+    try:
+        return json.loads(bytes(stream.readAllBytes()))
+    finally:
+        stream.close()
+
+
+def write_json(spark: SparkSession, location: str, value: Any) -> None:
+    """Create or replace a small JSON file by a rename, so that nobody reads half of it."""
+    file_system, path = resolve(spark, location)
+    folder, _, name = location.rpartition("/")
+    _, draft = resolve(spark, f"{folder}/.{name}.{uuid.uuid4().hex}")
+    local = file_system.getUri().getScheme() == "file"
+    if local:
+        # A checksum file beside it could not be replaced in the same step.
+        file_system = file_system.getRaw()
+    stream = file_system.create(draft)
+    try:
+        stream.write(json.dumps(value).encode())
+    finally:
+        stream.close()
+    if not (local and file_system.rename(draft, path)):
+        _rename_over(spark, file_system.makeQualified(draft), file_system.makeQualified(path))
+
+
+def remove(spark: SparkSession, location: str) -> None:
+    """Remove a file or folder, which the caller has made itself."""
+    file_system, path = resolve(spark, location)
+    file_system.delete(path, True)
+
+
+def _rename_over(spark: SparkSession, source: JavaObject, target: JavaObject) -> None:
+    rename = getattr(spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = getattr(spark._jvm, "org.apache.hadoop.fs.FileContext").getFileContext(
+        target.toUri(), spark._jsc.hadoopConfiguration()
+    )
+    context.rename(source, target, options)

@@ -45,12 +45,16 @@ def save(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def stage_folder(spark: SparkSession, purpose: str) -> str:
+    """A ``new_folder`` that the enclosing ``temporary_stages`` block removes at its end."""
+    folder = new_folder(spark, purpose)
+    _staged_folders.get([]).append(folder)
+    return folder
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` now and ``save`` them in the shared folder, which cuts their lineage."""
-    folder = new_folder(rows.sparkSession, purpose)
-    copy = save(rows, folder)
-    _staged_folders.get([]).append(folder)
-    return copy
+    return save(rows, stage_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
@@ -66,8 +70,7 @@ def temporary_stages(spark: SparkSession) -> Iterator[None]:
     finally:
         _staged_folders.reset(outer)
         for folder in made_here:
-            file_system, path = storage.resolve(spark, folder)
-            file_system.delete(path, True)
+            storage.remove(spark, folder)
 
 
 @contextmanager
