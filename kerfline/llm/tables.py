@@ -1,20 +1,16 @@
-"""The Parquet tables of a corpus folder, each stored as ``<name>.parquet``."""
+"""The Parquet tables of a corpus folder, each stored as ``<name>.parquet``.
+
+They are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id,
+text), ``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kerfline.sources.tables import spread_small_input, table_path
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Table ``name``, with the columns of its ``SCHEMAS`` entry and any others it has."""
+    """Table ``name``, with whatever further columns it has."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
