@@ -1,29 +1,41 @@
 """The nested schema of documents, to any depth."""
 
-from pyspark.sql import Column, DataFrame
+import json
+import re
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.json_editing import STRING, WHITE_SPACE
-from kerfline.functions.json_text import is_object, members_as_text, outline, skeleton
+from kerfline.functions.json_text import is_object, outline, skeleton
 from kerfline.operators.evaluation import with_column_once
 
-_NODES = "array<struct<path: string, text: string>>"
-
-# In an outline, a value's first character gives its type away; strings are empty there.
-_JSON_TYPE = """CASE left(text, 1)
-    WHEN '{' THEN 'object' WHEN '[' THEN 'array' WHEN '' THEN 'string' WHEN '0' THEN 'number'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'null' END"""
+# A key with its colon, or else the character that tells a value's type or closes it.
+_TOKEN = re.compile(r'("(?:[^"\\]|\\.)*")\s*:|(")"|([\[\]{}0tfn])')
+_JSON_TYPES = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "0": "number",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
+_PATHS = pa.schema(
+    {"path": "string", "json_type": "string", "occurrences": "int64", "document_count": "int64"}
+)
 
 
 def path_profile(documents: DataFrame) -> DataFrame:
     """Per ``path`` and ``json_type``: its ``occurrences`` and the documents that hold one.
 
     Rows equal in all columns are one document; those whose ``doc_text`` is no JSON object are left
-    out. Texts are first reduced to their skeletons, of which there are few, and only those are
-    parsed and taken apart.
+    out. Texts are first reduced to their outlines, and only the distinct ones are taken apart.
     """
     skeletons = (
-        documents.withColumn("doc_text", skeleton("doc_text", numbers=True))
+        documents.withColumn("doc_text", skeleton("doc_text"))
         .distinct()
         .groupBy("doc_text")
         .agg(F.count("*").alias("documents"))
@@ -31,61 +43,52 @@ def path_profile(documents: DataFrame) -> DataFrame:
     outlines = (
         with_column_once(skeletons, "usable", is_object("doc_text"))
         .where("usable")
-        .groupBy(outline(F.btrim("doc_text", F.lit(WHITE_SPACE))).alias("doc_text"))
+        .groupBy(outline("doc_text").alias("outline"))
         .agg(F.sum("documents").alias("documents"))
     )
-    return (
-        outlines.select(
-            F.sha2("doc_text", 256).alias("outline_id"),
-            "documents",
-            _all_values(F.col("doc_text")).alias("nodes"),
-        )
-        .select("outline_id", "documents", F.inline_outer("nodes"))
-        .where(F.col("path") != "$")
-        .groupBy("outline_id", "documents", "path", F.expr(_JSON_TYPE).alias("json_type"))
-        .count()
-        .groupBy("path", "json_type")
-        .agg(
-            F.sum(F.col("count") * F.col("documents")).alias("occurrences"),
-            F.sum("documents").alias("document_count"),
-        )
-    )
-
-
-def _all_values(text: Column) -> Column:
-    """Every value of a document with its path, gathered level by level."""
-
-    def descend(levels: Column, _: Column) -> Column:
-        return F.array_append(levels, F.flatten(F.transform(F.element_at(levels, -1), _children)))
-
-    top = F.array(F.array(_node(F.lit("$"), text)).cast(_NODES))
-    return F.aggregate(F.sequence(F.lit(1), _depth(text)), top, descend, F.flatten)
-
-
-def _depth(text: Column) -> Column:
-    def follow(depths: Column, bracket: Column) -> Column:
-        now = depths[0] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
-        return F.array(now, F.greatest(now, depths[1]))
-
-    brackets = F.regexp_extract_all(F.regexp_replace(text, STRING, ""), F.lit(r"[{}\[\]]"), 0)
-    return F.aggregate(brackets, F.lit([0, 0]), follow)[1]
-
-
-def _children(node: Column) -> Column:
-    path, text = node["path"], node["text"]
-    of_object = F.transform(
-        members_as_text(text),
-        lambda member: _node(F.concat(path, F.lit("."), member["key"]), member["value"]),
-    )
-    of_array = F.transform(
-        F.from_json(text, "array<string>"), lambda entry: _node(F.concat(path, F.lit("[]")), entry)
-    )
-    return (
-        F.when(text.startswith("{"), of_object)
-        .when(text.startswith("["), of_array)
-        .otherwise(F.array())
+    counts = [F.sum(name).alias(name) for name in ("occurrences", "document_count")]
+    return _paths_of(outlines).groupBy("path", "json_type").agg(*counts)
+
+
+def _paths_of(outlines: DataFrame) -> DataFrame:
+    """Walk each outline with a stack, which no built-in expression can do in linear time."""
+
+    def tree(text: str) -> dict:
+        """Nested dicts from the next step of a path, and a place in arrays, to (type, children)."""
+        top: dict = {}
+        unclosed, key = [top], None
+        for quoted, string, mark in _TOKEN.findall(text):
+            if quoted:
+                key = json.loads(quoted).encode(errors="replace").decode()
+            elif mark in ("}", "]"):
+                unclosed.pop()
+            else:
+                step = ("[]", len(unclosed[-1])) if key is None else (f".{key}", 0)
+                key, children = None, {}
+                unclosed[-1][step] = (_JSON_TYPES[string or mark], children)
+                if mark in ("{", "["):
+                    unclosed.append(children)
+        return top["[]", 0][1]
+
+    def values(text: str) -> Iterator[tuple[str, str]]:
+        waiting = [("$", tree(text))]
+        while waiting:
+            path, children = waiting.pop()
+            for (step, _), (json_type, below) in children.items():
+                yield path + step, json_type
+                waiting.append((path + step, below))
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            occurrences, holders = Counter(), Counter()
+            for text, documents in zip(*batch.to_pydict().values()):
+                for value, count in Counter(values(text)).items():
+                    occurrences[value] += count * documents
+                    holders[value] += documents
+            if holders:
+                columns = [*zip(*holders), occurrences.values(), holders.values()]
+                yield pa.record_batch(list(map(list, columns)), schema=_PATHS)
+
+    return outlines.mapInArrow(
+        walk, "path string, json_type string, occurrences long, document_count long"
     )
-
-
-def _node(path: Column, text: Column) -> Column:
-    return F.struct(path.alias("path"), text.alias("text"))

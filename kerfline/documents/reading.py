@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.json_text import parse_object, text_fields
+from kerfline.functions.json_text import object_keys, parse_object, text_fields
 from kerfline.operators.evaluation import with_column_once
 
 
@@ -17,4 +17,4 @@ def with_fields(documents: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def field_count() -> Column:
     """The number of different top-level keys of a document, those holding null included."""
-    return F.array_size(F.array_distinct(F.json_object_keys("doc_text")))
+    return F.array_size(F.array_distinct(object_keys("doc_text")))

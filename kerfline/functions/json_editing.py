@@ -3,8 +3,7 @@
 A round trip through a map or a variant would turn numbers into strings or shorten them. So the
 members that stay are cut from the text, and keep every digit and escape.
 
-The functions take the name of a column that holds a valid object. Their nested lambdas are written
-in SQL, which Spark builds in one call where the column API would take hundreds per micro-batch.
+The functions take the name of a column that holds a valid object.
 """
 
 import json
@@ -13,12 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kerfline.functions.columns import sql_string
-
-STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
-STRING = f'"{STRING_CONTENT}"'
-WHITE_SPACE = " \t\r\n"
-
-_UP_TO_PUNCTUATION = rf'\G(?:{STRING}|[^"{{}}\[\],]++)*+[{{}}\[\],]'
+from kerfline.functions.json_pieces import between_brackets, entry_texts, key_of, last_places, let
 
 
 def without_members(column: str, *names: str) -> Column:
@@ -28,13 +22,14 @@ def without_members(column: str, *names: str) -> Column:
 
 def with_member(column: str, name: str, json_value: Column) -> Column:
     """The object with member ``name`` set to ``json_value``, which is JSON text itself."""
-    key = sql_string(name)
-    others = f"""
-        if(array_contains(names, {key}) OR size(array_distinct(names)) < size(names),
-           {_other_members(column, name)}, {_between_braces(column)})
-        || if(size(array_remove(names, {key})) > 0, ',', '')"""
-    opening = F.expr("'{' || " + _let("names", f"json_object_keys({column})", others))
-    return F.concat(opening, F.lit(json.dumps(name) + ":"), json_value, F.lit("}"))
+    all_stay = f"array_size(array_except(names, array({sql_string(name)}))) = array_size(names)"
+    others = let(
+        "names",
+        f"json_object_keys({column})",
+        f"if({all_stay}, {between_brackets(column)}, {_other_members(column, name)})",
+    )
+    opening = let("others", others, """'{' || others || if(contains(others, '"'), ',', '')""")
+    return F.concat(F.expr(opening), F.lit(json.dumps(name) + ":"), json_value, F.lit("}"))
 
 
 def on_one_line(text: Column) -> Column:
@@ -44,39 +39,7 @@ def on_one_line(text: Column) -> Column:
 
 def _other_members(column: str, *unwanted: str) -> str:
     """The texts of the members that stay, joined by commas."""
-    by_key = f"sort_array(transform(json_object_keys({column}), (key, place) -> (key, place)))"
-    places = f"""sort_array(filter(by_key, (one, n) ->
-        NOT one.key <=> get(by_key, n + 1).key
-        AND NOT array_contains(array({', '.join(map(sql_string, unwanted))}), one.key)).place)"""
-    kept = f"transform({_let('by_key', by_key, places)}, place -> texts[place])"
-    return _let("texts", _member_texts(column), f"array_join({kept}, ',')")
-
-
-def _member_texts(column: str) -> str:
-    """The object cut at its own commas, with work that stays in proportion to its length.
-
-    The text is taken as pieces that each end in a comma or a bracket. A comma is the object's own
-    if half of the brackets before it close. It is marked with U+0000, which JSON cannot hold.
-    """
-    found = f"regexp_extract_all({_between_braces(column)} || ',', r'{_UP_TO_PUNCTUATION}', 0)"
-    not_closing = "filter(pieces, piece -> right(piece.text, 1) NOT IN ('}', ']'))"
-    commas = f"""filter(
-        transform({not_closing}, (piece, n) -> (piece AS piece, piece.place - n AS closed)),
-        one -> endswith(one.piece.text, ','))"""
-    own_commas = f"filter({commas}, (comma, n) -> comma.piece.place - n = 2 * comma.closed)"
-    marks = f"transform({own_commas}, comma -> (comma.piece.place + 1 AS place, chr(0) AS text))"
-    return _let(
-        "pieces",
-        f"transform({found}, (text, place) -> (place AS place, text AS text))",
-        f"split(array_join(sort_array(pieces || {marks}).text, ''), ',' || chr(0))",
-    )
-
-
-def _between_braces(column: str) -> str:
-    trimmed = f"btrim({column}, {sql_string(WHITE_SPACE)})"
-    return f"substring({trimmed}, 2, length({trimmed}) - 2)"
-
-
-def _let(name: str, value: str, body: str) -> str:
-    """``body``, in which ``name`` stands for ``value``, evaluated once."""
-    return f"transform(array({value}), {name} -> {body})[0]"
+    keys = f"coalesce(json_object_keys({column}), transform(texts, member -> {key_of('member')}))"
+    wanted = f"NOT array_contains(array({', '.join(map(sql_string, unwanted))}), one.key)"
+    kept = f"transform(filter({last_places(keys)}, one -> {wanted}), one -> texts[one.place])"
+    return let("texts", entry_texts(column), f"array_join({kept}, ',')")

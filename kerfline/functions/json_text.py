@@ -4,8 +4,9 @@ A *JSON object* is a text that holds exactly one object in standard JSON. Where
 a key, only its last occurrence counts. A member read into a string field comes *as text*: a
 string decoded, null as null, anything else as compact JSON.
 
-Spark's JSON functions stop at 1,000 levels of nesting and at numbers of 1,000 digits. A text beyond
-these limits counts as no object, so that it is set aside whole and never half understood.
+There is no limit to nesting or to the length of keys, strings and numbers, and a number keeps its
+digits, except that a fraction may lose zeros at its end. The rare texts that Spark's parser would
+refuse or round are read by ``json_pieces`` instead. Functions take the name of the text's column.
 """
 
 import secrets
@@ -16,7 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from kerfline.functions.columns import keep_if, let
-from kerfline.functions.json_editing import STRING, STRING_CONTENT, without_members
+from kerfline.functions.json_pieces import (
+    NO_LIMIT,
+    STRING,
+    STRING_CONTENT,
+    entry_texts,
+    key_of,
+    typed,
+)
 
 TEXT_MAP = MapType(StringType(), StringType())
 
@@ -25,47 +33,43 @@ _SEAL = secrets.token_hex(8)
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "maxStringLen": str(2**31 - 1),
+    "maxNestingDepth": NO_LIMIT,
+    "maxNumLen": NO_LIMIT,
+    "maxStringLen": NO_LIMIT,
     "columnNameOfCorruptRecord": "damaged",
 }
 
+# No option lifts the parser's limit on the length of a key.
+_PARSER_KEY_LIMIT = 50_000
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
+# A number that a double may spell otherwise: minus zero, one with an exponent, or a fraction that
+# is below 0.001 or has many digits on either side of its point.
+_DELICATE_NUMBER = r"[:,\[][\s-]*+(?=\d)(?:(?<=-)0[^.]|0\.000|\d{8,}+\.|\d++\.\d{9}|[\d.]++[eE])"
+
 
 def text_fields(names: Iterable[str]) -> StructType:
     """A schema with one nullable string field per name."""
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def parse_object(text: Column | str, schema: StructType) -> Column:
-    """``text`` read under ``schema``; null unless it is a JSON object that fits the schema.
-
-    ``from_json`` alone stops after the first value, so it would pass two records run together,
-    and it returns what it could read of a damaged one. The text is therefore parsed between two
-    keys that no input can know: both come out side by side only if one whole value lay between.
-    """
-    frame = StructType().add("slots", MapType(StringType(), schema)).add("damaged", StringType())
-    framed = F.concat(F.lit(f'{{"slots":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}":null}}}}'))
-
-    def is_intact(parsed: Column) -> Column:
-        seals = F.expr(f"array('{_SEAL}', '{_SEAL}')")
-        return parsed["damaged"].isNull() & (F.map_keys(parsed["slots"]) == seals)
-
-    slots = keep_if(F.from_json(framed, frame, _STANDARD_JSON), is_intact)["slots"]
-    return F.map_values(slots)[0]
+def parse_object(column: str, schema: StructType | MapType) -> Column:
+    """The text read under ``schema``; null unless it is a JSON object that fits the schema."""
+    if schema == StructType():
+        return _parse_whole(_without_long_keys(column), schema)
+    quickly = F.when(~F.col(column).rlike(_DELICATE_NUMBER), _parse_whole(F.col(column), schema))
+    return F.coalesce(quickly, F.when(is_object(column), F.expr(typed(column, schema))))
 
 
-def is_object(text: Column | str) -> Column:
-    """Whether ``text`` is a JSON object; never null."""
-    return F.isnotnull(parse_object(text, StructType()))
+def is_object(column: str) -> Column:
+    """Whether the text is a JSON object; never null."""
+    return F.isnotnull(parse_object(column, StructType()))
 
 
-def parse_nested_object(column: str, schema: StructType) -> Column:
-    """``parse_object`` for schemas that hold arrays or structs.
-
-    A member of the wrong type must not spoil the object when a later member replaces it, so the
-    few texts that fail are tried once more without their replaced members.
-    """
-    cleaned = F.when(is_object(column), without_members(column))
-    return F.coalesce(parse_object(column, schema), parse_object(cleaned, schema))
+def object_keys(column: str) -> Column:
+    """The keys of a valid JSON object in written order, repeated ones too."""
+    cut_out = f"transform({entry_texts(column)}, member -> {key_of('member')})"
+    return F.coalesce(F.json_object_keys(column), F.expr(cut_out))
 
 
 def last_occurrences(keys: Column) -> Column:
@@ -90,25 +94,46 @@ def members(parsed: Column) -> Column:
     return F.when(has_repeats, current).otherwise(F.map_entries(parsed))
 
 
-def members_as_text(text: Column | str) -> Column:
-    """The ``members`` of a valid JSON object, with their values as text."""
-    return let(F.from_json(text, TEXT_MAP, _STANDARD_JSON), members)
+def members_as_text(column: str) -> Column:
+    """The ``members`` of a JSON object, with their values as text."""
+    return let(parse_object(column, TEXT_MAP), members)
 
 
-def skeleton(text: Column | str, numbers: bool = False) -> Column:
-    """Any text with the values of its plain ``"key":"value"`` pairs emptied, without parsing it.
+def skeleton(text: Column | str) -> Column:
+    """Any text with the strings of its plain ``"key":value`` pairs emptied and their numbers 0.
 
-    With ``numbers``, the bare numbers of such pairs become 0. The result has the same keys, nulls
-    and types, and is valid JSON exactly if ``text`` is: a quote that follows a letter or digit can
-    only close a string. Skeletons are few, so questions about structure need to parse only those.
+    The result has the same keys, nulls and types, and is valid JSON exactly if ``text`` is: a
+    quote that follows a letter or digit can only close a string. Nothing has to be parsed for it.
     """
-    emptied = F.regexp_replace(text, rf'{_KEY_END}"[^"\\\x00-\x1f]++"', '":""')
-    if not numbers:
-        return emptied
-    return F.regexp_replace(emptied, rf"{_KEY_END}-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}}])", '":0')
+    emptied = F.regexp_replace(text, rf'{_KEY_END} ?"[^"\\\x00-\x1f]++"', '":""')
+    return F.regexp_replace(emptied, rf"{_KEY_END} ?-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}}])", '":0')
 
 
 def outline(text: Column | str) -> Column:
     """Valid JSON with every string value emptied and every number set to 0; keys stay."""
     no_strings = F.regexp_replace(text, rf'({STRING}\s*+:)|("){STRING_CONTENT}(")', "$1$2$3")
     return F.regexp_replace(no_strings, rf'\G((?:{STRING}|[^"\d-]++)*+)[\d.eE+-]++', "$1 0")
+
+
+def _parse_whole(text: Column, schema: StructType | MapType) -> Column:
+    """What Spark's parser makes of ``text``, if it is exactly one value and was read to its end.
+
+    ``from_json`` alone stops after the first value, so it would pass two records run together,
+    and it returns what it could read of a damaged one. The text is therefore parsed between two
+    keys that no input can know: both come out side by side only if one whole value lay between.
+    """
+    frame = StructType().add("slots", MapType(StringType(), schema)).add("damaged", StringType())
+    framed = F.concat(F.lit(f'{{"slots":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}":null}}}}'))
+
+    def is_intact(parsed: Column) -> Column:
+        seals = F.expr(f"array('{_SEAL}', '{_SEAL}')")
+        return parsed["damaged"].isNull() & (F.map_keys(parsed["slots"]) == seals)
+
+    slots = keep_if(F.from_json(framed, frame, _STANDARD_JSON), is_intact)["slots"]
+    return F.map_values(slots)[0]
+
+
+def _without_long_keys(column: str) -> Column:
+    """A text that is as valid as this one: if it is long, its well-formed strings are emptied."""
+    emptied = F.regexp_replace(column, rf'\G([^"]*+){_VALID_STRING}', '$1""')
+    return F.when(F.octet_length(column) > _PARSER_KEY_LIMIT, emptied).otherwise(F.col(column))

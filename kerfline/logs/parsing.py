@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from kerfline.functions.columns import keep_if, named
-from kerfline.functions.json_text import TEXT_MAP, is_object, parse_nested_object, text_fields
+from kerfline.functions.json_text import TEXT_MAP, is_object, parse_object, text_fields
 from kerfline.logs.schema import ELEMENTS, ENVELOPE, ROW, ROWS_KEY, Field
 from kerfline.operators.evaluation import with_column_once
 
@@ -59,11 +59,10 @@ def elements() -> Column:
 
 def rejection_reason() -> Column:
     """Why a line of ``parse_lines`` is bad: 'blank', 'not_object' or 'bad_rows'; null if good."""
-    text = F.col("line_text")
     return (
         F.when(is_good(), None)
-        .when(text.rlike(r"\A[ \t]*\z"), "blank")
-        .when(is_object(text), "bad_rows")
+        .when(F.col("line_text").rlike(r"\A[ \t]*\z"), "blank")
+        .when(is_object("line_text"), "bad_rows")
         .otherwise("not_object")
     )
 
@@ -101,7 +100,7 @@ def flat_rows(lines: DataFrame, fields: Sequence[Field], outer: bool = False) ->
 
 def _with_record(lines: DataFrame, by_key: StructType, by_column: StructType) -> DataFrame:
     record = keep_if(
-        parse_nested_object("line_text", by_key).cast(by_column),
+        parse_object("line_text", by_key).cast(by_column),
         lambda line: F.isnull(line[ELEMENTS]) | F.forall(line[ELEMENTS], F.isnotnull),
     )
     return with_column_once(lines, RECORD, record)

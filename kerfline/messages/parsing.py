@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerfline.functions.json_text import parse_nested_object, parse_object, text_fields
+from kerfline.functions.json_text import parse_object, text_fields
 from kerfline.functions.values import as_number, as_time, lossy_text, valid_text
 from kerfline.operators.evaluation import with_column_once
 
@@ -65,7 +65,7 @@ def dead_letters(parsed: DataFrame) -> DataFrame:
 def _alarm_code(alarm: Column) -> Column:
     # As text, an object looks like a string that spells one; only a typed parse tells them apart.
     schema = StructType().add("Alarm", text_fields(["Code"]))
-    typed = parse_nested_object("doc_text", schema)
+    typed = parse_object("doc_text", schema)
     return F.when(alarm.startswith("{"), typed["Alarm"]["Code"])
 
 

@@ -5,9 +5,19 @@ import random
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from kerfline.functions.json_editing import on_one_line, with_member, without_members
-from kerfline.functions.json_text import is_object, outline, parse_object, skeleton, text_fields
+from kerfline.functions.json_pieces import typed
+from kerfline.functions.json_text import (
+    TEXT_MAP,
+    is_object,
+    object_keys,
+    outline,
+    parse_object,
+    skeleton,
+    text_fields,
+)
 from tests.builders import evaluate
 
 OBJECTS = [
@@ -92,25 +102,52 @@ def test_members_come_as_text(spark):
     assert evaluate(spark, member, cases) == list(cases.values())
 
 
-def test_deep_nesting_and_long_numbers_are_read_whole_or_not_at_all(spark):
-    def extremes(size: int) -> list[str]:
-        return [f'{{"b":{value},"a":"x"}}' for value in ("[" * size + "]" * size, "9" * size)]
+def test_bare_numbers_keep_their_spelling(spark):
+    numbers = ["12345678.5", "1e2", "20.99999999999999999999", "1e999", "0.0001", "-0", "-61.25"]
+    texts = [f'{{"a": {number}, "b":[ {number} ]}}' for number in numbers]
+    expected = [{"a": number, "b": f"[{number}]"} for number in numbers]
+    assert evaluate(spark, parse_object("raw", text_fields("ab")), texts) == expected
 
-    verdicts = evaluate(spark, is_object("raw"), extremes(990) + extremes(5_000))
-    assert verdicts == [True, True, False, False]
-    edited = [text.replace('"x"', "1") for text in extremes(990)]
-    assert evaluate(spark, with_member("raw", "a", F.lit("1")), extremes(990)) == edited
+
+def test_nesting_numbers_and_keys_have_no_limit(spark):
+    members = [("b", "[" * 5_000 + "]" * 5_000), ("b", "9" * 5_000), ("k" * 60_000, "true")]
+    texts = [f'{{"{key}":{value},"a":"x"}}' for key, value in members]
+    damaged = [text.replace('"x"', '"\\x"') for text in texts] + [text[:-1] for text in texts]
+    assert evaluate(spark, is_object("raw"), texts + damaged) == [True] * 3 + [False] * 6
+    assert evaluate(spark, object_keys("raw"), texts) == [[key, "a"] for key, _ in members]
+    parsed = evaluate(spark, parse_object("raw", TEXT_MAP), texts)
+    assert parsed == [[member, ("a", "x")] for member in members]
+    edited = evaluate(spark, with_member("raw", "a", F.lit("1")), texts)
+    assert edited == [text.replace('"x"', "1") for text in texts]
+
+
+def test_cutting_a_text_reads_it_as_python_does(spark, objects):
+    def fits(entries) -> bool:
+        listed = isinstance(entries, list) and all(isinstance(e, dict | None) for e in entries)
+        return entries is None or listed
+
+    def spells(text: str | None, value) -> bool:
+        return text == value if isinstance(value, str | None) else strict(f'{{"":{text}}}')[""] == value
+
+    texts = [*objects, '{"b":[ {"a":1,"a":[2]} , null,{}],"a":{ }}', '{"b":7,"b":[ ]}']
+    schema = text_fields(["a"]).add("b", ArrayType(text_fields(["a"])))
+    for text, read in zip(texts, evaluate(spark, F.expr(typed("raw", schema)), texts)):
+        entries = strict(text).get("b")
+        assert (read is not None) == fits(entries), text
+        if read is not None:
+            assert spells(read["a"], strict(text).get("a")), text
+            assert (read["b"] is None) == (entries is None), text
+            for found, entry in zip(read["b"] or [], entries or [], strict=True):
+                assert found is None if entry is None else spells(found["a"], entry.get("a")), text
 
 
 def test_strings_may_have_any_length(spark):
-    text = F.concat(F.lit('{"a":"'), F.repeat(F.lit("x"), "raw"), F.lit('"}'))
-    length = F.length(parse_object(text, text_fields(["a"]))["a"])
-    assert evaluate(spark, length, [21_000_000], "int") == [21_000_000]
+    length = F.length(parse_object("raw", text_fields(["a"]))["a"])
+    assert evaluate(spark, length, [json.dumps({"a": "x" * 21_000_000})]) == [21_000_000]
 
 
-@pytest.mark.parametrize("numbers", [False, True])
-def test_a_skeleton_keeps_validity_and_structure(spark, mutants, numbers):
-    for text, reduced in zip(mutants, evaluate(spark, skeleton("raw", numbers), mutants)):
+def test_a_skeleton_keeps_validity_and_structure(spark, mutants):
+    for text, reduced in zip(mutants, evaluate(spark, skeleton("raw"), mutants)):
         assert structure(strict(reduced)) == structure(strict(text)), text
 
 
