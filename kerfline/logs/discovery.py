@@ -3,18 +3,15 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.json_text import skeleton
+from kerfline.functions.json_text import object_keys
 from kerfline.logs.open_form import key_values
-from kerfline.logs.parsing import elements, is_good, parse_lines, parse_open, rejection_reason
+from kerfline.logs.parsing import elements, is_good, parse_open, rejection_reason
 from kerfline.logs.schema import ENVELOPE, ROW, ROWS_KEY, Field, cut_fields, declare
-from kerfline.operators.evaluation import over_all_cores
 from kerfline.workspace import stage
 
-MAX_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class LogKeys:
@@ -34,54 +31,68 @@ class LogKeys:
         return sorted(fields, key=lambda field: usual.get((field.scope, field.key), len(usual)))
 
 
-def discover_keys(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> LogKeys:
-    """The keys of all flat rows. Raises ``ValueError`` if there are too many for a table."""
-    skeletons = lines.select(skeleton("line_text").alias("line_text")).distinct()
-    key_lists = (
-        parse_open(skeletons)
-        .where(F.array_size(elements()) > 0)
-        .select(
-            F.array_remove(F.json_object_keys("line_text"), ROWS_KEY).alias(ENVELOPE),
-            F.flatten(F.transform(elements(), F.map_keys)).alias(ROW),
-        )
-        .unpivot([], [ENVELOPE, ROW], "scope", "keys")
-    )
-    found = key_lists.select("scope", F.explode("keys")).distinct().take(max_columns + 1)
-    if len(found) > max_columns:
-        raise ValueError(
-            f"the log has more than {max_columns} different keys, too many for one table; "
-            "read it with key_values or flatten_keeping_extras instead"
-        )
-    return LogKeys(
-        envelope=sorted(key for scope, key in found if scope == ENVELOPE),
-        row=sorted(key for scope, key in found if scope == ROW),
-    )
+def discover_keys(lines: DataFrame, max_columns: int | None = None) -> LogKeys:
+    """The keys of all flat rows. Raises ``ValueError`` if there are more than a given maximum.
 
+    Each task reduces its lines to their distinct keys, so only those are shuffled.
+    """
+    found = parse_open(lines.select("line_text")).select(F.inline(_scoped_keys()))
+    return _collect_keys(found.distinct(), max_columns)
 
-def inspect_lines(lines: DataFrame, max_columns: int = MAX_COLUMNS) -> tuple[LogKeys, DataFrame]:
+
+def inspect_lines(lines: DataFrame, max_columns: int | None = None) -> tuple[LogKeys, DataFrame]:
     """``discover_keys`` and the bad lines with their reason, both from one pass over the log.
 
     Every line must have its own ``line_id``.
     """
+    findings = stage(line_findings(lines), "log-findings")
+    keys = _collect_keys(findings.where(F.isnotnull("key")), max_columns)
+    return keys, findings.where(F.isnotnull("bad")).select("bad.*")
+
+
+def line_findings(lines: DataFrame) -> DataFrame:
+    """One row for each ``bad`` line, and one for each ``scope`` and ``key`` of the flat rows."""
     bad_line = F.when(~is_good(), F.struct(*lines.columns, rejection_reason().alias("reason")))
-    per_line = parse_lines(lines).select(bad_line, F.when(is_good(), skeleton("line_text")))
-    findings = stage(per_line.toDF("bad", "line_text").distinct(), "log-findings")
-    return discover_keys(findings, max_columns), findings.where(F.isnotnull("bad")).select("bad.*")
+    per_line = parse_open(lines).select(bad_line.alias("bad"), _scoped_keys().alias("keys"))
+    return per_line.select("bad", F.inline_outer("keys")).distinct()
 
 
 def key_profile(lines: DataFrame, by: Iterable[str] = ()) -> DataFrame:
     """Per scope and key of the good lines: how often it occurs, how often null, on which days."""
-    skeletons = lines.groupBy(*by, skeleton("line_text").alias("line_text")).agg(
-        F.count("*").alias("lines"), F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt")
-    )
     scope = F.when(F.col("place") == ROW, ROW).otherwise(ENVELOPE)
     return (
-        key_values(over_all_cores(skeletons))
+        key_values(lines)
         .groupBy(*by, scope.alias("scope"), "key_name")
         .agg(
-            F.sum("lines").alias("occurrences"),
-            F.sum(F.nvl2("value_text", F.lit(0), "lines")).alias("null_values"),
-            F.min("first_dt").alias("first_dt"),
-            F.max("last_dt").alias("last_dt"),
+            F.count("*").alias("occurrences"),
+            F.count_if(F.isnull("value_text")).alias("null_values"),
+            F.min("dt").alias("first_dt"),
+            F.max("dt").alias("last_dt"),
         )
     )
+
+
+def _scoped_keys() -> Column:
+    """The ``(scope, key)`` pairs of a line of ``parse_open``; null unless it has a flat row."""
+
+    def scoped(scope: str, keys: Column) -> Column:
+        return F.transform(keys, lambda key: F.struct(F.lit(scope).alias("scope"), key.alias("key")))
+
+    of_envelope = F.array_remove(object_keys("line_text"), ROWS_KEY)
+    of_rows = F.array_distinct(F.flatten(F.transform(elements(), F.map_keys)))
+    both = F.concat(scoped(ENVELOPE, of_envelope), scoped(ROW, of_rows))
+    return F.when(F.array_size(elements()) > 0, both)
+
+
+def _collect_keys(distinct: DataFrame, max_columns: int | None) -> LogKeys:
+    pairs = distinct.select("scope", "key")
+    found = pairs.collect() if max_columns is None else pairs.take(max_columns + 1)
+    if max_columns is not None and len(found) > max_columns:
+        raise ValueError(
+            f"the log has more than {max_columns} different keys, too many for one table; "
+            "read it with key_values or flatten_keeping_extras instead"
+        )
+    return LogKeys(
+        envelope=sorted(key for scope, key in found if scope == ENVELOPE),
+        row=sorted(key for scope, key in found if scope == ROW),
+    )

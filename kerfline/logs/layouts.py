@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.functions.json_text import last_occurrences, skeleton
+from kerfline.functions.json_text import last_occurrences, object_keys
 from kerfline.logs.parsing import elements, good_lines, is_good, parse_lines, parse_open
 from kerfline.logs.schema import CUT_ENVELOPE_KEYS, ROWS_KEY, Field, cut_fields
-from kerfline.operators.evaluation import over_all_cores, with_column_once
+from kerfline.operators.evaluation import with_column_once
 from kerfline.operators.joins import lookup
 from kerfline.workspace import stage
 
@@ -69,15 +69,12 @@ def header_audit(lines: DataFrame) -> DataFrame:
     A reader that takes its header from the first record and binds values by position misreads
     the ``reordered`` rows and those with ``other_keys``.
     """
-    skeletons = lines.groupBy(*FILE, skeleton("line_text").alias("line_text")).agg(
-        F.count("*").alias("lines"), F.min("line_id").alias("line_id")
-    )
     envelope = F.array_remove("_keys", ROWS_KEY)
     key_lists = (
-        _with_top_keys(parse_open(over_all_cores(skeletons)))
+        _with_top_keys(parse_open(lines))
         .select("*", F.posexplode(elements()).alias("row_no", "element"))
         .groupBy(*FILE, envelope.alias("envelope"), F.map_keys("element").alias("written"))
-        .agg(F.sum("lines").alias("rows"), F.min(F.struct("line_id", "row_no")).alias("first"))
+        .agg(F.count("*").alias("rows"), F.min(F.struct("line_id", "row_no")).alias("first"))
         .withColumn("keys", F.concat("envelope", last_occurrences(F.col("written"))))
     )
     key_lists = stage(key_lists.drop("envelope", "written"), "key-lists")
@@ -95,5 +92,5 @@ def header_audit(lines: DataFrame) -> DataFrame:
 
 
 def _with_top_keys(parsed: DataFrame) -> DataFrame:
-    keys = F.when(is_good(), last_occurrences(F.json_object_keys("line_text")))
+    keys = F.when(is_good(), last_occurrences(object_keys("line_text")))
     return with_column_once(parsed, "_keys", keys)

@@ -34,12 +34,14 @@ def load_log_folder(
     table: str = TABLE,
     file_pattern: str = "*",
     threshold: float = THRESHOLD,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """The main batch job. Returns the completion report, answered from the view ``cutparam``.
 
     All flat rows, with one string column per key found, go to a new managed table and to CSV
     files with the table's column order. Bad lines go to the quarantine folder. The text is read
-    twice, once to find the keys and once to fill them. Nothing is written if a target exists.
+    twice, once to find the keys and once to fill them. Nothing is written if a target exists, or
+    if ``max_columns`` is given and the log has more keys.
     """
     for folder in (csv_folder, quarantine_folder):
         if storage.exists(spark, folder):
@@ -48,7 +50,7 @@ def load_log_folder(
         raise FileExistsError(f"table {table} already exists")
 
     lines = read_log_files(spark, input_folder, file_pattern)
-    keys, bad_lines = inspect_lines(lines)
+    keys, bad_lines = inspect_lines(lines, max_columns)
     bad_lines.write.parquet(quarantine_folder)
     # A table cannot be without columns, so a log without keys gets those of the report.
     fields = keys.fields() or cut_fields(*REPORT_COLUMNS)

@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 
 from kerfline.documents.paths import path_profile
 from kerfline.functions.json_editing import with_member
+from kerfline.logs.discovery import discover_keys
 from kerfline.logs.open_form import key_values
+from kerfline.logs.parsing import flat_rows
 from kerfline.operators.clipping import sigma_clip
-from tests.builders import compact, evaluate, frame, log, report
-from tests.comparison import assert_rows
+from kerfline.plans.catalog import PLANS
+from tests.builders import compact, evaluate, frame, line_rows, log, message, report, write_tables
+from tests.comparison import assert_rows, records
 
 WIDE = {f"key {number}": "value" for number in range(30_000)}
 
@@ -27,10 +30,10 @@ def test_a_repeated_key_among_very_many(spark):
 
 
 def test_paths_of_a_long_array_and_of_deep_nesting(spark):
-    texts = [compact({"a": [{}] * 50_000}), '{"[":' * 200 + "1" + "}" * 200]
+    texts = [compact({"a": [{}] * 50_000}), '{"[":' * 5_000 + "1" + "}" * 5_000]
     expected = [("$.a", "array", 1, 1), ("$.a[]", "object", 50_000, 1)]
-    expected += [("$" + ".[" * depth, "object", 1, 1) for depth in range(1, 200)]
-    expected += [("$" + ".[" * 200, "number", 1, 1)]
+    expected += [("$" + ".[" * depth, "object", 1, 1) for depth in range(1, 5_000)]
+    expected += [("$" + ".[" * 5_000, "number", 1, 1)]
     assert_rows(path_profile(frame(spark, "doc_text string", zip(texts))), expected)
 
 
@@ -38,3 +41,24 @@ def test_clipping_as_many_values_as_one_task_may_get(spark):
     value = "double(if(id = 0, 1e9, id)) AS value"
     counts = spark.range(500_000).selectExpr("'a' AS key", value, "1L AS weight")
     assert_rows(sigma_clip(counts, ["key"], 3.0).select("kept", "passes"), [(499_999, 1)])
+
+
+def test_any_number_of_keys_is_discovered(spark):
+    assert discover_keys(log(spark, report(WIDE))).row == sorted(WIDE)
+
+
+def test_texts_beyond_the_limits_of_the_parser_are_accepted_stored_and_profiled(spark, tmp_path):
+    members = {"deep": "[" * 5_000 + "]" * 5_000, "digits": "7" * 5_000, "k" * 60_000: "true"}
+    texts = [f'{{"RowsData":[{{"{key}":{value}}}]}}' for key, value in members.items()]
+    messages = [message(offset, text) for offset, text in enumerate(texts)]
+    folder = write_tables(tmp_path, cutparam_lines=line_rows(texts), machine_messages=messages)
+    assert_rows(PLANS["quarantine_log_lines"](spark, folder), [])
+
+    lines = log(spark, *texts)
+    rows = records(flat_rows(lines, discover_keys(lines).fields()).orderBy("line_id"))
+    assert [row[key] for row, key in zip(rows, members)] == list(members.values())
+
+    stored = records(PLANS["stream_documents_to_store"](spark, folder).orderBy("msg_offset"))
+    assert [row["document"].partition(',"log_time"')[0] + "}" for row in stored] == texts
+    assert [row["field_count"] for row in stored] == [2, 2, 2]
+    assert PLANS["document_path_profile"](spark, folder).count() == 2 + 5_000 + 2
