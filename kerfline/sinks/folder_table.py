@@ -1,104 +1,188 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
-Every write goes to a new subfolder and counts once Spark has put its ``_SUCCESS`` marker there.
-Nothing is renamed, overwritten or deleted, so this holds on object stores too, and readers are
-never disturbed by a writer. A table has one writer at a time.
+Every write goes to a new numbered subfolder, and counts once the table's small pointer file names
+it. The pointer holds ranges of numbers and the last batch of each stream, so a write costs the same
+after a million batches as after ten. A table has one writer at a time.
+
+A replaced folder is removed after a grace period, in which readers can finish, and only by the
+process that wrote it. Those of earlier runs are left to housekeeping.
 """
 
 import re
-import secrets
+import time
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerfline import storage
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_LABEL = r"[A-Za-z0-9.-]*"
-_COMMIT_FOLDER = re.compile(rf"commit=(\d+)-(\d+)_({_LABEL})_[0-9a-f]+")
+# The label of a write that holds the rows of several earlier ones, unchanged.
+COMPACTED = "compacted"
+
+_COMMIT_FOLDER = r"commit=(\d+)"
+_BATCH_LABEL = re.compile(r"(.+)\.(\d+)")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class Commit:
-    """One write. It takes the place of the earlier writes numbered ``since`` and up."""
+    """One write, which stands for ``span`` writes if it replaced others. Batches keep no label."""
 
     number: int
-    since: int
+    span: int
     label: str
     path: str
 
+
+@dataclass
+class _Pointer:
+    live: list[list[int]] = field(default_factory=list)
+    last_batches: dict[str, int] = field(default_factory=dict)
+    labels: dict[str, str] = field(default_factory=dict)
+    schema: dict | None = None
+    partition_by: Sequence[str] = ()
+
     @property
-    def span(self) -> int:
-        """How many writes this one stands for."""
-        return self.number - self.since + 1
+    def newest(self) -> int:
+        return self.live[-1][1] if self.live else 0
+
+    def enter(self, number: int, label: str, replacing_from: int) -> None:
+        ranges = ([first, min(last, replacing_from - 1)] for first, last in self.live)
+        self.live = [[first, last] for first, last in ranges if first <= last]
+        first = self.live.pop()[0] if self.live and self.newest == number - 1 else number
+        self.live.append([first, number])
+        if batch := _BATCH_LABEL.fullmatch(label):
+            self.last_batches[batch[1]] = int(batch[2])
+        elif label:
+            self.labels[str(number)] = label
+
+
+@dataclass
+class _OwnWrites:
+    """The unbroken run of commits that this process made in a table, and those since replaced."""
+
+    numbers: range = range(0)
+    replaced: deque[tuple[float, str]] = field(default_factory=deque)
+
+
+_own_writes: defaultdict[str, _OwnWrites] = defaultdict(_OwnWrites)
+
+
+def folder_of_row() -> Column:
+    """The name of the subfolder that holds a row of ``FolderTable.read``."""
+    return F.regexp_extract("_metadata.file_path", rf".*/({_COMMIT_FOLDER})/", 1)
 
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A table in ``path``. Without a declared ``schema`` it has that of its newest write."""
+    """A table in ``path``. Unless declared, schema and partitioning are those of its last write.
+
+    A label ``<stream>.<number>`` names a batch. A stream's batches must be written in their order.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType | str | None = None
     partition_by: Sequence[str] = ()
+    grace_seconds: float = 900
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the table as it is now, or those of the given commits."""
-        paths = [commit.path for commit in (self.commits() if commits is None else commits)]
-        if not paths and not self.schema:
+        schema = self.schema or self._pointer().schema
+        if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        schema = self.schema or self.spark.read.parquet(paths[-1]).schema
-        options = {"basePath": self.path} if paths else {}
-        return self.spark.read.schema(schema).options(**options).parquet(*paths).drop("commit")
+        paths = [commit.path for commit in (self.commits() if commits is None else commits)]
+        return self._scan(paths, StructType.fromJson(schema) if isinstance(schema, dict) else schema)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this ``label`` has already gone through."""
         if not self.has(label):
             self.write(rows, label)
 
-    def write(self, rows: DataFrame, label: str = "", replacing: Sequence[Commit] = ()) -> None:
-        """Add ``rows``, and in the same step retire the newest commits, given as ``replacing``."""
-        if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"a label holds only letters, digits, dots and hyphens: {label!r}")
-        number = max((attempt.number for attempt in self._attempts()), default=0) + 1
-        since = min((commit.since for commit in replacing), default=number)
-        (
-            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
-            .parquet(f"{self.path}/commit={since:08d}-{number:08d}_{label}_{secrets.token_hex(4)}")
-        )
+    def write(
+        self,
+        rows: DataFrame,
+        label: str = "",
+        replacing: Sequence[Commit] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        """Add ``rows``, and in the same step retire the newest commits, given as ``replacing``.
+
+        ``check`` is shown the written files before they count, and may stop that by raising.
+        """
+        pointer = self._pointer()
+        previous = pointer.newest
+        number = previous + 1
+        while storage.exists(self.spark, self._folder(number)):
+            number += 1
+        pointer.schema = rows.schema.jsonValue()
+        pointer.partition_by = self.partition_by or pointer.partition_by
+        rows.write.partitionBy(*pointer.partition_by).parquet(self._folder(number))
+        if check:
+            check(self._scan([self._folder(number)], rows.schema))
+        pointer.enter(number, label, min((commit.number for commit in replacing), default=number))
+        storage.write_json(self.spark, self._pointer_path, asdict(pointer))
+        self._tidy(previous, number, replacing)
 
     def has(self, label: str) -> bool:
         """Whether a write with this ``label`` has gone through."""
-        return any(self._succeeded(each) for each in self._attempts() if each.label == label)
+        pointer = self._pointer()
+        if batch := _BATCH_LABEL.fullmatch(label):
+            return int(batch[2]) <= pointer.last_batches.get(batch[1], -1)
+        return label in pointer.labels.values()
+
+    def version(self) -> int:
+        """The number of the newest write, or 0 before the first."""
+        return self._pointer().newest
+
+    def partitioning(self) -> Sequence[str]:
+        """The columns by which each write is divided into folders."""
+        return self.partition_by or self._pointer().partition_by
 
     def commits(self) -> list[Commit]:
         """The writes that make up the table, oldest first."""
-        current, replaced = [], range(0)
-        for attempt in sorted(self._attempts(), reverse=True):
-            if attempt.number not in replaced and self._succeeded(attempt):
-                current.append(attempt)
-                replaced = range(attempt.since, attempt.number)
-        return current[::-1]
+        pointer = self._pointer()
+        numbers = [number for first, last in pointer.live for number in range(first, last + 1)]
+        return [
+            Commit(number, number - before, pointer.labels.get(str(number), ""), self._folder(number))
+            for before, number in zip([0, *numbers], numbers)
+        ]
 
     def obsolete_folders(self) -> list[str]:
         """Replaced and abandoned writes, which housekeeping may remove once no job reads them."""
-        current = set(self.commits())
-        newest = max((commit.number for commit in current), default=0)
-        return [old.path for old in self._attempts() if old.number < newest and old not in current]
+        live = {commit.number for commit in self.commits()}
+        newest, names = max(live, default=0), storage.list_names(self.spark, self.path)
+        numbers = [int(found[1]) for name in names if (found := re.fullmatch(_COMMIT_FOLDER, name))]
+        return [self._folder(number) for number in numbers if number < newest and number not in live]
 
-    def _attempts(self) -> list[Commit]:
-        return [
-            Commit(int(parts[2]), int(parts[1]), parts[3], f"{self.path}/{name}")
-            for name in storage.list_names(self.spark, self.path)
-            if (parts := _COMMIT_FOLDER.fullmatch(name))
-        ]
+    @property
+    def _pointer_path(self) -> str:
+        return f"{self.path}/_current.json"
+
+    def _pointer(self) -> _Pointer:
+        return _Pointer(**storage.read_json(self.spark, self._pointer_path) or {})
+
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/commit={number:08d}"
+
+    def _scan(self, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+        options = {"basePath": self.path} if paths else {}
+        return self.spark.read.schema(schema).options(**options).parquet(*paths).drop("commit")
 
-    def _succeeded(self, attempt: Commit) -> bool:
-        return storage.exists(self.spark, f"{attempt.path}/_SUCCESS")
+    def _tidy(self, previous: int, number: int, replaced: Sequence[Commit]) -> None:
+        own, now = _own_writes[self.path], time.monotonic()
+        unbroken = previous + 1 == own.numbers.stop
+        own.numbers = range(own.numbers.start if unbroken else number, number + 1)
+        if not unbroken:
+            own.replaced.clear()
+        own.replaced.extend((now, old.path) for old in replaced if old.number in own.numbers)
+        while own.replaced and now - own.replaced[0][0] >= self.grace_seconds:
+            storage.remove(self.spark, own.replaced.popleft()[1])
 
 
 @dataclass(frozen=True)
@@ -130,4 +214,5 @@ class MergeTable:
         """The current row of every key."""
         commits = self.files.commits()
         rows = self.files.read(commits)
-        return self.combine(rows) if len(commits) > 1 else rows
+        combined = len(commits) <= 1 and all(commit.label != COMPACTED for commit in commits)
+        return rows if combined else self.combine(rows)
