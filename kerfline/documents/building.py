@@ -16,10 +16,11 @@ def message_id() -> Column:
 
 
 def with_message_origin(documents: DataFrame) -> DataFrame:
-    """Add the ``msg_partition`` and ``msg_offset`` that a ``message_id`` names."""
+    """Add the ``topic``, ``msg_partition`` and ``msg_offset`` that a ``message_id`` names."""
     parts = F.split("doc_id", ":")
     return documents.withColumns(
         {
+            "topic": F.regexp_extract("doc_id", r"(?s)\A(.*):[^:]*:[^:]*\z", 1),
             "msg_partition": F.try_element_at(parts, F.lit(-2)).try_cast("int"),
             "msg_offset": F.try_element_at(parts, F.lit(-1)).try_cast("bigint"),
         }

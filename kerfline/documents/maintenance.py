@@ -11,7 +11,7 @@ from kerfline.functions.values import digest
 from kerfline.messages.parsing import status_deliveries
 from kerfline.operators.evaluation import with_column_once
 from kerfline.operators.joins import lookup
-from kerfline.sinks.collections import COLUMNS, FolderCollection
+from kerfline.sinks.collections import COLUMNS, Collection
 from kerfline.workspace import cached, side_by_side, stage
 
 _DOCUMENT_MEMBER = ',"document":'
@@ -31,9 +31,7 @@ def partition_coverage(documents: DataFrame) -> DataFrame:
     )
 
 
-def remove_copies(
-    documents: DataFrame, cleaned: FolderCollection, removed_folder: str
-) -> DataFrame:
+def remove_copies(documents: DataFrame, cleaned: Collection, removed_folder: str) -> DataFrame:
     """Fill ``cleaned`` with the earliest copy of every text, and return which those are.
 
     Every other ``doc_id`` goes to the new ``removed_folder`` with the ``kept_doc_id`` for it.
@@ -57,7 +55,7 @@ def remove_copies(
 
 
 def merge_statuses(
-    documents: DataFrame, messages: DataFrame, merged: FolderCollection, quarantine_folder: str
+    documents: DataFrame, messages: DataFrame, merged: Collection, quarantine_folder: str
 ) -> DataFrame:
     """Fill ``merged`` with ``documents`` and the machine topic, one current document per MsgID.
 

@@ -5,13 +5,17 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from kerfline.sinks import database_rows
 from kerfline.sinks.folder_table import FolderTable
 from kerfline.sources.tables import DOCUMENTS
+from kerfline.workspace import cached, session_setting, stage
 
 COLUMNS = ["doc_id", "doc_text", "log_time"]
 
 _MONGODB_SCHEMES = ("mongodb://", "mongodb+srv://")
+_UPSERT = "upsert"
 
 
 class Collection(Protocol):
@@ -23,6 +27,12 @@ class Collection(Protocol):
     def upsert(self, documents: DataFrame) -> None:
         """Add documents, replacing those that have the same ``doc_id``."""
 
+    def remove(self, ids: DataFrame) -> None:
+        """Take out the documents with a ``doc_id`` in ``ids``."""
+
+    def replace(self, documents: DataFrame) -> None:
+        """Make ``documents`` the whole content. A stop on the way loses none of them."""
+
     def read(self) -> DataFrame:
         """All documents."""
 
@@ -31,37 +41,41 @@ class FolderCollection:
     """A collection kept as Parquet files in a folder."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = FolderTable(spark, folder, DOCUMENTS)
+        self.table = FolderTable(spark, folder, f"{DOCUMENTS}, version bigint")
 
     def insert(self, documents: DataFrame, label: str) -> None:
         """Add documents with new ids. Repeating the call with the same ``label`` adds nothing."""
-        self.table.append(documents.select(*COLUMNS), label)
+        self.table.append(_versioned(documents, 0), label)
 
     def upsert(self, documents: DataFrame) -> None:
-        """Add documents, replacing those that have the same ``doc_id``; rewrites the folder."""
-        documents = documents.select(*COLUMNS)
-        if self.table.commits():
-            documents = documents.unionByName(self.read().join(documents, "doc_id", "left_anti"))
-        self.replace(documents)
+        """Write only these documents, as a newer version that hides those with the same ids."""
+        version = self.table.version()
+        self.table.write(_versioned(documents, version), f"{_UPSERT}.{version}")
+
+    def remove(self, ids: DataFrame) -> None:
+        """Rewrite the collection without the documents with a ``doc_id`` in ``ids``."""
+        self.replace(self.read().join(ids, "doc_id", "left_anti"))
 
     def replace(self, documents: DataFrame) -> None:
         """Make ``documents`` the whole content of the collection, in one step."""
-        self.table.write(documents.select(*COLUMNS), replacing=self.table.commits())
-
-    def compact(self) -> None:
-        """Rewrite the folders of many inserts as one, which keeps the label of the last."""
-        commits = self.table.commits()
-        if len(commits) > 1:
-            self.table.write(self.read().hint("rebalance"), commits[-1].label, replacing=commits)
+        self.table.write(_versioned(documents, 0), replacing=self.table.commits())
 
     def read(self) -> DataFrame:
         """All documents."""
-        return self.table.read()
+        rows = self.table.read()
+        if self.table.has(f"{_UPSERT}.1"):
+            newest = rows.where("version > 0").groupBy("doc_id").agg(F.max("version").alias("newest"))
+            rows = rows.join(newest, "doc_id", "left").where("version = coalesce(newest, 0)")
+        return rows.select(*COLUMNS)
 
 
 @dataclass(frozen=True)
 class DatabaseCollection:
-    """A collection behind a Spark connector that replaces rows by their ``_id``."""
+    """A collection behind MongoDB's Spark connector, with each document's members at the top level.
+
+    The connector cannot delete. A removed document is replaced by a stub of ``_id`` and the date
+    ``_removed_at``, which reads pass over and which an expiring index on that member clears away.
+    """
 
     spark: SparkSession
     connector: str
@@ -73,23 +87,40 @@ class DatabaseCollection:
 
     def upsert(self, documents: DataFrame) -> None:
         """Add documents, replacing those that have the same ``doc_id``."""
-        rows = documents.select(*COLUMNS).toDF("_id", "document", "log_time")
-        rows.write.format(self.connector).options(**self.options).mode("append").save()
+        # Keys that differ only in case are different members.
+        with (
+            cached(database_rows.with_members(documents.select(*COLUMNS))) as opened,
+            session_setting(opened.sparkSession, "spark.sql.caseSensitive", "true"),
+        ):
+            self._save(database_rows.one_column_per_member(opened))
+
+    def remove(self, ids: DataFrame) -> None:
+        """Take out the documents with a ``doc_id`` in ``ids``."""
+        self._save(database_rows.stubs(stage(ids.select("doc_id"), "removed-ids")))
+
+    def replace(self, documents: DataFrame) -> None:
+        """Store ``documents``, and only then take out all others."""
+        documents = stage(documents.select(*COLUMNS), "new-content")
+        self.upsert(documents)
+        self.remove(self.read().join(documents, "doc_id", "left_anti"))
 
     def read(self) -> DataFrame:
-        """All documents."""
-        reader = self.spark.read.format(self.connector).options(**self.options)
-        return reader.load(schema="_id string, document string, log_time timestamp").toDF(*COLUMNS)
+        """All documents, whole, whoever wrote them."""
+        options = {**database_rows.READ_OPTIONS, **self.options}
+        reader = self.spark.read.format(self.connector).options(**options)
+        return database_rows.documents(reader.load(schema=database_rows.READ_SCHEMA))
+
+    def _save(self, rows: DataFrame) -> None:
+        options = {**database_rows.WRITE_OPTIONS, **self.options}
+        rows.write.format(self.connector).options(**options).mode("append").save()
 
 
 def open_collection(spark: SparkSession, store: str, name: str) -> Collection:
     """Collection ``name`` of a ``store``: a MongoDB address with its database, or a folder."""
     if store.startswith(_MONGODB_SCHEMES):
-        options = {
-            "connection.uri": store,
-            "collection": name,
-            "operationType": "replace",
-            "convertJson": "objectOrArrayOnly",
-        }
-        return DatabaseCollection(spark, "mongodb", options)
+        return DatabaseCollection(spark, "mongodb", {"connection.uri": store, "collection": name})
     return FolderCollection(spark, f"{store}/{name}")
+
+
+def _versioned(documents: DataFrame, version: int) -> DataFrame:
+    return documents.selectExpr(*COLUMNS, f"{version}L AS version")

@@ -1,21 +1,27 @@
 """Files, tables and collections. The hostile values are made up for the test."""
 
 import itertools
+import json
+import shutil
+from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from kerfline import storage
 from kerfline.sinks.catalog import new_database, publish_table
 from kerfline.sinks.collections import FolderCollection
+from kerfline.sinks.compaction import compact
 from kerfline.sinks.csv_files import read_csv, write_csv
 from kerfline.sinks.folder_table import FolderTable, MergeTable
 from kerfline.sinks.sorted_files import read_sorted, sort_across_files, write_sorted
 from kerfline.sources.tables import DOCUMENTS
 from tests.builders import frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, records
 
 
 def test_csv_gives_back_every_value(spark, tmp_path):
@@ -58,16 +64,89 @@ def test_a_write_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(table.read(), [(0,), (1,)])
 
 
-def test_files_without_their_marker_do_not_count(spark, tmp_path):
+def test_files_that_the_pointer_does_not_name_do_not_count(spark, tmp_path):
+    def stop(_) -> None:
+        raise InterruptedError
+
     table = FolderTable(spark, str(tmp_path), "id bigint")
-    table.append(spark.range(1), "batch.0")
-    (unfinished,) = table.commits()
-    Path(unfinished.path, "_SUCCESS").unlink()
+    with pytest.raises(InterruptedError):
+        table.write(spark.range(1), "batch.0", check=stop)
     assert_rows(table.read(), [])
     for _ in range(2):
         table.append(spark.range(1), "batch.0")
     assert_rows(table.read(), [(0,)])
-    assert table.obsolete_folders() == [unfinished.path]
+    assert table.obsolete_folders() == [f"{tmp_path}/commit=00000001"]
+
+
+def test_a_batch_asks_the_same_of_the_file_system_after_thousands_of_others(spark, monkeypatch):
+    """The file system is a dictionary here, and the writing of rows is left out."""
+    files, calls = {}, Counter()
+
+    def counted(name: str, action) -> None:
+        def call(_, *arguments):
+            calls[name] += 1
+            return action(*arguments)
+
+        monkeypatch.setattr(storage, name, call)
+
+    counted("exists", files.__contains__)
+    counted("list_names", lambda _: list(files))
+    counted("read_json", lambda path: json.loads(files.get(path, "null")))
+    counted("write_json", lambda path, value: files.update({path: json.dumps(value)}))
+    counted("remove", files.pop)
+    rows = Mock(schema=spark.range(0).schema)
+    rows.unionByName.return_value = rows
+    rows.write.partitionBy().parquet = lambda path: files.update({path: ""})
+    monkeypatch.setattr(FolderTable, "read", lambda *_: rows)
+
+    appended = FolderTable(spark, "/appended")
+    merged = MergeTable(FolderTable(spark, "/merged", grace_seconds=0), lambda each: each)
+    cost = {}
+    for batch in range(5_003):
+        calls.clear()
+        appended.append(rows, f"stream.{batch}")
+        merged.merge(rows, f"stream.{batch}")
+        cost[batch] = dict(calls)
+    assert cost[10] == cost[5_002] and "list_names" not in cost[10]
+    assert max(map(len, files.values())) < 400
+    assert sum(path.startswith("/merged/commit") for path in files) <= 13
+
+
+def test_only_replaced_folders_of_this_process_are_removed(spark, tmp_path):
+    FolderTable(spark, str(tmp_path / "first")).write(spark.range(1))
+    shutil.copytree(tmp_path / "first", tmp_path / "inherited")
+    table = FolderTable(spark, str(tmp_path / "inherited"), grace_seconds=0)
+    for size in (2, 3):
+        table.write(spark.range(size), replacing=table.commits())
+    assert [Path(folder).name for folder in table.obsolete_folders()] == ["commit=00000001"]
+    assert table.read().count() == 3
+
+
+def test_compaction_keeps_rows_partitions_and_batches(spark, tmp_path):
+    def batch(number: int):
+        return spark.range(0, 4, 1, 1).selectExpr("nullif(id, 0) AS id", f"{number % 2} AS side")
+
+    for number in range(4):
+        FolderTable(spark, str(tmp_path), partition_by=["side"]).append(batch(number), f"s.{number}")
+    table = FolderTable(spark, str(tmp_path), grace_seconds=0)
+    stored = records(table.read())
+    before, after = compact(table)
+    assert (before[:3], after[:3]) == ((4, 4, 16), (1, 2, 16))
+    assert [path.name for path in sorted(tmp_path.glob("commit=*/side=*"))] == ["side=0", "side=1"]
+    table.append(batch(2), "s.2")
+    assert compact(table) == (after, after) and table.version() == 5
+    assert_rows(table.read(), stored)
+
+
+def test_a_compaction_that_changes_a_value_does_not_count(spark, tmp_path, monkeypatch):
+    table = FolderTable(spark, str(tmp_path), grace_seconds=0)
+    table.append(spark.range(3), "s.0")
+    with monkeypatch.context() as faulty:
+        faulty.setattr(type(table.read()), "repartitionByRange", lambda *_: spark.range(1, 4))
+        with pytest.raises(RuntimeError, match="differ"):
+            compact(table)
+    assert_rows(table.read(), [(0,), (1,), (2,)])
+    assert compact(table, target_file_bytes=600)[1].files > 1
 
 
 def test_merges_count_once_and_leave_few_folders_to_read(spark, tmp_path):
@@ -78,6 +157,8 @@ def test_merges_count_once_and_leave_few_folders_to_read(spark, tmp_path):
     assert_rows(totals.read(), [(key, 6 - key) for key in range(6)])
     assert [commit.span for commit in files.commits()] == [4, 2]
     assert len(files.obsolete_folders()) == 4
+    compact(files)
+    assert_rows(totals.read(), [(key, 6 - key) for key in range(6)])
 
 
 def test_a_collection_keeps_one_document_per_id(spark, tmp_path):
@@ -88,5 +169,7 @@ def test_a_collection_keeps_one_document_per_id(spark, tmp_path):
     for _ in range(2):
         collection.insert(documents(a='{"n":1}', b='{"n":1}'), "batch.0")
     collection.upsert(documents(b='{"n":2}', c="{}"))
+    assert collection.table.read(collection.table.commits()[-1:]).count() == 2
+    compact(collection.table)
     stored = collection.read().drop("log_time")
     assert_rows(stored, [("a", '{"n":1}'), ("b", '{"n":2}'), ("c", "{}")])
