@@ -1,76 +1,51 @@
-"""Each cut as one nested document that lists all its rows in log order.
+"""Each cut as one nested document that lists all its rows in log order, however many they are."""
 
-Neither a task nor a database can hold a document of any size. So a cut with more than
-``ROWS_PER_DOCUMENT`` rows is saved in several, which carry a ``part`` number and lose no row.
-"""
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.documents.building import STAMP
+from kerfline.functions.json_pieces import NO_LIMIT
 from kerfline.logs.parsing import good_lines
 from kerfline.logs.schema import CUT_ROW_KEYS, ROWS_KEY, cut_fields
 from kerfline.operators.evaluation import with_column_once
-from kerfline.operators.group_sizes import by_group_size
-from kerfline.operators.ordering import accumulate
-from kerfline.workspace import stage
-
-ROWS_PER_DOCUMENT = 50_000
 
-_CUT = ("CutID", "MachineID", "row_count", ROWS_KEY)
 _SCHEMA = (
-    "part bigint, CutID string, MachineID string, row_count int, "
+    "CutID string, MachineID string, row_count int, "
     f"{ROWS_KEY} array<struct<{', '.join(f'{key}: string' for key in CUT_ROW_KEYS)}>>"
 )
 
 
-def cut_documents(lines: DataFrame, rows_per_document: int = ROWS_PER_DOCUMENT) -> DataFrame:
-    """The documents of all cuts. Their ids come out the same whenever they are built."""
-
-    def whole(reports: DataFrame) -> DataFrame:
-        return reports.withColumn("part", F.lit(None).cast("bigint"))
-
-    def in_parts(reports: DataFrame) -> DataFrame:
-        counted = accumulate(reports, ["CutID"], ["line_id"], so_far=(F.sum, "row_count"))
-        part = F.expr(f"(so_far - row_count) div {rows_per_document}")
-        return counted.withColumn("part", part).drop("so_far")
+def cut_documents(lines: DataFrame) -> DataFrame:
+    """The documents of all cuts, each under its ``CutID`` as id.
 
-    reports = (
-        good_lines(lines, cut_fields("CutID", "MachineID", *CUT_ROW_KEYS))
-        .withColumns({"row_count": F.array_size("elements"), ROWS_KEY: F.col("elements")})
+    The rows of each line are spelled as JSON where the line is read. The one task that a document
+    has to meet in only joins those texts. A store that refuses its size makes the save fail.
+    """
+    reports = good_lines(lines, cut_fields("CutID", "MachineID", *CUT_ROW_KEYS))
+    pieces = (
+        reports.withColumn("row_count", F.array_size("elements"))
         .where("CutID IS NOT NULL AND row_count > 0")
-        .select("line_id", *_CUT)
+        .withColumn("listed", _json(F.col("elements")))
+        .withColumn("entries", F.expr("substring(listed, 2, length(listed) - 2)"))
     )
-    is_large = F.sum("row_count") > rows_per_document
-    parted = by_group_size(stage(reports, "cut-reports"), ["CutID"], is_large, whole, in_parts)
-    return _concatenate(parted, ["part", "CutID"], order="line_id").select(
-        F.concat_ws(":", F.zeroifnull("part"), "CutID").alias("doc_id"),
-        F.to_json(F.struct("part", *_CUT), {"ignoreNullFields": "true"}).alias("doc_text"),
+    cuts = pieces.groupBy("CutID").agg(
+        F.sum("row_count").alias("row_count"),
+        F.sort_array(F.collect_list(F.struct("line_id", "MachineID", "entries"))).alias("pieces"),
+    )
+    head = F.struct("CutID", F.col("pieces")[0]["MachineID"].alias("MachineID"), "row_count")
+    opening = F.regexp_replace(_json(head), r"\}\z", f',"{ROWS_KEY}":[')
+    return cuts.select(
+        F.col("CutID").alias("doc_id"),
+        F.concat(opening, F.array_join("pieces.entries", ","), F.lit("]}")).alias("doc_text"),
         F.current_timestamp().alias(STAMP),
     )
 
 
 def read_cuts(documents: DataFrame) -> DataFrame:
-    """One row per cut from such documents. The row of a cut that has parts holds them all."""
-
-    def parsed(texts: DataFrame) -> DataFrame:
-        return with_column_once(texts, "cut", F.from_json("doc_text", _SCHEMA)).select("cut.*")
+    """One row per such document."""
+    cut = F.from_json("doc_text", _SCHEMA, {"maxStringLen": NO_LIMIT})
+    return with_column_once(documents, "cut", cut).select("cut.*")
 
-    is_part = F.col("doc_text").startswith('{"part":')
-    rejoined = _concatenate(parsed(documents.where(is_part)), ["CutID"], order="part")
-    return parsed(documents.where(~is_part)).select(*_CUT).unionByName(rejoined)
 
-
-def _concatenate(pieces: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Per group, the machine of its first piece and the rows of all pieces in their ``order``."""
-    in_order = F.sort_array(F.collect_list(F.struct(order, "MachineID", ROWS_KEY)))
-    return (
-        pieces.groupBy(*keys)
-        .agg(F.sum("row_count").cast("int").alias("row_count"), in_order.alias("pieces"))
-        .select(
-            *keys,
-            F.col("pieces")[0]["MachineID"].alias("MachineID"),
-            "row_count",
-            F.flatten(f"pieces.{ROWS_KEY}").alias(ROWS_KEY),
-        )
-    )
+def _json(value: Column) -> Column:
+    return F.to_json(value, {"ignoreNullFields": "true"})
