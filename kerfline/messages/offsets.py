@@ -8,43 +8,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerfline.operators.joins import lookup
+from kerfline.sources.offset_ranges import PARTITION, OffsetRange, Offsets, collect_offsets
 from kerfline.workspace import stage
 
-PARTITION = ["topic", "msg_partition"]
 BLOCK_BITS = 14
 
 
 def positions(commits: DataFrame) -> DataFrame:
     """Each group's ``resume_offset`` per partition: its latest commit, not its furthest."""
-    latest = F.max_by("next_offset", F.struct("commit_time", "commit_id"))
-    return commits.groupBy("consumer_group", *PARTITION).agg(latest.alias("resume_offset"))
+    return commits.groupBy("consumer_group", *PARTITION).agg(_latest().alias("resume_offset"))
 
 
-def ranges_between(commits: DataFrame, behind: str, ahead: str) -> DataFrame:
-    """Per partition, ``start_offset`` and ``end_offset`` from the positions of two groups."""
+def position_of(commits: DataFrame, group: str) -> Offsets:
+    """The ``positions`` of one consumer group."""
+    return collect_offsets(commits.where(F.col("consumer_group") == group), _latest())
 
-    def position_of(group: str) -> Column:
-        return F.max(F.when(F.col("consumer_group") == group, F.col("resume_offset")))
 
-    return (
-        positions(commits.where(F.col("consumer_group").isin(behind, ahead)))
-        .groupBy(*PARTITION)
-        .agg(position_of(behind).alias("start_offset"), position_of(ahead).alias("end_offset"))
-    )
-
-
-def read_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each message from its partition's ``start_offset`` up to but without ``end_offset``, once.
-
-    A missing bound, or a partition missing from ``ranges``, leaves that side open.
-    """
-    return (
-        lookup(messages, ranges, PARTITION, "left")
-        .where("start_offset IS NULL OR msg_offset >= start_offset")
-        .where("end_offset IS NULL OR msg_offset < end_offset")
-        .select(*messages.columns)
-        .distinct()
-    )
+def range_between(commits: DataFrame, behind: str, ahead: str) -> OffsetRange:
+    """What the group ``ahead`` has read and the group ``behind`` has not."""
+    return OffsetRange(position_of(commits, behind), position_of(commits, ahead))
 
 
 def audit_offsets(messages: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
@@ -123,6 +105,10 @@ def consumer_lag(
     )
 
 
+def _latest() -> Column:
+    return F.max_by("next_offset", F.struct("commit_time", "commit_id"))
+
+
 def _blocks(messages: DataFrame, block_bits: int) -> DataFrame:
     """Per block its ``deliveries`` and its at most ``2 ** block_bits`` sorted ``entries``."""
     entries = F.sort_array(F.collect_set(F.struct("msg_offset", "msg_time")))

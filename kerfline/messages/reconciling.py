@@ -10,9 +10,10 @@ from kerfline.documents.reading import with_fields
 from kerfline.functions.values import digest, valid_text
 from kerfline.logs.parsing import good_lines
 from kerfline.logs.schema import cut_fields
-from kerfline.messages.offsets import PARTITION, positions
+from kerfline.messages.offsets import position_of, positions
 from kerfline.messages.parsing import CUT_LOG_TOPIC, statuses
 from kerfline.operators.joins import lookup
+from kerfline.sources.offset_ranges import PARTITION, OffsetRange
 
 
 def reconcile_with_log(messages: DataFrame, lines: DataFrame) -> DataFrame:
@@ -40,7 +41,8 @@ def reconcile_with_store(
 ) -> DataFrame:
     """The ``MsgID``s that consumer ``group`` has read more or less often than they are stored."""
     standing = positions(commits.where(F.col("consumer_group") == group))
-    consumed = lookup(messages, standing, PARTITION).where("msg_offset < resume_offset")
+    before_position = messages.where(OffsetRange(end=position_of(commits, group)).holds())
+    consumed = lookup(before_position, standing, PARTITION, "left_semi")
     read = statuses(consumed, "MsgID").select("MsgID", F.lit(False).alias("stored"))
     stored = with_fields(documents, ["MsgID"]).select("MsgID", F.lit(True).alias("stored"))
     verdict = """CASE WHEN stored_count = 0 THEN 'lost'

@@ -1,17 +1,24 @@
 """Plans that read the recorded topics as a batch."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.messages import offsets, reconciling, senders, traffic
-from kerfline.messages.parsing import STATUS_TOPIC, as_text
-from kerfline.sources.tables import read_table, read_texts
+from kerfline.messages.parsing import COORDINATES, STATUS_TOPIC, as_text
+from kerfline.sources.broker import RecordedSource
+from kerfline.sources.tables import read_table, read_texts, table_path
+from kerfline.tables.topic_archive import TopicArchive
 from kerfline.tables.typed_statuses import write_typed_statuses
 from kerfline.workspace import new_folder
 
 # The consumer groups that fill the document collection and that feed the console.
 STORE_GROUP, CONSOLE_GROUP = "store", "console"
 
+# The moment at which the first run of the archive ends.
+FIRST_ARCHIVE_RUN = datetime(2025, 3, 12, tzinfo=timezone.utc)
+
 
 def status_documents_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine topic as a typed table that names the fields it could not convert."""
@@ -21,15 +28,23 @@ def status_documents_typed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machine messages that the console consumer has seen and the store consumer lacks."""
-    on_topic = F.col("topic") == STATUS_TOPIC
-    commits = read_table(spark, data_dir, "offset_commits").where(on_topic)
-    messages = read_table(spark, data_dir, "machine_messages").where(on_topic)
-    ranges = offsets.ranges_between(commits, behind=STORE_GROUP, ahead=CONSOLE_GROUP)
-    return as_text(offsets.read_ranges(messages, ranges)).select(
+    commits = read_table(spark, data_dir, "offset_commits").where(F.col("topic") == STATUS_TOPIC)
+    lacking = offsets.range_between(commits, behind=STORE_GROUP, ahead=CONSOLE_GROUP)
+    source = RecordedSource(spark, table_path(data_dir, "machine_messages"))
+    return as_text(source.read([STATUS_TOPIC], lacking).distinct()).select(
         "msg_partition", "msg_offset", "msg_time", "key", "value"
     )
 
 
+def topic_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All topics archived in three runs: up to a moment, then the rest, then nothing new."""
+    source = RecordedSource(spark, table_path(data_dir, "machine_messages"))
+    archive = TopicArchive(spark, new_folder(spark, "topic-archive"))
+    for until in (FIRST_ARCHIVE_RUN, None, None):
+        archive.load(source, until=until)
+    return archive.read().select(*COORDINATES, "run_no", "dt", "msg_time", "msg_key", "msg_value")
+
+
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's missing offsets, redeliveries and clock reversals."""
     return offsets.audit_offsets(read_table(spark, data_dir, "machine_messages"))

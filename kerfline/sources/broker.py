@@ -1,7 +1,8 @@
 """Message topics, from a live Kafka cluster or from a recording of one.
 
 Both sources give the broker's record: ``msg_key``, ``msg_value``, ``topic``, ``msg_partition``,
-``msg_offset``, ``msg_time`` and ``time_type``. A job therefore runs on either unchanged.
+``msg_offset``, ``msg_time`` and ``time_type``. A job therefore runs on either unchanged. Wherever
+topics are named, naming none means all of them.
 """
 
 import json
@@ -10,13 +11,12 @@ from dataclasses import dataclass, field
 from datetime import datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline import storage
-from kerfline.operators.joins import broadcast_if_small
+from kerfline.sources.offset_ranges import OffsetRange, Offsets, collect_offsets
 from kerfline.sources.tables import MESSAGES, spread_small_input
-from kerfline.workspace import stage
 
 KAFKA_SCHEME = "kafka://"
 
@@ -30,12 +30,24 @@ _KAFKA_COLUMNS = {
     "timestampType": "time_type",
 }
 
+# How that source is told to start at a partition's beginning, or to go on to its end.
+_EARLIEST, _LATEST = -2, -1
+
 
 class MessageSource(Protocol):
-    """Where a streaming job gets its messages."""
+    """Where a job gets its messages."""
+
+    def stream(self, topics: Sequence[str] = ()) -> DataFrame:
+        """Follow ``topics`` from their earliest offsets."""
+
+    def stream_new(self, topics: Sequence[str], start_record: str) -> DataFrame:
+        """Follow ``topics`` from their latest offsets at the first start of a job.
+
+        ``start_record`` is a file of that job, in which the source may note those offsets.
+        """
 
-    def stream(self, topics: Sequence[str] = (), from_latest: bool = False) -> DataFrame:
-        """Follow ``topics``, or all topics, from the earliest or from the latest offsets."""
+    def read(self, topics: Sequence[str], offsets: OffsetRange) -> DataFrame:
+        """The deliveries in a range of offsets, as a batch; no others are fetched."""
 
 
 @dataclass(frozen=True)
@@ -52,38 +64,65 @@ class KafkaSource:
     messages_per_task: int = 500_000
     connector: str = "kafka"
 
-    def stream(self, topics: Sequence[str] = (), from_latest: bool = False) -> DataFrame:
-        """Follow ``topics``, or all topics, from the earliest or from the latest offsets."""
-        options = self._options(
-            topics,
-            startingOffsets="latest" if from_latest else "earliest",
-            maxOffsetsPerTrigger=str(self.messages_per_batch),
-        )
-        records = self.spark.readStream.format(self.connector).options(**options).load()
-        return records.withColumnsRenamed(_KAFKA_COLUMNS)
+    def stream(self, topics: Sequence[str] = ()) -> DataFrame:
+        """Follow ``topics`` from their earliest offsets."""
+        return self._stream(topics, "earliest")
+
+    def stream_new(self, topics: Sequence[str], start_record: str) -> DataFrame:
+        """Follow ``topics`` from their latest offsets, which the connector itself remembers."""
+        return self._stream(topics, "latest")
+
+    def read(self, topics: Sequence[str], offsets: OffsetRange) -> DataFrame:
+        """The deliveries in a range of offsets, as a batch."""
+        wanted: dict[str, list[int]] = {}
+        for topic, number in filter(offsets.may_hold, self.partitions(topics)):
+            wanted.setdefault(topic, []).append(number)
+        if not wanted:
+            return self.spark.read.schema(MESSAGES).parquet()
+
+        def spelled(bounds: Offsets, otherwise: int) -> str:
+            return json.dumps(
+                {
+                    topic: {number: bounds.get((topic, number), otherwise) for number in numbers}
+                    for topic, numbers in wanted.items()
+                }
+            )
 
-    def read(
-        self,
-        topic: str,
-        start: Mapping[int, int] | None = None,
-        end: Mapping[int, int] | None = None,
-    ) -> DataFrame:
-        """One topic as a batch, from ``start`` up to but without ``end``, given per partition."""
-        options = self._options(
-            [topic],
-            startingOffsets=json.dumps({topic: start}) if start else "earliest",
-            endingOffsets=json.dumps({topic: end}) if end else "latest",
-        )
-        records = self.spark.read.format(self.connector).options(**options).load()
+        span = {"assign": json.dumps(wanted), "startingOffsets": spelled(offsets.start, _EARLIEST)}
+        if offsets.until:
+            span["endingTimestamp"] = str(round(offsets.until.timestamp() * 1000))
+        else:
+            span["endingOffsets"] = spelled(offsets.end, _LATEST)
+        records = self.spark.read.format(self.connector).options(**self._options(span)).load()
         return records.withColumnsRenamed(_KAFKA_COLUMNS)
 
-    def _options(self, topics: Sequence[str], **offsets: str) -> dict[str, str]:
+    def partitions(self, topics: Sequence[str]) -> list[tuple[str, int]]:
+        """Ask the cluster for the partitions of ``topics``, since a range must name them all."""
+        jvm = self.spark._jvm
+        settings = jvm.java.util.Properties()
+        for key, value in self._options({}).items():
+            if key.startswith("kafka."):
+                settings.put(key.removeprefix("kafka."), value)
+        admin = getattr(jvm, "org.apache.kafka.clients.admin.AdminClient").create(settings)
+        try:
+            names = list(topics or admin.listTopics().names().get())
+            described = admin.describeTopics(names).allTopicNames().get()
+            return [(name, each.partition()) for name in names for each in described[name].partitions()]
+        finally:
+            admin.close()
+
+    def _stream(self, topics: Sequence[str], start: str) -> DataFrame:
         subscription = {"subscribe": ",".join(topics)} if topics else {"subscribePattern": ".*"}
+        pace = {"startingOffsets": start, "maxOffsetsPerTrigger": str(self.messages_per_batch)}
+        reader = self.spark.readStream.format(self.connector)
+        records = reader.options(**self._options(subscription | pace)).load()
+        return records.withColumnsRenamed(_KAFKA_COLUMNS)
+
+    def _options(self, request: Mapping[str, str]) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
             "maxRecordsPerPartition": str(self.messages_per_task),
-            **subscription,
-            **offsets,
+            **request,
             **self.options,
         }
 
@@ -92,8 +131,8 @@ class KafkaSource:
 class RecordedSource:
     """Broker records in a Parquet file, or in a folder that may keep receiving files.
 
-    ``start_moment`` replays the recording as if the job had started then: the latest offsets are
-    those of that moment. Without it they are the latest on record at each start of the job.
+    ``start_moment`` replays the recording as if a job had first started then: the latest offsets
+    are those of that moment, not the latest on record.
     """
 
     spark: SparkSession
@@ -101,19 +140,40 @@ class RecordedSource:
     files_per_batch: int = 1_000
     start_moment: datetime | None = None
 
-    def stream(self, topics: Sequence[str] = (), from_latest: bool = False) -> DataFrame:
-        """Follow ``topics``, or all topics, from the earliest or from the latest offsets."""
-        subscribed = F.col("topic").isin(*topics) if topics else F.lit(True)
+    def stream(self, topics: Sequence[str] = ()) -> DataFrame:
+        """Follow ``topics`` from their earliest offsets."""
+        return self._stream(_is_on(topics))
+
+    def stream_new(self, topics: Sequence[str], start_record: str) -> DataFrame:
+        """Follow ``topics`` from the offsets in ``start_record``, which the first start writes."""
+        noted = storage.read_json(self.spark, start_record)
+        if noted is None:
+            backlog = self._recorded(topics)
+            if self.start_moment:
+                backlog = backlog.where(F.col("msg_time") < self.start_moment)
+            noted = list(collect_offsets(backlog, F.max("msg_offset") + 1).items())
+            storage.write_json(self.spark, start_record, noted)
+        beyond = OffsetRange(start={tuple(partition): offset for partition, offset in noted})
+        return self._stream(_is_on(topics) & beyond.holds())
+
+    def read(self, topics: Sequence[str], offsets: OffsetRange) -> DataFrame:
+        """The deliveries in a range of offsets, whose bounds reach the scan of the files."""
+        recorded = self._recorded(topics)
+        if offsets.until:
+            later = recorded.where(F.col("msg_time") >= offsets.until)
+            offsets = OffsetRange(offsets.start, collect_offsets(later, F.min("msg_offset")))
+        return recorded.where(offsets.holds())
+
+    def _recorded(self, topics: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(MESSAGES).parquet(self.location).where(_is_on(topics))
+
+    def _stream(self, wanted: Column) -> DataFrame:
         records = (
             self.spark.readStream.schema(MESSAGES)
             .options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
             .parquet(self._watched_path())
-            .where(subscribed)
         )
-        if from_latest:
-            backlog = self.spark.read.schema(MESSAGES).parquet(self.location).where(subscribed)
-            records = self._beyond(records, backlog)
-        return spread_small_input(records, self.location, "msg_offset")
+        return spread_small_input(records.where(wanted), self.location, "msg_offset")
 
     def _watched_path(self) -> str:
         """Spark streams from folders and globs only, so a single file becomes a glob for itself."""
@@ -122,18 +182,6 @@ class RecordedSource:
         folder, slash, name = self.location.rpartition("/")
         return f"{folder}{slash}{{{name}}}"
 
-    def _beyond(self, records: DataFrame, backlog: DataFrame) -> DataFrame:
-        if self.start_moment:
-            backlog = backlog.where(F.col("msg_time") < self.start_moment)
-        ends = backlog.groupBy("topic", "msg_partition").agg(F.max("msg_offset").alias("last_old"))
-        return (
-            records.join(
-                broadcast_if_small(stage(ends, "backlog")), ["topic", "msg_partition"], "left"
-            )
-            .where("last_old IS NULL OR msg_offset > last_old")
-            .select(*records.columns)
-        )
-
 
 def open_source(
     spark: SparkSession, address: str, options: Mapping[str, str] | None = None
@@ -142,3 +190,7 @@ def open_source(
     if address.startswith(KAFKA_SCHEME):
         return KafkaSource(spark, address.removeprefix(KAFKA_SCHEME), options or {})
     return RecordedSource(spark, address)
+
+
+def _is_on(topics: Sequence[str]) -> Column:
+    return F.col("topic").isin(*topics) if topics else F.lit(True)

@@ -40,15 +40,22 @@ def read_log_days(
 
 
 def stream_log_files(
-    spark: SparkSession, folder: str, file_pattern: str = "*", files_per_batch: int = 10_000
+    spark: SparkSession,
+    folder: str,
+    file_pattern: str = "*",
+    files_per_batch: int = 10_000,
+    archive: str | None = None,
 ) -> DataFrame:
     """The lines of each file that appears in the dated folders below ``folder``, as a stream.
 
-    Files must appear whole, as by a rename: lines added to a file later are not picked up.
+    Files must appear whole, as by a rename: lines added to a file later are not picked up. Every
+    batch lists the whole folder. To keep that short, Spark can move finished files to an
+    ``archive`` folder outside it, on the same file system.
     """
+    archiving = {"cleanSource": "archive", "sourceArchiveDir": archive} if archive else {}
     files = (
         spark.readStream.schema("value string, dt date")
-        .options(pathGlobFilter=file_pattern, maxFilesPerTrigger=files_per_batch)
+        .options(pathGlobFilter=file_pattern, maxFilesPerTrigger=files_per_batch, **archiving)
         # By default a file is skipped if it was written a week before the newest one.
         .option("maxFileAge", "36500d")
         .text(folder)

@@ -23,6 +23,10 @@ SCHEMAS = {
         "commit_id bigint, consumer_group string, topic string, msg_partition int, "
         "next_offset bigint, commit_time timestamp"
     ),
+    "dead_letter_repairs": (
+        "repair_id bigint, topic string, msg_partition int, msg_offset bigint, "
+        "repaired_value binary, repaired_at timestamp"
+    ),
     "call_records": "record_id bigint, cells array<string>",
     "cut_inspections": "inspection_id bigint, cut_id string, inspected_at timestamp, defect int",
     "machines": "machine_id string, plant string, machine_model string",

@@ -1,10 +1,12 @@
 """Watch a topic on the console, and count what passes."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.messages.parsing import as_text
-from kerfline.sinks.console import preview, report_count
+from kerfline.sinks.console import PREVIEW_ROWS, preview, report_count
 from kerfline.sinks.folder_table import FolderTable, MergeTable
 from kerfline.sources.broker import MessageSource
 from kerfline.streaming.runner import Job, run_batches
@@ -15,34 +17,36 @@ _TOTALS = (
 )
 
 
-def show_values(
-    source: MessageSource, topic: str, job: Job, transcript: FolderTable | None = None
-) -> None:
-    """Show the values of a topic as text, from its beginning."""
-    _show(as_text(source.stream([topic])).select("value"), job, transcript)
+@dataclass(frozen=True)
+class Console:
+    """Shows so many ``rows`` of each batch, or all for None; a ``transcript`` always gets all.
 
+    Spark's console sink would fetch the whole batch even to show its head.
+    """
 
-def show_new_messages(
-    source: MessageSource, topic: str, job: Job, transcript: FolderTable | None = None
-) -> None:
-    """Print the broker's record schema, then show key and value of each message from now on."""
-    records = source.stream([topic], from_latest=True)
-    records.printSchema()
-    _show(as_text(records).select("key", "value"), job, transcript)
+    rows: int | None = PREVIEW_ROWS
+    transcript: FolderTable | None = None
 
+    def show(self, batch: DataFrame, label: str) -> None:
+        """Take one batch."""
+        preview(batch, f"Batch {label}", batch.count() if self.rows is None else self.rows)
+        if self.transcript:
+            self.transcript.append(batch, label)
 
-def _show(rows: DataFrame, job: Job, transcript: FolderTable | None) -> None:
-    """Show the head of each batch; a ``transcript`` table receives all of it.
 
-    Spark's console sink prints the same 20 rows, but fetches the whole batch to do so.
-    """
+def show_values(source: MessageSource, topic: str, job: Job, console: Console) -> None:
+    """Show the values of a topic as text, from its beginning."""
+    run_batches(as_text(source.stream([topic])).select("value"), job, console.show)
+
 
-    def handle(batch: DataFrame, label: str) -> None:
-        preview(batch, f"Batch {label}")
-        if transcript:
-            transcript.append(batch, label)
+def show_new_messages(source: MessageSource, topic: str, job: Job, console: Console) -> None:
+    """Print the broker's record schema, then show key and value of each message from now on.
 
-    run_batches(rows, job, handle)
+    A resumed job also shows what arrived while it was stopped.
+    """
+    records = source.stream_new([topic], job.path("start_offsets.json"))
+    records.printSchema()
+    run_batches(as_text(records).select("key", "value"), job, console.show)
 
 
 def count_records(source: MessageSource, job: Job) -> DataFrame:

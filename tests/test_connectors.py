@@ -17,24 +17,32 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
+from kerfline.documents.maintenance import remove_copies
 from kerfline.sinks.collections import open_collection
 from kerfline.sources.broker import KafkaSource, open_source
+from kerfline.sources.offset_ranges import OffsetRange
+from kerfline.sources.tables import DOCUMENTS
 from kerfline.streaming.runner import Job
 from kerfline.streaming.storing import store_documents
-from tests.comparison import column
+from tests.builders import frame, moment
+from tests.comparison import column, records
 
 STORE = "mongodb://user:made-up@db.example/plant"
 
 
 @pytest.fixture(scope="module")
 def saved(spark, tmp_path_factory) -> Path:
-    """Registers a broker whose one message spells its options, and a store that writes a file."""
-    path = tmp_path_factory.mktemp("store") / "saved.json"
+    """Registers a broker whose one message spells its options, and a store of one file a document.
+
+    Like the real connector under these options, the store parses each string as JSON and leaves
+    out the columns that are null.
+    """
+    path = tmp_path_factory.mktemp("store")
 
     class Reader(DataSourceReader):
         def __init__(self, options) -> None:
             value = json.dumps(dict(options)).encode()
-            self.records = [(None, value, options["subscribe"], 3, 0, datetime(2025, 3, 4), 0)]
+            self.records = [(None, value, options.get("subscribe"), 3, 0, datetime(2025, 3, 4), 0)]
 
         def read(self, partition):
             return iter(self.records)
@@ -54,10 +62,30 @@ def saved(spark, tmp_path_factory) -> Path:
             self.options = dict(options)
 
         def write(self, rows):
+            folder = path / self.options["collection"]
+            folder.mkdir(exist_ok=True)
             for row in rows:
-                path.write_text(json.dumps({**self.options, **row.asDict()}, default=str))
+                document = {
+                    key: json.loads(value) if isinstance(value, str) else {"$date": value.timestamp()}
+                    for key, value in row.asDict().items()
+                    if value is not None
+                }
+                record = {"options": self.options, "document": document}
+                (folder / row["_id"].encode().hex()).write_text(json.dumps(record))
             return WriterCommitMessage()
 
+    class StoreReader(DataSourceReader):
+        def __init__(self, options) -> None:
+            self.folder = path / options["collection"]
+            (self.hidden,) = json.loads(options["aggregation.pipeline"])[0]["$match"]
+
+        def read(self, partition):
+            for file in self.folder.iterdir():
+                document = json.loads(file.read_text())["document"]
+                stamp = document.get("log_time")
+                if self.hidden not in document:
+                    yield json.dumps(document), stamp and datetime.fromtimestamp(stamp["$date"])
+
     class Kafka(DataSource):
         @classmethod
         def name(cls):
@@ -83,6 +111,9 @@ def saved(spark, tmp_path_factory) -> Path:
         def writer(self, schema, overwrite):
             return Writer(self.options)
 
+        def reader(self, schema):
+            return StoreReader(self.options)
+
     spark.dataSource.register(Kafka)
     spark.dataSource.register(MongoDB)
     return path
@@ -94,18 +125,38 @@ def test_documents_flow_from_kafka_to_mongodb(spark, saved, tmp_path):
     collection = open_collection(spark, STORE, "statuses")
     store_documents(source, collection, Job(str(tmp_path), bounded=True))
 
-    write = json.loads(saved.read_text())
+    (record,) = (json.loads(file.read_text()) for file in (saved / "statuses").iterdir())
+    write, read = record["options"], record["document"]
     assert (write["connection.uri"], write["collection"]) == (STORE, "statuses")
-    assert (write["_id"], write["operationtype"]) == ("machine-status:3:0", "replace")
-    read = json.loads(write["document"])
+    assert (read["_id"], write["operationtype"]) == ("machine-status:3:0", "replace")
+    assert (write["convertjson"], write["ignorenullvalues"]) == ("any", "true")
+    assert list(read["log_time"]) == ["$date"]
     assert read["kafka.bootstrap.servers"] == "one.example:9092"
     assert (read["startingoffsets"], read["failondataloss"]) == ("earliest", "false")
     assert "made-up" not in repr(collection)
 
 
-def test_a_range_of_offsets_is_read_as_a_batch(spark, saved):
+def test_documents_keep_their_members_through_a_database(spark, saved, tmp_path):
+    foreign = {"a": None, "A": "1", "b.c": {"d": [2**63 - 1, 1.5, True]}}
+    object_id = '{"$oid":"0123456789abcdef01234567"}'
+    rows = [(object_id, json.dumps(foreign), None), ('quoted "id"', '{"_id":7}', moment(0))]
+    collection = open_collection(spark, STORE, "mixed")
+    collection.upsert(frame(spark, DOCUMENTS, [*rows, ("~copy", json.dumps(foreign), None)]))
+    stored = [json.loads(file.read_text())["document"] for file in (saved / "mixed").iterdir()]
+    assert {"_id": json.loads(object_id), **foreign} in stored
+
+    remove_copies(collection.read(), collection, str(tmp_path / "removed"))
+    assert {row["doc_id"]: json.loads(row["doc_text"]) for row in records(collection.read())} == {
+        object_id: foreign,
+        'quoted "id"': {"_id_as_sent": 7, "log_time": "2025-03-04T12:00:00.000Z"},
+    }
+
+
+def test_a_range_names_every_partition_that_it_may_touch(spark, saved, monkeypatch):
+    monkeypatch.setattr(KafkaSource, "partitions", lambda *_: [("t", 0), ("t", 1), ("t", 2)])
     source = KafkaSource(spark, "one.example:9092", connector="kafka-stand-in")
-    messages = source.read("cut-log", start={0: 5}, end={0: 9})
-    (read,) = map(json.loads, column(messages, "msg_value"))
-    assert json.loads(read["startingoffsets"]) == {"cut-log": {"0": 5}}
-    assert json.loads(read["endingoffsets"]) == {"cut-log": {"0": 9}}
+    offsets = OffsetRange(start={("t", 0): 5, ("t", 2): 9}, end={("t", 0): 9, ("t", 2): 4})
+    (read,) = map(json.loads, column(source.read(["t"], offsets), "msg_value"))
+    assert json.loads(read["assign"]) == {"t": [0, 1]}
+    assert json.loads(read["startingoffsets"]) == {"t": {"0": 5, "1": -2}}
+    assert json.loads(read["endingoffsets"]) == {"t": {"0": 9, "1": -1}}
