@@ -1,16 +1,38 @@
 """Plans that fill, repair, export and describe document collections."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfline.documents import building, cuts, maintenance, paths
+from kerfline.documents import building, cuts, maintenance, paths, retention
 from kerfline.documents.reading import field_count, with_fields
+from kerfline.documents.search import Condition, search
+from kerfline.functions.json_editing import without_members
+from kerfline.functions.json_text import is_object, object_keys
 from kerfline.functions.values import as_number, valid_text
-from kerfline.messages.parsing import STATUS_TOPIC
+from kerfline.messages.parsing import COORDINATES, STATUS_TOPIC, status_deliveries
+from kerfline.operators.evaluation import with_column_once
 from kerfline.sinks.collections import FolderCollection
 from kerfline.sources.tables import read_table, read_texts
 from kerfline.workspace import new_folder
 
+# The cutoffs of three runs that move old documents to the archive; the last repeats the second.
+RETENTION_CUTOFFS = [datetime(2025, 3, day, 12, tzinfo=timezone.utc) for day in (3, 4, 4)]
+
+# The standing searches of the control room.
+SEARCHES = {
+    "machine": [Condition.of("MachineID=M0007")],
+    "alarm": [Condition.of("Alarm.Code=E101")],
+    "hot": [Condition.of("State=RUN"), Condition.of("Temp>60")],
+}
+
+# The members that a store adds to a document.
+_STORE_MEMBERS = ("_id", building.STAMP)
+
+# Sets the opaque ids of imported documents apart from those that messages get.
+_IMPORTED = "imported/"
+
 
 def cut_documents_save(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested document per cut, saved in bulk and read back from the collection."""
@@ -58,8 +80,51 @@ def documents_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def documents_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each stored document is once the old ones have been moved to the archive."""
+    folder = new_folder(spark, "retention")
+    collection = FolderCollection(spark, f"{folder}/collection")
+    collection.replace(_stored_objects(spark, data_dir))
+    archive = retention.document_archive(spark, f"{folder}/archive")
+    for cutoff in RETENTION_CUTOFFS:
+        retention.archive_old_documents(collection, archive, cutoff)
+
+    staying = collection.read().withColumn("place", F.lit("collection"))
+    moved = archive.read().withColumn("place", F.lit("archive"))
+    document = without_members("doc_text", *_STORE_MEMBERS).alias("document")
+    both = with_fields(staying.unionByName(moved, allowMissingColumns=True), ["MsgID"])
+    return both.select("doc_id", "place", "dt", building.STAMP, "MsgID", document)
+
+
+def documents_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the ``SEARCHES`` find in a collection of the stored documents and all statuses."""
+    collection = FolderCollection(spark, new_folder(spark, "searched-documents"))
+    imported_id = F.concat(F.lit(_IMPORTED), "doc_id")
+    collection.insert(_stored_objects(spark, data_dir).withColumn("doc_id", imported_id), "import")
+    statuses = status_deliveries(read_texts(spark, data_dir, "machine_messages"))
+    statuses = statuses.select(*COORDINATES, "doc_text", "reason").distinct()
+    collection.insert(building.message_documents(statuses), "statuses")
+
+    found = with_fields(search(collection, SEARCHES), ["MsgID", "MachineID"])
+    is_imported = F.col("doc_id").startswith(_IMPORTED)
+    names = F.array_except(object_keys("doc_text"), F.lit(list(_STORE_MEMBERS)))
+    return building.with_message_origin(found).select(
+        "search_name",
+        F.when(is_imported, F.substr("doc_id", F.lit(len(_IMPORTED) + 1))).alias("stored_doc_id"),
+        *[F.when(~is_imported, F.col(name)).alias(name) for name in ("msg_partition", "msg_offset")],
+        "MsgID",
+        "MachineID",
+        F.sort_array(names).alias("member_names"),
+    )
+
+
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path in the machine statuses, with the JSON types found there and how often."""
     on_topic = read_texts(spark, data_dir, "machine_messages").where(F.col("topic") == STATUS_TOPIC)
     text = valid_text("msg_value").alias("doc_text")
     return paths.path_profile(on_topic.select("msg_partition", "msg_offset", text))
+
+
+def _stored_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+    stored = read_texts(spark, data_dir, "stored_documents")
+    return with_column_once(stored, "usable", is_object("doc_text")).where("usable").drop("usable")
