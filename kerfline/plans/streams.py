@@ -7,24 +7,29 @@ from pyspark.sql import functions as F
 
 from kerfline.documents.building import with_message_origin
 from kerfline.documents.reading import field_count, with_fields
-from kerfline.messages.parsing import CUT_LOG_TOPIC, STATUS_TOPIC, TEST_TOPIC
+from kerfline.documents.replay import replay_dead_letters
+from kerfline.messages.parsing import COORDINATES, CUT_LOG_TOPIC, STATUS_TOPIC, TEST_TOPIC
 from kerfline.sinks.collections import FolderCollection
 from kerfline.sinks.folder_table import FolderTable
 from kerfline.sources.broker import RecordedSource
 from kerfline.sources.tables import read_table, table_path
-from kerfline.streaming import cut_log, cutoff, display, monitoring, storing
+from kerfline.streaming import alarm_matches, cut_log, cutoff, display, monitoring, storing
 from kerfline.streaming.runner import Job
 from kerfline.workspace import new_folder
 
 # The moment of the recording at which the plan that follows only new messages joins in.
 JOIN_MOMENT = datetime(2025, 3, 10, tzinfo=timezone.utc)
 
+# The moment up to which repairs have been handed in when the dead letters are first replayed.
+FIRST_REPLAY = datetime(2025, 3, 12, tzinfo=timezone.utc)
+
 
 def stream_machine_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value of the machine topic as text, as passed to the console."""
     job = _new_job(spark, "machine-console")
     transcript = FolderTable(spark, job.path("transcript"), "value string")
-    display.show_values(_recording(spark, data_dir), STATUS_TOPIC, job, transcript)
+    console = display.Console(transcript=transcript)
+    display.show_values(_recording(spark, data_dir), STATUS_TOPIC, job, console)
     return transcript.read()
 
 
@@ -32,7 +37,8 @@ def stream_key_value_console(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key and value of the test topic's messages beyond its backlog, as passed to the console."""
     job = _new_job(spark, "key-value-console")
     transcript = FolderTable(spark, job.path("transcript"), "key string, value string")
-    display.show_new_messages(_recording(spark, data_dir, JOIN_MOMENT), TEST_TOPIC, job, transcript)
+    console = display.Console(transcript=transcript)
+    display.show_new_messages(_recording(spark, data_dir, JOIN_MOMENT), TEST_TOPIC, job, console)
     return transcript.read()
 
 
@@ -67,6 +73,29 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return storing.dead_letter_table(spark, job).read()
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every message after storing, and replaying the early and then all repairs."""
+    job = _new_job(spark, "replay")
+    collection = FolderCollection(spark, job.path("collection"))
+    topics = [STATUS_TOPIC, CUT_LOG_TOPIC]
+    storing.store_documents(_recording(spark, data_dir), collection, job, topics)
+    repairs = read_table(spark, data_dir, "dead_letter_repairs")
+    for handed_in in (repairs.where(F.col("repaired_at") < FIRST_REPLAY), repairs, repairs):
+        log = replay_dead_letters(storing.dead_letter_table(spark, job), handed_in, collection)
+
+    documents = with_fields(with_message_origin(collection.read()), ["MachineID"])
+    stored = documents.join(log.settled.read().drop("doc_text"), list(COORDINATES), "left").select(
+        *COORDINATES,
+        F.nvl2("repair_id", F.lit("replayed"), F.lit("original")).alias("outcome"),
+        "repair_id",
+        "MachineID",
+        field_count().alias("field_count"),
+        F.col("doc_text").alias("document"),
+    )
+    dead = log.open_letters().select(*COORDINATES, F.lit("dead").alias("outcome"))
+    return stored.unionByName(dead, allowMissingColumns=True)
+
+
 def stream_dedup_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine status once, although senders retry and the broker redelivers."""
     job = _new_job(spark, "distinct-statuses")
@@ -90,7 +119,7 @@ def stream_flatten_cut_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_report_alarm_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live cut reports matched with the alarms of the same cut within five minutes."""
     job = _new_job(spark, "alarm-matches")
-    return cut_log.match_reports_with_alarms(_recording(spark, data_dir), job)
+    return alarm_matches.match_reports_with_alarms(_recording(spark, data_dir), job)
 
 
 def stream_latest_machine_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,31 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfline.analytics.machines import ALARM
-from kerfline.functions.values import as_time, valid_text
+from kerfline.functions.values import valid_text
 from kerfline.logs.completion import REPORT_COLUMNS, THRESHOLD, completion_report
 from kerfline.logs.parsing import (
     flatten,
     flatten_or_reject,
-    good_lines,
     judge_lines,
     parse_lines,
     rejection_reason,
 )
 from kerfline.logs.schema import Field, cut_fields, with_distinct_columns
-from kerfline.messages.parsing import (
-    CUT_LOG_TOPIC,
-    STATUS_TOPIC,
-    dead_letters,
-    payload_fault,
-    status_deliveries,
-    timed,
-)
+from kerfline.messages.parsing import CUT_LOG_TOPIC, dead_letters, payload_fault
 from kerfline.sinks.folder_table import FolderTable
 from kerfline.sinks.verdicts import VERDICT, accepted, with_verdict
 from kerfline.sources.broker import MessageSource
 from kerfline.sources.log_files import stream_log_files
-from kerfline.streaming.copies import drop_copies
 from kerfline.streaming.deliveries import run_once_per_message
 from kerfline.streaming.runner import Job, run_into_table
 from kerfline.streaming.storing import dead_letter_table, keep_bytes_of_rejects
@@ -41,7 +31,7 @@ def report_completion(source: MessageSource, job: Job, threshold: float = THRESH
 
     Messages that are no good lines go to the job's ``dead_letter_table``.
     """
-    parsed = parse_lines(_topic_lines(source), cut_fields(*REPORT_COLUMNS))
+    parsed = parse_lines(topic_lines(source), cut_fields(*REPORT_COLUMNS))
     judged = parsed.withColumn("reason", F.coalesce(payload_fault(), rejection_reason()))
 
     def report_of(messages: DataFrame) -> DataFrame:
@@ -64,73 +54,25 @@ def report_completion(source: MessageSource, job: Job, threshold: float = THRESH
 
 
 def ingest_log_folder(
-    spark: SparkSession, folder: str, job: Job, fields: Sequence[Field], file_pattern: str = "*"
+    spark: SparkSession,
+    folder: str,
+    job: Job,
+    fields: Sequence[Field],
+    file_pattern: str = "*",
+    archive: str | None = None,
 ) -> DataFrame:
     """Flatten each new file of a log ``folder`` into a table, once, and return that table.
 
-    Bad lines are quarantined in the same table, with their text and the reason.
+    Bad lines are quarantined in the same table, with their text and the reason. For ``archive``, see
+    ``stream_log_files``.
     """
-    lines = stream_log_files(spark, folder, file_pattern)
+    lines = stream_log_files(spark, folder, file_pattern, archive=archive)
     fields = with_distinct_columns(fields, taken=[*lines.columns, "row_no", "reason", VERDICT])
     rows = with_verdict(flatten_or_reject(judge_lines(lines, fields)), F.isnull("reason"))
     table = run_into_table(rows, job, "rows", partition_by=[VERDICT])
     return accepted(table).drop("line_text", "reason")
 
 
-def match_reports_with_alarms(
-    source: MessageSource, job: Job, seconds: int = 300, salts: int = 4
-) -> DataFrame:
-    """Append each report and alarm of one cut, at most ``seconds`` apart, to a returned table.
-
-    Either side may come any time later, so Spark's state keeps the cut, time and origin of all of
-    them. A cut is split into slots of time, and a slot's reports into ``salts`` parts, so that a
-    report meets only nearby alarms and a busy cut is spread over many tasks. Neither number may
-    change once the job has started.
-    """
-    slot = 2 * seconds
-    reports = _timed_reports(source).selectExpr(
-        "*",
-        f"floor(report_second / {slot}) AS slot",
-        f"pmod(hash(report_partition, report_offset), {salts}) AS salt",
-    )
-    first, last = (F.floor((F.col("alarm_second") + reach) / slot) for reach in (-seconds, seconds))
-    alarms = (
-        _cut_alarms(source)
-        .withColumn("slot", F.explode(F.sequence(first, last)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
-    )
-    origins = ("report_partition", "report_offset", "alarm_partition", "alarm_offset")
-    matches = (
-        reports.join(alarms, ["CutID", "slot", "salt"])
-        .withColumn("seconds_after", F.col("alarm_second") - F.col("report_second"))
-        .where(F.abs("seconds_after") <= seconds)
-        .select(*origins, "CutID", "seconds_after", "alarm_code")
-    )
-    return run_into_table(matches, job, "matches")
-
-
-def _timed_reports(source: MessageSource) -> DataFrame:
-    reports = (
-        good_lines(_topic_lines(source), cut_fields("CutID", "EventTime"))
-        .select("msg_partition", "msg_offset", "CutID", F.unix_seconds(as_time("EventTime")))
-        .toDF("report_partition", "report_offset", "CutID", "report_second")
-        .dropna()
-    )
-    return drop_copies(reports, F.concat_ws(":", "report_partition", "report_offset"))
-
-
-def _cut_alarms(source: MessageSource) -> DataFrame:
-    statuses = status_deliveries(
-        source.stream([STATUS_TOPIC]), "MachineID", "State", "CutID", "event_time", "alarm_code"
-    )
-    alarms = (
-        timed(statuses)
-        .where((F.col("State") == ALARM) & F.isnotnull("CutID"))
-        .select("msg_partition", "msg_offset", "CutID", F.unix_seconds("event_time"), "alarm_code")
-        .toDF("alarm_partition", "alarm_offset", "CutID", "alarm_second", "alarm_code")
-    )
-    return drop_copies(alarms, F.concat_ws(":", "alarm_partition", "alarm_offset"))
-
-
-def _topic_lines(source: MessageSource) -> DataFrame:
+def topic_lines(source: MessageSource) -> DataFrame:
+    """The messages of the cut topic, with their value as ``line_text``."""
     return source.stream([CUT_LOG_TOPIC]).withColumn("line_text", valid_text("msg_value"))

@@ -1,17 +1,20 @@
 """Windows that are closed for good after a waiting period, with late statuses diverted.
 
 Spark's watermark does not serve here: it drops late rows without a trace, and being shared by all
-machines, it lets one clock that runs hours ahead close everybody's windows. Each machine has a
-clock of its own instead: the latest ``EventTime`` it has sent, but never past the time of sending.
+machines, it lets one clock that runs ahead close everybody's windows. Each machine has a clock of
+its own instead. A status's *reading* is its ``EventTime``, but no later than its time of sending or
+the present. The clock advances only to what two readings in a row agree on, so no single message
+can move it.
 """
 
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerfline.functions.values import period_start
+from kerfline.functions.values import SECONDS_PER_DAY, period_start
+from kerfline.messages.offsets import BLOCK_BITS
 from kerfline.messages.parsing import COORDINATES
 from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import accumulate
@@ -20,111 +23,181 @@ from kerfline.sources.broker import MessageSource
 from kerfline.streaming.deliveries import run_once_per_message
 from kerfline.streaming.monitoring import STATUS_COUNTS, timed_status_stream
 from kerfline.streaming.runner import Job
-from kerfline.workspace import cached, side_by_side
+from kerfline.workspace import cached, side_by_side, stage
 
 _WINDOW = ["MachineID", "window_start"]
 _COUNTS = ["status_count", "alarm_count"]
-_WINDOWS = "MachineID string, window_start timestamp, status_count bigint, alarm_count bigint"
-_LATE = (
+_COUNTED = "window_start timestamp, status_count bigint, alarm_count bigint"
+_DIVERTED = (
     "MachineID string, window_start timestamp, event_time timestamp, State string, "
-    "topic string, msg_partition int, msg_offset bigint"
+    "topic string, msg_partition int, msg_offset bigint, reason string"
 )
+_MACHINES = f"MachineID string, clock bigint, reading bigint, windows array<struct<{_COUNTED}>>"
+
+
+@dataclass(frozen=True)
+class Timing:
+    """The periods of a cutoff job, in seconds.
+
+    A ``window`` closes ``wait`` after its end. A status is dated in the future if its event lies
+    over ``wait`` after its reading, or its reading over ``leap`` beyond the clocks of both its
+    machine and the plant. A machine is idle once the plant's clock is ``idle`` beyond its own.
+    """
+
+    window: int = 600
+    wait: int = 1_800
+    leap: int = 3 * SECONDS_PER_DAY
+    idle: int = SECONDS_PER_DAY
+
+    @property
+    def lifetime(self) -> int:
+        """How long after its start a window closes."""
+        return self.window + self.wait
 
 
 @dataclass(frozen=True)
 class CutoffTables:
-    """The ``closed`` windows, the ``late`` statuses, and the few windows still ``waiting``."""
+    """The ``closed`` windows, the ``diverted`` statuses, and one row of state for all ``machines``."""
 
     closed: FolderTable
-    late: FolderTable
-    waiting: FolderTable
+    diverted: FolderTable
+    machines: FolderTable
 
     @classmethod
     def of(cls, spark: SparkSession, job: Job) -> "CutoffTables":
         """The tables of ``job``."""
         return cls(
-            closed=FolderTable(spark, job.path("closed_windows"), _WINDOWS),
-            late=FolderTable(spark, job.path("late_statuses"), _LATE),
-            waiting=FolderTable(spark, job.path("waiting_windows"), f"{_WINDOWS}, clock timestamp"),
+            closed=FolderTable(spark, job.path("closed_windows"), f"MachineID string, {_COUNTED}"),
+            diverted=FolderTable(spark, job.path("diverted_statuses"), _DIVERTED),
+            machines=FolderTable(spark, job.path("machine_clocks"), _MACHINES),
         )
 
+    def waiting(self) -> DataFrame:
+        """The windows that are still open."""
+        return self.machines.read().select("MachineID", F.inline("windows"))
+
     def summary(self) -> DataFrame:
-        """Per window: whether it is ``closed``, its counts, and the ``late_count`` it missed."""
+        """Per window: whether it is ``closed``, its counts, and how many statuses were diverted."""
         closed = self.closed.read().withColumn("closed", F.lit(True))
-        waiting = self.waiting.read().withColumn("closed", F.lit(False))
-        late = self.late.read().selectExpr(*_WINDOW, "true AS closed", "1L AS late_count")
-        totals = [F.zeroifnull(F.sum(name)).alias(name) for name in (*_COUNTS, "late_count")]
+        waiting = self.waiting().withColumn("closed", F.lit(False))
+        diverted = self.diverted.read().selectExpr(
+            *_WINDOW,
+            "reason = 'late' AS closed",
+            "bigint(reason = 'late') AS late_count",
+            "bigint(reason = 'future') AS future_count",
+        )
+        counts = (*_COUNTS, "late_count", "future_count")
         return (
-            closed.unionByName(waiting, allowMissingColumns=True)
-            .unionByName(late, allowMissingColumns=True)
+            closed.unionByName(waiting)
+            .unionByName(diverted, allowMissingColumns=True)
             .groupBy(*_WINDOW)
-            .agg(F.bool_and("closed").alias("closed"), *totals)
+            .agg(
+                F.bool_or("closed").alias("closed"),
+                *[F.zeroifnull(F.sum(name)).alias(name) for name in counts],
+            )
         )
 
 
-def close_windows(
-    source: MessageSource, job: Job, window_seconds: int = 600, wait_seconds: int = 1_800
-) -> CutoffTables:
-    """Count statuses and alarms per machine and window; close it ``wait_seconds`` after its end.
+def close_windows(source: MessageSource, job: Job, timing: Timing | None = None) -> CutoffTables:
+    """Count statuses and alarms per machine and window, and close each window for good.
 
-    A status is late if its machine's clock had passed that moment, going by earlier batches and
-    by the lower offsets of its own partition. Only the waiting windows are carried from batch to
-    batch, so the state grows with the number of machines and not with time.
+    A status is diverted as 'late' if its machine's clock had closed its window, going by earlier
+    batches and by the lower offsets of its own partition, and as 'future' if it is dated too far
+    ahead. The windows of an idle machine close by the plant's clock, the median of the machines
+    heard in a batch. So the state grows with the number of machines and not with time.
     """
+    timing = timing or Timing()
     statuses = timed_status_stream(source).select(
         *COORDINATES,
         "MachineID",
-        period_start("event_time", window_seconds).alias("window_start"),
+        period_start("event_time", timing.window).alias("window_start"),
         "event_time",
         "State",
-        F.least("event_time", "msg_time").alias("clock"),
+        F.unix_seconds(F.least("event_time", "msg_time", F.current_timestamp())).alias("reading"),
     )
     tables = CutoffTables.of(statuses.sparkSession, job)
-    lifetime = window_seconds + wait_seconds
-    run_once_per_message(statuses, job, partial(_take_batch, tables, lifetime))
+    run_once_per_message(statuses, job, partial(_take_batch, tables, timing))
     return tables
 
 
-def _take_batch(tables: CutoffTables, lifetime: int, arrivals: DataFrame, label: str) -> None:
-    """The waiting windows are written last, so that a replay starts from the same ones."""
-    if tables.waiting.has(label):
+def _take_batch(tables: CutoffTables, timing: Timing, arrivals: DataFrame, label: str) -> None:
+    """The machines' state is written last, so that a replay starts from the same one."""
+    if tables.machines.has(label):
         return
-    earlier = tables.waiting.commits()
-    waiting = tables.waiting.read(earlier)
+    earlier = tables.machines.commits()
+    before = tables.machines.read(earlier)
+    clocked = _with_clock(arrivals, before)
+    heard = stage(_clocks_after(clocked), "clocks")
+    plant = heard.agg(F.percentile_approx("clock", 0.5)).first()[0]
+    plant_clock = "bigint(NULL)" if plant is None else f"{plant}L"
     with (
-        cached(_mark_late(arrivals, waiting, lifetime)) as statuses,
-        cached(_add_to_windows(statuses.where("NOT late"), waiting, lifetime)) as windows,
+        cached(_judge(clocked, heard, plant_clock, timing)) as statuses,
+        cached(_advance(before, heard, statuses, plant_clock, timing)) as machines,
     ):
-        late = statuses.where("late").select(*_WINDOW, "event_time", "State", *COORDINATES)
-        closed = windows.where("closed").select(*_WINDOW, *_COUNTS)
+        diverted = statuses.where("reason IS NOT NULL")
+        closed = machines.select("MachineID", F.inline("closing"))
         side_by_side(
             arrivals.sparkSession,
-            lambda: tables.late.append(late, label),
+            lambda: tables.diverted.append(diverted, label),
             lambda: tables.closed.append(closed, label),
         )
-        tables.waiting.write(windows.where("NOT closed").drop("closed"), label, replacing=earlier)
+        tables.machines.write(machines.drop("closing"), label, replacing=earlier)
+
+
+def _with_clock(arrivals: DataFrame, before: DataFrame) -> DataFrame:
+    """Add each status's ``clock``: that of its machine once the status has been read."""
+    carried = before.selectExpr("MachineID", "clock AS old_clock", "reading AS old_reading")
+    lane = ["MachineID", "msg_partition"]
+    block = Window.partitionBy(*lane, F.shiftright("msg_offset", BLOCK_BITS)).orderBy("msg_offset")
+    previous = F.coalesce(F.lag("reading").over(block), "old_reading")
+    agreed = F.when(previous.isNotNull(), F.least("reading", previous))
+    stepped = lookup(arrivals, carried, ["MachineID"], "left").select(
+        *arrivals.columns, F.greatest(agreed, "old_clock").alias("agreed")
+    )
+    return accumulate(stepped, lane, ["msg_offset"], clock=(F.max, "agreed"))
 
 
-def _mark_late(arrivals: DataFrame, waiting: DataFrame, lifetime: int) -> DataFrame:
-    """A machine's clock is that of its latest window, which is always among the waiting ones."""
-    clocks = waiting.groupBy("MachineID").agg(F.max("clock").alias("clock_before"))
-    clocked = accumulate(
-        arrivals, ["MachineID", "msg_partition"], ["msg_offset"], clock_so_far=(F.max, "clock")
+def _clocks_after(clocked: DataFrame) -> DataFrame:
+    """The ``clock`` and the last ``reading`` of each machine heard in the batch."""
+    last_reading = F.max_by("reading", F.struct("msg_offset", "msg_partition"))
+    return clocked.groupBy("MachineID").agg(
+        F.max("agreed").alias("clock"), last_reading.alias("reading")
     )
-    late = _is_over(F.greatest("clock_before", "clock_so_far"), lifetime)
-    return lookup(clocked, clocks, ["MachineID"], "left").withColumn("late", late)
 
 
-def _add_to_windows(statuses: DataFrame, waiting: DataFrame, lifetime: int) -> DataFrame:
-    clock_now = F.max("clock").over(Window.partitionBy("MachineID"))
-    return (
-        statuses.selectExpr(*_WINDOW, *STATUS_COUNTS, "clock")
-        .unionByName(waiting)
+def _judge(clocked: DataFrame, heard: DataFrame, plant_clock: str, timing: Timing) -> DataFrame:
+    """The statuses with the ``reason`` for diverting them, if there is one."""
+    reason = f"""CASE
+        WHEN unix_seconds(event_time) > reading + {timing.wait} THEN 'future'
+        WHEN reading > greatest(final_clock, {plant_clock}) + {timing.leap} THEN 'future'
+        WHEN clock >= unix_seconds(window_start) + {timing.lifetime} THEN 'late' END AS reason"""
+    finals = heard.selectExpr("MachineID", "clock AS final_clock")
+    judged = lookup(clocked, finals, ["MachineID"])
+    return judged.selectExpr(*_WINDOW, "event_time", "State", *COORDINATES, reason)
+
+
+def _advance(
+    before: DataFrame, heard: DataFrame, statuses: DataFrame, plant_clock: str, timing: Timing
+) -> DataFrame:
+    """The next state of every machine, and the windows that it is ``closing``."""
+    windows = (
+        statuses.where("reason IS NULL")
+        .selectExpr(*_WINDOW, *STATUS_COUNTS)
+        .unionByName(before.select("MachineID", F.inline("windows")))
         .groupBy(*_WINDOW)
-        .agg(*[F.sum(name).alias(name) for name in _COUNTS], F.max("clock").alias("clock"))
-        .withColumn("closed", _is_over(clock_now, lifetime))
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
+        .groupBy("MachineID")
+        .agg(F.collect_list(F.struct("window_start", *_COUNTS)).alias("windows"))
+    )
+    clocks = heard.unionByName(before.drop("windows").join(heard, "MachineID", "left_anti"))
+    # An idle machine's clock is set just past its last window, so that it can resume from there.
+    is_idle = f"{plant_clock} > coalesce(clock, reading) + {timing.idle}"
+    past_all = f"unix_seconds(array_max(windows.window_start)) + {timing.lifetime}"
+    idle_clock = f"if({is_idle}, least({past_all}, {plant_clock} - {timing.idle}), NULL)"
+    is_over = f"coalesce(clock >= unix_seconds(one.window_start) + {timing.lifetime}, false)"
+    return (
+        clocks.join(windows, "MachineID", "left")
+        .withColumn("clock", F.expr(f"greatest(clock, if(windows IS NULL, NULL, {idle_clock}))"))
+        .withColumn("closing", F.expr(f"filter(windows, one -> {is_over})"))
+        .withColumn("windows", F.expr(f"filter(windows, one -> NOT {is_over})"))
     )
-
-
-def _is_over(clock: Column, lifetime: int) -> Column:
-    return F.unix_seconds(clock) - F.unix_seconds("window_start") >= lifetime

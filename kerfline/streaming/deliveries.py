@@ -9,18 +9,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerfline.messages.offsets import PARTITION
-from kerfline.sinks.folder_table import FolderTable, MergeTable
+from kerfline.operators.joins import lookup
+from kerfline.sources.offset_ranges import PARTITION
+from kerfline.streaming.memory import Memory
 from kerfline.streaming.runner import BatchHandler, Job, run_batches
-from kerfline.workspace import cached
+from kerfline.workspace import cached, stage
 
 _WORD_KEY = [*PARTITION, "word"]
 _WORD = "shiftright(msg_offset, 6)"
 _BIT = "shiftleft(1L, int(msg_offset & 63))"
 
-# A batch reads only the stretches of 2 ** 18 offsets that it touches, if these are few.
-_STRETCH = "xxhash64(topic, msg_partition, shiftright(msg_offset, 18))"
-_FEW_STRETCHES = 10_000
+# A stretch is 2 ** 18 offsets of one partition. Stretches rise with the offsets, so that old files
+# can be skipped by their range.
+_STRETCH = "shiftleft(shiftright(msg_offset, 18), 16) + pmod(hash(topic, msg_partition), 65536)"
 
 
 class SeenOffsets:
@@ -28,30 +29,30 @@ class SeenOffsets:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "stretch bigint, topic string, msg_partition int, word bigint, bits bigint"
-        self._words = MergeTable(FolderTable(spark, folder, schema), _combine_words)
+        self._words = Memory(spark, folder, schema, _combine_words)
 
     def has(self, label: str) -> bool:
         """Whether the batch with this ``label`` has been recorded."""
-        return self._words.files.has(label)
+        return self._words.has(label)
 
     def record(self, messages: DataFrame, label: str) -> None:
         """Mark ``messages`` as seen."""
-        marks = messages.selectExpr(
-            f"{_STRETCH} AS stretch", *PARTITION, f"{_WORD} AS word", f"{_BIT} AS bits"
-        )
-        self._words.merge(marks, label)
+        self._words.add(_marks(messages), label)
 
     def unseen(self, messages: DataFrame) -> DataFrame:
-        """Those of ``messages`` that have not been recorded."""
-        if not self._words.files.commits():
+        """Those of ``messages`` that have not been recorded.
+
+        Only their offsets are compared with the record. The few words that show a redelivery are
+        then sent to the messages.
+        """
+        if self._words.is_blank():
             return messages
-        words = self._words.read()
-        stretches = messages.selectExpr(_STRETCH).distinct().take(_FEW_STRETCHES + 1)
-        if 0 < len(stretches) <= _FEW_STRETCHES:
-            words = words.where(f"stretch IN ({', '.join(f'{row[0]}L' for row in stretches)})")
+        marks = _marks(messages)
+        arriving = _combine_words(marks).withColumnRenamed("bits", "arriving")
+        repeats = self._words.recall(marks).join(arriving, _WORD_KEY).where("bits & arriving != 0")
+        repeats = stage(repeats.select(*_WORD_KEY, "bits"), "redeliveries")
         return (
-            messages.withColumn("word", F.expr(_WORD))
-            .join(words, _WORD_KEY, "left")
+            lookup(messages.withColumn("word", F.expr(_WORD)), repeats, _WORD_KEY, "left")
             .where(f"bits IS NULL OR (bits & {_BIT}) = 0")
             .select(*messages.columns)
         )
@@ -69,13 +70,19 @@ def run_once_per_message(
     def handle_new(batch: DataFrame, label: str) -> None:
         if seen.has(label):
             return
-        with cached(batch.distinct()) as delivered, cached(seen.unseen(delivered)) as messages:
+        with cached(batch.distinct()) as delivered:
+            messages = seen.unseen(delivered)
             handle(messages, label)
             seen.record(messages, label)
 
     run_batches(stream, job, handle_new, report)
 
 
+def _marks(messages: DataFrame) -> DataFrame:
+    return messages.selectExpr(
+        f"{_STRETCH} AS stretch", *PARTITION, f"{_WORD} AS word", f"{_BIT} AS bits"
+    )
+
+
 def _combine_words(marks: DataFrame) -> DataFrame:
-    words = marks.groupBy("stretch", *_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
-    return words.sortWithinPartitions("stretch")
+    return marks.groupBy("stretch", *_WORD_KEY).agg(F.bit_or("bits").alias("bits"))

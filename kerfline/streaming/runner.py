@@ -15,12 +15,6 @@ BatchHandler = Callable[[DataFrame, str], None]
 _STREAM_DEFAULTS = {
     # A cached batch gets as many partitions, and so files, as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    # State lies on disk, one store per task, and a batch uploads only what it changed.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

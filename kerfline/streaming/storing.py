@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline.documents.building import message_documents
-from kerfline.functions.values import digest
+from kerfline.functions.values import digest, period_number
 from kerfline.messages.parsing import (
     COORDINATES,
     DEAD_LETTERS,
@@ -15,16 +15,18 @@ from kerfline.messages.parsing import (
     parse_messages,
     status_deliveries,
 )
-from kerfline.operators.joins import lookup
+from kerfline.operators.joins import fits_broadcast, join_groups, salted_join
 from kerfline.sinks.collections import COLUMNS, Collection
 from kerfline.sinks.console import report_count
 from kerfline.sinks.folder_table import FolderTable, MergeTable
 from kerfline.sources.broker import MessageSource
 from kerfline.sources.tables import DOCUMENTS
-from kerfline.streaming.copies import drop_copies
 from kerfline.streaming.deliveries import run_once_per_message
-from kerfline.streaming.runner import Job, run_into_table
-from kerfline.workspace import side_by_side
+from kerfline.streaming.memory import Memory
+from kerfline.streaming.runner import Job, run_batches
+from kerfline.workspace import cached, side_by_side
+
+STATUS_TEXTS = "msg_partition int, msg_offset bigint, value string, log_time timestamp"
 
 
 def dead_letter_table(spark: SparkSession, job: Job) -> FolderTable:
@@ -83,10 +85,12 @@ def route_by_plant(source: MessageSource, machines: DataFrame, job: Job) -> Data
         f"{DOCUMENTS}, {details}, collection string",
         partition_by=["collection"],
     )
-    register = machines.withColumn("MachineID", F.col("machine_id"))
+    register, join = machines.withColumn("MachineID", F.col("machine_id")), salted_join
+    if fits_broadcast(register):
+        register, join = F.broadcast(register), join_groups
 
     def handle(statuses: DataFrame, label: str) -> None:
-        enriched = lookup(statuses, register, ["MachineID"], "left")
+        enriched = join(statuses, register, ["MachineID"], "left")
         routed = message_documents(enriched).selectExpr(
             *COLUMNS,
             "MachineID",
@@ -102,11 +106,40 @@ def route_by_plant(source: MessageSource, machines: DataFrame, job: Job) -> Data
     return plants.read()
 
 
+def store_status_texts(source: MessageSource, table: FolderTable, job: Job) -> None:
+    """Append each status once to a table of ``STATUS_TEXTS``: unchanged, with the time beside it."""
+    deliveries = status_deliveries(source.stream([STATUS_TOPIC]))
+
+    def handle(statuses: DataFrame, label: str) -> None:
+        table.append(statuses.drop("topic").withColumn("log_time", F.current_timestamp()), label)
+
+    run_once_per_message(deliveries.selectExpr(*COORDINATES, "doc_text AS value"), job, handle)
+
+
 def pass_distinct_statuses(source: MessageSource, job: Job) -> DataFrame:
     """Append each status to a table once, even if it is sent again; returns that table.
 
-    A copy may come any time later, so Spark's state keeps a 32-byte digest of every status.
+    A copy may come any time later, so a 32-byte digest of every status is remembered. Copies have
+    the same ``EventTime``, so a batch needs only the digests of the hours that it mentions.
     """
-    deliveries = status_deliveries(source.stream([STATUS_TOPIC]), "MsgID", "MachineID")
-    statuses = deliveries.selectExpr("doc_text AS value", "MsgID", "MachineID")
-    return run_into_table(drop_copies(statuses, digest("value")), job, "statuses")
+    messages = source.stream([STATUS_TOPIC])
+    statuses = status_deliveries(messages, "MsgID", "MachineID", "event_time").select(
+        F.col("doc_text").alias("value"),
+        "MsgID",
+        "MachineID",
+        F.zeroifnull(period_number("event_time", 3_600)).alias("stretch"),
+    )
+    spark = statuses.sparkSession
+    passed = FolderTable(spark, job.path("statuses"), statuses.drop("stretch").schema)
+    memory = Memory(spark, job.path("digests"), "stretch bigint, digest binary")
+
+    def handle(batch: DataFrame, label: str) -> None:
+        if memory.has(label):
+            return
+        with cached(batch.distinct().withColumn("digest", digest("value"))) as distinct:
+            new = distinct.join(memory.recall(distinct), "digest", "left_anti")
+            passed.append(new.drop("stretch", "digest"), label)
+            memory.add(new.select("stretch", "digest"), label)
+
+    run_batches(statuses, job, handle)
+    return passed.read()

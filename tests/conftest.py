@@ -4,9 +4,10 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerfline.session import build_session
+from kerfline.sinks.folder_table import FolderTable
 from tests.awkward_plant import awkward_tables
 from tests.builders import write_tables
 
@@ -46,6 +47,36 @@ def setting(spark) -> Iterator[Callable[[str, str], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def explain(capsys) -> Callable[[DataFrame], str]:
+    """Gives the physical plan of a DataFrame."""
+
+    def physical_plan(rows: DataFrame) -> str:
+        capsys.readouterr()
+        rows.explain()
+        return capsys.readouterr().out
+
+    return physical_plan
+
+
+@pytest.fixture
+def stop_after_write(monkeypatch) -> Callable[[str], None]:
+    """Makes a job fail once, right after its next write to a table of the given name."""
+
+    def arm(table_name: str) -> None:
+        write = FolderTable.write
+
+        def write_and_stop(table: FolderTable, *arguments, **options) -> None:
+            write(table, *arguments, **options)
+            if table.path.endswith(table_name):
+                monkeypatch.setattr(FolderTable, "write", write)
+                raise InterruptedError("power cut")
+
+        monkeypatch.setattr(FolderTable, "write", write_and_stop)
+
+    return arm
+
+
 @pytest.fixture
 def many_chunks(setting) -> None:
     """Keeps even a handful of rows spread over all partitions, as a large input would be."""
@@ -55,6 +86,8 @@ def many_chunks(setting) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Two weeks of a small plant."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01")
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

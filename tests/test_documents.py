@@ -1,14 +1,21 @@
 """Building, merging, cleaning and exporting collections. The documents are made up for the test."""
 
 import json
+from datetime import datetime
 
-from kerfline.documents import cuts, maintenance
-from kerfline.plans.documents import documents_json_export
+import pytest
+
+from kerfline.documents import cuts, maintenance, retention
+from kerfline.documents.replay import replay_dead_letters
+from kerfline.documents.search import Condition, search
+from kerfline.messages.parsing import DEAD_LETTERS, dead_letters, parse_messages
+from kerfline.plans.documents import documents_json_export, documents_retention
 from kerfline.plans.sql import with_shared_relations
-from kerfline.plans.streams import stream_documents_to_store
+from kerfline.plans.streams import dead_letter_replay, stream_documents_to_store
 from kerfline.sinks.collections import FolderCollection
-from kerfline.sources.tables import DOCUMENTS, MESSAGES
-from tests.builders import frame, log, message, moment, report
+from kerfline.sinks.folder_table import FolderTable
+from kerfline.sources.tables import DOCUMENTS, MESSAGES, SCHEMAS
+from tests.builders import DAY, frame, log, message, moment, report
 from tests.comparison import assert_rows, column, records, sql_records
 
 
@@ -17,6 +24,13 @@ def stamped(text: str, log_time) -> dict:
     return {**json.loads(text), **stamp}
 
 
+def is_document(value: bytes | None) -> bool:
+    try:
+        return isinstance(json.loads((value or b"").decode(), parse_constant=int), dict)
+    except ValueError:
+        return False
+
+
 def assert_spells(row: dict, document: dict) -> None:
     members = json.loads(row["document"], object_pairs_hook=list)
     assert json.loads(row["document"]) == document
@@ -65,16 +79,17 @@ def test_saving_cuts_again_leaves_one_document_each(spark, tmp_path):
     assert json.loads(text) == {"CutID": "c", "row_count": 3, "RowsData": [{"ItemNo": ""}, {}, {}]}
 
 
-def test_a_huge_cut_is_saved_in_parts_and_read_back_whole(spark, tmp_path, many_chunks):
-    texts = [report({"ItemNo": n}, {"ItemNo": -n}, CutID="huge", MachineID=n) for n in range(60)]
-    lines = log(spark, *texts, report({}, CutID="small"))
+def test_a_huge_cut_is_one_document_also_when_saved_again_shorter(spark, tmp_path):
+    texts = [
+        report(*({"ItemNo": n} for n in range(first, first + 1_000)), CutID="c", MachineID=first)
+        for first in range(0, 51_000, 1_000)
+    ]
     collection = FolderCollection(spark, str(tmp_path))
-    collection.upsert(cuts.cut_documents(lines, rows_per_document=10))
-    sizes = [len(json.loads(text)["RowsData"]) for text in column(collection.read(), "doc_text")]
-    assert sorted(sizes) == [1] + [10] * 12
-    items = [(str(number), None, None, None) for n in range(60) for number in (n, -n)]
-    expected = [("huge", "0", 120, items), ("small", None, 1, [(None,) * 4])]
-    assert_rows(cuts.read_cuts(collection.read()), expected)
+    for count in (51_000, 2_000):
+        collection.upsert(cuts.cut_documents(log(spark, *texts[: count // 1_000]).repartition(4)))
+        assert column(collection.read(), "doc_id") == ["c"]
+        items = [(str(number), None, None, None) for number in range(count)]
+        assert_rows(cuts.read_cuts(collection.read()), [("c", "0", count, items)])
 
 
 def test_removed_copies_point_to_the_document_kept(spark, tmp_path):
@@ -104,3 +119,103 @@ def test_merging_a_topic_twice_changes_no_content(spark, tmp_path):
             "machine-status:0:2": stamped('{"MsgID":"n"}', now),
         }
         assert column(spark.read.parquet(quarantine), "doc_id") == ["machine-status:0:3"]
+
+
+def test_a_search_matches_members_exactly_and_at_their_own_level(spark, tmp_path):
+    texts = {
+        "nested": '{ "Alarm" : {"Code":"E1"}, "Temp":"60.5"}',
+        "spelled": '{"Alarm":"{\\"Code\\":\\"E1\\"}","Temp":61}',
+        "elsewhere": '{"Code":"E1","Diag":{"Alarm":{"Code":"E1"},"Temp":99},"Temp":60}',
+        "other case": '{"alarm":{"Code":"E1"},"Alarm":{"Code":"e1"},"Temp":"99%"}',
+    }
+    collection = FolderCollection(spark, str(tmp_path))
+    collection.upsert(frame(spark, DOCUMENTS, [(*entry, None) for entry in texts.items()]))
+    spelled = {"a": ["Alarm.Code=E1"], "t": ["Temp>60"], "both": ["Diag.Alarm.Code=E1", "Temp<=60"]}
+    found = search(collection, {name: list(map(Condition.of, each)) for name, each in spelled.items()})
+    assert_rows(
+        found.select("search_name", "doc_id"),
+        [("a", "nested"), ("t", "nested"), ("t", "spelled"), ("both", "elsewhere")],
+    )
+
+
+def test_retention_that_stops_halfway_leaves_each_document_in_one_place(
+    spark, tmp_path, stop_after_write
+):
+    rows = [("old", "{}", moment(-1)), ("at the cutoff", "{}", moment(0)), ("unstamped", "{}", None)]
+    collection = FolderCollection(spark, str(tmp_path / "collection"))
+    collection.upsert(frame(spark, DOCUMENTS, rows))
+    archive = retention.document_archive(spark, str(tmp_path / "archive"))
+    stop_after_write("archive")
+    with pytest.raises(InterruptedError):
+        retention.archive_old_documents(collection, archive, moment(0))
+    assert_rows(collection.read(), rows)
+    retention.archive_old_documents(collection, archive, moment(0))
+    assert_rows(collection.read(), rows[1:])
+    assert_rows(archive.read(), [(*rows[0], DAY)])
+    assert list(tmp_path.glob("archive/*/dt=2025-03-04"))
+
+
+def test_retention_moves_exactly_the_old_documents_intact(spark, plant_dir):
+    query = """
+        SELECT doc_id, obj, timezone('UTC', log_time) AS stamp
+        FROM checked WHERE source = 'store' AND obj IS NOT NULL"""
+    originals = {row["doc_id"]: row for row in sql_records(plant_dir, with_shared_relations(query))}
+    placed = records(documents_retention(spark, plant_dir))
+    assert sorted(row["doc_id"] for row in placed) == sorted(originals)
+    for row in placed:
+        stamp, members = originals[row["doc_id"]]["stamp"], json.loads(originals[row["doc_id"]]["obj"])
+        is_old = stamp and stamp < datetime(2025, 3, 4, 12)
+        assert (row["place"], row["dt"]) == (("archive", stamp.date()) if is_old else ("collection", None))
+        members.pop("log_time", None)
+        assert (row["log_time"], json.loads(row["document"])) == (stamp, members)
+
+
+@pytest.mark.parametrize("stop_at", ["settled", "collection"])
+def test_a_dead_letter_takes_one_repair_for_good(spark, tmp_path, stop_after_write, stop_at):
+    def repairs(*rows: tuple):
+        return frame(
+            spark,
+            SCHEMAS["dead_letter_repairs"],
+            [(n, "machine-status", 0, offset, value, moment(at)) for n, offset, value, at in rows],
+        )
+
+    letters = FolderTable(spark, str(tmp_path / "letters"), DEAD_LETTERS)
+    letters.write(dead_letters(parse_messages(frame(spark, MESSAGES, [message(0, "{"), message(1, "")]))))
+    collection = FolderCollection(spark, str(tmp_path / "collection"))
+    handed_in = [(1, 0, b"[]", 0), (3, 0, b'{"n":3}', 5), (2, 0, b'{"n":2}', 5), (4, 9, b"{}", 0)]
+    stop_after_write(stop_at)
+    with pytest.raises(InterruptedError):
+        replay_dead_letters(letters, repairs(*handed_in), collection)
+    replay_dead_letters(letters, repairs(*handed_in), collection)
+    (stored,) = records(collection.read())
+    assert stored["doc_id"] == "machine-status:0:0"
+    assert json.loads(stored["doc_text"]) == stamped('{"n":2}', stored["log_time"])
+
+    outcome = replay_dead_letters(letters, repairs(*handed_in, (0, 0, b"{}", -9)), collection)
+    assert records(collection.read()) == [stored]
+    assert column(outcome.settled.read(), "repair_id") == [2]
+    assert_rows(outcome.open_letters().select("msg_offset", "msg_value", "reason"), [(1, b"", "empty")])
+    refused = outcome.quarantine.read().select("repair_id", "reason")
+    assert_rows(refused, [(1, "not_object"), (4, "no_dead_letter")])
+
+
+def test_after_the_replays_every_message_is_in_one_place(spark, sample_dir):
+    query = """
+        SELECT topic, msg_partition, msg_offset, obj
+        FROM checked WHERE topic IN ('machine-status', 'cut-log')"""
+    sent = [tuple(row.values()) for row in sql_records(sample_dir, with_shared_relations(query))]
+    expected = {row[:3]: ("original", None, row[3]) if row[3] else ("dead", None, None) for row in sent}
+    in_order = "SELECT * EXCLUDE (repaired_at) FROM dead_letter_repairs ORDER BY repaired_at, repair_id"
+    for repair_id, *origin, value in map(dict.values, sql_records(sample_dir, in_order)):
+        if expected.get(tuple(origin), "?")[0] == "dead" and is_document(value):
+            expected[tuple(origin)] = ("replayed", repair_id, value.decode())
+
+    found = records(dead_letter_replay(spark, sample_dir))
+    assert len(found) == len(expected) and any(row["outcome"] == "replayed" for row in found)
+    for row in found:
+        outcome, repair_id, text = expected[row["topic"], row["msg_partition"], row["msg_offset"]]
+        assert (row["outcome"], row["repair_id"]) == (outcome, repair_id)
+        if text:
+            document = json.loads(row["document"])
+            assert document == {**json.loads(text), "log_time": document["log_time"]}
+            assert (row["field_count"], row["MachineID"]) == (len(document), document.get("MachineID"))

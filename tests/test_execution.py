@@ -1,24 +1,16 @@
 """What Spark makes of the jobs: the properties that decide their cost on a large cluster."""
 
+import json
 import re
 
 import pytest
 
+from kerfline.logs.discovery import key_profile, line_findings
 from kerfline.plans.catalog import PLANS
 from kerfline.tables.event_days import EventDayTable
 from tests.builders import clock, log, report
 
 
-@pytest.fixture
-def explain(capsys):
-    def physical_plan(rows) -> str:
-        capsys.readouterr()
-        rows.explain()
-        return capsys.readouterr().out
-
-    return physical_plan
-
-
 @pytest.mark.parametrize(
     "name",
     [
@@ -40,7 +32,7 @@ def test_row_by_row_jobs_scan_once_and_never_shuffle(spark, awkward_dir, explain
 
 
 def test_a_filter_does_not_repeat_the_parse(spark, awkward_dir, explain):
-    steps = explain(PLANS["completion_report"](spark, awkward_dir)).splitlines()
+    steps = explain(PLANS["completion_report"](spark, awkward_dir)).split("+- ")
     assert sum("from_json" in step for step in steps) == 1
 
 
@@ -65,3 +57,17 @@ def test_one_event_day_is_read_from_its_own_folders(spark, tmp_path, explain):
     table.load(log(spark, report({}, EventTime=clock(0))))
     plan = explain(table.read().where("event_day = DATE '2025-03-04'"))
     assert re.search(r"PartitionFilters: \[.*verdict#\d+ = accepted.*event_day#\d+ = 2025", plan)
+
+
+@pytest.mark.parametrize("name", ["offset_range_read", "store_topic_reconcile"])
+def test_offset_bounds_reach_the_scan(spark, awkward_dir, explain, name):
+    plan = explain(PLANS[name](spark, awkward_dir))
+    assert re.search(r"PushedFilters: \[[^]]*LessThan\(msg_offset,\d+\)", plan)
+
+
+@pytest.mark.parametrize("step", [line_findings, key_profile])
+def test_finding_keys_shuffles_no_text_of_good_lines(spark, explain, step):
+    spaced = (json.dumps({"CutID": number, "RowsData": [{"v": f"{number}"}]}) for number in range(99))
+    found = step(log(spark, *spaced))
+    above_the_shuffle, _, _ = explain(found).rpartition("Exchange")
+    assert "line_text" not in above_the_shuffle and found.count() == 2

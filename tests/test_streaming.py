@@ -16,12 +16,11 @@ from kerfline.sinks.folder_table import FolderTable
 from kerfline.sinks.verdicts import quarantined
 from kerfline.sources.broker import RecordedSource
 from kerfline.sources.tables import read_table
-from kerfline.streaming import cut_log, cutoff, display, monitoring, storing
-from kerfline.streaming.copies import thin_out
+from kerfline.streaming import alarm_matches, cut_log, cutoff, display, monitoring, storing
 from kerfline.streaming.deliveries import SeenOffsets
 from kerfline.streaming.runner import Job, run_batches
 from tests.awkward_plant import awkward_tables
-from tests.builders import deliver, frame, message, moment, report, status, write_log_file
+from tests.builders import clock, deliver, frame, message, moment, report, status, write_log_file
 from tests.comparison import assert_matches_sql, assert_rows, column, records
 
 # The jobs whose final table must be the same as the statement of this name gives for all input.
@@ -32,7 +31,7 @@ JOBS = {
     "stream_activity_sessions": monitoring.track_sessions,
     "stream_flatten_cut_log": cut_log.report_completion,
     "stream_dedup_statuses": storing.pass_distinct_statuses,
-    "stream_report_alarm_join": cut_log.match_reports_with_alarms,
+    "stream_report_alarm_join": alarm_matches.match_reports_with_alarms,
 }
 
 
@@ -47,24 +46,6 @@ def arrive(spark, tmp_path):
     return lambda *batches: RecordedSource(spark, deliver(tmp_path / "recording", *batches), 1)
 
 
-@pytest.fixture
-def stop_after_write(monkeypatch):
-    """Makes the job fail once, right after its next write to a table of the given name."""
-
-    def arm(table_name: str) -> None:
-        write = FolderTable.write
-
-        def write_and_stop(table: FolderTable, *arguments, **options) -> None:
-            write(table, *arguments, **options)
-            if table.path.endswith(table_name):
-                monkeypatch.setattr(FolderTable, "write", write)
-                raise InterruptedError("power cut")
-
-        monkeypatch.setattr(FolderTable, "write", write_and_stop)
-
-    return arm
-
-
 @pytest.fixture(scope="module")
 def halves() -> tuple[list, list]:
     """The awkward plant's messages, which are shuffled, so that many come late or again."""
@@ -143,10 +124,18 @@ def test_seen_offsets_are_told_from_their_neighbours(spark, tmp_path):
     assert_rows(seen.unseen(messages(known).union(new)), records(new))
 
 
-def test_a_large_group_of_copies_shrinks_before_the_shuffle(spark):
-    rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, 0, id) AS key")
-    keys = column(thin_out(rows, "key"), "key")
-    assert keys.count(0) == 3 and len(set(keys)) == 20_001
+def test_copies_and_alarms_are_remembered_once(spark, job, arrive, stop_after_write):
+    alarm = status(0, 299, State="ALARM", CutID="c")
+    cut_report = message(0, report(CutID="c", EventTime=clock(-1)), topic="cut-log")
+    source = arrive([alarm] * 3_000, [alarm, cut_report], [cut_report])
+    matching, passing = (Job(job.path(name), bounded=True) for name in ("matching", "passing"))
+    stop_after_write("matches")
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        alarm_matches.match_reports_with_alarms(source, matching)
+    assert column(alarm_matches.match_reports_with_alarms(source, matching), "seconds_after") == [300]
+    assert FolderTable(spark, matching.path("events")).read().count() == 2
+    assert storing.pass_distinct_statuses(source, passing).count() == 1
+    assert FolderTable(spark, passing.path("digests")).read().count() == 1
 
 
 def test_a_job_leaves_the_settings_of_the_session_alone(spark, job, arrive):
@@ -156,24 +145,51 @@ def test_a_job_leaves_the_settings_of_the_session_alone(spark, job, arrive):
 
 
 def test_a_closed_window_stays_closed(spark, job, arrive, stop_after_write):
-    runs_ahead = message(9, {"MachineID": "M2", "EventTime": "2025-03-04 20:00:00"}, sent=5)
+    alarm = status(0, 0, State="ALARM")
     source = arrive(
-        [status(0, 0, State="ALARM"), status(1, 2_400), status(2, 0, "M2"), runs_ahead],
-        [status(3, 599), status(4, 600), status(10, 10, "M2"), status(0, 0, State="ALARM")],
+        [alarm, status(1, 2_400), status(2, 2_401), status(3, 0, "M2")],
+        [status(4, 599), status(5, 600), status(10, 10, "M2"), alarm],
     )
     stop_after_write("closed_windows")
     with pytest.raises(StreamingQueryException, match="power cut"):
         cutoff.close_windows(source, job)
     tables = cutoff.close_windows(source, job)
     assert_rows(tables.closed.read(), [("M1", moment(0), 1, 1)])
-    assert column(tables.late.read(), "msg_offset") == [3]
-    waiting = [("M1", 600, 1), ("M1", 2_400, 1), ("M2", 0, 2), ("M2", 8 * 3_600, 1)]
+    assert_rows(tables.diverted.read().select("msg_offset", "reason"), [(4, "late")])
+    waiting = [("M1", 600, 1), ("M1", 2_400, 2), ("M2", 0, 2)]
     assert_rows(
-        tables.waiting.read().select("MachineID", "window_start", "status_count"),
+        tables.waiting().drop("alarm_count"),
         [(machine, moment(start), count) for machine, start, count in waiting],
     )
 
 
+def test_wrong_clocks_neither_fill_the_state_nor_make_others_late(job, arrive):
+    year = 365 * 86_400
+    dated_ahead = [
+        message(100 + n, {"MachineID": "M1", "EventTime": clock(10 * year + 600 * n)}, sent=60)
+        for n in range(200)
+    ]
+    punctual = [status(offset, offset) for offset in range(3, 53)]
+    first = [status(0, 0), status(1, 1), status(2, year)]
+    tables = cutoff.close_windows(arrive(first, [*punctual, status(53, year), *dated_ahead]), job)
+    assert column(tables.diverted.read(), "reason") == ["future"] * 202
+    assert_rows(tables.waiting(), [("M1", moment(0), 52, 0)])
+
+
+def test_the_windows_of_an_idle_machine_close_and_it_can_resume(job, arrive):
+    later = 2 * 86_400
+    source = arrive(
+        [status(0, 0, "idle"), status(1, 0)],
+        [status(2, later), status(3, later + 1)],
+        [status(4, 5, "idle"), status(5, 600, "idle"), status(6, later, "idle")],
+    )
+    summary = cutoff.close_windows(source, job).summary().where("MachineID = 'idle'")
+    assert_rows(
+        summary.select("window_start", "closed", "status_count", "late_count"),
+        [(moment(0), True, 1, 1), (moment(600), False, 1, 0), (moment(later), False, 1, 0)],
+    )
+
+
 def test_a_restarted_ingest_reads_only_new_files(spark, job, tmp_path):
     logs, fields = tmp_path / "logs", declare(row=["v"])
     write_log_file(logs, "2025-03-04", "a.log", report({"v": "1"}), "damaged")
@@ -187,6 +203,16 @@ def test_a_restarted_ingest_reads_only_new_files(spark, job, tmp_path):
     assert_rows(bad.select("line_text", "reason"), [("damaged", "not_object")])
 
 
+def test_an_ingest_can_move_finished_files_to_an_archive(spark, job, tmp_path, setting):
+    setting("spark.sql.streaming.fileSource.cleaner.numThreads", "0")
+    logs, archive = tmp_path / "logs", tmp_path / "archive"
+    for name in ("a.log", "b.log"):
+        write_log_file(logs, "2025-03-04", name, report({"v": name}))
+        rows = cut_log.ingest_log_folder(spark, str(logs), job, declare(row=["v"]), "*", str(archive))
+    assert sorted(column(rows, "v")) == ["a.log", "b.log"]
+    assert list(archive.rglob("a.log")) and not list(logs.rglob("a.log"))
+
+
 def test_an_ingest_may_start_before_the_first_file(spark, job, tmp_path):
     logs = tmp_path / "logs"
     logs.mkdir()
@@ -200,12 +226,19 @@ def test_the_console_shows_only_what_follows_the_backlog(spark, job, tmp_path, c
     sent = {"old": -5, "early clock": 9, "backlog ends": -1, "new": 0}
     messages = [message(n, text, key=b"k", sent=sent[text]) for n, text in enumerate(sent)]
     source = RecordedSource(spark, deliver(tmp_path / "in", messages), start_moment=moment(0))
-    display.show_new_messages(source, "machine-status", job)
+    display.show_new_messages(source, "machine-status", job, display.Console())
     shown = capsys.readouterr().out
     assert "msg_offset: long" in shown
     assert re.findall(r"\|k +\|(.*?) *\|", shown) == ["new"]
 
 
+def test_a_resumed_console_shows_what_arrived_while_it_was_stopped(job, arrive, capsys):
+    for offset, text in enumerate(["backlog", "while stopped"]):
+        source = arrive([message(offset, text, key=b"k")])
+        display.show_new_messages(source, "machine-status", job, display.Console())
+    assert re.findall(r"\|k +\|(.*?) *\|", capsys.readouterr().out) == ["while stopped"]
+
+
 def test_an_unbounded_job_reports_until_it_is_stopped(spark, arrive, tmp_path):
     job = Job(str(tmp_path / "job"), interval="100 milliseconds", report_seconds=0.1)
     handled, reports = threading.Event(), []
