@@ -3,15 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.analytics.readings import PROGRAM_ITEM, readings
+from kerfline.analytics.readings import PROGRAM_ITEM
 from kerfline.functions.values import as_number
+from kerfline.logs.parsing import flat_rows
+from kerfline.logs.schema import cut_fields
 from kerfline.operators.histograms import describe, histogram
 from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import number_rows
 from kerfline.workspace import stage
 
 PHASES = 4
-MIN_READINGS = 8
+
+# A reading is held against the first of these norms that rests on enough readings, or else the last.
+NORM_LEVELS = ([*PROGRAM_ITEM, "phase"], PROGRAM_ITEM, ["ItemName"])
+ENOUGH_READINGS = 8
 
 # One failed sensor reading must not outweigh a cut that is off throughout, even in a short cut.
 # So a departure counts only up to a limit, and every cut starts with some ordinary readings.
@@ -26,36 +31,63 @@ def rank_anomalies(lines: DataFrame) -> DataFrame:
     """Score every cut without labels; ``place`` 1 is the most unusual.
 
     A program's *normal course* is the median and the spread of each parameter in each quarter of
-    a cut's progress, wherever there are ``MIN_READINGS`` to tell. A reading's departure is its
-    distance from that median in robust standard deviations. A cut's ``score`` is the root mean
-    square of its departures, about 1 for an ordinary cut, and ``worst_item`` is the parameter
-    that departs furthest. Cuts with no reading to compare are left out.
+    a cut's progress. Where that is too rare to tell, the program's norm for the whole cut stands
+    in, and then the parameter's over all programs. A reading's departure is its distance from the
+    median in robust standard deviations. A cut's ``score`` is the root mean square of its
+    departures, about 1 for an ordinary cut and exactly 1 for a cut without readings, and
+    ``worst_item`` is the parameter that departs furthest.
     """
-    course = [*PROGRAM_ITEM, "phase"]
+    course = NORM_LEVELS[0]
     rate = as_number("CompleteRate")
     phase = F.when(rate.between(0, 100), F.least(F.floor(rate * PHASES / 100), F.lit(PHASES - 1)))
-    rows = readings(lines, "CutID", "Program", "CompleteRate").withColumn("phase", phase)
-    rows = stage(rows.select("CutID", *course, "reading").dropna(), "phased-readings")
+    rows = (
+        flat_rows(lines, cut_fields("CutID", *PROGRAM_ITEM, "ItemValue", "CompleteRate"), outer=True)
+        .where("CutID IS NOT NULL")
+        .withColumns({"phase": phase, "reading": as_number("ItemValue")})
+    )
+    rows = stage(rows.select("CutID", *course, "reading"), "phased-readings")
+    norms = stage(_norms(rows.where("reading IS NOT NULL")), "norms")
 
-    quartiles = {"low": 0.25, "median": 0.5, "high": 0.75}
-    norms = describe(histogram(rows, course, "reading"), course, quartiles)
-    norms = stage(norms.where(F.col("size") >= MIN_READINGS).select(*course, *quartiles), "norms")
     # Where a parameter has no spread, any other value is as unusual as can be.
     departure = f"""if(reading = median, 0, least(
         try_divide(abs(reading - median) * {_QUARTILE_SPAN}, high - low), {GREATEST_DEPARTURE}))"""
     mean_square = (F.sum("squares") + PRIOR_READINGS) / (F.sum("readings") + PRIOR_READINGS)
+    worst = "min(if(readings > 0, (-round(try_divide(squares, readings), 6), ItemName), NULL))"
     scores = (
-        lookup(rows, norms, course)
-        .withColumn("departure", F.expr(departure))
+        lookup(rows, norms, course, "left")
+        .withColumn("departure", F.nvl2("reading", F.expr(departure), F.lit(0)))
         .groupBy("CutID", "ItemName")
-        .agg(F.count("*").alias("readings"), F.expr("sum(departure * departure) AS squares"))
+        .agg(F.count("reading").alias("readings"), F.expr("sum(departure * departure) AS squares"))
         .groupBy("CutID")
         .agg(
             F.sum("readings").alias("readings"),
             F.round(F.sqrt(mean_square), 6).alias("score"),
-            F.expr("min((-round(squares / readings, 6), ItemName)).ItemName AS worst_item"),
+            F.expr(f"{worst}.ItemName AS worst_item"),
         )
     )
     return number_rows(scores, [F.desc("score"), "CutID"], "rank").selectExpr(
         "rank + 1 AS place", "CutID", "score", "readings", "worst_item"
     )
+
+
+def _norms(readings: DataFrame) -> DataFrame:
+    """The quartiles that hold for each program, item and phase; all levels share one histogram."""
+    course, quartiles = NORM_LEVELS[0], {"low": 0.25, "median": 0.5, "high": 0.75}
+    groups = F.array(
+        *[
+            F.struct(F.lit(level), *[F.when(F.lit(key in keys), F.col(key)) for key in course])
+            for level, keys in enumerate(NORM_LEVELS)
+        ]
+    )
+    group = ["level", *(f"norm_{key}" for key in course)]
+    counts = histogram(readings, course, "reading")
+    grouped = counts.select("*", F.inline(groups).alias(*group))
+    pooled = grouped.groupBy(*group, "value").agg(F.sum("weight").alias("weight"))
+    is_usable = (F.col("size") >= ENOUGH_READINGS) | (F.col("level") == len(NORM_LEVELS) - 1)
+    usable = stage(describe(pooled, group, quartiles).where(is_usable), "usable-norms")
+    return (
+        lookup(grouped.select(*course, *group).distinct(), usable, group)
+        .groupBy(*course)
+        .agg(F.min_by(F.struct(*quartiles), "level").alias("finest"))
+        .select(*course, "finest.*")
+    )

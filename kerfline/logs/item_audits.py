@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.logs.parsing import flat_rows
+from kerfline.logs.raw_text import LOG_ORDER
 from kerfline.logs.schema import cut_fields
 
 
@@ -25,13 +26,19 @@ def missing_items(lines: DataFrame) -> DataFrame:
 
 
 def corrected_items(lines: DataFrame) -> DataFrame:
-    """The items whose value in their last line differs from that in their first."""
-    version = F.struct("line_id", "row_no", "ItemValue")
+    """The items that were sent with more than one value; null counts as a value.
+
+    Each value is placed where it first appears in the log, so a line that is merely sent again
+    undoes no correction. ``old_value`` is the first, ``new_value`` the last, from ``line_id``.
+    """
+    first_sent = F.min(F.struct(*LOG_ORDER, "row_no", "ItemValue"))
     return (
         flat_rows(lines, cut_fields("CutID", "ItemNo", "ItemValue"))
         .dropna(subset=["CutID", "ItemNo"])
+        .groupBy("CutID", "ItemNo", "ItemValue")
+        .agg(F.count("*").alias("sent"), first_sent.alias("first"))
         .groupBy("CutID", "ItemNo")
-        .agg(F.count("*").alias("sent"), F.min(version).alias("old"), F.max(version).alias("new"))
+        .agg(F.sum("sent").alias("sent"), F.min("first").alias("old"), F.max("first").alias("new"))
         .where("old.ItemValue IS DISTINCT FROM new.ItemValue")
         .selectExpr(
             "CutID",

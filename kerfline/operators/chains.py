@@ -1,11 +1,12 @@
 """Roots of parent chains by pointer doubling: a chain of n links takes about log2(n) joins."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.operators.joins import BROADCAST_BYTES, join_groups, salted_join, total_bytes
+from kerfline.operators.joins import BROADCAST_BYTES, fits_broadcast, join_groups, salted_join
 from kerfline.workspace import stage
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
@@ -22,20 +23,22 @@ def trace_roots(links: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Dat
     three are null for a node that lies on a cycle or leads into one.
     """
     arrived = F.isnotnull("broken")
-    walks = stage(_first_steps(stage(links.select("node", "parent"), "links")), "walks")
-    walking_before = 0
-    while True:
-        walking, size = walks.select(F.count_if(~arrived), total_bytes()).first()
-        # A jump brings some node of every unfinished chain to its root; only cycles stand still.
-        if walking in (0, walking_before):
-            break
-        further, walking_before = walks.where(~arrived), walking
-        if size <= broadcast_bytes:
+    links = stage(links.select("node", "parent"), "links")
+    walks = unfinished = stage(_first_steps(links), "walks")
+    # A jump adds no walk and only swaps one node for another, so one measurement holds for all.
+    is_small = fits_broadcast(walks, broadcast_bytes)
+    finished, walking_before = [], 0
+    # A jump brings some node of every unfinished chain to its root; only cycles stand still.
+    while (walking := unfinished.where(~arrived).count()) not in (0, walking_before):
+        finished.append(unfinished.where(arrived))
+        further, walking_before = unfinished.where(~arrived), walking
+        if is_small:
             for _ in range(_JUMPS_PER_BROADCAST):
                 further = _jump(further, F.broadcast(walks), join_groups)
         else:
             further = _jump(further, walks, salted_join)
-        walks = stage(further.unionByName(walks.where(arrived)), "walks")
+        unfinished = stage(further, "walks")
+        walks = reduce(DataFrame.unionByName, finished, unfinished)
     return walks.select(
         "node",
         F.when(arrived, F.col("reached")).alias("root"),

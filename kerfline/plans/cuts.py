@@ -4,7 +4,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerfline.analytics import anomalies, cuts, defects, readings, regimes
+from kerfline.analytics import anomalies, cuts, defects, lots, readings, regimes
 from kerfline.sources.tables import read_table, read_texts
 from kerfline.workspace import new_folder, save
 
@@ -17,6 +17,12 @@ def cut_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cuts.summarize_cuts(_cut_log(spark, data_dir))
 
 
+def lot_quality_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lot's machines and cuts, its first-pass yield, and the cuts that are still faulty."""
+    inspections = read_table(spark, data_dir, "cut_inspections")
+    return lots.trace_lots(_cut_log(spark, data_dir), inspections)
+
+
 def plant_output_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cuts begun and completed per machine, per plant and overall."""
     return cuts.output_rollup(_cut_log(spark, data_dir), read_table(spark, data_dir, "machines"))

@@ -100,9 +100,13 @@ def test_cuts_that_leave_their_programs_course_rank_first(spark):
         cut("one spike", "level", lambda rate: 1e9 if rate == 50 else 500),
         cut("incomparable", "level", lambda _: 1, item="Unknown"),
         report(spike, CutID="nothing but a spike", Program="level"),
+        report({"ItemName": "SpindleLoad", "ItemValue": 300}, CutID="rare", Program="seen once"),
+        report(CutID="without readings"),
     ]
     ranking = records(rank_anomalies(log(spark, *lines)).orderBy("place"))
-    assert [row["place"] for row in ranking] == list(range(1, 85))
+    assert [row["place"] for row in ranking] == list(range(1, 88))
     assert {row["CutID"] for row in ranking[:2]} == {"backwards", "shifted"}
     assert ranking[2]["CutID"] == "nothing but a spike"
     assert ranking[1]["score"] > 2 * ranking[3]["score"]
+    by_cut = {row["CutID"]: (row["readings"], row["worst_item"]) for row in ranking}
+    assert (by_cut["rare"], by_cut["without readings"]) == ((1, "SpindleLoad"), (0, None))
