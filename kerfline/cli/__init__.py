@@ -4,7 +4,7 @@ import argparse
 import sys
 from collections.abc import Sequence
 
-from kerfline.cli import batch, streams
+from kerfline.cli import batch, streams, upkeep
 from kerfline.session import build_session
 from kerfline.workspace import temporary_stages
 
@@ -21,6 +21,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     streams.register(commands)
     batch.register(commands)
+    upkeep.register(commands)
     return parser
 
 

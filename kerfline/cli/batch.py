@@ -3,17 +3,14 @@
 from argparse import ArgumentParser, Namespace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from kerfline.analytics import calls
-from kerfline.cli.commands import Commands, add_command
-from kerfline.documents.building import probe_documents
+from kerfline.cli.commands import Commands, add_command, deliver, with_output
 from kerfline.logs import loading, raw_text
 from kerfline.logs.completion import THRESHOLD
 from kerfline.plans.catalog import PLANS
-from kerfline.sinks.collections import FolderCollection, open_collection
 from kerfline.sinks.console import preview
-from kerfline.sinks.folder_table import FolderTable
 from kerfline.sources.lists import cell_records
 from kerfline.sources.log_files import read_log_days, read_log_files
 from kerfline.tables.event_days import EventDayTable
@@ -29,9 +26,10 @@ def load_logs(spark: SparkSession, options: Namespace) -> None:
         options.table,
         options.files,
         options.threshold,
+        options.max_columns,
     )
     preview(spark.table(loading.VIEW), "Flat rows")
-    _deliver(report, "Completion report", options)
+    deliver(report, "Completion report", options)
 
 
 def load_days(spark: SparkSession, options: Namespace) -> None:
@@ -44,19 +42,19 @@ def load_days(spark: SparkSession, options: Namespace) -> None:
 def scan_days(spark: SparkSession, options: Namespace) -> None:
     """Count the lines of each log file in a range of days."""
     lines = read_log_days(spark, options.input, options.first_day, options.last_day, options.files)
-    _deliver(raw_text.file_sizes(lines), "Log files", options)
+    deliver(raw_text.file_sizes(lines), "Log files", options)
 
 
 def sql(spark: SparkSession, options: Namespace) -> None:
     """Run an SQL statement on the view 'cutparam', which flattens the log files."""
     lines = read_log_files(spark, options.input, options.files)
-    _deliver(loading.query_log(lines, options.statement), "Result", options)
+    deliver(loading.query_log(lines, options.statement), "Result", options)
 
 
 def fragments(spark: SparkSession, options: Namespace) -> None:
     """Cut each log line into its front, its back and its row pieces."""
     lines = read_log_files(spark, options.input, options.files)
-    _deliver(raw_text.fragments(lines), "Line fragments", options)
+    deliver(raw_text.fragments(lines), "Line fragments", options)
 
 
 def load_calls(spark: SparkSession, options: Namespace) -> None:
@@ -70,59 +68,35 @@ def load_calls(spark: SparkSession, options: Namespace) -> None:
         bound.write.parquet(options.output)
 
 
-def probe_store(spark: SparkSession, options: Namespace) -> None:
-    """Save numbered test documents to a collection in bulk."""
-    collection = open_collection(spark, options.store, options.collection)
-    collection.upsert(probe_documents(spark, options.count))
-
-
-def compact_collection(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the batch folders of a collection as one, while no job is writing to it."""
-    FolderCollection(spark, options.folder).compact()
-
-
-def list_obsolete(spark: SparkSession, options: Namespace) -> None:
-    """List the subfolders of a stored table that it no longer needs."""
-    for folder in FolderTable(spark, options.folder).obsolete_folders():
-        print(folder)
-
-
 def plan(spark: SparkSession, options: Namespace) -> None:
     """Run a named plan on a folder of Parquet tables."""
-    _deliver(PLANS[options.name](spark, options.data_dir), options.name, options)
+    deliver(PLANS[options.name](spark, options.data_dir), options.name, options)
 
 
 def register(commands: Commands) -> None:
     """Add the batch commands."""
-    parser = _with_output(_with_logs(add_command(commands, load_logs)))
+    parser = with_output(_with_logs(add_command(commands, load_logs)))
     parser.add_argument("--csv", required=True, help="new folder for the CSV files")
     parser.add_argument("--quarantine", required=True, help="new folder for the bad lines")
     parser.add_argument("--table", default=loading.TABLE, help="name of the new table")
     parser.add_argument("--threshold", type=float, default=THRESHOLD, help="completion in percent")
+    parser.add_argument("--max-columns", type=int, help="refuse a log with more keys than this")
 
     parser = _with_days(_with_logs(add_command(commands, load_days)))
     parser.add_argument("--table-folder", required=True, help="folder of the event-day table")
 
-    _with_output(_with_days(_with_logs(add_command(commands, scan_days))))
-    _with_output(_with_logs(add_command(commands, sql))).add_argument("statement")
-    _with_output(_with_logs(add_command(commands, fragments)))
+    with_output(_with_days(_with_logs(add_command(commands, scan_days))))
+    with_output(_with_logs(add_command(commands, sql))).add_argument("statement")
+    with_output(_with_logs(add_command(commands, fragments)))
 
-    parser = _with_output(add_command(commands, load_calls))
+    parser = with_output(add_command(commands, load_calls))
     records = parser.add_mutually_exclusive_group(required=True)
     records.add_argument("--input", help="Parquet table with an array column 'cells'")
     records.add_argument("--record", nargs="+", action="append", metavar="CELL", help="one record")
     parser.add_argument("--columns", nargs="+", default=calls.CALL_COLUMNS, metavar="NAME")
     parser.add_argument("--quarantine", required=True, help="new folder for the misfit records")
 
-    parser = add_command(commands, probe_store)
-    parser.add_argument("--store", required=True, help="MongoDB address or folder")
-    parser.add_argument("--collection", required=True)
-    parser.add_argument("--count", type=int, default=10)
-
-    for run in (compact_collection, list_obsolete):
-        add_command(commands, run).add_argument("folder")
-
-    parser = _with_output(add_command(commands, plan))
+    parser = with_output(add_command(commands, plan))
     parser.add_argument("name", choices=sorted(PLANS), metavar="NAME", help="one of: %(choices)s")
     parser.add_argument("data_dir")
 
@@ -137,15 +111,3 @@ def _with_days(parser: ArgumentParser) -> ArgumentParser:
     for flag in ("--first-day", "--last-day"):
         parser.add_argument(flag, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     return parser
-
-
-def _with_output(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--output", help="new folder for the whole result, as Parquet")
-    return parser
-
-
-def _deliver(result: DataFrame, title: str, options: Namespace) -> None:
-    if options.output:
-        result.write.parquet(options.output)
-        result = result.sparkSession.read.parquet(options.output)
-    preview(result, title)

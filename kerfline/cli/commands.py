@@ -2,8 +2,13 @@
 
 from argparse import ArgumentParser, ArgumentTypeError, Namespace, _SubParsersAction
 from collections.abc import Callable
+from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from kerfline.sinks.collections import Collection, open_collection
+from kerfline.sinks.console import preview
+from kerfline.sources.broker import MessageSource, open_source
 
 Commands = _SubParsersAction
 Command = Callable[[SparkSession, Namespace], None]
@@ -27,6 +32,50 @@ def add_settings(parser: ArgumentParser, flag: str, meaning: str) -> None:
     )
 
 
+def with_source(parser: ArgumentParser) -> ArgumentParser:
+    """Add the options that ``source_of`` reads."""
+    parser.add_argument("--source", required=True, help="kafka://HOST:PORT, or a Parquet recording")
+    add_settings(parser, "--kafka-option", "an option of Spark's Kafka source")
+    return parser
+
+
+def source_of(spark: SparkSession, options: Namespace) -> MessageSource:
+    """The broker or recording that the options name."""
+    return open_source(spark, options.source, dict(options.kafka_option))
+
+
+def with_collection(parser: ArgumentParser) -> ArgumentParser:
+    """Add the options that ``collection_of`` reads."""
+    parser.add_argument("--store", required=True, help="MongoDB address or folder")
+    parser.add_argument("--collection", required=True)
+    return parser
+
+
+def collection_of(spark: SparkSession, options: Namespace) -> Collection:
+    """The collection that the options name."""
+    return open_collection(spark, options.store, options.collection)
+
+
+def with_output(parser: ArgumentParser) -> ArgumentParser:
+    """Add the option that ``deliver`` reads."""
+    parser.add_argument("--output", help="new folder for the whole result, as Parquet")
+    return parser
+
+
+def deliver(result: DataFrame, title: str, options: Namespace) -> None:
+    """Show the head of a result, having saved all of it if the options ask for that."""
+    if options.output:
+        result.write.parquet(options.output)
+        result = result.sparkSession.read.parquet(options.output)
+    preview(result, title)
+
+
+def moment(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names its zone."""
+    parsed = datetime.fromisoformat(text)
+    return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

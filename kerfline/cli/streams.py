@@ -4,13 +4,19 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import SparkSession
 
-from kerfline.cli.commands import Commands, add_command, add_settings
+from kerfline.cli.commands import (
+    Commands,
+    add_command,
+    collection_of,
+    source_of,
+    with_collection,
+    with_source,
+)
 from kerfline.logs.schema import CUT_ENVELOPE_KEYS, CUT_ROW_KEYS, declare
 from kerfline.messages.parsing import STATUS_TOPIC, TEST_TOPIC
-from kerfline.sinks.collections import open_collection
-from kerfline.sinks.console import preview
-from kerfline.sources.broker import MessageSource, open_source
-from kerfline.streaming import cut_log, cutoff, display, monitoring, storing
+from kerfline.sinks.console import PREVIEW_ROWS, preview
+from kerfline.sinks.folder_table import FolderTable
+from kerfline.streaming import alarm_matches, cut_log, cutoff, display, monitoring, storing
 from kerfline.streaming.runner import Job
 from kerfline.workspace import new_folder
 
@@ -18,7 +24,7 @@ LIVE_TABLES = {
     "record-count": display.count_records,
     "distinct-statuses": storing.pass_distinct_statuses,
     "completion-report": cut_log.report_completion,
-    "alarm-matches": cut_log.match_reports_with_alarms,
+    "alarm-matches": alarm_matches.match_reports_with_alarms,
     "latest-states": monitoring.track_latest_states,
     "windows": monitoring.track_windows,
     "sessions": monitoring.track_sessions,
@@ -28,69 +34,76 @@ LIVE_TABLES = {
 
 def show_values(spark: SparkSession, options: Namespace) -> None:
     """Show the values of a topic from its beginning."""
-    display.show_values(_source(spark, options), options.topic, _job(spark, options))
+    source, job = source_of(spark, options), _job(spark, options)
+    display.show_values(source, options.topic, job, _console(spark, options))
 
 
 def show_new(spark: SparkSession, options: Namespace) -> None:
     """Show the key and value of each message that reaches a topic from now on."""
-    display.show_new_messages(_source(spark, options), options.topic, _job(spark, options))
+    source, job = source_of(spark, options), _job(spark, options)
+    display.show_new_messages(source, options.topic, job, _console(spark, options))
 
 
 def store_documents(spark: SparkSession, options: Namespace) -> None:
     """Stamp, store and count the JSON documents of a topic."""
-    collection = open_collection(spark, options.store, options.collection)
-    source, job = _source(spark, options), _job(spark, options)
-    storing.store_documents(source, collection, job, options.topic)
+    source, job = source_of(spark, options), _job(spark, options)
+    storing.store_documents(source, collection_of(spark, options), job, options.topic)
+
+
+def store_statuses(spark: SparkSession, options: Namespace) -> None:
+    """Append the text of each machine status, unchanged, to a table."""
+    table = FolderTable(spark, options.table_folder, storing.STATUS_TEXTS)
+    storing.store_status_texts(source_of(spark, options), table, _job(spark, options))
 
 
 def route_statuses(spark: SparkSession, options: Namespace) -> None:
     """Store the machine statuses in one folder per plant."""
     machines = spark.read.parquet(options.machines)
-    storing.route_by_plant(_source(spark, options), machines, _job(spark, options))
+    storing.route_by_plant(source_of(spark, options), machines, _job(spark, options))
 
 
 def maintain(spark: SparkSession, options: Namespace) -> None:
     """Keep one of the live tables current."""
-    table = LIVE_TABLES[options.table](_source(spark, options), _job(spark, options))
+    table = LIVE_TABLES[options.table](source_of(spark, options), _job(spark, options))
     preview(table, options.table)
 
 
 def ingest_logs(spark: SparkSession, options: Namespace) -> None:
     """Watch dated log folders and flatten each new file into a table."""
-    fields = declare(options.envelope_keys, options.row_keys)
-    cut_log.ingest_log_folder(spark, options.input, _job(spark, options), fields, options.files)
+    fields, job = declare(options.envelope_keys, options.row_keys), _job(spark, options)
+    cut_log.ingest_log_folder(spark, options.input, job, fields, options.files, options.archive)
 
 
 def register(commands: Commands) -> None:
     """Add the streaming commands."""
     for run, topic in ((show_values, STATUS_TOPIC), (show_new, TEST_TOPIC)):
-        parser = _with_job(_with_source(add_command(commands, run)), must_resume=False)
+        parser = _with_job(with_source(add_command(commands, run)), must_resume=False)
         parser.add_argument("--topic", default=topic)
+        parser.add_argument(
+            "--rows", type=_row_count, default=PREVIEW_ROWS, help="rows shown per batch, or 'all'"
+        )
+        parser.add_argument("--transcript", help="folder of a table that receives all rows")
 
-    parser = _with_job(_with_source(add_command(commands, store_documents)))
+    parser = _with_job(with_source(with_collection(add_command(commands, store_documents))))
     parser.add_argument("--topic", nargs="+", default=[STATUS_TOPIC])
-    parser.add_argument("--store", required=True, help="MongoDB address or folder")
-    parser.add_argument("--collection", required=True)
 
-    parser = _with_job(_with_source(add_command(commands, route_statuses)))
+    parser = _with_job(with_source(add_command(commands, store_statuses)))
+    parser.add_argument("--table-folder", required=True, help="folder of the status table")
+
+    parser = _with_job(with_source(add_command(commands, route_statuses)))
     parser.add_argument("--machines", required=True, help="the machine register, as Parquet")
 
-    parser = _with_job(_with_source(add_command(commands, maintain)))
+    parser = _with_job(with_source(add_command(commands, maintain)))
     parser.add_argument("table", choices=LIVE_TABLES)
 
     parser = _with_job(add_command(commands, ingest_logs))
     parser.add_argument("input", help="folder that holds the folders dt=YYYY-MM-DD")
     parser.add_argument("--files", default="*", metavar="GLOB", help="names of the files to read")
+    parser.add_argument("--archive", help="folder to which finished files are moved")
     parser.add_argument("--envelope-keys", nargs="*", default=CUT_ENVELOPE_KEYS, metavar="KEY")
     parser.add_argument("--row-keys", nargs="+", default=CUT_ROW_KEYS, metavar="KEY")
 
 
-def _with_source(parser: ArgumentParser) -> ArgumentParser:
-    parser.add_argument("--source", required=True, help="kafka://HOST:PORT, or a Parquet recording")
-    add_settings(parser, "--kafka-option", "an option of Spark's Kafka source")
-    return parser
-
-
 def _with_job(parser: ArgumentParser, must_resume: bool = True) -> ArgumentParser:
     parser.add_argument(
         "--job-folder", required=must_resume, help="shared folder for progress and tables"
@@ -101,8 +114,13 @@ def _with_job(parser: ArgumentParser, must_resume: bool = True) -> ArgumentParse
     return parser
 
 
-def _source(spark: SparkSession, options: Namespace) -> MessageSource:
-    return open_source(spark, options.source, dict(options.kafka_option))
+def _row_count(text: str) -> int | None:
+    return None if text == "all" else int(text)
+
+
+def _console(spark: SparkSession, options: Namespace) -> display.Console:
+    transcript = FolderTable(spark, options.transcript) if options.transcript else None
+    return display.Console(options.rows, transcript)
 
 
 def _job(spark: SparkSession, options: Namespace) -> Job:

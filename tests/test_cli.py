@@ -1,12 +1,14 @@
 """The commands, from their arguments to their output. All input is made up for the test."""
 
+import re
+
 import pytest
 
 from kerfline.cli import main
-from kerfline.documents.building import probe_documents
-from kerfline.sinks.collections import FolderCollection
+from kerfline.sinks.folder_table import FolderTable
+from kerfline.sources.tables import SCHEMAS
 from kerfline.tables.event_days import EventDayTable
-from tests.builders import clock, deliver, message, report, status, write_log_file
+from tests.builders import clock, deliver, frame, message, moment, report, status, write_log_file
 from tests.comparison import column
 
 ONE_DAY = ("--first-day", "2025-03-04", "--last-day", "2025-03-04")
@@ -64,21 +66,39 @@ def test_load_calls(run, tmp_path):
     assert "|id |from|" in shown and "short" not in shown
 
 
-def test_probe_store_and_list_obsolete(spark, run, tmp_path):
+def test_probe_search_dedup_and_archive_a_collection(run, tmp_path):
+    probes = "--store", tmp_path, "--collection", "probes"
     for _ in range(2):
-        run("probe-store", "--store", tmp_path, "--collection", "probes", "--count", 2)
-    texts = column(FolderCollection(spark, f"{tmp_path}/probes").read(), "doc_text")
-    assert sorted(texts) == ['{"test":1}', '{"test":2}']
-    assert len(run("list-obsolete", tmp_path / "probes").splitlines()) == 1
+        run("probe-store", *probes, "--count", 3)
+    assert re.findall(r"probe:\d", run("search-documents", *probes, "test>1", "test<3")) == ["probe:2"]
+    assert run("dedup-documents", *probes, "--removed", tmp_path / "removed").endswith("kept: 3\n")
+    run("archive-documents", *probes, "--archive", tmp_path / "archive", "--before", "2999-01-01")
+    assert "probe:" not in run("search-documents", *probes, "test>0")
+
+
+def test_compact_table_and_list_obsolete(run, stream, tmp_path):
+    run("store-statuses", *stream, "--table-folder", tmp_path / "statuses")
+    assert "After: 1 folders, 1 files, 1 rows" in run("compact-table", tmp_path / "statuses")
+    assert len(run("list-obsolete", tmp_path / "statuses").splitlines()) == 1
+
+
+def test_read_archive_and_merge_a_topic(run, tmp_path):
+    statuses = [status(offset, offset, MsgID=f"m{offset}") for offset in range(4)]
+    source = "--source", deliver(tmp_path / "recording", statuses)
+    bounds = "--start", "machine-status:0:1", "--end", "machine-status:0:3"
+    assert sorted(re.findall(r'"m\d"', run("read-range", *source, *bounds))) == ['"m1"', '"m2"']
+    run("archive-topics", *source, "--archive", tmp_path / "archive", "--until", "2025-03-05")
+    assert list(tmp_path.glob("archive/*/topic=machine-status/dt=2025-03-04"))
+    target = "--store", tmp_path, "--collection", "merged", "--quarantine", tmp_path / "bad"
+    assert run("merge-statuses", *source, *target).endswith("documents: 4\n")
 
 
-def test_compact_collection(spark, run, tmp_path):
-    collection, probes = FolderCollection(spark, str(tmp_path)), probe_documents(spark, 2)
-    for number in (1, 2):
-        collection.insert(probes.where(f"doc_id = 'probe:{number}'"), f"batch.{number}")
-    run("compact-collection", tmp_path)
-    assert [commit.label for commit in collection.table.commits()] == ["batch.2"]
-    assert sorted(column(collection.read(), "doc_id")) == ["probe:1", "probe:2"]
+def test_the_console_shows_as_many_rows_as_asked_for(spark, run, tmp_path):
+    recording = deliver(tmp_path / "recording", [message(offset, "hello") for offset in range(30)])
+    options = "--source", recording, "--bounded", "--rows"
+    assert run(*options, "all").count("hello") == 30
+    assert run(*options, 3, "--transcript", tmp_path / "transcript").count("hello") == 3
+    assert FolderTable(spark, f"{tmp_path}/transcript").read().count() == 30
 
 
 def test_plan(run, awkward_dir):
@@ -93,9 +113,13 @@ def test_show_new_skips_the_backlog(run, stream):
     assert "no JSON" not in run("show-new", *stream, "--topic", "machine-status")
 
 
-def test_store_documents(run, stream, tmp_path):
-    shown = run("store-documents", *stream, "--store", tmp_path, "--collection", "statuses")
-    assert shown.endswith("stored documents: 1\n")
+def test_store_documents_and_replay_dead_letters(spark, run, stream, tmp_path):
+    statuses = "--store", tmp_path, "--collection", "statuses"
+    assert run("store-documents", *stream, *statuses).endswith("stored documents: 1\n")
+    repairs = [(offset, "machine-status", 0, offset, b"{}", moment(0)) for offset in range(3)]
+    frame(spark, SCHEMAS["dead_letter_repairs"], repairs).write.parquet(f"{tmp_path}/repairs")
+    inputs = "--dead-letters", tmp_path / "job/dead_letters", "--repairs", tmp_path / "repairs"
+    assert run("replay-dead-letters", *inputs, *statuses).endswith("open dead letters: 0\n")
 
 
 def test_route_statuses(run, stream, awkward_dir, tmp_path):
