@@ -96,6 +96,24 @@ def distinct_codes(codes: Ragged) -> tuple[Ragged, np.ndarray]:
     return Ragged(distinct & 0xFFFFFFFF, bounds), np.diff(runs)
 
 
+def representatives(keys: np.ndarray) -> np.ndarray:
+    """For each 64-bit key the position of an equal one, the same for all that are equal.
+
+    This is a hash table filled in bulk; keys that lose their slot to another try a new table.
+    """
+    found, unsettled = np.empty(len(keys), np.int64), np.arange(len(keys))
+    while len(unsettled):
+        keys, bits = scramble(keys.view(np.uint64)), len(keys).bit_length() + 1
+        slots = (keys >> np.uint64(64 - bits)).view(np.int64)
+        table = np.empty(1 << bits, np.int32)
+        table[slots] = np.arange(len(keys), dtype=np.int32)
+        holders = table.take(slots)
+        found[unsettled] = unsettled.take(holders)
+        displaced = np.flatnonzero(keys.take(holders) != keys)
+        unsettled, keys = unsettled.take(displaced), keys.take(displaced)
+    return found
+
+
 def scramble(hashes: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit values, after which every bit depends on all of them."""
     mixed = hashes * _MULTIPLIERS[-1]

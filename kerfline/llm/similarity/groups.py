@@ -3,8 +3,8 @@
 1. Equal texts are one node from the start, however many there are.
 2. Each bucket's members are tested against its most central one. That costs one test per member
    and unites most groups of near copies, also very large ones.
-3. Where a bucket still holds several components, those outside its largest are tested against all
-   its members, tile by tile. So no two texts in a bucket stay apart without having been compared.
+3. Where the other members still form several components, those outside the largest are tested
+   against them all, tile by tile. So no two texts in a bucket stay apart without a comparison.
 
 Only step 3 can be quadratic, in the texts that share a bucket and are not alike. Longer bands
 make those rarer.
@@ -34,18 +34,19 @@ def later_copies(
     occurrences = stage(units.select("place", *digest("text")), "occurrences")
     nodes = _nodes(units, occurrences.count(), resemblance)
 
-    around_centres = _tiles_around_centres(nodes, side_bytes)
+    members = _members(nodes)
+    around_centres = _tiles_around_centres(members, side_bytes)
     stars = connected_components(verified_links(around_centres, nodes, resemblance))
-    across_components = _tiles_across_components(relabel(nodes, "component", stars), side_bytes)
+    across_components = _tiles_across_components(_with_component(members, stars), side_bytes)
     bridges = connected_components(verified_links(across_components, nodes, resemblance))
 
-    components = relabel(nodes.select(*DIGEST, "component"), "component", compose(stars, bridges))
+    components = _with_component(nodes.select(*DIGEST, "node"), compose(stars, bridges))
     firsts = _first_places(occurrences, components)
     return lookup(occurrences, firsts, DIGEST).where("place != first").select("place", "first")
 
 
 def _nodes(units: DataFrame, count: int, resemblance: Resemblance) -> DataFrame:
-    """The distinct texts that share a bucket, numbered, and each its own component."""
+    """The distinct texts that share a bucket, numbered."""
     texts = units.select(F.xxhash64("text").alias("handle"), "text")
     buckets = stage(shared_buckets(texts, count, resemblance), "buckets")
     wanted = lookup(texts, buckets.select("handle"), ["handle"], "left_semi").distinct()
@@ -56,17 +57,26 @@ def _nodes(units: DataFrame, count: int, resemblance: Resemblance) -> DataFrame:
         "buckets",
         "text",
     )
-    return stage(nodes, "nodes").withColumn("component", F.col("node"))
+    return stage(nodes, "nodes")
 
 
-def _tiles_around_centres(nodes: DataFrame, side_bytes: int) -> DataFrame:
-    """Seat each bucket's members with its centre: the member that shares the most buckets."""
+def _members(nodes: DataFrame) -> DataFrame:
+    """Each bucket's nodes, other than its ``centre``: the one that shares the most buckets."""
     tie_breaker = F.shiftrightunsigned("digest_low", 24)
     centrality = F.shiftleft(F.size("buckets").cast("long"), 40) + tie_breaker
     members = nodes.withColumn("centrality", centrality).withColumn("bucket", F.explode("buckets"))
     centres = members.groupBy("bucket").agg(F.max_by("node", "centrality").alias("centre"))
-    pairs = lookup(members.select("bucket", "node", "weight"), stage(centres, "centres"), ["bucket"])
-    pairs = stage(pairs.where("node != centre").drop("bucket").distinct(), "pairs")
+    centred = lookup(members["bucket", "node", "weight"], stage(centres, "centres"), ["bucket"])
+    return stage(centred.where("node != centre"), "members")
+
+
+def _with_component(rows: DataFrame, labels: DataFrame) -> DataFrame:
+    return relabel(rows.withColumn("component", F.col("node")), "component", labels)
+
+
+def _tiles_around_centres(members: DataFrame, side_bytes: int) -> DataFrame:
+    """Seat each centre with the members of its buckets."""
+    pairs = stage(members.drop("bucket").distinct(), "pairs")
     sizes = pairs.groupBy("centre").agg(_blocks(F.sum("weight"), side_bytes).alias("blocks"))
     sizes = stage(sizes, "centre-sizes")
     targets = lookup(pairs, sizes.where("blocks > 1"), ["centre"], "left").select(
@@ -80,19 +90,24 @@ def _tiles_around_centres(nodes: DataFrame, side_bytes: int) -> DataFrame:
     return targets.union(probes).withColumn("component", F.col("node"))
 
 
-def _tiles_across_components(nodes: DataFrame, side_bytes: int) -> DataFrame:
-    """Seat the members outside each bucket's largest component with all members of the bucket."""
-    members = nodes.select("node", "component", "weight", F.explode("buckets").alias("bucket"))
+def _tiles_across_components(members: DataFrame, side_bytes: int) -> DataFrame:
+    """Seat the members outside each bucket's largest component with all members of the bucket.
+
+    Similar texts meet in many bands; of the buckets with the same members, one is enough.
+    """
     divided = (
         members.groupBy("bucket", "component")
-        .agg(F.sum("weight").alias("weight"))
+        .agg(F.sum("weight").alias("weight"), F.bit_xor(F.xxhash64("node")).alias("nodes"))
         .groupBy("bucket")
         .agg(
+            F.bit_xor("nodes").alias("nodes"),
+            F.min("component").alias("smallest"),
             F.max_by("component", "weight").alias("largest"),
             _blocks(F.sum("weight"), side_bytes).alias("target_blocks"),
             _blocks(F.sum("weight") - F.max("weight"), side_bytes).alias("probe_blocks"),
         )
         .where("probe_blocks > 0")
+        .dropDuplicates(["smallest", "nodes"])
     )
     members = stage(lookup(members, stage(divided, "divided"), ["bucket"]), "divided-members")
     targets = members.withColumn("facing", _every_block("probe_blocks")).select(

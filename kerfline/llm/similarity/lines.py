@@ -11,16 +11,16 @@ from kerfline.llm.common.documents import DOCUMENT_KEY, annotate, document_key,
 from kerfline.llm.common.spans import without_positions
 from kerfline.llm.common.staging import staged_job
 from kerfline.llm.similarity.groups import later_copies
-from kerfline.llm.similarity.minhash import MINIMUM, Resemblance
+from kerfline.llm.similarity.minhash import Resemblance
 from kerfline.llm.similarity.shingles import Shingling, characters
 
 
 def character_resemblance(
     shingle_characters: int = 8, threshold: float = 0.8, band_size: int = 6, miss_rate: float = 1e-3
 ) -> Resemblance:
-    """Resemblance on character shingles, with plain MinHash signatures."""
+    """Resemblance on character shingles."""
     shingling = Shingling(characters, shingle_characters)
-    return Resemblance(shingling, threshold, MINIMUM, band_size, miss_rate)
+    return Resemblance(shingling, threshold, band_size, miss_rate)
 
 
 SIMILAR_LINES = character_resemblance()

@@ -1,4 +1,4 @@
-"""MinHash signatures, their bands, and the buckets in which different texts meet."""
+"""Min-max hash signatures, their bands, and the buckets in which different texts meet."""
 
 import math
 from collections.abc import Iterator
@@ -15,9 +15,6 @@ from kerfline.llm.common.blocks import BLOCKS, gathered, pack, unpack
 from kerfline.llm.common.staging import shard_count
 from kerfline.llm.similarity.shingles import Shingling
 
-MINIMUM = (np.minimum,)
-MINIMUM_AND_MAXIMUM = (np.minimum, np.maximum)
-
 _MEMBERSHIP = np.dtype([("bucket", "<i8"), ("handle", "<i8")])
 _MEMBERSHIPS_AT_ONCE = 1_000_000
 
@@ -27,17 +24,16 @@ class Resemblance:
     """When two texts are alike, and how such pairs are found.
 
     They are alike if the Jaccard similarity of their shingle sets reaches ``threshold``. A band
-    holds one kind of ``extremes`` under each of ``band_size`` permutations, and there are enough
-    bands for a pair right at the threshold to share none with a chance of at most ``miss_rate``.
+    holds the minima, or the maxima, under ``band_size`` permutations. There are enough bands for a
+    pair right at the threshold to share none with a chance of at most ``miss_rate``.
 
-    Keeping the maximum as well gives two bands for the same hash evaluations. Either extreme
+    Keeping both extremes (Ji et al., 2013) gives two bands for the hash evaluations of one. Either
     agrees with a chance of exactly the similarity. The two are drawn without replacement, which
     lowers the variance, so the bound for independent bands still holds.
     """
 
     shingling: Shingling
     threshold: float
-    extremes: tuple[np.ufunc, ...]
     band_size: int
     miss_rate: float
     seed: int = 0
@@ -56,19 +52,19 @@ class Resemblance:
         """The number of bands."""
         band_misses = 1 - self.threshold**self.band_size
         needed = math.log(self.miss_rate) / math.log(band_misses) if band_misses else 1
-        return math.ceil(needed / len(self.extremes)) * len(self.extremes)
+        return 2 * math.ceil(needed / 2)
 
     def signatures(self, shingles: Ragged) -> np.ndarray:
-        """The extremes of rows that are not empty, by kind of extreme, permutation and row."""
+        """The minima and the maxima of rows that are not empty, each by permutation and row."""
         # Multiplying by an odd number permutes the odd 32-bit numbers.
         odd = (shingles.values >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
         starts, permuted = shingles.bounds[:-1], np.empty_like(odd)
-        multipliers = self._odd_numbers(self.bands * self.band_size // len(self.extremes), np.uint32)
-        found = np.empty((len(self.extremes), len(multipliers), len(starts)), np.uint32)
-        for number, multiplier in enumerate(multipliers):
+        multipliers = self._odd_numbers(self.bands * self.band_size // 2, np.uint32)
+        found = np.empty((2, len(multipliers), len(starts)), np.uint32)
+        for multiplier, minima, maxima in zip(multipliers, *found):
             np.multiply(odd, multiplier, out=permuted)
-            for kind, extreme in enumerate(self.extremes):
-                extreme.reduceat(permuted, starts, out=found[kind, number])
+            np.minimum.reduceat(permuted, starts, out=minima)
+            np.maximum.reduceat(permuted, starts, out=maxima)
         return found
 
     def buckets(self, texts: pa.Array) -> np.ndarray:

@@ -6,16 +6,16 @@ from pyspark.sql import functions as F
 from kerfline.llm.common.documents import annotate, document_key, id_of, without_repeated_rows
 from kerfline.llm.common.staging import staged_job
 from kerfline.llm.similarity.groups import later_copies
-from kerfline.llm.similarity.minhash import MINIMUM_AND_MAXIMUM, Resemblance
+from kerfline.llm.similarity.minhash import Resemblance
 from kerfline.llm.similarity.shingles import Shingling, words
 
 
 def word_resemblance(
     shingle_words: int = 5, threshold: float = 0.8, band_size: int = 7, miss_rate: float = 1e-6
 ) -> Resemblance:
-    """Resemblance on word shingles, with both extremes kept under each permutation."""
+    """Resemblance on word shingles."""
     shingling = Shingling(words, shingle_words)
-    return Resemblance(shingling, threshold, MINIMUM_AND_MAXIMUM, band_size, miss_rate)
+    return Resemblance(shingling, threshold, band_size, miss_rate)
 
 
 SIMILAR_DOCUMENTS = word_resemblance()

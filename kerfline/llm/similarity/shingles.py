@@ -15,8 +15,8 @@ from kerfline.llm.common.arrays import (
     bounds_of,
     bytes_of,
     coded_words,
-    distinct_codes,
     ranges,
+    representatives,
     sliding_hashes,
     text_slices,
 )
@@ -53,14 +53,17 @@ class Shingling:
             values = np.insert(values, np.repeat(symbols.bounds[1:], padding), 0)
             lengths = lengths + padding
         counts = np.maximum(lengths - self.width + 1, 0)
-        within_a_text = ranges(bounds_of(lengths)[:-1], counts)
-        return Ragged(sliding_hashes(values, self.width).take(within_a_text), bounds_of(counts))
+        hashes, within_a_text = sliding_hashes(values, self.width), np.ones(len(values), bool)
+        within_a_text[ranges(bounds_of(lengths)[:-1] + counts, lengths - counts)] = False
+        return Ragged(hashes[within_a_text[: len(hashes)]], bounds_of(counts))
 
     def sets(self, texts: pa.Array) -> Ragged:
         """The distinct shingles of each text, as small codes that hold among these texts."""
         fingerprints = self.fingerprints(texts)
-        codes = pa.array(fingerprints.values).dictionary_encode().indices.to_numpy()
-        return distinct_codes(Ragged(codes, fingerprints.bounds))[0]
+        codes = representatives(fingerprints.values)
+        within_text = representatives(fingerprints.rows << 32 | codes)
+        distinct = np.flatnonzero(within_text == np.arange(len(codes)))
+        return Ragged(codes.take(distinct), np.searchsorted(distinct, fingerprints.bounds))
 
     def set_size(self, text: Column | str) -> Column:
         """The number of distinct shingles of a text."""

@@ -68,7 +68,7 @@ def _links(tiles: pa.RecordBatch, sets: Ragged, threshold: Fraction) -> Iterator
     sizes, components = sets.lengths, tiles["component"].to_numpy().copy()
     bounds = run_bounds(tiles["tile"].to_numpy())
     probe_counts = np.add.reduceat(tiles["probe"].cast(pa.int64()).to_numpy(), bounds[:-1])
-    in_probe = np.zeros(len(sets.values), np.int32)
+    in_probe = np.zeros(sets.values.max() + 1, np.int32)
     for start, end, count in zip(bounds[:-1].tolist(), bounds[1:].tolist(), probe_counts.tolist()):
         targets, in_tile = slice(start, end - count), components[start:end]
         shingles = sets.values[sets.bounds[start] : sets.bounds[targets.stop]]
