@@ -15,6 +15,8 @@ from kerfline.functions.values import as_number
 from kerfline.operators.evaluation import with_column_once
 from kerfline.sinks.collections import COLUMNS, Collection
 
+Path = tuple[str, ...]
+
 _NUMERIC = {"<": operator.lt, "<=": operator.le, ">": operator.gt, ">=": operator.ge}
 _SPELLING = re.compile(r"([^<>=]+)([<>]=?|=)(.*)", re.DOTALL)
 
@@ -26,7 +28,7 @@ class Condition:
     Names and texts match exactly. A member that is null or absent meets no condition.
     """
 
-    path: tuple[str, ...]
+    path: Path
     comparison: str
     value: str | float
 
@@ -50,15 +52,8 @@ def search(collection: Collection, searches: Mapping[str, Sequence[Condition]])
 
     All searches share one pass over the collection, and nothing is shuffled.
     """
-    keys_by_parent: dict[tuple[str, ...], set[str]] = {}
-    for conditions in searches.values():
-        for condition in conditions:
-            keys_by_parent.setdefault(condition.path[:-1], set()).add(condition.path[-1])
-
-    documents, members = collection.read(), {}
-    for number, (parent, keys) in enumerate(keys_by_parent.items()):
-        documents = with_column_once(documents, f"_level{number}", _object_at(parent, sorted(keys)))
-        members |= {(*parent, key): F.col(f"_level{number}")[key] for key in keys}
+    paths = {condition.path for conditions in searches.values() for condition in conditions}
+    documents, members = _with_members(collection.read(), paths)
 
     def name_if_met(name: str) -> Column:
         tests = (condition.holds(members[condition.path]) for condition in searches[name])
@@ -68,9 +63,22 @@ def search(collection: Collection, searches: Mapping[str, Sequence[Condition]])
     return documents.select(F.explode(met).alias("search_name"), *COLUMNS)
 
 
-def _object_at(path: Sequence[str], keys: Sequence[str]) -> Column:
-    """The ``keys`` of the object that ``path`` leads to; null if it leads to anything else."""
-    schema = text_fields(keys)
-    for key in reversed(path):
-        schema = StructType().add(key, schema)
-    return reduce(operator.getitem, path, parse_object("doc_text", schema))
+def _with_members(documents: DataFrame, paths: set[Path]) -> tuple[DataFrame, dict[Path, Column]]:
+    """Parse each object on the way to ``paths`` once; also gives the members as text."""
+    keys_by_parent: dict[Path, set[str]] = {}
+    for path in paths:
+        for depth, key in enumerate(path):
+            keys_by_parent.setdefault(path[:depth], set()).add(key)
+
+    texts, members = {(): "doc_text"}, {}
+    for number, (parent, keys) in enumerate(sorted(keys_by_parent.items())):
+        if parent:
+            # As text, an object looks like a string that spells one; a typed parse tells them apart.
+            typed = parse_object(texts[parent[:-1]], StructType().add(parent[-1], StructType()))
+            if_object = F.when(members[parent].startswith("{") & typed.isNotNull(), members[parent])
+            texts[parent] = f"_text{number}"
+            documents = with_column_once(documents, texts[parent], if_object)
+        parsed = parse_object(texts[parent], text_fields(sorted(keys)))
+        documents = with_column_once(documents, f"_object{number}", parsed)
+        members |= {(*parent, key): F.col(f"_object{number}")[key] for key in keys}
+    return documents, members
