@@ -68,7 +68,7 @@ def format_chats(
     turns = turns.select("*", *digest("role", "text"))
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text")))
     parts = turns.groupBy("conv_id", "part").agg(in_order.alias("turns"))
-    written = F.transform("turns", lambda turn: F.concat(template.header(turn), template.body(turn)))
+    written = F.transform("turns", lambda one: F.concat(template.header(one), template.body(one)))
     return parts.join(_maximal_parts(turns), ["conv_id", "part"]).select(
         "conv_id",
         "part",

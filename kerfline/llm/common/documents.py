@@ -34,7 +34,7 @@ def id_of(rank: Column) -> Column:
 
 
 def digest(*values: Column | str) -> list[Column]:
-    """The columns of ``DIGEST``: 128 bits, so that unequal values do not meet in any real corpus."""
+    """The columns of ``DIGEST``: 128 bits, so that unequal values meet in no real corpus."""
     return [F.xxhash64(F.lit(name), *values).alias(name) for name in DIGEST]
 
 

@@ -1,13 +1,13 @@
 """Jobs of many staged steps, run so that they hold no more disk than their current step needs."""
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerfline.workspace import save, stage_folder, temporary_stages
+from kerfline.workspace import save, session_setting, stage_folder, temporary_stages
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -15,15 +15,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SHARDS_PER_TASK = 4
 
 
-@contextmanager
-def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each action when it ends, not at some later collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark free the shuffle files of each action as soon as that ends."""
+    return session_setting(spark, _SHUFFLE_CLEANUP, "true")
 
 
 def staged_job(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:

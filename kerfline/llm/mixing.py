@@ -25,7 +25,8 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Rows ``(source, weight)`` that deal ``cycle`` to the sources in their order, null last."""
     sources = documents.select("source").distinct()
     numbered = number_rows(sources, [F.col("source").asc_nulls_last()], "number")
-    weight = F.get(F.lit([float(each) for each in cycle]), (F.col("number") % len(cycle)).cast("int"))
+    turn = (F.col("number") % len(cycle)).cast("int")
+    weight = F.get(F.lit([float(each) for each in cycle]), turn)
     return numbered.select("source", weight.alias("weight"))
 
 

@@ -125,7 +125,8 @@ def _words(text: Column | str) -> Column:
 def _lower_case(word: Column) -> Column:
     # ``lower`` is much the faster, but would also change the letters beyond ASCII.
     is_ascii = F.length(word) == F.octet_length(word)
-    return F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, _CAPITALS, _CAPITALS.lower()))
+    translated = F.translate(word, _CAPITALS, _CAPITALS.lower())
+    return F.when(is_ascii, F.lower(word)).otherwise(translated)
 
 
 def _term_key() -> Column:

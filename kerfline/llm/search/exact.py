@@ -45,7 +45,8 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarra
 def brute_force(queries: DataFrame, rows: DataFrame, k: int, dimensions: int) -> DataFrame:
     """``nearest_in_cells`` with all rows in one cell: the true neighbours."""
     one_cell = {"cell": F.lit(0)}
-    return nearest_in_cells(queries.withColumns(one_cell), rows.withColumns(one_cell), k, dimensions)
+    queries, rows = queries.withColumns(one_cell), rows.withColumns(one_cell)
+    return nearest_in_cells(queries, rows, k, dimensions)
 
 
 def nearest_in_cells(

@@ -92,7 +92,7 @@ class LearnedIndex:
         return cls(router, rows, np.array([sizes.get(cell, 0) for cell in range(router.cells)]))
 
     def calibrate(self, sample: DataFrame, k: int, recall: float) -> Calibration:
-        """The fewest probes that reach ``recall`` on a ``sample`` of queries that fits in memory."""
+        """The fewest probes that reach ``recall`` on a bounded ``sample`` of the queries."""
         truth = brute_force(sample, self.rows, k, self.router.dimensions)
         truth = self.rows.join(F.broadcast(stage(truth, "truth")), "vec_id")
         truth = truth.select("query_id", "cell").toArrow()
@@ -106,7 +106,7 @@ class LearnedIndex:
         return Calibration(probes, float(np.mean(needed <= probes)))
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Search each query's ``probes`` best cells, and more if those hold fewer than ``k`` others."""
+        """Search each query's ``probes`` best cells, and more until they hold ``k`` other rows."""
         router, sizes = self.router, self.cell_sizes
 
         @F.arrow_udf("array<int>")

@@ -39,7 +39,7 @@ def characters(texts: pa.Array) -> Ragged:
 
 @dataclass(frozen=True)
 class Shingling:
-    """Shingles of ``width`` consecutive ``symbols``; a shorter text is one, an empty text has none."""
+    """Shingles of ``width`` consecutive ``symbols``; a shorter text is one, an empty one none."""
 
     symbols: Callable[[pa.Array], Ragged]
     width: int

@@ -1,4 +1,4 @@
-"""What some plans return, stated a second time in DuckDB's SQL so that tests can compare the two."""
+"""What some plans return, stated again in DuckDB's SQL so that tests can compare the two."""
 
 from importlib.resources import files
 

@@ -62,7 +62,7 @@ class Windows:
 
 
 def cut_pieces(texts: DataFrame, regions: Column, length: int) -> DataFrame:
-    """The windows of ``length`` that start in the spans ``regions``, cut into pieces of bounded size.
+    """The windows of ``length`` that start in the spans ``regions``, in pieces of bounded size.
 
     ``texts`` has a document's key and ``text``. A piece has the key, its ``start`` and its
     ``bytes``; pieces overlap just so far that each window lies in exactly one.

@@ -74,7 +74,8 @@ def find_repeats(
     """The repeated ``spans`` by document key, for the ``corpus`` of all batches in ``index``."""
     windows = index.windows
     own_span = span(F.col("start"), F.col("end"))
-    regions = index.matches().groupBy("doc_rank").agg(union(F.collect_list(own_span)).alias("spans"))
+    by_document = index.matches().groupBy("doc_rank")
+    regions = by_document.agg(union(F.collect_list(own_span)).alias("spans"))
     regions = broadcast_if_small(stage(regions, "regions"))
     texts = corpus.select(*document_key(), "text").join(regions, "doc_rank")
     pieces = stage(cut_pieces(texts, F.col("spans"), windows.length), "pieces")
@@ -144,7 +145,8 @@ def _segments(pieces: DataFrame, windows: Windows) -> DataFrame:
             texts = bytes_of(rows["bytes"])
             anchors = windows.anchors(texts)
             sizes = anchors.windows + windows.length - 1
-            data = binary_array(Ragged(texts.values[ranges(anchors.first, sizes)], bounds_of(sizes)))
+            cut_out_bytes = texts.values[ranges(anchors.first, sizes)]
+            data = binary_array(Ragged(cut_out_bytes, bounds_of(sizes)))
             shift = rows["start"].to_numpy() - texts.bounds[:-1]
             segments = {
                 **{name: rows[name].take(anchors.row) for name in DOCUMENT_KEY},

@@ -3,7 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerfline.llm.common.documents import DIGEST, DOCUMENT_KEY, annotate, digest, document_key, id_of
+from kerfline.llm.common.documents import (
+    DIGEST,
+    DOCUMENT_KEY,
+    annotate,
+    digest,
+    document_key,
+    id_of,
+)
 from kerfline.llm.common.spans import without_positions
 from kerfline.llm.common.staging import staged_job
 from kerfline.operators.joins import lookup

@@ -190,7 +190,7 @@ def _scan_and_merge(blocks: DataFrame, windows: Windows, first_merged: int) -> D
             "matches": pa.table({name: matches[name] for name in suffix.names[1:]}),
         }
         return pa.concat_tables(
-            [each.append_column("kind", pa.repeat(kind, len(each))) for kind, each in outputs.items()],
+            [out.append_column("kind", pa.repeat(kind, len(out))) for kind, out in outputs.items()],
             promote_options="default",
         )
 
@@ -198,7 +198,7 @@ def _scan_and_merge(blocks: DataFrame, windows: Windows, first_merged: int) -> D
 
 
 def _suffix_order(prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One suffix per distinct prefix in sorted order, and a mask of those with an equal neighbour."""
+    """One suffix per distinct prefix in sorted order, and a mask of those that share theirs."""
     order = np.argsort(np.ascontiguousarray(prefixes), kind="stable")
     runs = run_bounds(prefixes[order])
     matching = np.empty(len(order), bool)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kerfline.sources.tables import table_path
+from tests.builders import frame
 
 SYLLABLES = "an be co dé en fo gi ha ïn jo ka lu mi no ñu pe qui ro su ta ul ve wo xa yo ßu".split()
 
@@ -31,7 +32,7 @@ def edited(text: str, seed: int, changes: int) -> str:
 
 def corpus(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of ``(doc_id, text)``."""
-    return spark.createDataFrame(list(rows), "doc_id long, text string")
+    return frame(spark, "doc_id bigint, text string", rows)
 
 
 # Null and repeated ids, a repeated row, a copy, and texts that are null, empty, blank or huge.
@@ -52,13 +53,14 @@ ODD_ROWS = [
 
 def odd_corpus(spark: SparkSession) -> DataFrame:
     """``ODD_ROWS`` with their ``row`` number, mostly null sources and the ``CLASHING_COLUMNS``."""
-    extra = ", ".join(f"`{name}` string" for name in CLASHING_COLUMNS)
-    return spark.createDataFrame(
+    extra = ", ".join(f"{name} string" for name in CLASHING_COLUMNS)
+    return frame(
+        spark,
+        f"doc_id bigint, text string, source string, n_chars bigint, row int, {extra}",
         [
             (doc_id, text, "web" if doc_id == 1 else None, None, number, *CLASHING_COLUMNS)
             for number, (doc_id, text) in enumerate(ODD_ROWS)
         ],
-        f"doc_id long, text string, source string, n_chars long, row int, {extra}",
     )
 
 

@@ -41,7 +41,8 @@ def test_slop_admits_inserted_and_swapped_words(spark, tmp_path):
 
 
 def test_windows_short_items_and_what_a_word_is(spark):
-    items = [(10, "one two three four"), (9, "Édith"), (9, "x_y"), (None, "lost"), (3, "?!"), (4, None)]
+    items = [(10, "one two three four"), (9, "Édith"), (9, "x_y"), (None, "lost")]
+    items += [(3, "?!"), (4, None)]
     texts = ["ONE, two-three\tfour; two three four", "édith x y ÉDITH", "one two lost", "two three"]
     marked = mark_contamination(
         corpus(spark, enumerate(texts)), spark.createDataFrame(items, ITEMS), window_words=3

@@ -65,7 +65,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus_dir):
     documents = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     *filtered, mixed = after_each_stage(spark, documents, corpus_dir)
     ids = [{row.doc_id for row in rows} for rows in (documents.collect(), *filtered)]
-    assert [before - after for before, after in pairwise(ids)] == [set(range(40, 60)), {101}, {102}, {103}]
+    dropped = [before - after for before, after in pairwise(ids)]
+    assert dropped == [set(range(40, 60)), {101}, {102}, {103}]
     (trimmed,) = (row for row in filtered[-1] if row.doc_id == 100)
     assert (trimmed.text, trimmed.n_chars) == (prose(100, 80), len(prose(100, 80)))
 

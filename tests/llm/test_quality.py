@@ -66,12 +66,14 @@ def test_held_out_documents_are_predicted(spark, sample_dir):
     scores = plans.quality_scores(spark, sample_dir).collect()
     assert len(scores) == len(table_rows(sample_dir, "documents", "doc_id"))
     for label in (0, 1):
-        judged = [row.predicted for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        held_out = (row for row in scores if row.held_out)
+        judged = [row.predicted for row in held_out if labels.get(row.doc_id) == label]
         assert judged.count(label) >= 0.9 * len(judged) > 0
 
 
 def test_odd_rows_are_scored_one_by_one(spark, model):
-    scores = odd_results(score_quality(odd_corpus(spark).withColumn("score", F.lit("old")), model), "score")
+    documents = odd_corpus(spark).withColumn("score", F.lit("old"))
+    scores = odd_results(score_quality(documents, model), "score")
     assert all(0 <= score <= 1 for score in scores)
     assert scores[0] == scores[1] == scores[3] > 0.5 and scores[5] == scores[6] == scores[7]
 

@@ -49,7 +49,7 @@ def test_tiles_give_the_exact_ranking_although_a_third_of_the_rows_tie(spark):
 
 def test_the_partition_is_balanced_keeps_links_inside_and_is_learned():
     vectors = clustered(2000)
-    links = np.array([(n, other) for n in range(2000) for other in true_neighbours(vectors, n, 10)]).T
+    links = np.array([(n, m) for n in range(2000) for m in true_neighbours(vectors, n, 10)]).T
     cell_of = partition_graph(vectors, links, 10, np.random.default_rng(0))
     assert np.bincount(cell_of).max() <= math.ceil(IMBALANCE * 200)
     assert np.mean(cell_of[links[0]] == cell_of[links[1]]) > 0.85
@@ -67,7 +67,8 @@ def test_few_probes_suffice_on_clustered_rows_beyond_the_sample(spark):
 
 
 def test_recall_and_scores_on_the_sample(spark, sample_dir):
-    vectors = np.array([row[1] for row in table_rows(sample_dir, "embeddings", "vec_id", "embedding")])
+    stored = table_rows(sample_dir, "embeddings", "vec_id", "embedding")
+    vectors = np.array([embedding for _, embedding in stored])
     found = plans.embedding_neighbours(spark, sample_dir).collect()
     assert recall(found, vectors, range(0, len(vectors), 20), 20) >= 0.9
     exact = [vectors[row.query_id] @ vectors[row.vec_id] for row in found]

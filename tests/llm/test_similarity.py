@@ -125,7 +125,8 @@ def test_line_removal_matches_brute_force(spark):
         for number, text in enumerate(lines)
         if text
     }
-    later = {place for place, first in brute_force_groups(filled, 8, "0.8").items() if place != first}
+    groups = brute_force_groups(filled, 8, "0.8")
+    later = {place for place, first in groups.items() if place != first}
     expected = [
         (
             doc_id,

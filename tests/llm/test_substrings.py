@@ -36,7 +36,8 @@ def test_lines_of_the_sample_match_a_plain_pass(spark, sample_dir):
     for doc_id, text in table_rows(sample_dir, "documents", "doc_id", "text"):
         kept, removed = "", []
         for line in re.finditer(r"[^\n]*\n?", text):
-            wording, place = " ".join(re.findall(r"[^\W_]+", line[0].lower())), (doc_id, line.start())
+            wording = " ".join(re.findall(r"[^\W_]+", line[0].lower()))
+            place = (doc_id, line.start())
             if len(wording) >= 20 and first_seen.setdefault(wording, place) != place:
                 removed.append((*line.span(), *first_seen[wording]))
             else:
@@ -64,9 +65,11 @@ def test_repeated_lines_among_odd_rows(spark):
 
 def test_long_repeats_of_the_sample(spark, sample_dir):
     expected = []
-    for doc_id, spans, kept in without_repeats(table_rows(sample_dir, "documents", "doc_id", "text"), 100):
+    documents = table_rows(sample_dir, "documents", "doc_id", "text")
+    for doc_id, spans, kept in without_repeats(documents, 100):
         gone = sum(end - start for start, end in spans)
-        expected.append((doc_id, len(kept) + gone, gone, len(spans), hashlib.sha256(kept).hexdigest()))
+        digest = hashlib.sha256(kept).hexdigest()
+        expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert_rows(plans.long_repeats_removed(spark, sample_dir), expected)
 
 

@@ -19,7 +19,7 @@ def documents(spark, folder, **options):
 
 
 @pytest.mark.parametrize(("token_type", "block_tokens"), [("<u2", 1), ("<u2", 7), (">u4", 5000)])
-def test_lengths_come_back_whatever_the_blocks(spark, tmp_path, many_chunks, token_type, block_tokens):
+def test_lengths_do_not_depend_on_blocks(spark, tmp_path, many_chunks, token_type, block_tokens):
     lengths = {"a.bin": [0, 3, 0, 0, 6, 7, 400, 1], "b ü 100%.bin": [13, 6, 0]}
     expected = []
     for name, sizes in lengths.items():
