@@ -45,7 +45,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat each document up to three times, or not at all, so that the sources meet their weights.
+    """Take each document up to three times, or not at all, so that the sources meet their weights.
 
     Adds the ``epoch`` of each copy. Null is a source too, and texts without words are not taken.
     """

@@ -14,7 +14,7 @@ from kerfline.workspace import stage
 
 PHASES = 4
 
-# A reading is held against the first of these norms that rests on enough readings, or else the last.
+# A reading is held against the first of these norms that has enough readings, or else the last.
 NORM_LEVELS = ([*PROGRAM_ITEM, "phase"], PROGRAM_ITEM, ["ItemName"])
 ENOUGH_READINGS = 8
 
@@ -40,8 +40,9 @@ def rank_anomalies(lines: DataFrame) -> DataFrame:
     course = NORM_LEVELS[0]
     rate = as_number("CompleteRate")
     phase = F.when(rate.between(0, 100), F.least(F.floor(rate * PHASES / 100), F.lit(PHASES - 1)))
+    fields = cut_fields("CutID", *PROGRAM_ITEM, "ItemValue", "CompleteRate")
     rows = (
-        flat_rows(lines, cut_fields("CutID", *PROGRAM_ITEM, "ItemValue", "CompleteRate"), outer=True)
+        flat_rows(lines, fields, outer=True)
         .where("CutID IS NOT NULL")
         .withColumns({"phase": phase, "reading": as_number("ItemValue")})
     )

@@ -10,7 +10,7 @@ from kerfline.workspace import stage
 
 
 def trace_lots(lines: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Per lot: its machines and cuts, the share sound at first inspection, and those faulty at last.
+    """Per lot: its machines and cuts, the share sound at first inspection, and those still faulty.
 
     Lines are reduced to one row per lot and cut before they meet the verdicts. Only a lot's
     machines and its faulty cuts are ever gathered.
@@ -19,12 +19,15 @@ def trace_lots(lines: DataFrame, inspections: DataFrame) -> DataFrame:
     verdicts = (
         inspections.where("cut_id IS NOT NULL AND defect IN (0, 1)")
         .groupBy(F.col("cut_id").alias("CutID"))
-        .agg(F.min_by("defect", in_order).alias("first"), F.max_by("defect", in_order).alias("last"))
+        .agg(
+            F.min_by("defect", in_order).alias("first"), F.max_by("defect", in_order).alias("last")
+        )
     )
     worked = good_lines(lines, cut_fields("LotNo", "CutID", "MachineID"))
     worked = worked.dropna(subset=["LotNo", "CutID"]).select("LotNo", "CutID", "MachineID")
     worked = stage(worked.distinct(), "lot-cuts")
-    cuts = lookup(worked.drop("MachineID").distinct(), stage(verdicts, "verdicts"), ["CutID"], "left")
+    verdicts = stage(verdicts, "verdicts")
+    cuts = lookup(worked.drop("MachineID").distinct(), verdicts, ["CutID"], "left")
     return (
         cuts.unionByName(worked.drop("CutID"), allowMissingColumns=True)
         .groupBy("LotNo")

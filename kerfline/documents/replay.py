@@ -31,7 +31,7 @@ class RepairLog:
 
     @property
     def quarantine(self) -> MergeTable:
-        """The repairs that were unusable or named no dead letter, each once, with the ``reason``."""
+        """The repairs that were unusable or named no dead letter, each once with its ``reason``."""
         files = self._table("refused_repairs", f"{SCHEMAS['dead_letter_repairs']}, reason string")
         return MergeTable(files, lambda repairs: repairs.distinct())
 

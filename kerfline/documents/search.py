@@ -23,7 +23,7 @@ _SPELLING = re.compile(r"([^<>=]+)([<>]=?|=)(.*)", re.DOTALL)
 
 @dataclass(frozen=True)
 class Condition:
-    """That the member at ``path`` equals a text, or is a number, bare or quoted, below or above one.
+    """That the member at ``path`` equals a text, or is a bare or quoted number below or above one.
 
     Names and texts match exactly. A member that is null or absent meets no condition.
     """
@@ -73,7 +73,7 @@ def _with_members(documents: DataFrame, paths: set[Path]) -> tuple[DataFrame, di
     texts, members = {(): "doc_text"}, {}
     for number, (parent, keys) in enumerate(sorted(keys_by_parent.items())):
         if parent:
-            # As text, an object looks like a string that spells one; a typed parse tells them apart.
+            # As text, an object looks like a string that spells one, but not to a typed parse.
             typed = parse_object(texts[parent[:-1]], StructType().add(parent[-1], StructType()))
             if_object = F.when(members[parent].startswith("{") & typed.isNotNull(), members[parent])
             texts[parent] = f"_text{number}"

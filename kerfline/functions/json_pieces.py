@@ -80,7 +80,7 @@ def member_map(text: str) -> str:
 
 
 def typed(text: str, kind: StructType | MapType) -> str:
-    """An object read as ``from_json`` would without its limits; null if it does not fit ``kind``."""
+    """An object as ``from_json`` would read it without limits; null unless it fits ``kind``."""
     return f"{_reading(_trimmed(text), kind)}.value"
 
 

@@ -76,7 +76,8 @@ def _scoped_keys() -> Column:
     """The ``(scope, key)`` pairs of a line of ``parse_open``; null unless it has a flat row."""
 
     def scoped(scope: str, keys: Column) -> Column:
-        return F.transform(keys, lambda key: F.struct(F.lit(scope).alias("scope"), key.alias("key")))
+        place = F.lit(scope).alias("scope")
+        return F.transform(keys, lambda key: F.struct(place, key.alias("key")))
 
     of_envelope = F.array_remove(object_keys("line_text"), ROWS_KEY)
     of_rows = F.array_distinct(F.flatten(F.transform(elements(), F.map_keys)))

@@ -111,7 +111,8 @@ def documents_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return building.with_message_origin(found).select(
         "search_name",
         F.when(is_imported, F.substr("doc_id", F.lit(len(_IMPORTED) + 1))).alias("stored_doc_id"),
-        *[F.when(~is_imported, F.col(name)).alias(name) for name in ("msg_partition", "msg_offset")],
+        F.when(~is_imported, F.col("msg_partition")).alias("msg_partition"),
+        F.when(~is_imported, F.col("msg_offset")).alias("msg_offset"),
         "MsgID",
         "MachineID",
         F.sort_array(names).alias("member_names"),

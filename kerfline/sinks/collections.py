@@ -64,7 +64,8 @@ class FolderCollection:
         """All documents."""
         rows = self.table.read()
         if self.table.has(f"{_UPSERT}.1"):
-            newest = rows.where("version > 0").groupBy("doc_id").agg(F.max("version").alias("newest"))
+            upserted = rows.where("version > 0").groupBy("doc_id")
+            newest = upserted.agg(F.max("version").alias("newest"))
             rows = rows.join(newest, "doc_id", "left").where("version = coalesce(newest, 0)")
         return rows.select(*COLUMNS)
 

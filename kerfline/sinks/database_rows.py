@@ -35,7 +35,7 @@ _OBJECT_ID = r'\A\{"\$oid":"\p{XDigit}{24}"\}\z'
 
 
 def with_members(documents: DataFrame) -> DataFrame:
-    """Replace ``doc_text`` by ``members``, a map to JSON texts. Fails on a text that is no object."""
+    """Replace ``doc_text`` by ``members``, a map to JSON texts. Fails unless it is an object."""
     refusal = F.raise_error(F.concat(F.lit("this document is no JSON object: "), "doc_id"))
     members = F.when(is_object("doc_text"), F.expr(member_map("doc_text"))).otherwise(refusal)
     return documents.withColumn("members", members).drop("doc_text")

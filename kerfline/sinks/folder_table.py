@@ -51,6 +51,9 @@ class _Pointer:
     def newest(self) -> int:
         return self.live[-1][1] if self.live else 0
 
+    def label_of(self, number: int) -> str:
+        return self.labels.get(str(number), "")
+
     def enter(self, number: int, label: str, replacing_from: int) -> None:
         ranges = ([first, min(last, replacing_from - 1)] for first, last in self.live)
         self.live = [[first, last] for first, last in ranges if first <= last]
@@ -97,7 +100,7 @@ class FolderTable:
         if schema is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
         paths = [commit.path for commit in (self.commits() if commits is None else commits)]
-        return self._scan(paths, StructType.fromJson(schema) if isinstance(schema, dict) else schema)
+        return self._scan(paths, self.schema or StructType.fromJson(schema))
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add ``rows``, unless a write with this ``label`` has already gone through."""
@@ -149,7 +152,7 @@ class FolderTable:
         pointer = self._pointer()
         numbers = [number for first, last in pointer.live for number in range(first, last + 1)]
         return [
-            Commit(number, number - before, pointer.labels.get(str(number), ""), self._folder(number))
+            Commit(number, number - before, pointer.label_of(number), self._folder(number))
             for before, number in zip([0, *numbers], numbers)
         ]
 
@@ -158,7 +161,7 @@ class FolderTable:
         live = {commit.number for commit in self.commits()}
         newest, names = max(live, default=0), storage.list_names(self.spark, self.path)
         numbers = [int(found[1]) for name in names if (found := re.fullmatch(_COMMIT_FOLDER, name))]
-        return [self._folder(number) for number in numbers if number < newest and number not in live]
+        return [self._folder(old) for old in numbers if old < newest and old not in live]
 
     @property
     def _pointer_path(self) -> str:

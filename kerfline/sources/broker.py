@@ -107,7 +107,9 @@ class KafkaSource:
         try:
             names = list(topics or admin.listTopics().names().get())
             described = admin.describeTopics(names).allTopicNames().get()
-            return [(name, each.partition()) for name in names for each in described[name].partitions()]
+            return [
+                (name, each.partition()) for name in names for each in described[name].partitions()
+            ]
         finally:
             admin.close()
 

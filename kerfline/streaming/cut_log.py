@@ -63,7 +63,7 @@ def ingest_log_folder(
 ) -> DataFrame:
     """Flatten each new file of a log ``folder`` into a table, once, and return that table.
 
-    Bad lines are quarantined in the same table, with their text and the reason. For ``archive``, see
+    Bad lines are quarantined in the same table, with their text and reason. For ``archive``, see
     ``stream_log_files``.
     """
     lines = stream_log_files(spark, folder, file_pattern, archive=archive)

@@ -57,7 +57,7 @@ class Timing:
 
 @dataclass(frozen=True)
 class CutoffTables:
-    """The ``closed`` windows, the ``diverted`` statuses, and one row of state for all ``machines``."""
+    """The ``closed`` windows, the ``diverted`` statuses, and the state of the ``machines``."""
 
     closed: FolderTable
     diverted: FolderTable

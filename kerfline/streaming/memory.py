@@ -1,7 +1,7 @@
 """What a stream must remember for good, kept in a table instead of Spark's state.
 
 Rows are filed by a *stretch*, of offsets or of time, that a later row of interest is sure to have
-too. A batch mostly touches recent stretches, and the files and row groups of all others are skipped.
+too. A batch mostly touches recent stretches, and the files and row groups of others are skipped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ _FEW_STRETCHES = 10_000
 
 
 class Memory:
-    """Rows with a ``stretch`` of type bigint, reduced by ``combine`` whenever batches are merged."""
+    """Rows with a ``stretch`` of type bigint, reduced by ``combine`` when batches are merged."""
 
     def __init__(
         self,

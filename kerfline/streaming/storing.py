@@ -107,7 +107,7 @@ def route_by_plant(source: MessageSource, machines: DataFrame, job: Job) -> Data
 
 
 def store_status_texts(source: MessageSource, table: FolderTable, job: Job) -> None:
-    """Append each status once to a table of ``STATUS_TEXTS``: unchanged, with the time beside it."""
+    """Append each status once to a table of ``STATUS_TEXTS``: unchanged, beside its time."""
     deliveries = status_deliveries(source.stream([STATUS_TOPIC]))
 
     def handle(statuses: DataFrame, label: str) -> None:

@@ -19,7 +19,8 @@ class TopicArchive:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._progress = spark, f"{folder}/_progress.json"
-        self._files = FolderTable(spark, folder, f"{MESSAGES}, run_no int, dt date", ["topic", "dt"])
+        schema = f"{MESSAGES}, run_no int, dt date"
+        self._files = FolderTable(spark, folder, schema, partition_by=["topic", "dt"])
 
     def load(
         self,

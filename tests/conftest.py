@@ -2,12 +2,14 @@
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from kerfline.session import build_session
 from kerfline.sinks.folder_table import FolderTable
+from kerfline.workspace import session_setting
 from tests.awkward_plant import awkward_tables
 from tests.builders import write_tables
 
@@ -36,15 +38,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture
 def setting(spark) -> Iterator[Callable[[str, str], None]]:
     """Changes a Spark setting for the length of one test."""
-    before = {}
-
-    def change(key: str, value: str) -> None:
-        before.setdefault(key, spark.conf.get(key))
-        spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda key, value: changes.enter_context(session_setting(spark, key, value))
 
 
 @pytest.fixture

@@ -70,7 +70,8 @@ def test_probe_search_dedup_and_archive_a_collection(run, tmp_path):
     probes = "--store", tmp_path, "--collection", "probes"
     for _ in range(2):
         run("probe-store", *probes, "--count", 3)
-    assert re.findall(r"probe:\d", run("search-documents", *probes, "test>1", "test<3")) == ["probe:2"]
+    found = run("search-documents", *probes, "test>1", "test<3")
+    assert re.findall(r"probe:\d", found) == ["probe:2"]
     assert run("dedup-documents", *probes, "--removed", tmp_path / "removed").endswith("kept: 3\n")
     run("archive-documents", *probes, "--archive", tmp_path / "archive", "--before", "2999-01-01")
     assert "probe:" not in run("search-documents", *probes, "test>0")

@@ -66,7 +66,9 @@ def saved(spark, tmp_path_factory) -> Path:
             folder.mkdir(exist_ok=True)
             for row in rows:
                 document = {
-                    key: json.loads(value) if isinstance(value, str) else {"$date": value.timestamp()}
+                    key: {"$date": value.timestamp()}
+                    if isinstance(value, datetime)
+                    else json.loads(value)
                     for key, value in row.asDict().items()
                     if value is not None
                 }

@@ -131,7 +131,8 @@ def test_a_search_matches_members_exactly_and_at_their_own_level(spark, tmp_path
     collection = FolderCollection(spark, str(tmp_path))
     collection.upsert(frame(spark, DOCUMENTS, [(*entry, None) for entry in texts.items()]))
     spelled = {"a": ["Alarm.Code=E1"], "t": ["Temp>60"], "both": ["Diag.Alarm.Code=E1", "Temp<=60"]}
-    found = search(collection, {name: list(map(Condition.of, each)) for name, each in spelled.items()})
+    searches = {name: list(map(Condition.of, each)) for name, each in spelled.items()}
+    found = search(collection, searches)
     assert_rows(
         found.select("search_name", "doc_id"),
         [("a", "nested"), ("t", "nested"), ("t", "spelled"), ("both", "elsewhere")],
@@ -141,7 +142,7 @@ def test_a_search_matches_members_exactly_and_at_their_own_level(spark, tmp_path
 def test_retention_that_stops_halfway_leaves_each_document_in_one_place(
     spark, tmp_path, stop_after_write
 ):
-    rows = [("old", "{}", moment(-1)), ("at the cutoff", "{}", moment(0)), ("unstamped", "{}", None)]
+    rows = [("old", "{}", moment(-1)), ("at cutoff", "{}", moment(0)), ("unstamped", "{}", None)]
     collection = FolderCollection(spark, str(tmp_path / "collection"))
     collection.upsert(frame(spark, DOCUMENTS, rows))
     archive = retention.document_archive(spark, str(tmp_path / "archive"))
@@ -163,9 +164,11 @@ def test_retention_moves_exactly_the_old_documents_intact(spark, plant_dir):
     placed = records(documents_retention(spark, plant_dir))
     assert sorted(row["doc_id"] for row in placed) == sorted(originals)
     for row in placed:
-        stamp, members = originals[row["doc_id"]]["stamp"], json.loads(originals[row["doc_id"]]["obj"])
+        original = originals[row["doc_id"]]
+        stamp, members = original["stamp"], json.loads(original["obj"])
         is_old = stamp and stamp < datetime(2025, 3, 4, 12)
-        assert (row["place"], row["dt"]) == (("archive", stamp.date()) if is_old else ("collection", None))
+        place = ("archive", stamp.date()) if is_old else ("collection", None)
+        assert (row["place"], row["dt"]) == place
         members.pop("log_time", None)
         assert (row["log_time"], json.loads(row["document"])) == (stamp, members)
 
@@ -180,7 +183,8 @@ def test_a_dead_letter_takes_one_repair_for_good(spark, tmp_path, stop_after_wri
         )
 
     letters = FolderTable(spark, str(tmp_path / "letters"), DEAD_LETTERS)
-    letters.write(dead_letters(parse_messages(frame(spark, MESSAGES, [message(0, "{"), message(1, "")]))))
+    damaged = frame(spark, MESSAGES, [message(0, "{"), message(1, "")])
+    letters.write(dead_letters(parse_messages(damaged)))
     collection = FolderCollection(spark, str(tmp_path / "collection"))
     handed_in = [(1, 0, b"[]", 0), (3, 0, b'{"n":3}', 5), (2, 0, b'{"n":2}', 5), (4, 9, b"{}", 0)]
     stop_after_write(stop_at)
@@ -194,7 +198,8 @@ def test_a_dead_letter_takes_one_repair_for_good(spark, tmp_path, stop_after_wri
     outcome = replay_dead_letters(letters, repairs(*handed_in, (0, 0, b"{}", -9)), collection)
     assert records(collection.read()) == [stored]
     assert column(outcome.settled.read(), "repair_id") == [2]
-    assert_rows(outcome.open_letters().select("msg_offset", "msg_value", "reason"), [(1, b"", "empty")])
+    still_open = outcome.open_letters().select("msg_offset", "msg_value", "reason")
+    assert_rows(still_open, [(1, b"", "empty")])
     refused = outcome.quarantine.read().select("repair_id", "reason")
     assert_rows(refused, [(1, "not_object"), (4, "no_dead_letter")])
 
@@ -204,8 +209,9 @@ def test_after_the_replays_every_message_is_in_one_place(spark, sample_dir):
         SELECT topic, msg_partition, msg_offset, obj
         FROM checked WHERE topic IN ('machine-status', 'cut-log')"""
     sent = [tuple(row.values()) for row in sql_records(sample_dir, with_shared_relations(query))]
-    expected = {row[:3]: ("original", None, row[3]) if row[3] else ("dead", None, None) for row in sent}
-    in_order = "SELECT * EXCLUDE (repaired_at) FROM dead_letter_repairs ORDER BY repaired_at, repair_id"
+    expected = {row[:3]: ("original" if row[3] else "dead", None, row[3]) for row in sent}
+    in_order = """
+        SELECT * EXCLUDE (repaired_at) FROM dead_letter_repairs ORDER BY repaired_at, repair_id"""
     for repair_id, *origin, value in map(dict.values, sql_records(sample_dir, in_order)):
         if expected.get(tuple(origin), "?")[0] == "dead" and is_document(value):
             expected[tuple(origin)] = ("replayed", repair_id, value.decode())
@@ -218,4 +224,5 @@ def test_after_the_replays_every_message_is_in_one_place(spark, sample_dir):
         if text:
             document = json.loads(row["document"])
             assert document == {**json.loads(text), "log_time": document["log_time"]}
-            assert (row["field_count"], row["MachineID"]) == (len(document), document.get("MachineID"))
+            assert row["field_count"] == len(document)
+            assert row["MachineID"] == document.get("MachineID")

@@ -67,7 +67,7 @@ def test_offset_bounds_reach_the_scan(spark, awkward_dir, explain, name):
 
 @pytest.mark.parametrize("step", [line_findings, key_profile])
 def test_finding_keys_shuffles_no_text_of_good_lines(spark, explain, step):
-    spaced = (json.dumps({"CutID": number, "RowsData": [{"v": f"{number}"}]}) for number in range(99))
+    spaced = (json.dumps({"CutID": n, "RowsData": [{"v": str(n)}]}) for n in range(99))
     found = step(log(spark, *spaced))
     above_the_shuffle, _, _ = explain(found).rpartition("Exchange")
     assert "line_text" not in above_the_shuffle and found.count() == 2

@@ -127,7 +127,7 @@ def test_cutting_a_text_reads_it_as_python_does(spark, objects):
         return entries is None or listed
 
     def spells(text: str | None, value) -> bool:
-        return text == value if isinstance(value, str | None) else strict(f'{{"":{text}}}')[""] == value
+        return (text if isinstance(value, str | None) else strict(f'{{"":{text}}}')[""]) == value
 
     texts = [*objects, '{"b":[ {"a":1,"a":[2]} , null,{}],"a":{ }}', '{"b":7,"b":[ ]}']
     schema = text_fields(["a"]).add("b", ArrayType(text_fields(["a"])))

@@ -46,11 +46,13 @@ def test_both_threshold_reports_see_bare_numbers_as_written(run):
 
 
 def test_the_flat_view_has_a_column_for_every_key(run):
-    lines = line_rows([report({"a": "1"}, {"Note": "row"}, Note="line"), "damaged", report(b="unused")])
+    full = report({"a": "1"}, {"Note": "row"}, Note="line")
+    lines = line_rows([full, "damaged", report(b="without rows")])
     view = run("flat_view_scan", cutparam_lines=lines).drop("dt", "file_name")
     assert sorted(view.columns) == ["Note", "a", "line_id", "row_Note", "row_no"]
     assert_rows(
-        view.select("row_no", "Note", "row_Note", "a"), [(0, "line", None, "1"), (1, "line", "row", None)]
+        view.select("row_no", "Note", "row_Note", "a"),
+        [(0, "line", None, "1"), (1, "line", "row", None)],
     )
 
 
@@ -82,7 +84,7 @@ def test_clock_offsets(run):
 
 
 def test_redeliveries_retries_and_reused_ids(run):
-    sent = [status(offset, seconds, MsgID="m") for offset, seconds in [(0, 0), (0, 0), (1, 0), (2, 9)]]
+    sent = [status(offset, at, MsgID="m") for offset, at in [(0, 0), (0, 0), (1, 0), (2, 9)]]
     assert_rows(run("status_retry_audit", machine_messages=sent), [("M1", 3, 1, 1, 1)])
 
 
@@ -97,12 +99,15 @@ def test_unregistered_machines(run):
 
 
 def test_lots_go_by_the_first_and_the_last_verdict(run):
-    worked = [("L", "reworked", "M2"), ("L", "reworked", "M1"), ("L", "spoiled", None), ("K", "new", None)]
-    verdicts = [("reworked", 0, 1), ("reworked", 1, 0), ("spoiled", 0, 0), ("spoiled", 0, 1), ("new", 0, None)]
+    worked = [("L", "reworked", "M2"), ("L", "reworked", "M1"), ("L", "spoiled", None)]
+    worked += [("K", "new", None)]
+    lines = line_rows(report(LotNo=lot, CutID=cut, MachineID=by) for lot, cut, by in worked)
+    verdicts = [("reworked", 0, 1), ("reworked", 1, 0), ("spoiled", 0, 0), ("spoiled", 0, 1)]
+    verdicts += [("new", 0, None)]
     lots = run(
         "lot_quality_trace",
-        cutparam_lines=line_rows(report(LotNo=lot, CutID=cut, MachineID=by) for lot, cut, by in worked),
-        cut_inspections=[(n, cut, moment(at), defect) for n, (cut, at, defect) in enumerate(verdicts)],
+        cutparam_lines=lines,
+        cut_inspections=[(n, cut, moment(at), bad) for n, (cut, at, bad) in enumerate(verdicts)],
     )
     assert_rows(lots, [("L", ["M1", "M2"], 2, 2, 0.5, ["spoiled"]), ("K", [], 1, 0, None, [])])
 
@@ -114,17 +119,21 @@ def test_daily_progress(spark):
 
 
 def test_partition_coverage_shows_an_id_stored_twice(spark):
-    documents = frame(spark, DOCUMENTS, [(f"a:b:{at}", "{}", None) for at in ("0:4", "0:4", "0:9", "1:2")])
+    ids = ["a:b:0:4", "a:b:0:4", "a:b:0:9", "a:b:1:2"]
+    documents = frame(spark, DOCUMENTS, [(doc_id, "{}", None) for doc_id in ids])
     assert_rows(partition_coverage(documents), [(0, 3, 2, 4, 9), (1, 1, 1, 2, 2)])
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 10**6])
-def test_readings_meet_the_limit_of_their_time_whether_or_not_limits_are_few(spark, broadcast_bytes):
+def test_readings_meet_the_limit_of_their_time_however_many_there_are(spark, broadcast_bytes):
     revisions = [(1, "P", "Feed", moment(0), 0.0, 10.0), (2, "P", "Feed", moment(60), 20.0, None)]
     taken = [(-1, 99), (0, 15), (59, 10), (60, 15), (61, 99)]
     lines = log(
         spark,
-        *(report({"ItemName": "Feed", "ItemValue": v}, Program="P", EventTime=clock(t)) for t, v in taken),
+        *(
+            report({"ItemName": "Feed", "ItemValue": value}, Program="P", EventTime=clock(at))
+            for at, value in taken
+        ),
     )
     found = out_of_limits(lines, frame(spark, SCHEMAS["item_limits"], revisions), broadcast_bytes)
     assert_rows(found.select("line_id", "limit_id", "side"), [(1, 1, "high"), (3, 2, "low")])
@@ -133,7 +142,8 @@ def test_readings_meet_the_limit_of_their_time_whether_or_not_limits_are_few(spa
 def test_both_call_jobs_set_their_misfits_aside(spark, tmp_path):
     sound = ["1", "0", clock(0), "5", "21", "101"]
     cells = [sound, None, sound[:5], [None, *sound[1:]], [*sound[:2], "noon", *sound[3:]]]
-    records = frame(spark, SCHEMAS["call_records"], enumerate([*cells, [*sound[:3], "-5", *sound[4:]]]))
+    cells.append([*sound[:3], "-5", *sound[4:]])
+    records = frame(spark, SCHEMAS["call_records"], enumerate(cells))
     assert calls.load_calls(records, f"{tmp_path}/load").count() == 4
     assert_rows(spark.read.parquet(f"{tmp_path}/load"), [(1, None), (2, sound[:5])])
     assert calls.switch_traffic(records, f"{tmp_path}/traffic").count() == 1
@@ -143,7 +153,7 @@ def test_both_call_jobs_set_their_misfits_aside(spark, tmp_path):
     )
 
 
-def test_an_archive_run_that_stops_before_its_record_is_not_repeated(spark, tmp_path, stop_after_write):
+def test_an_archive_run_that_stops_early_is_not_repeated(spark, tmp_path, stop_after_write):
     early = [message(3, b"\xff", sent=-1), message(5, None, sent=0), message(6, "", sent=-1)]
     source = RecordedSource(spark, deliver(tmp_path / "recording", early * 2))
     archive = TopicArchive(spark, str(tmp_path / "archive"))

@@ -127,7 +127,8 @@ def test_compaction_keeps_rows_partitions_and_batches(spark, tmp_path):
         return spark.range(0, 4, 1, 1).selectExpr("nullif(id, 0) AS id", f"{number % 2} AS side")
 
     for number in range(4):
-        FolderTable(spark, str(tmp_path), partition_by=["side"]).append(batch(number), f"s.{number}")
+        writer = FolderTable(spark, str(tmp_path), partition_by=["side"])
+        writer.append(batch(number), f"s.{number}")
     table = FolderTable(spark, str(tmp_path), grace_seconds=0)
     stored = records(table.read())
     before, after = compact(table)

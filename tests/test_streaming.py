@@ -132,7 +132,8 @@ def test_copies_and_alarms_are_remembered_once(spark, job, arrive, stop_after_wr
     stop_after_write("matches")
     with pytest.raises(StreamingQueryException, match="power cut"):
         alarm_matches.match_reports_with_alarms(source, matching)
-    assert column(alarm_matches.match_reports_with_alarms(source, matching), "seconds_after") == [300]
+    matches = alarm_matches.match_reports_with_alarms(source, matching)
+    assert column(matches, "seconds_after") == [300]
     assert FolderTable(spark, matching.path("events")).read().count() == 2
     assert storing.pass_distinct_statuses(source, passing).count() == 1
     assert FolderTable(spark, passing.path("digests")).read().count() == 1
@@ -208,7 +209,8 @@ def test_an_ingest_can_move_finished_files_to_an_archive(spark, job, tmp_path, s
     logs, archive = tmp_path / "logs", tmp_path / "archive"
     for name in ("a.log", "b.log"):
         write_log_file(logs, "2025-03-04", name, report({"v": name}))
-        rows = cut_log.ingest_log_folder(spark, str(logs), job, declare(row=["v"]), "*", str(archive))
+        fields = declare(row=["v"])
+        rows = cut_log.ingest_log_folder(spark, str(logs), job, fields, archive=str(archive))
     assert sorted(column(rows, "v")) == ["a.log", "b.log"]
     assert list(archive.rglob("a.log")) and not list(logs.rglob("a.log"))
 
