@@ -4,10 +4,12 @@ Spark spends about as much on a row of 16 bytes as on one of 1,000. Where a docu
 of such records, packing them makes the shuffle several times cheaper.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from kerfline.llm.common.arrays import Ragged, binary_array, bytes_of, run_bounds
 
@@ -46,3 +48,13 @@ def gathered(parts: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
             waiting, count = [], 0
     if count:
         yield np.concatenate(waiting)
+
+
+def in_repeatable_order(rows: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` in an order that a task meets again when it is rerun after an executor's loss.
+
+    What a task sends to each shard depends on which rows it ``gathered`` together, and some shards
+    may already have read its first attempt. Files keep their order, but a shuffle does not.
+    """
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return rows.sortWithinPartitions(*keys) if re.search(r"\bExchange\b", plan) else rows

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.llm.common.arrays import Ragged, run_bounds, scramble, text_slices
-from kerfline.llm.common.blocks import BLOCKS, gathered, pack, unpack
+from kerfline.llm.common.blocks import BLOCKS, gathered, in_repeatable_order, pack, unpack
 from kerfline.llm.common.staging import shard_count
 from kerfline.llm.similarity.shingles import Shingling
 
@@ -112,7 +112,8 @@ def shared_buckets(texts: DataFrame, count: int, resemblance: Resemblance) -> Da
         return pa.table({name: shared[name] for name in _MEMBERSHIP.names})
 
     return (
-        texts.mapInArrow(send, f"{BLOCKS}, known boolean")
+        in_repeatable_order(texts, "handle")
+        .mapInArrow(send, f"{BLOCKS}, known boolean")
         .groupBy("shard")
         .applyInArrow(receive, "bucket long, handle long")
         .groupBy("handle")

@@ -23,8 +23,15 @@ from pyspark.sql import functions as F
 
 from kerfline import storage
 from kerfline.llm.common.arrays import bytes_of, run_bounds, scramble, text_slices
-from kerfline.llm.common.blocks import BLOCKS, blocks_of, gathered, pack, unpack
-from kerfline.llm.common.documents import document_key
+from kerfline.llm.common.blocks import (
+    BLOCKS,
+    blocks_of,
+    gathered,
+    in_repeatable_order,
+    pack,
+    unpack,
+)
+from kerfline.llm.common.documents import DOCUMENT_KEY, document_key
 from kerfline.llm.common.spans import span
 from kerfline.llm.common.staging import prompt_shuffle_cleanup, shard_count
 from kerfline.llm.substrings.anchors import Windows, cut_pieces, strings_at
@@ -162,6 +169,7 @@ def _sorted_suffixes(batch: DataFrame, windows: Windows, shards: int) -> DataFra
 
     everywhere = F.array(span(F.lit(0), F.octet_length("text")))
     pieces = cut_pieces(batch.select(*document_key(), "text"), everywhere, windows.length)
+    pieces = in_repeatable_order(pieces, *DOCUMENT_KEY, "start")
     return pieces.drop("doc_hash").mapInArrow(sort, f"{BLOCKS}, level int")
 
 
