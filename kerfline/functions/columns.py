@@ -27,5 +27,5 @@ def keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
 
 
 def sql_string(text: str) -> str:
-    """``text`` as a string literal of Spark SQL."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """``text`` as a string literal of Spark SQL, in which no ``${variable}`` is substituted."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
