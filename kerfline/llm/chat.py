@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kerfline.llm.common.documents import DIGEST, digest
 from kerfline.llm.common.spans import span
 from kerfline.llm.common.staging import staged_job
+from kerfline.operators.joins import lookup
 from kerfline.operators.ordering import accumulate, number_rows
 from kerfline.workspace import stage
 
@@ -50,8 +51,8 @@ def format_chats(
     """Render the conversations in rows ``(conv_id, turn, role, text)`` that begin no other.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``text``, and the ``trained_spans`` of characters
-    that the trained role produces. Part ``p`` holds the turn numbers from ``p * turns_per_part``,
-    so a conversation of any length is rendered in pieces that join up in the order of ``part``.
+    that the trained role produces. A part has up to ``turns_per_part`` turns, so a conversation of
+    any length is rendered in pieces that join up in the order of ``part``, which counts from 0.
 
     Of equal conversations the smallest id stays. Only the order of turn numbers matters: null is
     first, and ties go by a hash of the content. Repeated rows count once. Roles are trimmed and in
@@ -60,16 +61,18 @@ def format_chats(
     """
     turns = turns.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.expr(f"greatest(turn, 0) DIV {turns_per_part:d}").alias("part"),
         "turn",
         F.coalesce(F.lower(F.trim("role")), F.lit(_NO_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
     turns = turns.select("*", *digest("role", "text"))
+    placed = _placed_turns(turns, turns_per_part)
+    parted = lookup(turns, placed.where("part > 0").drop("kept"), ["conv_id", *_TURN_ORDER], "left")
     in_order = F.sort_array(F.collect_set(F.struct(*_TURN_ORDER, "role", "text")))
-    parts = turns.groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    parts = parted.fillna({"part": 0}).groupBy("conv_id", "part").agg(in_order.alias("turns"))
+    kept = placed.where("kept").select("conv_id", "part").distinct()
     written = F.transform("turns", lambda one: F.concat(template.header(one), template.body(one)))
-    return parts.join(_maximal_parts(turns), ["conv_id", "part"]).select(
+    return parts.join(kept, ["conv_id", "part"]).select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
@@ -79,7 +82,8 @@ def format_chats(
 
 
 @staged_job
-def _maximal_parts(turns: DataFrame) -> DataFrame:
+def _placed_turns(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each turn's ``part``, and whether its conversation is ``kept``; without the texts."""
     prefixes = stage(_prefixes(turns), "prefixes")
     is_whole = F.col("place") == F.col("length") - 1
     maximal = (
@@ -88,16 +92,20 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
         .agg(F.min("conv_id").alias("conv_id"))
         .join(prefixes.where(~is_whole).select(*_PREFIX).distinct(), _PREFIX, "left_anti")
     )
-    return prefixes.select("conv_id", "part").distinct().join(maximal.select("conv_id"), "conv_id")
+    maximal = stage(maximal.selectExpr("conv_id", "true AS kept"), "maximal")
+    return lookup(prefixes, maximal, ["conv_id"], "left").selectExpr(
+        "conv_id", *_TURN_ORDER, f"place DIV {turns_per_part:d} AS part", "kept"
+    )
 
 
 def _prefixes(turns: DataFrame) -> DataFrame:
     """A hash of the conversation up to each turn: the XOR of each turn hashed with its place."""
-    distinct = turns.select("conv_id", "part", *_TURN_ORDER).distinct()
+    distinct = turns.select("conv_id", *_TURN_ORDER).distinct()
     numbered = number_rows(distinct, _TURN_ORDER, "place", ["conv_id"], size="length")
-    placed = numbered.select("conv_id", "part", "place", "length", *digest("place", *DIGEST))
-    rolling = {prefix: (F.bit_xor, half) for prefix, half in zip(_PREFIX, DIGEST)}
-    return accumulate(placed, ["conv_id"], ["place"], **rolling).drop(*DIGEST)
+    steps = [f"{prefix}_step" for prefix in _PREFIX]
+    placed = numbered.withColumns(dict(zip(steps, digest("place", *DIGEST))))
+    rolling = {prefix: (F.bit_xor, step) for prefix, step in zip(_PREFIX, steps)}
+    return accumulate(placed, ["conv_id"], ["place"], **rolling).drop(*steps)
 
 
 def _trained_spans(turns: Column, template: ChatTemplate) -> Column:

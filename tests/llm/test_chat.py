@@ -16,7 +16,7 @@ def test_only_maximal_conversations_stay(spark, many_chunks):
     choices = [("user", "a"), ("user", "b"), ("assistant", "a")]
     logged = [tuple(pick.choices(choices, k=pick.randint(1, 5))) for _ in range(200)]
     rows = [
-        (conv_id, place * (1 + conv_id % 3), *turn)
+        (conv_id, place * 1000 ** (conv_id % 3), *turn)
         for conv_id, turns in enumerate(logged)
         for place, turn in enumerate(turns)
     ]
