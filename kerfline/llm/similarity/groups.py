@@ -47,9 +47,10 @@ def later_copies(
 
 def _nodes(units: DataFrame, count: int, resemblance: Resemblance) -> DataFrame:
     """The distinct texts that share a bucket, numbered."""
-    texts = units.select(F.xxhash64("text").alias("handle"), "text")
-    buckets = stage(shared_buckets(texts, count, resemblance), "buckets")
-    wanted = lookup(texts, buckets.select("handle"), ["handle"], "left_semi").distinct()
+    handled = units.withColumn("handle", F.xxhash64("text"))
+    buckets = stage(shared_buckets(handled.drop("place"), count, resemblance), "buckets")
+    sharing = lookup(handled, buckets.select("handle"), ["handle"], "left_semi")
+    wanted = sharing.select("handle", "text").distinct()
     nodes = wanted.join(buckets, "handle").select(
         F.monotonically_increasing_id().alias("node"),
         weight("text").alias("weight"),

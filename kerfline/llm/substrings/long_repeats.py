@@ -75,7 +75,7 @@ def find_repeats(
     windows = index.windows
     own_span = span(F.col("start"), F.col("end"))
     by_document = index.matches().groupBy("doc_rank")
-    regions = by_document.agg(union(F.collect_list(own_span)).alias("spans"))
+    regions = by_document.agg(union(F.collect_set(own_span)).alias("spans"))
     regions = broadcast_if_small(stage(regions, "regions"))
     texts = corpus.select(*document_key(), "text").join(regions, "doc_rank")
     pieces = stage(cut_pieces(texts, F.col("spans"), windows.length), "pieces")
