@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kerfline import storage
 from kerfline.documents.building import message_id, stamp
 from kerfline.functions.values import valid_text
 from kerfline.messages.parsing import COORDINATES, parse_messages
@@ -60,14 +61,21 @@ def replay_dead_letters(
         side_by_side(
             spark, lambda: log.quarantine.merge(refused), lambda: log.settled.write(newly_chosen)
         )
-        named = log.settled.read().join(chosen, _MESSAGE, "left_semi")
-        missing = named.withColumn("doc_id", message_id()).join(
-            collection.read(), "doc_id", "left_anti"
-        )
-        collection.upsert(stamp(missing))
+        _deliver(log.settled, collection)
     return log
 
 
+def _deliver(settled: FolderTable, collection: Collection) -> None:
+    """Store what has been settled since the last delivery that is known to have ended."""
+    marker = f"{settled.path}/_delivered.json"
+    delivered = storage.read_json(settled.spark, marker) or 0
+    pending = settled.read([each for each in settled.commits() if each.number > delivered])
+    if not pending.isEmpty():
+        pending = pending.withColumn("doc_id", message_id())
+        collection.upsert(stamp(pending.join(collection.read(), "doc_id", "left_anti")))
+    storage.write_json(settled.spark, marker, settled.version())
+
+
 def _judge(repairs: DataFrame, letters: DataFrame) -> DataFrame:
     """The repairs with a ``reason`` against those that cannot be used."""
     parsed = parse_messages(repairs.withColumn("msg_value", F.col("repaired_value")))
