@@ -1,9 +1,33 @@
-"""The corpus operators take many steps, so their small test inputs get few partitions."""
+"""Settings for the tests of the corpus operators."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
+
+from kerfline.operators import joins
 
 
 @pytest.fixture(autouse=True)
 def few_partitions(setting) -> None:
+    """The operators take many steps, so their small inputs get few partitions."""
     setting("spark.sql.shuffle.partitions", "3")
     setting("spark.sql.leafNodeDefaultParallelism", "3")
+
+
+@pytest.fixture
+def no_broadcasts(monkeypatch, setting) -> None:
+    """Makes every table count as large, so that joins go the way they would on a large corpus."""
+    monkeypatch.setattr(joins, "_ENTRY_BYTES", joins.BROADCAST_BYTES)
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+
+
+@pytest.fixture
+def written_plans(monkeypatch, explain) -> list[str]:
+    """Collects the physical plan of every table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        plans.append(explain(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -1,6 +1,7 @@
 """Collapsing snapshots and rendering them. All conversations here are made up."""
 
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -37,14 +38,14 @@ def test_chatml_and_the_spans_to_train_on(spark):
     assert trained == ["Hi 🙂<|im_end|>\n", "<|im_end|>\n"]
 
 
-def test_a_very_long_conversation_comes_in_parts_that_join_up(spark, many_chunks):
+def test_a_very_long_conversation_comes_in_parts_that_join_up(spark, many_chunks, no_broadcasts):
     rows = [(conv_id, n, "user", str(n)) for conv_id in (1, 2) for n in range(2500 + conv_id)]
     parts = format_chats(spark.createDataFrame(rows, TURNS), PLAIN).orderBy("part").collect()
     assert [part[:3] for part in parts] == [(2, 0, 1024), (2, 1, 1024), (2, 2, 454)]
     assert "".join(part.text for part in parts) == "".join(f"user:{n};" for n in range(2502))
 
 
-def test_odd_rows(spark):
+def test_odd_rows_need_no_python(spark, written_plans, explain):
     long_text = "x" * 500_000
     rows = [
         (1, 5, None, None),
@@ -55,6 +56,8 @@ def test_odd_rows(spark):
         *[(3, 7, "user", text) for text in ("too", "tied")],
     ]
     turns = spark.createDataFrame(rows, TURNS).withColumns({"part": F.lit("x"), "place": F.lit(1)})
-    first, second = format_chats(turns, PLAIN).orderBy("conv_id").collect()
+    chats = format_chats(turns, PLAIN)
+    assert not re.search("Python|Pandas|Arrow", "".join([*written_plans, explain(chats)]))
+    first, second = chats.orderBy("conv_id").collect()
     assert first[:4] == (1, 0, 2, f"user:{long_text};unknown:;")
     assert second[:3] == (2, 0, 2)

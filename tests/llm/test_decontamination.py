@@ -1,6 +1,7 @@
 """Phrase and proximity search, and the marking of benchmark passages."""
 
 import random
+import re
 
 from kerfline.llm import plans
 from kerfline.llm.decontamination import drop_contaminated, mark_contamination
@@ -40,7 +41,7 @@ def test_slop_admits_inserted_and_swapped_words(spark, tmp_path):
         assert_rows(kept, [(number, texts[number]) for number in clean])
 
 
-def test_windows_short_items_and_what_a_word_is(spark):
+def test_windows_short_items_and_what_a_word_is(spark, no_broadcasts):
     items = [(10, "one two three four"), (9, "Édith"), (9, "x_y"), (None, "lost")]
     items += [(3, "?!"), (4, None)]
     texts = ["ONE, two-three\tfour; two three four", "édith x y ÉDITH", "one two lost", "two three"]
@@ -58,12 +59,13 @@ def test_windows_short_items_and_what_a_word_is(spark):
     )
 
 
-def test_odd_rows(spark):
+def test_odd_rows_need_no_python(spark, written_plans, explain):
     ending = " ".join(prose(3, 70_000).split()[-12:])
     benchmark = spark.createDataFrame([(1, prose(1, 15)), (1, prose(1, 15)), (2, ending)], ITEMS)
     marked = mark_contamination(odd_corpus(spark), benchmark)
     assert odd_results(marked, "n_hit") == [15, 15, 0, 15, 0, 0, 0, 0, 0, 12, 0]
     assert odd_results(marked, "n_words") == [60, 60, 60, 60, 60, 0, 0, 0, 0, 70_000, 1]
+    assert not re.search("Python|Pandas|Arrow", "".join([*written_plans, explain(marked)]))
 
 
 def test_overlap_of_the_sample_matches_sql(spark, sample_dir):

@@ -28,7 +28,7 @@ def test_weights_go_by_code_point_with_null_last(spark):
     assert weights == {"B": 5, "a10": 2, "a9": 1, "b": 5, "é": 2, None: 1}
 
 
-def test_the_excess_of_one_source_fills_the_next(documents, many_chunks):
+def test_the_excess_of_one_source_fills_the_next(documents, many_chunks, no_broadcasts):
     plan = plan_mix(documents, cyclic_weights(documents, (5, 2, 1, 1))).collect()
     targets = {"a": 60, "b": 300, "c": 320, None: 320}
     assert {row.source: row.target for row in plan} == pytest.approx(targets)
@@ -54,6 +54,12 @@ def test_a_budget_beyond_all_sources_fills_them_with_odd_rows(spark):
     assert odd_results(plan, "source_size")[:4] == [180, 180, 180, 70_121]
 
 
+def test_a_source_without_words_passes_its_weight_on(spark):
+    rows = spark.createDataFrame([(1, "", "a"), (2, "x y", "b")], ["doc_id", "text", "source"])
+    plan = plan_mix(rows, cyclic_weights(rows, (5, 1))).select("source", "target", "taken")
+    assert sorted(plan.collect()) == [("a", 0, 0), ("b", 2, 2)]
+
+
 def test_sources_of_the_sample_come_within_half_a_document(spark, sample_dir):
     plan = plans.source_mix(spark, sample_dir).collect()
     targets = {row.source: row.target for row in plan}

@@ -84,6 +84,12 @@ def test_groups_around_the_threshold_match_brute_force_in_tiny_tiles(spark):
     assert 10 < len(set(expected.values())) < 100
 
 
+def test_thousands_of_copies_and_near_copies_form_one_group_each(spark, no_broadcasts):
+    texts = [f"{prose(1, 60)} {number}" for number in range(3_000)] + [prose(2, 60)] * 3_000
+    groups = group_near_duplicates(corpus(spark, enumerate(texts))).groupBy("component_id").count()
+    assert_rows(groups, [(0, 3_000), (3_000, 3_000)])
+
+
 def test_the_threshold_is_inclusive_and_only_ascii_case_is_folded(spark):
     def numbered(tag: str, words: int) -> str:
         return " ".join(f"{tag}{number}" for number in range(words))
@@ -111,7 +117,7 @@ def test_near_duplicates_among_odd_rows(spark):
     assert_rows(kept, ODD_ROWS[1:3] + ODD_ROWS[5:])
 
 
-def test_line_removal_matches_brute_force(spark):
+def test_line_removal_matches_brute_force(spark, no_broadcasts):
     pick = random.Random(1)
 
     def line() -> str:

@@ -57,7 +57,7 @@ def test_paragraphs_by_priority_keep_their_original_offsets(spark):
     )
 
 
-def test_repeated_lines_among_odd_rows(spark):
+def test_repeated_lines_among_odd_rows(spark, no_broadcasts):
     texts = [text for _, text in ODD_ROWS]
     cleaned = remove_repeated_units(odd_corpus(spark))
     assert odd_results(cleaned, "text") == [*texts[:3], "", "", *texts[5:]]
@@ -106,7 +106,7 @@ def test_a_repeat_longer_than_a_piece_and_one_a_byte_too_short(spark):
     assert_rows(cleaned.drop("text"), without_repeats(rows, 100))
 
 
-def test_long_repeats_among_odd_rows(spark):
+def test_long_repeats_among_odd_rows(spark, no_broadcasts):
     data = [(text or "").encode() for _, text in ODD_ROWS]
     kept = odd_results(remove_long_repeats(odd_corpus(spark)), "kept")
     assert kept == [*data[:3], b"", b"", *data[5:]]
