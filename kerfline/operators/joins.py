@@ -8,6 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    StringType,
+    StructType,
+    VariantType,
+)
+
+from kerfline.functions.columns import quoted
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -16,6 +27,9 @@ HOT_SHARE = 0.001
 
 _SALT = "_salt"
 
+# What a hash table spends on each row besides its values.
+_ENTRY_BYTES = 32
+
 
 def lookup(
     rows: DataFrame,
@@ -25,20 +39,16 @@ def lookup(
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Send ``table`` to the rows if it is measured to be small, else do a ``salted_join``."""
-    if fits_broadcast(table, broadcast_bytes):
-        return join_groups(rows, F.broadcast(table), keys, how)
-    return salted_join(rows, table, keys, how)
-
-
-def total_bytes() -> Column:
-    """An aggregate: the size of all rows as JSON, which stands in for their size in memory."""
-    row_bytes = "octet_length(to_json(struct(*), map('ignoreNullFields', 'false')))"
-    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+    any_null = F.bool_or(F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys)))
+    size, has_null_keys = table.select(_total_bytes(table), any_null).first()
+    if size > broadcast_bytes:
+        return salted_join(rows, table, keys, how)
+    return join_groups(rows, F.broadcast(table), keys, how, match_nulls=has_null_keys)
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     """Measure ``rows`` and tell whether every executor may be sent a copy."""
-    return rows.select(total_bytes()).first()[0] <= max_bytes
+    return rows.select(_total_bytes(rows)).first()[0] <= max_bytes
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
@@ -64,14 +74,43 @@ def salted_join(
 
 
 def join_groups(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    match_nulls: bool = True,
 ) -> DataFrame:
-    """The plain join, for keys whose rows are known to be evenly spread."""
+    """The plain join, for keys whose rows are known to be evenly spread.
+
+    A ``table`` without null keys gives the same result, and faster, without ``match_nulls``.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    pairs = [(F.col(key), F.col(other)) for key, other in renamed.items()]
+    equal = [left.eqNullSafe(right) if match_nulls else left == right for left, right in pairs]
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def _total_bytes(rows: DataFrame) -> Column:
+    """An aggregate: about how much memory ``rows`` take in a hash table."""
+    sizes = (_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    return F.expr(f"coalesce(sum({_ENTRY_BYTES}L + {' + '.join(sizes)}), 0)")
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for the size of a value, which reads only the parts of it that vary in size."""
+    if isinstance(kind, StructType):
+        parts = (_bytes_of(f"{value}.{quoted(field.name)}", field.dataType) for field in kind)
+        return " + ".join(["16", *parts])
+    if isinstance(kind, ArrayType):
+        item = _bytes_of("item", kind.elementType)
+        return f"coalesce(aggregate({value}, 24L, (total, item) -> total + {item}), 8)"
+    if isinstance(kind, StringType | BinaryType):
+        return f"coalesce(12 + octet_length({value}), 8)"
+    if isinstance(kind, MapType | VariantType):
+        return f"coalesce(24 + octet_length(to_json({value})), 8)"
+    return "8"
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """By the hash of each hot key, how many parts of ``HOT_SHARE`` its rows make."""
     most = round(1 / HOT_SHARE)

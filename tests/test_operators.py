@@ -141,8 +141,10 @@ def test_a_table_too_large_to_broadcast_is_joined_evenly(spark, setting, how):
 
 
 def test_a_broadcast_is_measured_by_content_and_not_by_rows(spark):
-    assert joins.fits_broadcast(spark.range(100), max_bytes=2_000)
-    assert not joins.fits_broadcast(spark.range(1).selectExpr("space(3000)"), max_bytes=2_000)
+    assert joins.fits_broadcast(spark.range(100), max_bytes=5_000)
+    assert not joins.fits_broadcast(spark.range(1).selectExpr("space(6000)"), max_bytes=5_000)
+    nested = spark.range(1).selectExpr("array(struct(map(1, space(6000)) AS `a.b`)) AS deep")
+    assert not joins.fits_broadcast(nested, max_bytes=5_000)
 
 
 @pytest.mark.parametrize("values_per_task", [VALUES_PER_TASK, 4, 0])
