@@ -7,6 +7,8 @@ from typing import Any
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_PLAIN_LOCAL_FILES = "org.apache.hadoop.fs.RawLocalFileSystem"
+
 
 def resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path for ``location``."""
@@ -64,7 +66,8 @@ def write_json(spark: SparkSession, location: str, value: Any) -> None:
     local = file_system.getUri().getScheme() == "file"
     if local:
         # A checksum file beside it could not be replaced in the same step.
-        file_system = file_system.getRaw()
+        checked, file_system = file_system, getattr(spark._jvm, _PLAIN_LOCAL_FILES)()
+        file_system.initialize(checked.getUri(), checked.getConf())
     stream = file_system.create(draft)
     try:
         stream.write(json.dumps(value).encode())

@@ -57,6 +57,7 @@ def test_texts_beyond_the_limits_of_the_parser_are_accepted_stored_and_profiled(
     lines = log(spark, *texts)
     rows = records(flat_rows(lines, discover_keys(lines).fields()).orderBy("line_id"))
     assert [row[key] for row, key in zip(rows, members)] == list(members.values())
+    assert_rows(key_values(lines).select("key_name", "value_text"), members.items())
 
     stored = records(PLANS["stream_documents_to_store"](spark, folder).orderBy("msg_offset"))
     assert [row["document"].partition(',"log_time"')[0] + "}" for row in stored] == texts

@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from kerfline import workspace
+from kerfline import storage, workspace
 
 
 def files_of(rows) -> list[Path]:
@@ -54,3 +54,13 @@ def test_a_failing_write_waits_for_those_beside_it(spark):
     with pytest.raises(InterruptedError):
         workspace.side_by_side(spark, failing, slow)
     assert groups == ["night shift"]
+
+
+@pytest.mark.parametrize("mounted", [False, True])
+def test_a_small_file_is_replaced_whole_on_any_file_system(spark, tmp_path, mounted):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    location = f"{'viewfs://test/data' if mounted else tmp_path}/new/state.json"
+    assert storage.read_json(spark, location) is None
+    for value in ({"long": "é" * 1_000}, [1]):
+        storage.write_json(spark, location, value)
+        assert storage.read_json(spark, location) == value
