@@ -17,7 +17,7 @@ from kerfline.llm.common.arrays import Ragged, bounds_of, run_bounds, slices
 from kerfline.llm.similarity.minhash import Resemblance
 
 # Either side of a tile holds about this many bytes of text, a short text counting as the least.
-SIDE_BYTES = 1024 * 1024
+SIDE_BYTES = 256 * 1024
 _LEAST_TEXT_BYTES = 2048
 
 
