@@ -1,6 +1,7 @@
 """NumPy and Arrow routines for the work inside tasks."""
 
 from collections.abc import Callable, Iterator
+from functools import wraps
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -31,6 +32,18 @@ class Ragged(NamedTuple):
         return np.repeat(np.arange(len(self.bounds) - 1), self.lengths)
 
 
+def frees_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a task return its freed memory to the system, which an idle worker would hold on to."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

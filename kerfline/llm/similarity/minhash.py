@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.llm.common.arrays import Ragged, run_bounds, scramble, text_slices
+from kerfline.llm.common.arrays import Ragged, frees_memory, run_bounds, scramble, text_slices
 from kerfline.llm.common.blocks import BLOCKS, gathered, in_repeatable_order, pack, unpack
 from kerfline.llm.common.staging import shard_count
 from kerfline.llm.similarity.shingles import Shingling
@@ -98,6 +98,7 @@ def shared_buckets(texts: DataFrame, count: int, resemblance: Resemblance) -> Da
                 records["bucket"], records["handle"] = buckets, handles[part]
                 yield records.ravel()
 
+    @frees_memory
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in gathered(memberships(batches), _MEMBERSHIPS_AT_ONCE):
             envoys, shared = _split_shared(records)

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.llm.common.arrays import Ragged, bounds_of, run_bounds, slices
+from kerfline.llm.common.arrays import Ragged, bounds_of, frees_memory, run_bounds, slices
 from kerfline.llm.similarity.minhash import Resemblance
 
 # Either side of a tile holds about this many bytes of text, a short text counting as the least.
@@ -32,6 +32,7 @@ def verified_links(seats: DataFrame, texts: DataFrame, resemblance: Resemblance)
     ``seats`` are rows of ``(tile, probe, node, component)``; ``texts`` has each node's ``text``.
     """
 
+    @frees_memory
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in _whole_tiles(batches):
             sets = resemblance.shingling.sets(tiles["text"])

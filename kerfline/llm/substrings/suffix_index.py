@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerfline import storage
-from kerfline.llm.common.arrays import bytes_of, run_bounds, scramble, text_slices
+from kerfline.llm.common.arrays import bytes_of, frees_memory, run_bounds, scramble, text_slices
 from kerfline.llm.common.blocks import (
     BLOCKS,
     blocks_of,
@@ -157,6 +157,7 @@ def _sorted_suffixes(batch: DataFrame, windows: Windows, shards: int) -> DataFra
             found["end"] = found["start"] + anchors.windows
             yield records
 
+    @frees_memory
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in gathered(suffixes(batches), _SUFFIXES_AT_ONCE):
             order, matching = _suffix_order(records["suffix"]["prefix"])
