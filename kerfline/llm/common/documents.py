@@ -57,15 +57,20 @@ def annotate(
     columns: Callable[[Column], Mapping[str, Column]] = lambda found: {},
     keep: Callable[[Column], Column] = lambda found: F.lit(True),
     also_by: tuple[str, ...] = (),
+    bulky: bool = False,
 ) -> DataFrame:
     """Filter and extend ``documents`` by ``findings``, which have one row per ``DOCUMENT_KEY``.
 
     ``keep`` and ``columns`` are given a document's finding as a struct, null if it has none. The
     new columns replace any of the same name; no other column of the input is touched.
+
+    Findings that are measured to be small are sent to the texts. ``bulky`` ones, such as lists of
+    spans for most documents, outgrow that on any real corpus and always meet them in a shuffle.
     """
     key, found = unused_name(documents, "key"), unused_name(documents, "found")
     keyed = documents.withColumn(key, F.struct(*document_key(*also_by)))
-    packed = broadcast_if_small(findings.select(F.struct("*").alias(found)))
+    packed = findings.select(F.struct("*").alias(found))
+    packed = packed if bulky else broadcast_if_small(packed)
     same = [F.col(key)[name] == F.col(found)[name] for name in DOCUMENT_KEY]
     joined = keyed.join(packed, same, "left").where(keep(F.col(found)))
     return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)

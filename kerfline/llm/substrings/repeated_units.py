@@ -49,7 +49,8 @@ def remove_repeated_units(
         }
 
     priority = F.lit(0) if priority is None else priority
-    return annotate(documents, _repeats(documents, unit, min_characters, priority), columns)
+    repeats = _repeats(documents, unit, min_characters, priority)
+    return annotate(documents, repeats, columns, bulky=True)
 
 
 @staged_job
