@@ -109,13 +109,14 @@ def _first_occurrences(pieces: DataFrame, windows: Windows, per_shard: int) -> D
     """Spans of the window starts at which a window occurs for the first time.
 
     Equal windows have equal anchors, so an anchor's windows are sorted together in one shard. An
-    anchor that would overfill a shard has its windows dealt out singly instead.
+    anchor with more than a shard's share has its windows dealt out singly instead.
     """
     segments = stage(_earliest(_segments(pieces, windows), "anchor", "bytes"), "segments")
     count = _window_count(windows)
     total = segments.agg(F.sum(count)).first()[0] or 0
+    shards = shard_count(pieces.sparkSession, total, per_shard)
     crowded = segments.groupBy("anchor").agg(F.sum(count).alias("windows"))
-    crowded = stage(crowded.where(F.col("windows") > per_shard).select("anchor"), "crowded")
+    crowded = stage(crowded.where(F.col("windows") > total / shards).select("anchor"), "crowded")
 
     single = F.substring("bytes", F.col("offset") + 1, windows.length)
     singles = (
@@ -130,7 +131,7 @@ def _first_occurrences(pieces: DataFrame, windows: Windows, per_shard: int) -> D
 
     of_others = (
         lookup(segments, crowded, ["anchor"], "left_anti")
-        .withColumn("shard", F.pmod("anchor", shard_count(pieces.sparkSession, total, per_shard)))
+        .withColumn("shard", F.pmod("anchor", shards))
         .groupBy("shard")
         .applyInArrow(sort_windows, f"{_PLACE_SCHEMA}, end int")
     )
