@@ -27,7 +27,7 @@ from kerfline.llm.common.spans import cut_out, span, subtract, union
 from kerfline.llm.common.staging import shard_count, staged_job
 from kerfline.llm.substrings.anchors import Windows, cut_pieces, strings_at
 from kerfline.llm.substrings.suffix_index import SuffixIndex
-from kerfline.operators.joins import broadcast_if_small, lookup
+from kerfline.operators.joins import lookup
 from kerfline.workspace import stage, stage_folder
 
 LONG_WINDOWS = Windows()
@@ -64,7 +64,7 @@ def cut_repeats(documents: DataFrame, repeats: DataFrame) -> DataFrame:
             "kept": F.when(found.isNull(), data).otherwise(cut_out(data, found["spans"])),
         }
 
-    return annotate(documents, repeats, columns)
+    return annotate(documents, repeats, columns, bulky=True)
 
 
 @staged_job
@@ -76,8 +76,7 @@ def find_repeats(
     own_span = span(F.col("start"), F.col("end"))
     by_document = index.matches().groupBy("doc_rank")
     regions = by_document.agg(union(F.collect_set(own_span)).alias("spans"))
-    regions = broadcast_if_small(stage(regions, "regions"))
-    texts = corpus.select(*document_key(), "text").join(regions, "doc_rank")
+    texts = corpus.select(*document_key(), "text").join(stage(regions, "regions"), "doc_rank")
     pieces = stage(cut_pieces(texts, F.col("spans"), windows.length), "pieces")
 
     matched = pieces.withColumn("end", F.col("start") + _window_count(windows))
