@@ -5,6 +5,7 @@ two texts under one id stay two documents, while rows equal in both are one docu
 result. Documents are ordered by id, a null id last, and under one id by a hash of the text.
 """
 
+import string
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -40,7 +41,7 @@ def digest(*values: Column | str) -> list[Column]:
 
 def has_words(text: Column) -> Column:
     """Whether a text holds anything but ASCII white space."""
-    return text.rlike(WORD)
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

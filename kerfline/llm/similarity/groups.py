@@ -21,6 +21,8 @@ from kerfline.llm.similarity.verification import SIDE_BYTES, verified_links, wei
 from kerfline.operators.joins import lookup
 from kerfline.workspace import stage
 
+_GROUP = ["group_high", "group_low"]
+
 
 @staged_job
 def later_copies(
@@ -41,8 +43,9 @@ def later_copies(
     bridges = connected_components(verified_links(across_components, nodes, resemblance))
 
     components = _with_component(nodes.select(*DIGEST, "node"), compose(stars, bridges))
-    firsts = _first_places(occurrences, components)
-    return lookup(occurrences, firsts, DIGEST).where("place != first").select("place", "first")
+    grouped = stage(lookup(occurrences, _groups(occurrences, components), DIGEST), "grouped")
+    firsts = stage(grouped.groupBy(*_GROUP).agg(F.min("place").alias("first")), "firsts")
+    return lookup(grouped, firsts, _GROUP).where("place != first").select("place", "first")
 
 
 def _nodes(units: DataFrame, count: int, resemblance: Resemblance) -> DataFrame:
@@ -127,23 +130,18 @@ def _tiles_across_components(members: DataFrame, side_bytes: int) -> DataFrame:
     return targets.union(probes)
 
 
-def _first_places(occurrences: DataFrame, components: DataFrame) -> DataFrame:
-    """The ``first`` place of the group, for each text that occurs anywhere else than there."""
-    texts = (
+def _groups(occurrences: DataFrame, components: DataFrame) -> DataFrame:
+    """The group of each text that is not alone: its component, or else its own digest."""
+    of_component = F.array(F.col("component"), F.lit(0))
+    group = F.when(F.isnull("component"), F.array(*DIGEST)).otherwise(of_component)
+    related = (
         occurrences.groupBy(*DIGEST)
-        .agg(F.min("place").alias("own_first"), F.count("*").alias("copies"))
-        .join(components, DIGEST, "left")
-        .where("copies > 1 OR component IS NOT NULL")
-    )
-    texts = stage(texts, "related-texts")
-    linked, alone = texts.where("component IS NOT NULL"), texts.where("component IS NULL")
-    leaders = stage(linked.groupBy("component").agg(F.min("own_first").alias("first")), "leaders")
-    firsts = (
-        lookup(linked, leaders, ["component"])
-        .unionByName(alone.withColumn("first", F.col("own_first")))
-        .where("copies > 1 OR own_first != first")
+        .count()
+        .where("count > 1")
+        .join(components, DIGEST, "full")
+        .select(*DIGEST, *[group[half].alias(name) for half, name in enumerate(_GROUP)])
     )
-    return stage(firsts.select(*DIGEST, "first"), "firsts")
+    return stage(related, "groups")
 
 
 def _blocks(total_weight: Column, side_bytes: int) -> Column:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.llm.common.arrays import Ragged, frees_memory, run_bounds, scramble, text_slices
+from kerfline.llm.common.arrays import Ragged, frees_memory, representatives, scramble, text_slices
 from kerfline.llm.common.blocks import BLOCKS, gathered, in_repeatable_order, pack, unpack
 from kerfline.llm.common.staging import shard_count
 from kerfline.llm.similarity.shingles import Shingling
@@ -124,9 +124,8 @@ def shared_buckets(texts: DataFrame, count: int, resemblance: Resemblance) -> Da
 
 def _split_shared(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One member of every bucket, and all members of the buckets with several handles."""
-    records = records.take(np.argsort(records["bucket"]))
-    bounds = run_bounds(records["bucket"])
-    starts, handles = bounds[:-1], records["handle"]
-    changes = np.concatenate([[0], np.cumsum(handles[1:] != handles[:-1])])
-    mixed = changes[bounds[1:] - 1] > changes[starts]
-    return records.take(starts), records[np.repeat(mixed, np.diff(bounds))]
+    envoy = representatives(records["bucket"])
+    is_mixed = np.zeros(len(records), bool)
+    is_mixed[envoy[records["handle"] != records["handle"][envoy]]] = True
+    is_envoy = envoy == np.arange(len(records))
+    return records.compress(is_envoy), records.compress(is_mixed[envoy])
