@@ -3,6 +3,7 @@
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kerfline.llm import plans
@@ -78,7 +79,8 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, corpus_dir):
 
 
 def test_odd_rows_pass_through_all_stages(spark, empty_corpus_dir):
-    results = after_each_stage(spark, odd_corpus(spark), empty_corpus_dir)
+    own = dict.fromkeys(["epoch", "score", "kept", "size", "items", "weight"], F.expr("map(1, 2)"))
+    results = after_each_stage(spark, odd_corpus(spark).withColumns(own), empty_corpus_dir)
     assert list(map(len, results[:-1])) == [11, 9, 8, 8]
     assert {row.doc_id for row in results[-1]} >= {1, 6}
 
