@@ -97,13 +97,14 @@ def _best(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) -> Iterato
     """
     ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["embedding"], dimensions)
     rounding = 4 * dimensions * np.finfo(np.float64).eps * np.abs(vectors).max()
-    kth = len(ids) - min(k + 1, len(ids))
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         part = queries.slice(start, _QUERIES_AT_ONCE)
         query_ids, asked = part["vec_id"].to_numpy(), as_matrix(part["embedding"], dimensions)
         rough = asked @ vectors.T
-        floor = np.partition(rough, kth, axis=1)[:, kth] - rounding * np.abs(asked).sum(axis=1)
-        query, row = np.nonzero((rough >= floor[:, None]) & (query_ids[:, None] != ids))
+        floor = _reached_by(rough, k + 1) - rounding * np.abs(asked).sum(axis=1)
+        query, row = np.divmod(np.flatnonzero(rough >= floor[:, None]), len(ids))
+        is_other = query_ids[query] != ids[row]
+        query, row = query[is_other], row[is_other]
         score = np.zeros(len(query))
         for of_queries, of_rows in zip(asked.T, vectors.T):
             score += of_queries[query] * of_rows[row]
@@ -111,3 +112,14 @@ def _best(queries: pa.Table, rows: pa.Table, k: int, dimensions: int) -> Iterato
         runs = run_bounds(query)
         best = order[ranges(runs[:-1], np.minimum(np.diff(runs), k))]
         yield pa.record_batch([query_ids[query[best]], ids[row[best]], score[best]], _MATCHES)
+
+
+def _reached_by(scores: np.ndarray, count: int) -> np.ndarray:
+    """For each row of ``scores``, a high value that ``count`` of them reach, or all if fewer.
+
+    Selecting among the maxima of some groups is nearly as tight as among all, and much faster.
+    """
+    groups = min(scores.shape[1], 8 * count)
+    grouped = scores[:, : scores.shape[1] // groups * groups].reshape(len(scores), -1, groups)
+    place = max(groups - count, 0)
+    return np.partition(grouped.max(axis=1), place, axis=1)[:, place]
