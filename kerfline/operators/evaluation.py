@@ -1,4 +1,4 @@
-"""Control over how often, and on how many cores, a costly expression is evaluated."""
+"""Control over how often a costly expression is evaluated."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,11 +11,3 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     expression. Filters cannot pass a generator, so the value is produced by one.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
-
-
-def over_all_cores(rows: DataFrame) -> DataFrame:
-    """Deal out aggregated rows that are few in bytes but slow to work on, such as texts to parse.
-
-    Spark sizes the tasks after a shuffle by bytes alone, and would give them all to one.
-    """
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
