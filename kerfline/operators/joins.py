@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from kerfline.functions.columns import quoted
+from kerfline.operators.screening import key_hashes, screen
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -38,12 +39,17 @@ def lookup(
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
-    """Send ``table`` to the rows if it is measured to be small, else do a ``salted_join``."""
+    """Send ``table`` to the rows if it is measured to be small, else do a ``salted_join``.
+
+    Where only matches are returned, most rows without one are screened out before that shuffle.
+    """
     any_null = F.bool_or(F.expr(" OR ".join(f"{quoted(key)} IS NULL" for key in keys)))
     size, has_null_keys = table.select(_total_bytes(table), any_null).first()
-    if size > broadcast_bytes:
-        return salted_join(rows, table, keys, how)
-    return join_groups(rows, F.broadcast(table), keys, how, match_nulls=has_null_keys)
+    if size <= broadcast_bytes:
+        return join_groups(rows, F.broadcast(table), keys, how, match_nulls=has_null_keys)
+    if how in ("inner", "left_semi"):
+        rows = screen(rows, table, keys, broadcast_bytes).possible
+    return salted_join(rows, table, keys, how)
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
@@ -63,13 +69,17 @@ def salted_join(
 
     ``rows`` are evaluated once more to find those keys. Only their part of ``table`` is copied.
     """
-    shares = _hot_keys(rows, keys)
+    of_rows, of_table = key_hashes(rows, table, keys)
+    shares = _hot_keys(rows, of_rows)
     if not shares:
         return join_groups(rows, table, keys, how)
     listed = F.expr(f"map({', '.join(f'{key}L, {parts}' for key, parts in shares.items())})")
-    parts = F.coalesce(F.try_element_at(listed, F.xxhash64(*keys)), F.lit(1))
-    dealt = rows.withColumn(_SALT, F.pmod(F.hash("*"), parts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts - 1)))
+
+    def parts(key_hash: Column) -> Column:
+        return F.coalesce(F.try_element_at(listed, key_hash), F.lit(1))
+
+    dealt = rows.withColumn(_SALT, F.pmod(F.hash("*"), parts(of_rows)))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), parts(of_table) - 1)))
     return join_groups(dealt, copied, [*keys, _SALT], how).drop(_SALT)
 
 
@@ -111,11 +121,11 @@ def _bytes_of(value: str, kind: DataType) -> str:
     return "8"
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
     """By the hash of each hot key, how many parts of ``HOT_SHARE`` its rows make."""
     most = round(1 / HOT_SHARE)
     found = (
-        rows.select(F.xxhash64(*keys).alias("key"))
+        rows.select(key_hash.alias("key"))
         .selectExpr("count(*) AS total", f"approx_top_k(key, {most}, {10 * most}) AS leaders")
         .first()
     )
