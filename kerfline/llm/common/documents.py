@@ -11,7 +11,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerfline.operators.joins import broadcast_if_small
+from kerfline.operators.joins import BROADCAST_BYTES, fits_broadcast
+from kerfline.operators.screening import screen
 
 DOCUMENT_KEY = ["doc_rank", "doc_hash"]
 DIGEST = ["digest_high", "digest_low"]
@@ -59,6 +60,7 @@ def annotate(
     keep: Callable[[Column], Column] = lambda found: F.lit(True),
     also_by: tuple[str, ...] = (),
     bulky: bool = False,
+    sparse: bool = False,
 ) -> DataFrame:
     """Filter and extend ``documents`` by ``findings``, which have one row per ``DOCUMENT_KEY``.
 
@@ -67,14 +69,22 @@ def annotate(
 
     Findings that are measured to be small are sent to the texts. ``bulky`` ones, such as lists of
     spans for most documents, outgrow that on any real corpus and always meet them in a shuffle.
+    Of ``sparse`` ones, which most documents lack, only the texts that may have one are shuffled.
     """
     key, found = unused_name(documents, "key"), unused_name(documents, "found")
     keyed = documents.withColumn(key, F.struct(*document_key(*also_by)))
     packed = findings.select(F.struct("*").alias(found))
-    packed = packed if bulky else broadcast_if_small(packed)
     same = [F.col(key)[name] == F.col(found)[name] for name in DOCUMENT_KEY]
-    joined = keyed.join(packed, same, "left").where(keep(F.col(found)))
-    return joined.withColumns(dict(columns(F.col(found)))).drop(key, found)
+    if not bulky and fits_broadcast(packed):
+        joined = keyed.join(F.broadcast(packed), same, "left")
+    elif sparse:
+        keys = findings.select(F.struct(*DOCUMENT_KEY).alias(key))
+        possible, unmatched = screen(keyed, keys, [key], BROADCAST_BYTES)
+        joined = possible.join(packed, same, "left").union(unmatched.withColumn(found, F.lit(None)))
+    else:
+        joined = keyed.join(packed, same, "left")
+    kept = joined.where(keep(F.col(found)))
+    return kept.withColumns(dict(columns(F.col(found)))).drop(key, found)
 
 
 def without_repeated_rows(documents: DataFrame) -> DataFrame:

@@ -55,7 +55,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows that ``mark_contamination`` finds clean, unchanged."""
     findings = _findings(documents, benchmark, window_words, slop, index, of_all=False)
-    return annotate(documents, findings.select(*DOCUMENT_KEY), keep=F.isnull)
+    return annotate(documents, findings.select(*DOCUMENT_KEY), keep=F.isnull, sparse=True)
 
 
 @staged_job

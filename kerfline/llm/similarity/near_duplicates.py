@@ -40,7 +40,7 @@ def group_near_duplicates(
             "kept": copy.isNull(),
         }
 
-    return annotate(documents, _copies(documents, resemblance), columns)
+    return annotate(documents, _copies(documents, resemblance), columns, sparse=True)
 
 
 def drop_near_duplicates(
@@ -48,7 +48,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``group_near_duplicates`` keeps, unchanged, and of repeated rows only one."""
     copies = _copies(documents, resemblance)
-    return annotate(without_repeated_rows(documents), copies, keep=F.isnull)
+    return annotate(without_repeated_rows(documents), copies, keep=F.isnull, sparse=True)
 
 
 @staged_job
