@@ -5,18 +5,20 @@ answered by brute force, and the search probes as many cells as that sample need
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerfline.llm.common.arrays import bounds_of
+from kerfline.llm.common.documents import DIGEST, digest
 from kerfline.llm.common.staging import staged_job
 from kerfline.llm.search.exact import as_matrix, brute_force, nearest_in_cells, usable_vectors
 from kerfline.llm.search.routing import Router, partition_graph, train_router
+from kerfline.operators.joins import lookup
 from kerfline.workspace import stage
 
 SAMPLE_ROWS = 20_000
@@ -53,7 +55,7 @@ def nearest_neighbours(
     Null ids, and vectors that are null, zero or have a null or non-finite component, take no part.
     Shorter vectors end in zeros. A repeated id counts once. Empty tables give no rows.
     """
-    index = LearnedIndex.build(usable_vectors(embeddings), sample_rows)
+    index = LearnedIndex.build(usable_vectors(embeddings), sample_rows).for_nearest(k)
     queries = stage(usable_vectors(queries), "queries")
     calibration = index.calibrate(_sample(queries, calibration_queries, seed=1), k, recall)
     found = index.search(queries, k, calibration.probes)
@@ -91,6 +93,23 @@ class LearnedIndex:
         sizes = dict(rows.groupBy("cell").count().collect())
         return cls(router, rows, np.array([sizes.get(cell, 0) for cell in range(router.cells)]))
 
+    def for_nearest(self, k: int) -> "LearnedIndex":
+        """A view that gives the same ``k`` nearest, without scoring every copy of a vector.
+
+        Copies tie, and ties go to the smaller id. So only the first ``k + 1`` can ever be returned,
+        of which one may be the query itself. Each task passes on no more than that many ids.
+        """
+        same = ["cell", *DIGEST]
+        rows = self.rows.select("*", *digest("embedding"))
+        cutoffs = (
+            rows.withColumn("copy", F.row_number().over(Window.partitionBy(same).orderBy("vec_id")))
+            .where(F.col("copy") == k + 1)
+            .select(*same, F.col("vec_id").alias("last_id"))
+        )
+        marked = lookup(rows, stage(cutoffs, "cutoffs"), same, "left")
+        reachable = marked.where("last_id IS NULL OR vec_id <= last_id")
+        return replace(self, rows=reachable.select(self.rows.columns))
+
     def calibrate(self, sample: DataFrame, k: int, recall: float) -> Calibration:
         """The fewest probes that reach ``recall`` on a bounded ``sample`` of the queries."""
         truth = brute_force(sample, self.rows, k, self.router.dimensions)

@@ -66,6 +66,17 @@ def test_few_probes_suffice_on_clustered_rows_beyond_the_sample(spark):
     assert recall(found, vectors, range(3700, 4000), 10) >= 0.9
 
 
+def test_surplus_copies_are_not_scored_and_change_no_answer(spark):
+    vectors = clustered(300)
+    vectors[::3] = vectors[0]
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index = LearnedIndex.build(rows)
+    view = index.for_nearest(5)
+    assert view.rows.count() == 200 + 6
+    expected = [tuple(row) for row in index.search(rows, 5, probes=2).collect()]
+    assert_rows(view.search(rows, 5, probes=2), expected)
+
+
 def test_recall_and_scores_on_the_sample(spark, sample_dir):
     stored = table_rows(sample_dir, "embeddings", "vec_id", "embedding")
     vectors = np.array([embedding for _, embedding in stored])
