@@ -57,11 +57,6 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
     return rows.select(_total_bytes(rows)).first()[0] <= max_bytes
 
 
-def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Mark a join side for broadcast if it is measured to be small, else let it shuffle."""
-    return F.broadcast(rows) if fits_broadcast(rows, max_bytes) else rows
-
-
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
