@@ -6,13 +6,14 @@ hold all of them; instead each batch is reduced to partial results and merged in
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerfline.analytics.machines import ALARM
-from kerfline.functions.values import period_number, period_start
+from kerfline.functions.values import period_start
 from kerfline.messages.parsing import COORDINATES, STATUS_TOPIC, status_deliveries, timed
 from kerfline.operators.picking import latest_per_key
+from kerfline.operators.sessions import join_sessions
 from kerfline.sinks.folder_table import Combine, FolderTable, MergeTable
 from kerfline.sources.broker import MessageSource
 from kerfline.streaming.deliveries import run_once_per_message
@@ -71,7 +72,9 @@ def track_sessions(source: MessageSource, job: Job, gap_seconds: int = 300) -> D
     """Keep each machine's stretches of activity, which end at silences over ``gap_seconds``."""
     span = ("event_time AS first_time", "event_time AS last_time")
     parts = timed_status_stream(source).selectExpr(*COORDINATES, "MachineID", *span, *STATUS_COUNTS)
-    return _merge_messages(parts, job, "sessions", partial(_combine_sessions, gap=gap_seconds))
+    counts = ["status_count", "alarm_count"]
+    combine = partial(join_sessions, keys=["MachineID"], gap=gap_seconds, sums=counts)
+    return _merge_messages(parts, job, "sessions", combine)
 
 
 def _merge_messages(parts: DataFrame, job: Job, name: str, combine: Combine) -> DataFrame:
@@ -87,28 +90,3 @@ def _combine_windows(parts: DataFrame) -> DataFrame:
     return parts.groupBy("MachineID", "window_start").agg(
         *[F.sum(name).alias(name) for name in sums], F.max("max_temp").alias("max_temp")
     )
-
-
-def _combine_sessions(parts: DataFrame, gap: int) -> DataFrame:
-    """Join the partial sessions of a machine that overlap or lie at most ``gap`` seconds apart.
-
-    Parts that start in the same slot of ``gap`` seconds belong together in any case and are
-    joined first. The window then sees one row per slot, however much a machine sends.
-    """
-    joined = [
-        F.min("first_time").alias("first_time"),
-        F.max("last_time").alias("last_time"),
-        F.sum("status_count").alias("status_count"),
-        F.sum("alarm_count").alias("alarm_count"),
-    ]
-    in_order = Window.partitionBy("MachineID").orderBy("first_time")
-    heard_until = F.max("last_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        parts.groupBy("MachineID", period_number("first_time", gap))
-        .agg(*joined)
-        .withColumn("silence", F.unix_seconds("first_time") - F.unix_seconds(heard_until))
-        .withColumn("session", F.count_if(F.col("silence") > gap).over(in_order))
-        .groupBy("MachineID", "session")
-        .agg(*joined)
-        .drop("session")
-    )
