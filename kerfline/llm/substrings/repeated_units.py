@@ -20,19 +20,18 @@ from kerfline.workspace import stage
 LINES = r"[^\n]*+\n?"
 PARAGRAPHS = r"(?s).*?(?:\n(?:[ \t\r]*+\n)++|\z)"
 
-MIN_CHARACTERS = 20
-
 
 def remove_repeated_units(
     documents: DataFrame,
     unit: str = LINES,
-    min_characters: int = MIN_CHARACTERS,
+    min_characters: int = 1,
     priority: Column | None = None,
 ) -> DataFrame:
     """Keep the earliest occurrence of each unit in the corpus and take the others out of ``text``.
 
-    Units are equal if their letters and digits are, word by word and regardless of case. Those
-    shorter than ``min_characters`` in that form, such as "Yes." or a closing brace, always stay.
+    Units are equal if their letters and digits are, word by word and regardless of case. Every
+    such wording counts, however short, unless ``min_characters`` is raised to spare shorter ones.
+    Units without a wording, such as a blank line or a closing brace, equal nothing and stay.
     Earliest is by lowest ``priority``, null last, then by document, then by position.
 
     Adds, or replaces, ``removed``: for each unit taken out its ``start`` and ``end`` in characters

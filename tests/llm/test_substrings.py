@@ -38,7 +38,7 @@ def test_lines_of_the_sample_match_a_plain_pass(spark, sample_dir):
         for line in re.finditer(r"[^\n]*\n?", text):
             wording = " ".join(re.findall(r"[^\W_]+", line[0].lower()))
             place = (doc_id, line.start())
-            if len(wording) >= 20 and first_seen.setdefault(wording, place) != place:
+            if wording and first_seen.setdefault(wording, place) != place:
                 removed.append((*line.span(), *first_seen[wording]))
             else:
                 kept += line[0]
@@ -47,6 +47,28 @@ def test_lines_of_the_sample_match_a_plain_pass(spark, sample_dir):
     assert_rows(cleaned.select("doc_id", "removed", "text"), expected)
 
 
+def test_a_long_passage_of_short_lines_is_removed_whole(spark):
+    lines = [f"Step {number:02}.\n" for number in range(40)]
+    passage, width = "".join(lines), len(lines[0])
+    texts = [passage, f"Intro\n{passage}Outro", passage]
+
+    def removals(offset: int) -> list[tuple]:
+        return [(offset + at, offset + at + width, 0, at) for at in range(0, len(passage), width)]
+
+    assert_rows(
+        remove_repeated_units(corpus(spark, enumerate(texts))),
+        [(0, passage, []), (1, "Intro\nOutro", removals(6)), (2, "", removals(0))],
+    )
+
+
+def test_one_character_is_a_wording_but_punctuation_is_none(spark):
+    texts = ["a\n\n}\nA!\n7", "7\n\n}\n---\na"]
+    assert_rows(
+        remove_repeated_units(corpus(spark, enumerate(texts))),
+        [(0, "a\n\n}\n7", [(5, 8, 0, 0)]), (1, "\n}\n---\n", [(0, 2, 0, 8), (9, 10, 0, 0)])],
+    )
+
+
 def test_paragraphs_by_priority_keep_their_original_offsets(spark):
     texts = ["é🙂\n\nOne two,\nthree.\n \n\nEnd", "one  TWO three\n\nEnd", "ONE two three"]
     priority = F.when(F.col("doc_id") < 2, -F.col("doc_id"))
