@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from kerfline.functions.columns import let
 
+_BLOCK_CHARACTERS = 1024
+
 
 def span(start: Column, end: Column) -> Column:
     """The positions from ``start`` up to, but not including, ``end``."""
@@ -23,6 +25,23 @@ def union(spans: Column) -> Column:
     return let(edges, lambda edge: between_gaps(edge["start"], edge["end"]))
 
 
+def fuse_overlaps(spans: Column) -> Column:
+    """One span per chain of overlapping ``spans``, with any further fields of the chain's first.
+
+    The spans must be in order by both ``start`` and ``end``. Those that only touch stay apart.
+    """
+
+    def chains(every: Column) -> Column:
+        def gap_after(i: Column) -> Column:
+            return F.coalesce(F.get(every, i)["end"] <= F.get(every, i + 1)["start"], F.lit(True))
+
+        opening = F.filter(every, lambda _, i: gap_after(i - 1))
+        closing = F.filter(every["end"], lambda _, i: gap_after(i))
+        return F.zip_with(opening, closing, lambda first, end: first.withField("end", end))
+
+    return let(spans, chains)
+
+
 def subtract(spans: Column, holes: Column) -> Column:
     """What disjoint ``holes`` leave of the disjoint ``spans`` that they lie in, in order."""
     starts = F.sort_array(F.concat(spans["start"], holes["end"]))
@@ -50,6 +69,22 @@ def cut_out(data: Column, spans: Column) -> Column:
     return F.array_join(let(data, pieces).cast("array<string>"), "").cast("binary")
 
 
+def cut_out_characters(text: Column, spans: Column) -> Column:
+    """The characters of ``text`` outside the disjoint ``spans``."""
+
+    def piece(blocks: Column, part: Column) -> Column:
+        first, last = ((part[edge] / _BLOCK_CHARACTERS).cast("int") for edge in ("start", "end"))
+        nearby = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        offset = part["start"] % _BLOCK_CHARACTERS
+        return F.substring(nearby, offset + 1, part["end"] - part["start"])
+
+    # A substring counts characters from the start, so each is taken from the blocks it lies in.
+    blocked = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARACTERS}}}+"), 0)
+    rest = subtract(F.array(span(F.lit(0), F.length(text))), spans)
+    pieces = let(blocked, lambda blocks: F.transform(rest, lambda part: piece(blocks, part)))
+    return F.array_join(pieces, "")
+
+
 def without_positions(items: Column, positions: Column) -> Column:
     """The array ``items`` without the elements at ``positions``, which count from 0."""
 

@@ -16,6 +16,7 @@ from kerfline.llm.search.learned_index import nearest_neighbours
 from kerfline.llm.similarity.lines import dedup_lines
 from kerfline.llm.similarity.near_duplicates import group_near_duplicates, word_resemblance
 from kerfline.llm.substrings.long_repeats import remove_long_repeats
+from kerfline.llm.substrings.passages import Passages
 from kerfline.llm.substrings.repeated_units import remove_repeated_units
 from kerfline.llm.tables import read_documents, read_table
 
@@ -88,7 +89,15 @@ def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text without the lines whose wording occurs earlier, and where those stood."""
-    cleaned = remove_repeated_units(read_documents(spark, data_dir))
+    return _removals(remove_repeated_units(read_documents(spark, data_dir)))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages of 50 words that occur earlier, and where those stood."""
+    return _removals(remove_repeated_units(read_documents(spark, data_dir), Passages(words=50)))
+
+
+def _removals(cleaned: DataFrame) -> DataFrame:
     return cleaned.select(
         "doc_id",
         F.size("removed").alias("n_removed"),

@@ -1,4 +1,6 @@
-"""Repeated passages, removed as whole lines or paragraphs by the digest of their wording."""
+"""Repeated lines, paragraphs or passages of words, removed by the digest of their wording."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,9 +13,10 @@ from kerfline.llm.common.documents import (
     document_key,
     id_of,
 )
-from kerfline.llm.common.spans import without_positions
+from kerfline.llm.common.spans import cut_out_characters, fuse_overlaps, without_positions
 from kerfline.llm.common.staging import staged_job
-from kerfline.operators.joins import lookup
+from kerfline.llm.substrings.passages import Passages, digested_passages
+from kerfline.operators.joins import lookup, salted_join
 from kerfline.workspace import stage
 
 # Patterns whose matches tile a text. A unit includes the line breaks that end it.
@@ -23,7 +26,7 @@ PARAGRAPHS = r"(?s).*?(?:\n(?:[ \t\r]*+\n)++|\z)"
 
 def remove_repeated_units(
     documents: DataFrame,
-    unit: str = LINES,
+    unit: str | Passages = LINES,
     min_characters: int = 1,
     priority: Column | None = None,
 ) -> DataFrame:
@@ -38,10 +41,17 @@ def remove_repeated_units(
     of the original text, and ``kept_doc_id`` and ``kept_start`` of the occurrence that stays. Every
     row comes back, a null text as null. Texts count whole. Repeated rows get the same result, a
     null id comes last, and an empty corpus gives no rows.
+
+    ``Passages`` overlap and are all judged on the input: a word goes if any passage that holds it
+    also starts earlier. Overlapping ones are listed as one removal, which names the earliest
+    occurrence of the first of them. Shorter repeats within a text stay, even if they fill a line.
     """
 
     def columns(found: Column) -> dict[str, Column]:
-        rest = F.array_join(without_positions(_units(unit), found["numbers"]), "")
+        if isinstance(unit, Passages):
+            rest = cut_out_characters(F.make_valid_utf8("text"), found["spans"])
+        else:
+            rest = F.array_join(without_positions(_units(unit), found["numbers"]), "")
         return {
             "text": F.when(found.isNull(), F.col("text")).otherwise(rest),
             "removed": F.coalesce(found["spans"], F.array()),
@@ -53,37 +63,42 @@ def remove_repeated_units(
 
 
 @staged_job
-def _repeats(documents: DataFrame, unit: str, min_characters: int, priority: Column) -> DataFrame:
-    units = stage(_digested_units(documents, unit, min_characters, priority), "units")
-    place = F.struct("priority", *DOCUMENT_KEY, "start")
-    firsts = units.groupBy(*DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("copies"))
-    firsts = stage(firsts.where("copies > 1").drop("copies"), "firsts")
+def _repeats(
+    documents: DataFrame, unit: str | Passages, min_characters: int, priority: Column
+) -> DataFrame:
+    nulls_last = F.struct(priority.isNull().alias("missing"), priority.alias("value"))
+    texts = documents.select(*document_key(), nulls_last.alias("priority"), "text")
     removal = F.struct(
-        "start",
-        "end",
+        F.col("start").cast("long").alias("start"),
+        F.col("end").cast("long").alias("end"),
         id_of(F.col("first.doc_rank")).alias("kept_doc_id"),
-        F.col("first.start").alias("kept_start"),
-    )
-    return (
-        lookup(units, firsts, DIGEST)
-        .where(place != F.col("first"))
-        .groupBy(*DOCUMENT_KEY)
-        .agg(
-            F.collect_list("number").alias("numbers"),
-            F.sort_array(F.collect_list(removal)).alias("spans"),
-        )
+        F.col("first.start").cast("long").alias("kept_start"),
     )
+    spans = F.sort_array(F.collect_list(removal))
+    if isinstance(unit, Passages):
+        later = _later_occurrences(digested_passages(texts, unit, min_characters), salted_join)
+        findings = [fuse_overlaps(spans).alias("spans")]
+    else:
+        units = stage(_digested_units(texts, unit, min_characters), "units")
+        later = _later_occurrences(units, lookup)
+        findings = [F.collect_list("number").alias("numbers"), spans.alias("spans")]
+    return later.groupBy(*DOCUMENT_KEY).agg(*findings)
 
 
-def _digested_units(
-    documents: DataFrame, unit: str, min_characters: int, priority: Column
-) -> DataFrame:
+def _later_occurrences(units: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    """The units whose digest occurs earlier, each with the place where it does so ``first``."""
+    place = F.struct(*DOCUMENT_KEY, "start")
+    earliest = F.min(F.struct("priority", place.alias("place")))["place"]
+    firsts = units.groupBy(*DIGEST).agg(earliest.alias("first"), F.count("*").alias("copies"))
+    firsts = stage(firsts.where("copies > 1").drop("copies"), "firsts")
+    return join(units, firsts, DIGEST).where(place != F.col("first"))
+
+
+def _digested_units(texts: DataFrame, unit: str, min_characters: int) -> DataFrame:
     """The digest and the offsets of each unit that is long enough. No text is shuffled."""
-    nulls_last = F.struct(priority.isNull().alias("missing"), priority.alias("value"))
     wording = F.trim(F.regexp_replace(F.lower("unit"), r"[^\p{L}\p{M}\p{N}]+", " "))
     units = (
-        documents.select(*document_key(), nulls_last.alias("priority"), "text")
-        .select(*DOCUMENT_KEY, "priority", F.posexplode(_units(unit)).alias("number", "unit"))
+        texts.select(*DOCUMENT_KEY, "priority", F.posexplode(_units(unit)).alias("number", "unit"))
         .withColumns({"length": F.length("unit"), "wording": wording})
         .withColumn("counts", F.length("wording") >= max(min_characters, 1))
         .select(*DOCUMENT_KEY, "priority", "number", "length", "counts", *digest("wording"))

@@ -96,6 +96,7 @@ def test_odd_rows_pass_through_all_stages(spark, empty_corpus_dir):
         plans.benchmark_overlap,
         plans.chat_transcripts,
         plans.repeated_lines_removed,
+        plans.repeated_passages_removed,
         plans.long_repeats_removed,
         corpus_pipeline.run,
     ],
